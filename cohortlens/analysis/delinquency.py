@@ -177,7 +177,7 @@ def overdue_concentration(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("CAST(sum(amount * debtors) AS DECIMAL(38, 2)) AS overdue_total"),
             F.expr(top(1)).alias("top1_pct"),
             F.expr(top(10)).alias("top10_pct"),
-            F.expr(share(f"(debtors_before - {larger}) / debtors_total")).alias("gini"),
+            F.expr(share(f"(debtors_before - {larger}) / debtors_total * debtors")).alias("gini"),
         )
     )
 

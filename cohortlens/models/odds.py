@@ -117,7 +117,7 @@ def _fit_by_lbfgs(cells: DataFrame, values: dict[str, list[str]]) -> np.ndarray:
         tol=1e-12,
     )
     stages = [
-        StringIndexerModel.from_arrays_of_labels(list(values.values()), list(values), codes),
+        *(StringIndexerModel.from_labels(values[f], f, f"{f}_code") for f in values),
         OneHotEncoder(inputCols=codes, outputCols=vectors, dropLast=False),
         VectorAssembler(inputCols=vectors, outputCol="features"),
         regression,

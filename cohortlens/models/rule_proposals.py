@@ -21,9 +21,12 @@ from cohortlens.sources.schemas import RULES
 # The most words and separators that a readable pattern may have.
 MAX_PATTERN_TOKENS = 16
 
-# A stem is not yet a family if this few longer stems hold this share of its accounts.
+# A stem is not yet a family if this few longer stems hold a clear majority of its rows.
 MAX_BRANCHES = 4
-BRANCH_SHARE = 0.9
+CLEAR_MAJORITY = 0.9
+
+# A stem belongs to existing policies from this many classified rows per unclassified one.
+KNOWN_RATIO = 0.1
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|(?s:.)"
 
@@ -35,7 +38,7 @@ def propose_policy_rules(
 
     A family needs ``min_share`` of the unclassified rows, which also bounds how many there are.
     The rules are numbered after the live ones, so no classified account can change policy. One
-    whose stem also starts classified labels takes their policy, and any other names a new policy.
+    whose stem clearly belongs to an existing policy takes it, and any other names a new policy.
     """
     labels = label_policies(spark, source)
     unclassified = labels.where(f"{POLICY} IS NULL")
@@ -62,7 +65,8 @@ def propose_policy_rules(
 
 
 def _supported_stems(labels: DataFrame, support: float) -> list[Row]:
-    """The stems that enough unclassified rows share, with the policies already found under them."""
+    """The stems that enough unclassified rows share, with what is already classified under them."""
+    is_open = f"{POLICY} IS NULL"
     return (
         labels.where(f"{LABEL} != ''")
         .withColumn("tokens", F.regexp_extract_all(F.upper(LABEL), F.lit(_TOKEN), 0))
@@ -70,14 +74,21 @@ def _supported_stems(labels: DataFrame, support: float) -> list[Row]:
         .groupBy(
             F.expr("array_join(slice(tokens, 1, n), '') AS text"),
             F.expr("array_join(slice(tokens, 1, n - 1), '') AS parent"),
+            POLICY,
+        )
+        .agg(
+            F.expr("sum(row_count) AS under"),
+            F.expr("sum(if(n = size(tokens), row_count, 0)) AS ending"),
         )
+        .groupBy("text", "parent")
         .agg(
-            F.expr(f"sum(if({POLICY} IS NULL, row_count, 0)) AS accounts"),
-            F.expr(f"sum(if({POLICY} IS NULL AND n = size(tokens), row_count, 0)) AS ending_here"),
-            F.collect_set(POLICY).alias("policies"),
-            F.expr(f"min({POLICY}) FILTER (WHERE n = size(tokens)) AS own_policy"),
+            F.expr(f"sum(if({is_open}, under, 0)) AS unclassified"),
+            F.expr(f"sum(if({is_open}, ending, 0)) AS ending_here"),
+            F.expr(f"sum(if({is_open}, 0, under)) AS classified"),
+            F.expr(f"max(struct(under, {POLICY} AS name)) FILTER (WHERE NOT {is_open}) AS leader"),
+            F.expr(f"min({POLICY}) FILTER (WHERE ending > 0) AS own_policy"),
         )
-        .where(F.col("accounts") >= support)
+        .where(F.col("unclassified") >= support)
         .collect()
     )
 
@@ -87,12 +98,14 @@ def _families(
 ) -> Iterator[tuple[str, str]]:
     """The pattern and policy of each family under a stem."""
     for stem in branches.get(parent, ()):
-        literal = stem.text.replace("%", "_")
-        sizes = sorted(branch.accounts for branch in branches.get(stem.text, ()))
-        goes_on = sum(sizes[-MAX_BRANCHES:]) >= BRANCH_SHARE * stem.accounts
-        if goes_on or len(stem.policies) > 1:
+        literal, new_policy = stem.text.replace("%", "_"), stem.text.strip()
+        sizes = sorted(branch.unclassified for branch in branches.get(stem.text, ()))
+        goes_on = sum(sizes[-MAX_BRANCHES:]) >= CLEAR_MAJORITY * stem.unclassified
+        is_known = stem.classified >= KNOWN_RATIO * stem.unclassified
+        is_shared = is_known and stem.leader.under < CLEAR_MAJORITY * stem.classified
+        if goes_on or is_shared:
             if stem.ending_here >= support:
-                yield literal, stem.own_policy or stem.text.strip()
+                yield literal, stem.own_policy or new_policy
             yield from _families(branches, stem.text, support)
         else:
-            yield f"{literal}%", stem.policies[0] if stem.policies else stem.text.strip()
+            yield f"{literal}%", stem.leader.name if is_known else new_policy

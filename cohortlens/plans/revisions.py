@@ -59,11 +59,14 @@ def policy_summary_as_of(
 def revise_mart(spark: SparkSession, source: Source, location: str, mart: Mart) -> list[str]:
     """Rebuild only the cohorts of a mart that revisions touch, and return those cohorts.
 
-    The mart is stored by cohort, and is first built from the unrevised accounts if it is missing.
+    A mart that is missing is first built from the unrevised accounts, and one that was stored in
+    a single piece is first split by cohort.
     """
     table = mart_table(spark, location, mart)
-    if table.latest() is None:
-        table.replace(mart.from_source(spark, source).hint("rebalance", COHORT), F.col(COHORT))
+    stored = table.latest()
+    if not (stored and stored.is_partitioned):
+        whole = table.read() if stored else mart.from_source(spark, source)
+        table.replace(whole.hint("rebalance", COHORT), F.col(COHORT))
 
     revisions = read_revisions(spark, source)
     touched = touched_cohorts(revisions)

@@ -40,6 +40,11 @@ class Version:
     parts: Parts
     notes: dict[str, Any]
 
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether partitions of this version can be replaced one by one."""
+        return _UNPARTITIONED not in self.parts
+
 
 @dataclass(frozen=True)
 class Table:
@@ -102,9 +107,9 @@ class Table:
     ) -> Version:
         """Replace the ``touched`` partitions, dropping those that ``rows`` leaves empty."""
         before = self.latest()
-        stored = before.parts if before else {}
-        if _UNPARTITIONED in stored:
+        if before and not before.is_partitioned:
             raise ValueError(f"the table at {self.path} is not partitioned")
+        stored = before.parts if before else {}
         kept = {name: folders for name, folders in stored.items() if name not in touched}
         return self._write(before, kept, rows, partition, notes)
 

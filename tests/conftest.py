@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cohortlens.session import build_session
 from tests.messy import write_messy_source
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,8 @@ def sample(data_dir: Path) -> str:
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_messy_source(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"))

@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ from cohortlens.sources.schemas import SCHEMAS
 
 Record = dict[str, Any]
 
+# Rounded figures have to agree exactly. Only a mean utilization beyond 10^14 percent, which the
+# messy tables reach, is past the range of the exact sums and may differ in its last bit.
+LAST_BIT = 2**-52
+
 RULES = [(1, "equals", "BAU-", "BAU-"), (2, "word", "8A", "SELLERS"), (3, "like", "OPEN%", "OPEN")]
 
 
@@ -78,6 +83,12 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(expand(sql)))
 
 
+def cohort_frame(source: str) -> pd.DataFrame:
+    """A source's enriched accounts as DuckDB computes them, with amounts as doubles."""
+    amounts = dict.fromkeys([*AMOUNTS, "credit"], float)
+    return run_sql(source, "{{cohort_accounts}}").to_pandas().astype(amounts)
+
+
 def records(rows: DataFrame | pa.Table) -> list[Record]:
     """Rows as dictionaries."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
@@ -106,9 +117,14 @@ def assert_same_rows(
         return repr([row[name] for name in others]), numbers
 
     for got, want in zip(*(sorted(t.to_pylist(), key=order) for t in tables), strict=True):
-        for name in doubles:
-            if None not in (got[name], want[name]) and math.isclose(
-                got[name], want[name], rel_tol=tolerance, abs_tol=tolerance / 100
-            ):
-                got[name] = want[name]
-        assert got == want
+        assert got == want or _close(got, want, tolerance)
+
+
+def _close(got: Any, want: Any, tolerance: float) -> bool:
+    if isinstance(got, float) and isinstance(want, float):
+        return math.isclose(got, want, rel_tol=tolerance, abs_tol=tolerance / 100)
+    if isinstance(got, dict) and isinstance(want, dict):
+        return all(_close(got[name], want[name], tolerance) for name in got)
+    if isinstance(got, list) and isinstance(want, list) and len(got) == len(want):
+        return all(_close(a, b, LAST_BIT) for a, b in zip(got, want, strict=True))
+    return got == want
