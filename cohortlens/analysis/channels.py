@@ -81,9 +81,8 @@ def attribution_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def lookback_attribution(spark: SparkSession, source: Source, days: int = 7) -> DataFrame:
     """Each eligible account with its most recent touch of the last ``days`` days."""
     accounts = eligible(read_accounts(spark, source)).select(*ACCOUNT_KEY)
-    return _with_paths(spark, source, accounts, days).selectExpr(
-        *ACCOUNT_KEY, "try_element_at(path, -1) AS touch"
-    ).selectExpr(
+    paths = _with_paths(spark, source, accounts, days)
+    return paths.withColumn("touch", F.expr("try_element_at(path, -1)")).selectExpr(
         *ACCOUNT_KEY,
         f"coalesce(touch.{CHANNEL}, '{UNKNOWN}') AS {CHANNEL}",
         f"datediff({CONVERTED}, touch.{LOG_DAY}) AS lag_days",
@@ -96,7 +95,7 @@ def attribution_model_comparison(spark: SparkSession, source: Source, days: int
     channels = f"if(size(path) = 0, array('{UNKNOWN}'), path.{CHANNEL})"
     return (
         _with_paths(spark, source, _conversions(spark, source), days)
-        .select(cohort_month(CONVERTED).alias(COHORT), "accounts", F.expr(f"{channels} AS channels"))
+        .withColumns({COHORT: cohort_month(CONVERTED), "channels": F.expr(channels)})
         .selectExpr("*", "size(channels) AS steps", f"posexplode(channels) AS (step, {CHANNEL})")
         .groupBy(COHORT, CHANNEL)
         .agg(

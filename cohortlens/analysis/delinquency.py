@@ -196,8 +196,8 @@ def immature_cohort_projection(spark: SparkSession, source: Source) -> DataFrame
         }
         base = base.withColumns({name: F.expr(sql) for name, sql in amounts.items()})
         measures += [money_total(name, name) for name in amounts]
-        growth = double_ratio(f"sum({side}_end) OVER {segment}", f"sum({side}_start) OVER {segment}")
-        factors.append(f"{growth} AS {side}_factor")
+        start, end = (f"sum({side}_{when}) OVER {segment}" for when in ("start", "end"))
+        factors.append(f"{double_ratio(end, start)} AS {side}_factor")
         projected[side] = f"{side}_end + if(pending = 0, 0, {side}_pending * {side}_factor)"
     return (
         summarize(base, [COHORT, SEGMENT], measures)

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a big shuffle."""
+"""Estimates from summaries of bounded size, where the exact answer needs a big shuffle."""
 
 from __future__ import annotations
 
@@ -139,16 +139,13 @@ def approx_heavy_customers(spark: SparkSession, source: Source, share: float = 0
 
 def approx_utilization_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated percentiles of utilization per cohort, segment and horizon."""
-    fractions = ", ".join(f"{p / 100}D" for p in PERCENTILES)
+    wanted = f"array({', '.join(f'{p / 100}D' for p in PERCENTILES)}), {QUANTILE_ACCURACY}"
     sketched = (
         utilization(load_base(spark, source))
         .groupBy(COHORT, SEGMENT)
         .agg(
             *(F.expr(f"count(pct_d{n}) AS n{n}") for n in SPEND),
-            *(
-                F.expr(f"percentile_approx(pct_d{n}, array({fractions}), {QUANTILE_ACCURACY}) AS q{n}")
-                for n in SPEND
-            ),
+            *(F.expr(f"percentile_approx(pct_d{n}, {wanted}) AS q{n}") for n in SPEND),
         )
     )
     return (

@@ -145,9 +145,9 @@ def daily_volume_alerts(
     spark: SparkSession, source: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Each segment's conversions on every day so far, flagged where they jump or collapse."""
-    calendar = literal_rows(spark, f"{SEGMENT} string", [(MICRO_CARD,), (FULL_CARD,)]).selectExpr(
-        SEGMENT, f"explode(sequence(DATE '{FIRST_DAY}', DATE '{run_date}')) AS {CONVERTED}", "0 AS n"
-    )
+    segments = literal_rows(spark, f"{SEGMENT} string", [(MICRO_CARD,), (FULL_CARD,)])
+    days = f"sequence(DATE '{FIRST_DAY}', DATE '{run_date}')"
+    calendar = segments.selectExpr(SEGMENT, f"explode({days}) AS {CONVERTED}", "0 AS n")
     earlier_weeks = (
         Window.partitionBy(SEGMENT, F.dayofweek("conversion_day"))
         .orderBy("conversion_day")
@@ -182,6 +182,7 @@ def repeat_conversions(spark: SparkSession, source: Source) -> DataFrame:
         .where(f"{CUSTOMER} IS NOT NULL")
         .selectExpr(*ACCOUNT_KEY, SEGMENT, f"{LIMIT} AS limit_amt")
     )
+    upgraded = (F.col("prev_segmento") == MICRO_CARD) & (F.col(SEGMENT) == FULL_CARD)
     history = f"OVER (PARTITION BY {CUSTOMER} ORDER BY {CONVERTED})"
     return (
         latest_per_key(cards, ACCOUNT_KEY, "limit_amt", F.col(SEGMENT) != FULL_CARD)
@@ -195,5 +196,5 @@ def repeat_conversions(spark: SparkSession, source: Source) -> DataFrame:
             f"datediff({CONVERTED}, lag({CONVERTED}) {history}) AS gap_days",
         )
         .where("conversion_no > 1")
-        .selectExpr("*", f"prev_segmento = '{MICRO_CARD}' AND {SEGMENT} = '{FULL_CARD}' AS upgraded")
+        .withColumn("upgraded", upgraded)
     )

@@ -29,7 +29,7 @@ from cohortlens.sources.readers import Source
 
 
 def utilization_curve(spark: SparkSession, source: Source) -> DataFrame:
-    """Mean, median and limit-weighted utilization and activation per cohort, segment and horizon."""
+    """Mean, median and weighted utilization, and activation, per cohort, segment and horizon."""
     keys = [COHORT, SEGMENT, "horizon_days"]
     points = by_horizon(load_base(spark, source)).selectExpr(
         "*",
@@ -67,9 +67,9 @@ def time_to_heavy_use(spark: SparkSession, source: Source) -> DataFrame:
     reached_at = f"CASE {horizons} WHEN {SPEND[30]} IS NULL THEN 'unknown' ELSE 'never' END"
     keys = [COHORT, SEGMENT, "reached_at"]
     base = load_base(spark, source).withColumn("reached_at", F.expr(reached_at))
-    return summarize(base, keys, [CLIENTS, UNROUNDED_OVER30]).selectExpr(
-        *keys, "cl", f"100 * cl / sum(cl) OVER (PARTITION BY {COHORT}, {SEGMENT}) AS share", "over30"
-    )
+    speeds = summarize(base, keys, [CLIENTS, UNROUNDED_OVER30])
+    share = f"100 * cl / sum(cl) OVER (PARTITION BY {COHORT}, {SEGMENT}) AS share"
+    return speeds.selectExpr(*keys, "cl", share, "over30")
 
 
 def limit_deciles(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,8 +111,7 @@ def early_use_ranking_power(spark: SparkSession, source: Source) -> DataFrame:
     Both come from running counts of good and bad accounts by score; no pairs are formed.
     """
     keys = [SEGMENT, "horizon_days"]
-    ratio = utilization_billionths("spend")
-    score = f"coalesce(CAST({ratio.sql} AS DECIMAL(28)), CAST({ratio.beyond_range} AS DECIMAL(28)))"
+    score = utilization_billionths("spend").value
     histogram = (
         by_horizon(with_known_outcome(load_base(spark, source)))
         # Rows without spend count as neither good nor bad, but keep their horizon in the result.
@@ -123,7 +122,7 @@ def early_use_ranking_power(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     outranked = "try_divide(goods_before + goods / 2, goods_total)"
-    gap = "try_divide(bads_before + bads, bads_total) - try_divide(goods_before + goods, goods_total)"
+    gap = " - ".join(f"try_divide({c}_before + {c}, {c}_total)" for c in ("bads", "goods"))
     return (
         running_totals(histogram, keys, "score", ["goods", "bads"])
         .groupBy(*keys)

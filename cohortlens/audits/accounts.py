@@ -73,11 +73,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def source_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, cardinality, skew and the longest value of each column of both source tables."""
-    accounts, log = (
-        profile_columns(read_table(spark, source, table)).selectExpr(f"'{table}' AS table_name", "*")
-        for table in ("accounts", "channel_log")
-    )
-    return accounts.unionByName(log)
+
+    def profile(table: str) -> DataFrame:
+        columns = profile_columns(read_table(spark, source, table))
+        return columns.select(F.lit(table).alias("table_name"), "*")
+
+    return profile("accounts").unionByName(profile("channel_log"))
 
 
 def quality_checks(run_date: date) -> dict[str, str]:

@@ -59,13 +59,13 @@ def rule_coverage(spark: SparkSession, source: Source) -> DataFrame:
         F.when(matches(label, rule), F.struct(F.lit(rule.rule_id), F.lit(rule.politica)))
         for rule in read_rules(spark, source)
     ]
-    matching = F.array_compact(F.array(*hits).cast("array<struct<rule_id: bigint, policy: string>>"))
+    tried = F.array(*hits).cast("array<struct<rule_id: bigint, policy: string>>")
     covered = (
         eligible(read_accounts(spark, source))
         .groupBy(LABEL)
         .agg(F.count("*").alias("accounts"), F.max(CONVERTED).alias("last_seen"))
-        .withColumn("matching", matching)
-        .selectExpr("*", "get(matching, 0).policy AS winner", "posexplode(matching) AS (place, hit)")
+        .withColumn("hits", F.array_compact(tried))
+        .selectExpr("*", "get(hits, 0).policy AS winner", "posexplode(hits) AS (place, hit)")
         .groupBy(F.col("hit.rule_id").alias("rule_id"))
         .agg(
             F.expr("sum(accounts) AS matched_rows"),
@@ -112,6 +112,7 @@ def nearest_classified_label(spark: SparkSession, source: Source) -> DataFrame:
     classified = labels.where(f"{POLICY} IS NOT NULL").selectExpr(
         "text", f"struct(-row_count AS rarity, {LABEL} AS nearest_label, {POLICY}) AS choice"
     )
-    return unclassified.join(nearest_within_two_edits(unclassified, classified), "text", "left").select(
+    nearest = nearest_within_two_edits(unclassified, classified)
+    return unclassified.join(nearest, "text", "left").select(
         LABEL, "row_count", "choice.nearest_label", "distance", f"choice.{POLICY}"
     )

@@ -129,7 +129,8 @@ def _job_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict
     options = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
-            raise SystemExit(f"{job.__name__} has no {name}; it has: {', '.join(defaults) or 'none'}")
+            known = ", ".join(defaults) or "none"
+            raise SystemExit(f"{job.__name__} has no parameter {name}; it has: {known}")
         try:
             options[name] = _PARSERS.get(type(defaults[name]), str)(text)
         except ValueError:

@@ -11,8 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
+BILLION = 10**9
+
 _LOW_BITS = 20
 
+# Twice this still fits a bigint.
+_LARGEST = "4e18"
+
 
 @dataclass(frozen=True)
 class Term:
@@ -24,7 +29,7 @@ class Term:
     @property
     def parts(self) -> dict[str, str]:
         """The columns that are added up, each with what a row contributes to it."""
-        return {self.name: self.name}
+        return {self.name: self.sql}
 
     @property
     def exact(self) -> str:
@@ -43,18 +48,14 @@ class WideTerm(Term):
 
     Its low bits are summed as an integer and the rest as a whole-numbered double. That is exact
     for groups of up to 2^43 rows and sums of up to 2^73; a larger sum only loses its last digits.
-    ``beyond_range`` is a double that stands in where the row's own value does not fit a ``bigint``.
     """
 
-    beyond_range: str | None = None
-
     @property
     def parts(self) -> dict[str, str]:
-        high = f"double({self.name} >> {_LOW_BITS})"
-        if self.beyond_range:
-            high = f"coalesce({high}, {self.beyond_range} / {2**_LOW_BITS})"
-        low = f"coalesce({self.name} & {2**_LOW_BITS - 1}L, 0L)"
-        return {f"{self.name}_high": high, f"{self.name}_low": low}
+        return {
+            f"{self.name}_high": f"double(({self.sql}) >> {_LOW_BITS})",
+            f"{self.name}_low": f"({self.sql}) & {2**_LOW_BITS - 1}L",
+        }
 
     @property
     def exact(self) -> str:
@@ -65,25 +66,69 @@ class WideTerm(Term):
         return f"({self.name}_high * {2**_LOW_BITS}D + {self.name}_low)"
 
 
+@dataclass(frozen=True)
+class Billionths(WideTerm):
+    """A per-row ratio in billionths. One too large for that sets its ``whole`` part aside."""
+
+    whole: str
+
+    @classmethod
+    def of(cls, name: str, numerator: str, denominator: str) -> Billionths:
+        """The ratio of two amounts, rounded exactly to nine decimals."""
+        estimate = f"{double_ratio(numerator, denominator)} * {BILLION}D"
+        fits = f"abs(rint({estimate})) < {_LARGEST}"
+        kept = f"if({fits}, {numerator}, {numerator} % {denominator})"
+        whole = f"if({fits}, 0L, {numerator} div {denominator})"
+        return cls(name, _nearest_integer(kept, denominator, Fraction(BILLION), estimate), whole)
+
+    @property
+    def value(self) -> str:
+        """One row's own number of billionths."""
+        return f"if({self.whole} = 0, {self.sql}, {self.whole} * {BILLION}BD + {self.sql})"
+
+    @property
+    def parts(self) -> dict[str, str]:
+        return super().parts | {f"{self.name}_whole": f"double({self.whole})"}
+
+    @property
+    def exact(self) -> str:
+        return f"({super().exact} + CAST({self.name}_whole AS DECIMAL(26, 0)) * {BILLION})"
+
+    @property
+    def approximate(self) -> str:
+        return f"({super().approximate} + {self.name}_whole * {BILLION}D)"
+
+
 def double_ratio(numerator: str, denominator: str) -> str:
     """The quotient of two numbers in double precision; null for a zero divisor."""
     return f"try_divide(double({numerator}), double({denominator}))"
 
 
-def nearest_integer(numerator: str, denominator: str, scale: Fraction, estimate: str) -> str:
+def quotient(numerator: Term, denominator: Term, scale: Fraction) -> str:
+    """``scale`` times the quotient of two sums, as a double; null for a zero divisor."""
+    return f"try_divide({numerator.approximate}, {denominator.approximate}) * {float(scale)}D"
+
+
+def rounded_quotient(numerator: Term, denominator: Term, scale: Fraction, digits: int) -> str:
+    """The same quotient rounded exactly to some decimals, halves away from zero."""
+    steps = scale * 10**digits
+    estimate = quotient(numerator, denominator, steps)
+    nearest = _nearest_integer(numerator.exact, denominator.exact, steps, estimate)
+    return f"if(abs(rint({estimate})) < {_LARGEST}, double({nearest}), {estimate}) / {10**digits}D"
+
+
+def _nearest_integer(numerator: str, denominator: str, scale: Fraction, estimate: str) -> str:
     """``scale * numerator / denominator`` as a ``bigint``, halves rounded away from zero.
 
     Both operands are exact numbers. ``estimate`` is the same value as a double, off by a few
-    roundings at most. The result is null where the estimate is null or too large.
+    roundings at most, and is trusted wherever that keeps it clear of a half.
     """
     nearest = f"rint({estimate})"
+    clear_of_half = f"abs({estimate} - {nearest}) + abs({nearest}) * 1e-15 < 0.499D"
     above, below = (2 * scale).as_integer_ratio()
     halves = f"{_times(numerator, above)} div {_times(denominator, below)}"
-    return (
-        f"CASE WHEN abs({estimate} - {nearest}) + abs({nearest}) * 1e-15 < 0.499999D "
-        f"THEN bigint({nearest}) "
-        f"WHEN abs({nearest}) < 4e18 THEN ({halves} + if({estimate} < 0, -1L, 1L)) div 2L END"
-    )
+    exact = f"({halves} + if({estimate} < 0, -1L, 1L)) div 2L"
+    return f"if({clear_of_half}, bigint({nearest}), {exact})"
 
 
 def _times(number: str, factor: int) -> str:

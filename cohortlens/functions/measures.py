@@ -15,12 +15,17 @@ from decimal import Decimal
 from fractions import Fraction
 from typing import NamedTuple
 
-from cohortlens.functions.exact import Term, WideTerm, double_ratio, nearest_integer
+from cohortlens.functions.exact import (
+    BILLION,
+    Billionths,
+    Term,
+    WideTerm,
+    double_ratio,
+    quotient,
+    rounded_quotient,
+)
 from cohortlens.portfolio import DEBT, HEAVY_USE_PCT, INSTANT_SPEND, LIMIT, OVERDUE, SPEND
 
-# Rounded measures take each account's ratio of spend to limit to nine decimals.
-BILLION = 10**9
-
 
 class Measure(NamedTuple):
     """An output column: a formula over the sums of its terms."""
@@ -66,13 +71,10 @@ def ratio_of_sums(
 
     The result is null if either side has no values or the whole is zero.
     """
-    fraction = f"try_divide({part.approximate}, {whole.approximate})"
+    scale = Fraction(100, unit)
     if digits is None:
-        return Measure(name, (part, whole), f"{fraction} * {100 / unit}D")
-    scale = Fraction(100 * 10**digits, unit)
-    estimate = f"{fraction} * {float(scale)}D"
-    rounded = nearest_integer(part.exact, whole.exact, scale, estimate)
-    return Measure(name, (part, whole), f"coalesce(double({rounded}), {estimate}) / {10**digits}D")
+        return Measure(name, (part, whole), quotient(part, whole, scale))
+    return Measure(name, (part, whole), rounded_quotient(part, whole, scale, digits))
 
 
 def utilization_pct(horizon: int) -> str:
@@ -86,11 +88,9 @@ def clamped_utilization_pct(horizon: int) -> str:
     return f"if({SPEND[horizon]} IS NULL, NULL, {clamped})"
 
 
-def utilization_billionths(spend: str) -> WideTerm:
-    """An account's ratio of spend to limit, rounded exactly to nine decimals, in billionths."""
-    estimate = f"{double_ratio(spend, LIMIT)} * {BILLION}D"
-    rounded = nearest_integer(spend, LIMIT, Fraction(BILLION), estimate)
-    return WideTerm(f"billionths_{spend}", rounded, beyond_range=estimate)
+def utilization_billionths(spend: str) -> Billionths:
+    """An eligible account's ratio of spend to limit at the nine decimals that the marts use."""
+    return Billionths.of(f"billionths_{spend}", spend, LIMIT)
 
 
 def mean_utilization(name: str, horizon: int, digits: int | None = 1) -> Measure:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.functions.measures import (
     BADS,
@@ -18,7 +17,7 @@ from cohortlens.models.kernels import resample_rate
 from cohortlens.operators.aggregate import summarize
 from cohortlens.operators.ordering import magnitude_block
 from cohortlens.operators.prepare import with_matured_debt
-from cohortlens.operators.skew import join_small
+from cohortlens.operators.skew import join_small, spread
 from cohortlens.plans.base import load_base
 from cohortlens.portfolio import COHORT, DEBT, OVERDUE, SEGMENT
 from cohortlens.sources.readers import Source
@@ -52,7 +51,7 @@ def bootstrap_delinquency_interval(
         Measure("overdue", (overdue,), overdue.approximate),
     ]
     intervals = (
-        summarize(binned, [*keys, "debt_bin", "residual_bin"], sums)
+        spread(summarize(binned, [*keys, "debt_bin", "residual_bin"], sums), keys)
         .groupBy(*keys)
         .applyInPandas(
             lambda bins: resample_rate(bins, keys, resamples),

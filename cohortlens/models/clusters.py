@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,11 @@ from cohortlens.operators.prepare import eligible
 from cohortlens.portfolio import ACCOUNT_KEY, DEBT, OVERDUE, SPEND
 from cohortlens.sources.readers import Source, literal_rows, read_accounts
 from cohortlens.sources.store import Table
-from cohortlens.sources.workspace import checkpointed, output_folder
+from cohortlens.sources.workspace import output_folder
 
-# The search starts on curves merged within grid cells this many percentage points wide.
-GRID_STEP = 5
+# The search starts on a grid this many percentage points wide, which has at most 11^5 cells.
+GRID_STEP = 10
+STARTS = 8
 
 # Centres are final when each lies this close to the mean of its members.
 SETTLED_DISTANCE = 0.5
@@ -38,7 +38,7 @@ def usage_curve_clusters(
 
     The many iterations of k-means run on a weighted grid whose size does not depend on the number
     of accounts. The accounts themselves are then scanned only until the centres have settled,
-    which usually takes one pass.
+    which takes a pass or two.
     """
     curves = (
         eligible(read_accounts(spark, source))
@@ -60,7 +60,7 @@ def usage_curve_clusters(
 
 
 def assign_clusters(curves: DataFrame, centres: Sequence[Curve]) -> DataFrame:
-    """Add the ``cluster_no`` of the nearest centre, counted from 1, and the squared ``distance``."""
+    """Add the ``cluster_no`` of the nearest centre, from 1, and the squared ``distance``."""
     distances = ", ".join(
         " + ".join(f"pow({point} - {at}D, 2)" for point, at in zip(_POINTS, centre, strict=True))
         for centre in centres
@@ -73,16 +73,41 @@ def assign_clusters(curves: DataFrame, centres: Sequence[Curve]) -> DataFrame:
 
 
 def _grid_centres(curves: DataFrame, clusters: int) -> list[Curve]:
-    grid = checkpointed(
-        curves.groupBy(*(F.floor(F.col(point) / GRID_STEP) for point in _POINTS))
+    """The best of several k-means runs on the grid cells, each weighted by its accounts."""
+    cells = [F.floor(F.col(point) / GRID_STEP).alias(f"cell_{point}") for point in _POINTS]
+    grid = (
+        curves.groupBy(*cells)
         .agg(F.expr(f"{_MEAN_CURVE} AS mean"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
+        .toArrow()
+        .sort_by([(f"cell_{point}", "ascending") for point in _POINTS])
     )
-    few = grid.take(clusters + 1)
-    if len(few) <= clusters:
-        return [cell.features.tolist() for cell in few]
-    model = KMeans(k=clusters, weightCol="weight", seed=0, tol=SETTLED_DISTANCE / 4).fit(grid)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    means = grid["mean"].to_pylist()
+    if len(means) <= clusters:
+        return means
+    points, weights = np.array(means), grid["weight"].to_numpy()
+    return min(_k_means(points, weights, clusters, seed) for seed in range(STARTS))[1]
+
+
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, clusters: int, seed: int
+) -> tuple[float, list[Curve]]:
+    """The squared error and the centres that Lloyd's steps reach from a k-means++ start."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    chance = np.random.default_rng(seed)
+    centres, appeal = points[:0], weights
+    while len(centres) < clusters:
+        centres = np.vstack([centres, chance.choice(points, p=appeal / appeal.sum())])
+        appeal = weights * distances(centres).min(axis=1)
+    for _ in range(_MAX_PASSES):
+        nearest = distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return float(weights @ distances(centres).min(axis=1)), centres.tolist()
 
 
 def _settle(curves: DataFrame, centres: list[Curve], clusters: int) -> list[Curve]:

@@ -34,7 +34,8 @@ def markov_channel_attribution(
     ``max_matrix_states`` states is then solved as one small matrix, and a larger one by
     propagating probabilities through joins.
     """
-    steps = checkpointed(journey_steps(read_accounts(spark, source), read_channel_log(spark, source)))
+    accounts, log = read_accounts(spark, source), read_channel_log(spark, source)
+    steps = checkpointed(journey_steps(accounts, log))
     leaving = steps.groupBy("state").agg(F.sum("count").alias("touches"))
     states = [row.state for row in leaving.take(max_matrix_states + 1)]
     if len(states) <= max_matrix_states:
@@ -53,7 +54,7 @@ def markov_channel_attribution(
 
 
 def journey_steps(accounts: DataFrame, log: DataFrame) -> DataFrame:
-    """How often each ``state`` is followed by each ``next``, up to a customer's first conversion."""
+    """How often each ``state`` is followed by each ``next``, up to the first conversion."""
     first_conversions = accounts.groupBy(CUSTOMER).agg(F.min(CONVERTED).alias(CONVERTED))
     journey = f"OVER (PARTITION BY {CUSTOMER} ORDER BY {LOG_DAY})"
     ending = f"if({CONVERTED} IS NULL, '{_LOST}', '{_CONVERTED}')"
@@ -92,7 +93,7 @@ def _solve(steps: DataFrame, states: list[str]) -> DataFrame:
 
 
 def _propagate(steps: DataFrame) -> DataFrame:
-    """Walk the chain once per removed state. Nothing leads to the start, so that one is the base."""
+    """Walk the chain once per removed state. Nothing leads to the start, so that is the base."""
     moves = steps.selectExpr("state", "next", "count / touches AS chance").unionByName(
         literal_rows(
             steps.sparkSession,

@@ -94,8 +94,9 @@ def _fit_by_newton(cells: DataFrame, values: dict[str, list[str]], intercept: fl
 
 def _derivatives(design: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     size = len(at)
+    per_partition = partial(logistic_derivatives, coefficients=at)
     slots = (
-        design.mapInPandas(partial(logistic_derivatives, coefficients=at), "slot long, amount double")
+        design.mapInPandas(per_partition, "slot long, amount double")
         .groupBy("slot")
         .agg(F.sum("amount").alias("amount"))
         .toArrow()
@@ -106,7 +107,9 @@ def _derivatives(design: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray,
 
 
 def _fit_by_lbfgs(cells: DataFrame, values: dict[str, list[str]]) -> np.ndarray:
-    outcomes = fan_out(cells, ["label", "weight"], [(1, "bads"), (0, "cl - bads")])
+    # The encoder rejects an empty category, so each is prefixed.
+    prefixed = cells.withColumns({f: F.concat(F.lit("="), f) for f in values})
+    outcomes = fan_out(prefixed, ["label", "weight"], [(1, "bads"), (0, "cl - bads")])
     codes, vectors = [f"{f}_code" for f in values], [f"{f}_vector" for f in values]
     regression = LogisticRegression(
         weightCol="weight",
@@ -117,7 +120,10 @@ def _fit_by_lbfgs(cells: DataFrame, values: dict[str, list[str]]) -> np.ndarray:
         tol=1e-12,
     )
     stages = [
-        *(StringIndexerModel.from_labels(values[f], f, f"{f}_code") for f in values),
+        *(
+            StringIndexerModel.from_labels([f"={name}" for name in names], factor, code)
+            for (factor, names), code in zip(values.items(), codes, strict=True)
+        ),
         OneHotEncoder(inputCols=codes, outputCols=vectors, dropLast=False),
         VectorAssembler(inputCols=vectors, outputCol="features"),
         regression,

@@ -38,7 +38,8 @@ def raked_cohort_measures(
     )
     margins = checkpointed(_margins(cells))
     sizes = margins.groupBy(COHORT, "dim_nome").agg(F.sum("cells").alias("cells"))
-    fit = _fit_per_cohort if sizes.where(F.col("cells") > max_task_cells).isEmpty() else _fit_by_joins
+    oversized = sizes.where(F.col("cells") > max_task_cells)
+    fit = _fit_per_cohort if oversized.isEmpty() else _fit_by_joins
     return (
         fit(cells, margins, sweeps)
         .withColumn("weight", F.expr("mass / cl"))
@@ -55,17 +56,20 @@ def raked_cohort_measures(
 def _margins(cells: DataFrame) -> DataFrame:
     """For each cohort and attribute value, the ``target`` weight and the number of cells."""
     attribute = f"(PARTITION BY {COHORT}, dim_nome)"
+    target = f"overall / sum(overall) OVER {attribute} * sum(cl) OVER {attribute}"
     return (
         unpivot_dimensions(cells)
         .groupBy(COHORT, *DIMENSION_COLUMNS)
         .agg(F.sum("cl").alias("cl"), F.count("*").alias("cells"))
         .selectExpr("*", "sum(cl) OVER (PARTITION BY dim_nome, dim_val) AS overall")
-        .selectExpr("*", f"overall / sum(overall) OVER {attribute} * sum(cl) OVER {attribute} AS target")
+        .withColumn("target", F.expr(target))
     )
 
 
 def _fit_per_cohort(cells: DataFrame, margins: DataFrame, sweeps: int) -> DataFrame:
-    targets = margins.selectExpr(f"{COHORT} AS cohort", "lower(dim_nome) AS attribute", "dim_val", "target")
+    targets = margins.selectExpr(
+        f"{COHORT} AS cohort", "lower(dim_nome) AS attribute", "dim_val", "target"
+    )
     return (
         cells.groupBy(COHORT)
         .cogroup(targets.groupBy("cohort"))

@@ -81,17 +81,17 @@ def risk_segment_discovery(
     on their usual side of that cohort's bad rate.
     """
     band = " + ".join(f"int({LIMIT} >= {step})" for step in LIMIT_STEPS)
-    base = name_unclassified(with_known_outcome(load_base(spark, source, policy=True, channel=True)))
+    base = name_unclassified(load_base(spark, source, policy=True, channel=True))
     cells = checkpointed(
         summarize(
-            base.withColumn(_BAND, F.expr(f"string({band})")),
+            with_known_outcome(base).withColumn(_BAND, F.expr(f"string({band})")),
             [COHORT, *_FACTORS],
             [CLIENTS, BADS, DEBT_TOTAL, OVERDUE_TOTAL],
         ).withColumn("learned", F.col(COHORT) < f"{cutoff:%Y-%m}")
     )
     groups: list[Group] = [()]
     for _ in range(depth):
-        splits = {split.node: split for split in _best_splits(_place(cells.where("learned"), groups))}
+        splits = _best_splits(_place(cells.where("learned"), groups))
         groups = [part for i, group in enumerate(groups) for part in _divide(group, splits.get(i))]
     return _describe(_place(cells, groups), groups)
 
@@ -108,9 +108,13 @@ def _place(cells: DataFrame, groups: Sequence[Group]) -> DataFrame:
     return cells.withColumn("node", F.coalesce(*(F.when(test, i) for i, test in enumerate(tests))))
 
 
-def _best_splits(cells: DataFrame) -> list[Row]:
+def _best_splits(cells: DataFrame) -> dict[int, Row]:
     """At most one split per node. Its ``side`` is a factor's riskiest values or lowest bands."""
-    counts = [(f"{kind}{fold}", kind, fold) for kind in ("cl", "bads") for fold in range(FOLDS)]
+    counts = {
+        f"{kind}{fold}": f"sum(if(fold = {fold}, {kind}, 0))"
+        for kind in ("cl", "bads")
+        for fold in range(FOLDS)
+    }
     factor = "PARTITION BY node, factor"
     order = f"if(factor = '{_BAND}', try_cast(value AS DOUBLE), -bads / cl), value"
     candidates = (
@@ -120,27 +124,27 @@ def _best_splits(cells: DataFrame) -> list[Row]:
         .agg(
             F.sum("cl").alias("cl"),
             F.sum("bads").alias("bads"),
-            *(F.expr(f"sum(if(fold = {fold}, {kind}, 0)) AS {name}") for name, kind, fold in counts),
+            *(F.expr(sql).alias(name) for name, sql in counts.items()),
         )
-        .repartition("node")
         .selectExpr(
             "*",
             f"cl / sum(cl) OVER ({factor}) AS share",
-            *(f"sum({name}) OVER ({factor}) AS all_{name}" for name, _, _ in counts),
+            *(f"sum({name}) OVER ({factor}) AS all_{name}" for name in counts),
         )
         .where(f"share >= {MIN_VALUE_SHARE} OR factor = '{_BAND}'")
         .selectExpr(
             "*",
             f"collect_list(value) OVER ({factor} ORDER BY {order}) AS side",
             f"sum(share) OVER ({factor} ORDER BY {order}) AS side_share",
-            *(f"sum({n}) OVER ({factor} ORDER BY {order}) AS side_{n}" for n, _, _ in counts),
+            *(f"sum({n}) OVER ({factor} ORDER BY {order}) AS side_{n}" for n in counts),
         )
         .where(f"side_share BETWEEN {MIN_SIDE_SHARE} AND {1 - MIN_SIDE_SHARE}")
         .withColumn("z", F.array(*(_separation(fold) for fold in range(FOLDS))))
         .selectExpr("node", "factor", "side", "greatest(array_min(z), -array_max(z)) AS strength")
         .where(f"strength >= {MIN_SEPARATION}")
     )
-    return latest_per_key(candidates, ["node"], "strength", "factor", "side").collect()
+    strongest = latest_per_key(candidates, ["node"], "strength", "factor", "side")
+    return {split.node: split for split in strongest.collect()}
 
 
 def _separation(fold: int) -> Column:

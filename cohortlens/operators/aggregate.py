@@ -28,10 +28,8 @@ def term_sums(measures: Sequence[Measure]) -> list[Column]:
 
 def totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """Sum the measures' terms over the rows of each key."""
-    terms = _terms(measures)
-    sums = (F.expr(f"sum({sql}) AS {part}") for term in terms for part, sql in term.parts.items())
-    with_terms = rows.selectExpr("*", *(f"{term.sql} AS {term.name}" for term in terms))
-    return with_terms.groupBy(*keys).agg(*sums)
+    parts = (part for term in _terms(measures) for part in term.parts.items())
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in parts))
 
 
 def roll_up(summed: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:

@@ -22,24 +22,19 @@ def nest(
 ) -> DataFrame:
     """One row per key, with its cells as a list of structs that ascends by ``fields``.
 
-    ``keys`` maps each output key to the columns it is made of. Cells are grouped on those columns
-    and the key is rendered last, so a separator inside a value cannot merge two lists.
+    ``keys`` maps each output key, the outermost first, to the columns it is made of. The result is
+    partitioned by the outermost key, so folding it further needs no second shuffle.
 
     Use this on aggregated rows only: a list has to fit in one task.
     """
-    columns = [column for parts in keys.values() for column in parts]
     return (
-        cells.groupBy(*columns)
+        cells.withColumns({key: composite_key(parts) for key, parts in keys.items()})
+        .repartition(next(iter(keys)))
+        .groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS {name}"))
-        .select(*(composite_key(parts).alias(key) for key, parts in keys.items()), name)
     )
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with the rows of each key in ``changes`` replaced or added."""
-    return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
 def decimals_to_double(rows: DataFrame) -> DataFrame:
     """Turn decimal columns into doubles, which is all that a JSON reader can hold."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

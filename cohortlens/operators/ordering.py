@@ -35,9 +35,11 @@ def magnitude_block(value: str, resolution: float = 1024) -> Column:
     """A block number that never decreases with ``value``.
 
     Values in a block differ by about one part in ``resolution``, so the number of blocks is
-    bounded by the range of the type whatever the distribution.
+    bounded by the range of the type whatever the distribution. It is never null, or a join on it
+    would push a null check of the whole expression down into one side's scan.
     """
-    return F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {resolution})")
+    magnitude = f"signum({value}) * log1p(abs(double({value})))"
+    return F.expr(f"coalesce(floor({magnitude} * {resolution}), 0)")
 
 
 def running_totals(
@@ -72,15 +74,18 @@ def running_totals(
 
 
 def chain_events(events: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:
-    """Add each event's ``position`` within its key, from 1, and the ``next_time`` of that key.
+    """Each distinct event with its ``position`` in its key, from 1, and that key's ``next_time``.
 
     Keys and times are not null, and ``time`` and ``tiebreak`` together order a key's events.
     """
     hot = find_hot_keys(events, keys)
+    ordinary = events if hot is None else events.where(~hot.condition)
+    # One shuffle by key serves both the removal of copies and the window.
+    chained = _chain(ordinary.repartition(*keys).distinct(), keys, time, tiebreak)
     if hot is None:
-        return _chain(events, keys, time, tiebreak)
-    ordinary = _chain(events.where(~hot.condition), keys, time, tiebreak)
-    return ordinary.unionByName(_chain_in_blocks(events.where(hot.condition), keys, time, tiebreak))
+        return chained
+    crowded = events.where(hot.condition).distinct()
+    return chained.unionByName(_chain_in_blocks(crowded, keys, time, tiebreak))
 
 
 def _chain(events: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:
@@ -128,6 +133,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         *keys, value, magnitude_block(value).alias(_BLOCK)
     )
     whole_key = f"PARTITION BY {', '.join(keys)}"
+    within_block = f"{whole_key}, {_BLOCK} ORDER BY {value}"
     holds_middle = "2 * (before + count) >= total AND 2 * before <= total"
     middle_blocks = checkpointed(
         blocked.groupBy(*keys, _BLOCK)
@@ -144,9 +150,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         join_small(blocked, middle_blocks, [*keys, _BLOCK])
         .groupBy(*keys, _BLOCK, "offset", "total", value)
         .count()
-        .selectExpr(
-            "*", f"offset + sum(count) OVER ({whole_key}, {_BLOCK} ORDER BY {value}) - count AS before"
-        )
+        .selectExpr("*", f"offset + sum(count) OVER ({within_block}) - count AS before")
         .where(holds_middle)
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))

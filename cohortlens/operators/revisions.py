@@ -6,6 +6,7 @@ the order of ``revised_at`` and then ``revision_id``, whatever order they arrive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,11 @@ from cohortlens.sources.schemas import ACCOUNTS
 _HAS_KEY = f"{CUSTOMER} IS NOT NULL AND {CONVERTED} IS NOT NULL"
 
 
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with the row of each key in ``changes`` replaced or added; keys are unique."""
+    return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+
 def keyed(rows: DataFrame) -> DataFrame:
     """The accounts or revisions that have both a customer and a conversion day."""
     return rows.where(_HAS_KEY)
@@ -66,7 +72,7 @@ def version_history(accounts: DataFrame, revisions: DataFrame) -> DataFrame:
     originals = lookup_join(accounts, first_change, ACCOUNT_KEY).selectExpr(
         *ACCOUNTS.names, "0 AS version", "valid_to", "false AS is_deleted"
     )
-    changes = chain_events(usable.distinct(), ACCOUNT_KEY, "revised_at", "revision_id").selectExpr(
+    changes = chain_events(usable, ACCOUNT_KEY, "revised_at", "revision_id").selectExpr(
         *ACCOUNTS.names,
         "int(position) AS version",
         "revision_id",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.breakdown import fan_out
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.skew import lookup_join, spread
 from cohortlens.sources.workspace import checkpointed
 
 MAX_EDITS = 2
@@ -23,9 +23,14 @@ SEGMENTS = MAX_EDITS + 1
 # A bucket whose texts are compared directly is cut into tiles of about this many on each side.
 TILE_TEXTS = 1_000
 
+# Each of a text's bigrams flips one of 64 bits. An edit removes at most two bigrams and adds two,
+# so comparing these words rules out most pairs at a small fraction of the cost of the distance.
+_BIGRAM_PARITY = """aggregate(sequence(1, length(text) + 1), 0L,
+                              (bits, i) -> bits ^ shiftleft(1L, hash(substring(text, i, 2))))"""
+
 
 def nearest_within_two_edits(
-    queries: DataFrame, targets: DataFrame, variant_cost: float = 1.0
+    queries: DataFrame, targets: DataFrame, variant_cost: float = 30.0
 ) -> DataFrame:
     """For each query ``text`` with a target within two edits, the ``distance`` and ``choice``.
 
@@ -33,21 +38,23 @@ def nearest_within_two_edits(
     choice wins. ``variant_cost`` weighs a deletion variant against a direct comparison, and
     affects only speed.
     """
-    texts = (
+    texts = checkpointed(
         targets.groupBy("text")
         .agg(F.min("choice").alias("choice"))
         .unionByName(queries.select("text").distinct(), allowMissingColumns=True)
+        .withColumn("bigrams", F.expr(_BIGRAM_PARITY))
     )
-    members = _bucket_members(checkpointed(texts))
-    routed = checkpointed(lookup_join(members, _buckets(members, variant_cost), ["bucket"], "inner"))
+    members = _bucket_members(texts)
+    buckets = _buckets(members, variant_cost)
+    routed = checkpointed(lookup_join(members, buckets, ["bucket"], "inner"))
     candidates = _compare_directly(routed.where("NOT crowded")).unionByName(
         _match_deletions(routed.where("crowded").select("text", "choice").distinct())
     )
     return (
         candidates.withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
+        .where("distance >= 0")
         .groupBy("text")
-        .agg(F.expr("min(struct(distance, choice)) FILTER (WHERE distance >= 0) AS best"))
-        .where("best IS NOT NULL")
+        .agg(F.expr("min(struct(distance, choice)) AS best"))
         .select("text", "best.*")
     )
 
@@ -89,6 +96,7 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
         .selectExpr(
             "text",
             "choice",
+            "bigrams",
             "size",
             "xxhash64(size, segment, substring(text, start + shift + 1, width)) AS bucket",
         )
@@ -120,13 +128,19 @@ def _compare_directly(members: DataFrame) -> DataFrame:
             "bucket",
             f"pmod(xxhash64(text), {own}_tiles) AS {own}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+            f"bigrams AS {own}_bigrams",
             *columns,
         )
 
+    tile = ["bucket", "query_tile", "target_tile"]
     queries = tiled(_queries(members), "query", "target", "text")
     targets = tiled(_targets(members), "target", "query", "text AS target", "choice")
-    tile = ["bucket", "query_tile", "target_tile"]
-    return queries.join(targets, tile).drop(*tile)
+    return (
+        spread(queries, tile)
+        .join(spread(targets, tile), tile)
+        .where(f"bit_count(query_bigrams ^ target_bigrams) <= {4 * MAX_EDITS}")
+        .select("text", "target", "choice")
+    )
 
 
 def _match_deletions(texts: DataFrame) -> DataFrame:
@@ -144,7 +158,8 @@ def _match_deletions(texts: DataFrame) -> DataFrame:
 def _deletion_variants(texts: DataFrame) -> DataFrame:
     """Each text without the characters at ``first`` and ``second``; position 0 deletes nothing."""
     return (
-        texts.withColumn("second", F.expr("explode(sequence(0, length(text)))"))
+        spread(texts, ["text"])
+        .withColumn("second", F.expr("explode(sequence(0, length(text)))"))
         .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
         .withColumn(
             "variant",

@@ -81,3 +81,11 @@ def join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     if lookup.count() > MAX_BROADCAST_ROWS:
         return lookup_join(rows, lookup, keys, "inner")
     return rows.join(F.broadcast(lookup), list(keys))
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys over all shuffle partitions, ahead of a step that does much work per row.
+
+    Adaptive execution sizes tasks by their input bytes and would merge these into very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -93,24 +93,26 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot read back as one row per record, tuple or listed cohort, with its key figures."""
     table = documents.json_table(spark, path)
     version = table.current()
-    figures = "cl: bigint, d30: double, over30: double"
-    record = f"struct<val: string, {figures}>"
+    figures = {"cl": "bigint", "d30": "double", "over30": "double"}
+    fields = ", ".join(f"{name}: {kind}" for name, kind in figures.items())
+    record = f"struct<val: string, {fields}>"
+    types = {"val1": "string", "val2": "string"} | figures
+    of_tuple = [f"{types[name]}(item[{TUPLE_FIELDS.index(name)}]) AS {name}" for name in types]
 
     def entries(section: str, value_type: str, *columns: str) -> DataFrame:
         lines = documents.read_export(table, version, section, value_type)
         return lines.selectExpr("key AS outer_key", *columns)
 
-    def items(section: str, item_type: str, *fields: str) -> DataFrame:
+    def items(section: str, item_type: str, *columns: str) -> DataFrame:
+        lists = f"map<string, array<{item_type}>>"
         return (
-            entries(section, f"map<string, array<{item_type}>>", "explode(value) AS (inner_key, list)")
+            entries(section, lists, "explode(value) AS (inner_key, list)")
             .selectExpr("outer_key", "inner_key", "posexplode(list) AS (pos, item)")
-            .selectExpr("outer_key", "inner_key", "pos", *fields)
+            .selectExpr("outer_key", "inner_key", "pos", *columns)
         )
 
-    types = {"val1": "string", "val2": "string", "cl": "bigint", "d30": "double", "over30": "double"}
-    of_tuple = [f"{kind}(item[{TUPLE_FIELDS.index(name)}]) AS {name}" for name, kind in types.items()]
     sections = {
-        "pol_data": entries("pol_data", f"struct<{figures}, parcial: boolean>", "pos", "value.*"),
+        "pol_data": entries("pol_data", f"struct<{fields}, parcial: boolean>", "pos", "value.*"),
         "cluster_data": items("cluster_data", record, "item.*"),
         "cross_data": items("cross_data", "array<string>", *of_tuple),
         "canal_cluster": entries(
@@ -119,7 +121,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
         "canal_dim_data": items("canal_dim_data", record, "item.*"),
         "canal_cross_data": items("canal_cross_data", "array<string>", *of_tuple),
         "macro": entries(
-            "macro", f"map<string, struct<{figures}>>", "pos", "explode(value) AS (inner_key, item)"
+            "macro", f"map<string, struct<{fields}>>", "pos", "explode(value) AS (inner_key, item)"
         ).select("outer_key", "inner_key", "pos", "item.*"),
         COHORT_SECTION: entries(COHORT_SECTION, "string", "pos"),
     }

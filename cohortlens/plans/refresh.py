@@ -144,7 +144,8 @@ def dashboard_payload(spark: SparkSession, source: Source, target: str | None =
     """Store the marts, write the live dashboard's document from them, and return its entries."""
     folder = output_folder(spark, target)
     store_marts(spark, source, f"{folder}/marts")
-    return publish.publish_payload(publish.read_marts(spark, f"{folder}/marts"), f"{folder}/payload")
+    marts = publish.read_marts(spark, f"{folder}/marts")
+    return publish.publish_payload(marts, f"{folder}/payload")
 
 
 def export_snapshot(

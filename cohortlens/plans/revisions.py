@@ -121,9 +121,11 @@ def restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
 
 def late_revision_report(spark: SparkSession, source: Source) -> DataFrame:
     """Revisions per cohort, split by whether the cohort was still flagged partial at the time."""
+    revisions = read_revisions(spark, source)
+    accounts = in_cohorts(read_accounts(spark, source), touched_cohorts(revisions))
     revised_on = F.col("revised_at").cast("date")
     per_key = (
-        keyed(read_revisions(spark, source))
+        keyed(revisions)
         .select(*ACCOUNT_KEY, "revision_id", "is_deleted", "revised_at")
         .distinct()
         .withColumn("parcial", partial_by_calendar(cohort_month(CONVERTED), revised_on))
@@ -134,7 +136,7 @@ def late_revision_report(spark: SparkSession, source: Source) -> DataFrame:
             F.max(F.datediff(revised_on, CONVERTED)).alias("lag_days"),
         )
     )
-    known = read_accounts(spark, source).select(*ACCOUNT_KEY, F.lit(True).alias("known")).distinct()
+    known = accounts.select(*ACCOUNT_KEY, F.lit(True).alias("known")).distinct()
     return (
         per_key.join(known, list(ACCOUNT_KEY), "left")
         .groupBy(cohort_month(CONVERTED).alias(COHORT), "parcial")

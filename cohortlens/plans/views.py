@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import partial_by_calendar
 from cohortlens.operators.breakdown import mirror_pairs
-from cohortlens.operators.nesting import nest, upsert
+from cohortlens.operators.nesting import nest
+from cohortlens.operators.revisions import upsert
 from cohortlens.plans.marts import (
     CHANNEL_BY_DIMENSION,
     CHANNEL_BY_PAIR,
@@ -33,7 +34,10 @@ CHANNEL_DIMENSION = LOG_CHANNEL.upper()
 
 
 def _view_key(mart: Mart) -> tuple[str, ...]:
-    """The parts of a mart's drill-down key, in the order in which the dashboard looks it up."""
+    """The parts of a mart's drill-down key, in the order in which the dashboard looks it up.
+
+    Only one part is free text, so keys stay distinct even where it contains the separator.
+    """
     return (SEGMENT, POLICY, COHORT) if POLICY in mart.groups else (CHANNEL, COHORT, SEGMENT)
 
 

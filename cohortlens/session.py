@@ -14,6 +14,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, which a long chain of rules could otherwise become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

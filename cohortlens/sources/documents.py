@@ -55,8 +55,10 @@ def write_document(entries: DataFrame, sections: Mapping[str, str], path: str) -
     spark = entries.sparkSession
     frame = []
     for number, (name, (opening, closing)) in enumerate(sections.items(), start=1):
-        frame.append((number, _OPENING, f"{',' if number > 1 else '{'}{json.dumps(name)}:{opening}"))
-        frame.append((number, _CLOSING, closing + ("}" if number == len(sections) else "")))
+        before = "{" if number == 1 else ","
+        after = "}" if number == len(sections) else ""
+        frame.append((number, _OPENING, f"{before}{json.dumps(name)}:{opening}"))
+        frame.append((number, _CLOSING, f"{closing}{after}"))
 
     place = F.struct("pos", "entry_key")
     first_per_section = entries.groupBy("section").agg(F.min(place).alias("first"))

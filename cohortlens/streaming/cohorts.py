@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,16 @@ from cohortlens.operators.prepare import enrich
 from cohortlens.operators.revisions import keyed, winning_revisions
 from cohortlens.operators.skew import lookup_join
 from cohortlens.plans.marts import SEGMENT_SUMMARY, write_mart
-from cohortlens.portfolio import ACCOUNT_KEY, COHORT, CONVERTED, DEBT, LABEL, LIMIT, OVERDUE, SEGMENT
+from cohortlens.portfolio import (
+    ACCOUNT_KEY,
+    COHORT,
+    CONVERTED,
+    DEBT,
+    LABEL,
+    LIMIT,
+    OVERDUE,
+    SEGMENT,
+)
 from cohortlens.sources.store import Table
 from cohortlens.streaming.runner import start
 from cohortlens.streaming.upserts import PeriodTable, has_batch
@@ -49,44 +58,56 @@ def maintain_revised_totals(
 ) -> StreamingQuery:
     """Keep ``revised_totals``: exposure and debt per cohort and segment, under streamed revisions.
 
-    ``accounts`` is the batch table that the revisions start from; it is read on the first start
-    only. For each key in a batch, the totals then take back what stood for that key, be it the
-    original rows or an earlier revision, and add what stands now.
+    ``accounts`` is the batch table that the revisions start from. It is read on the first start
+    only.
     """
-
-    def tables(rows: DataFrame) -> tuple[PeriodTable, PeriodTable, Table]:
-        originals, winners, totals = (
-            Table(rows.sparkSession, f"{folder}/{name}")
-            for name in ("original_accounts", "winning_revisions", "revised_totals")
-        )
-        return PeriodTable(originals, CONVERTED, period), PeriodTable(winners, CONVERTED, period), totals
+    _Ledger(accounts.sparkSession, folder, period).open(accounts)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        originals, winners, totals = tables(batch)
-        touched = winners.touched(batch)
-        stored = winners.read(touched, batch)
-        # The totals go first: if the job stops in between, the winners they need are still there.
-        if not has_batch(totals, batch_id):
-            keys = batch.select(*ACCOUNT_KEY).distinct()
-            before = stored.join(keys, list(ACCOUNT_KEY), "left_semi")
-            added = _standing(winning_revisions(before.unionByName(batch)))
-            first_revised = keys.join(stored, list(ACCOUNT_KEY), "left_anti")
-            replaced = lookup_join(originals.read(touched, added), first_revised, ACCOUNT_KEY, "left_semi")
-            removed = _standing(before).unionByName(replaced)
-            negated = removed.withColumns({name: -F.col(name) for name in _TOTALS})
-            totals.replace(_add_up(totals.read(), added, negated), batch=batch_id)
-        winners.write(winning_revisions(stored.unionByName(batch)), touched)
-
-    originals, _, totals = tables(accounts)
-    if totals.latest() is None:
-        if originals.table.latest() is None:
-            originals.write(_contributions(accounts), periods=())
-        totals.replace(_add_up(originals.table.read()))
+        _Ledger(batch.sparkSession, folder, period).apply(batch, batch_id)
 
     needed = ["revision_id", "revised_at", "is_deleted", LABEL, LIMIT, DEBT[3], OVERDUE[3]]
     return start(keyed(revisions).select(*ACCOUNT_KEY, *needed), folder, store, every)
 
 
+class _Ledger:
+    """The stored totals, and the two tables that tell what each key has added to them."""
+
+    def __init__(self, spark: SparkSession, folder: str, period: str) -> None:
+        self.totals = Table(spark, f"{folder}/revised_totals")
+        self.originals = PeriodTable(Table(spark, f"{folder}/original_accounts"), CONVERTED, period)
+        self.winners = PeriodTable(Table(spark, f"{folder}/winning_revisions"), CONVERTED, period)
+
+    def open(self, accounts: DataFrame) -> None:
+        """Store the starting point, unless an earlier start already has."""
+        if self.originals.table.latest() is None:
+            self.originals.write(_contributions(accounts), periods=())
+        if self.totals.latest() is None:
+            self.totals.replace(_add_up(self.originals.table.read()))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """For each key in a batch, take back what stood for it and add what stands now.
+
+        The totals are written first: after a stop in between, the batch is recognized in them,
+        and merging it into the winners a second time does no harm.
+        """
+        touched = self.winners.touched(batch)
+        stored = self.winners.read(touched, batch)
+        if not has_batch(self.totals, batch_id):
+            keys = batch.select(*ACCOUNT_KEY).distinct()
+            earlier = stored.join(keys, list(ACCOUNT_KEY), "left_semi")
+            first_revised = keys.join(stored, list(ACCOUNT_KEY), "left_anti")
+            added = _standing(winning_revisions(earlier.unionByName(batch)))
+            originals = self.originals.read(touched, added)
+            taken_back = (
+                lookup_join(originals, first_revised, ACCOUNT_KEY, "left_semi")
+                .unionByName(_standing(earlier))
+                .withColumns({name: -F.col(name) for name in _TOTALS})
+            )
+            self.totals.replace(_add_up(self.totals.read(), added, taken_back), batch=batch_id)
+        self.winners.write(winning_revisions(stored.unionByName(batch)), touched)
+
+
 def _contributions(accounts: DataFrame) -> DataFrame:
     amounts = (f"{sql} AS {name}" for name, sql in _TOTALS.items())
     return enrich(accounts).selectExpr(*ACCOUNT_KEY, COHORT, SEGMENT, *amounts)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +15,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -22,10 +25,6 @@ from cohortlens.sources.schemas import SCHEMAS
 
 Record = dict[str, Any]
 
-# Rounded figures have to agree exactly. Only a mean utilization beyond 10^14 percent, which the
-# messy tables reach, is past the range of the exact sums and may differ in its last bit.
-LAST_BIT = 2**-52
-
 RULES = [(1, "equals", "BAU-", "BAU-"), (2, "word", "8A", "SELLERS"), (3, "like", "OPEN%", "OPEN")]
 
 
@@ -62,9 +61,9 @@ def revision(revision_id: int, at: str, row: Record, deleted: bool = False) -> R
 def write_rows(path: Path, table: str, rows: Iterable[Record | Sequence[Any]]) -> None:
     """Write rows as one Parquet file in a table's declared schema."""
     schema = SCHEMAS[table]
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]
+    named = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(schema)), path)
 
 
 def write_source(folder: Path, **tables: Iterable[Record | Sequence[Any]]) -> str:
@@ -117,14 +116,26 @@ def assert_same_rows(
         return repr([row[name] for name in others]), numbers
 
     for got, want in zip(*(sorted(t.to_pylist(), key=order) for t in tables), strict=True):
-        assert got == want or _close(got, want, tolerance)
-
-
-def _close(got: Any, want: Any, tolerance: float) -> bool:
-    if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=tolerance, abs_tol=tolerance / 100)
-    if isinstance(got, dict) and isinstance(want, dict):
-        return all(_close(got[name], want[name], tolerance) for name in got)
-    if isinstance(got, list) and isinstance(want, list) and len(got) == len(want):
-        return all(_close(a, b, LAST_BIT) for a, b in zip(got, want, strict=True))
-    return got == want
+        for name in doubles:
+            if None not in (got[name], want[name]) and math.isclose(
+                got[name], want[name], rel_tol=tolerance, abs_tol=tolerance / 100
+            ):
+                got[name] = want[name]
+        assert got == want
+
+
+@contextmanager
+def computed_ahead(
+    request: pytest.FixtureRequest, compute: Callable[..., Any]
+) -> Iterator[Callable[..., Any]]:
+    """Start ``compute`` for each selected test that uses the calling fixture, and yield a getter.
+
+    Small jobs spend most of their time being planned, on one core, so several run at once. The
+    getter takes a test's parameters, and returns or raises what ``compute`` did for them.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [item.callspec.params for item in users if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        futures = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+        yield lambda **case: futures.pop(frozenset(case.items())).result()
+        pool.shutdown(cancel_futures=True)

@@ -31,4 +31,7 @@ def test_copies_are_told_from_conflicts(spark, tmp_path):
         account(3),
     ]
     found = duplicate_conversions(spark, write_source(tmp_path, accounts=accounts))
-    assert values(found.drop("fecha_conversao")) == [(1, 2, 1, ""), (2, 3, 2, "grupo_especial,tpv_d3")]
+    assert values(found.drop("fecha_conversao")) == [
+        (1, 2, 1, ""),
+        (2, 3, 2, "grupo_especial,tpv_d3"),
+    ]

@@ -41,7 +41,7 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out"), "canal", "lag_days") == [("app", 9)]
 
 
-@pytest.mark.parametrize(("setting", "message"), [("weeks=1", "it has: days"), ("days=x", "like 7")])
+@pytest.mark.parametrize(("setting", "message"), [("weeks=1", "has: days"), ("days=x", "like 7")])
 def test_a_bad_parameter_is_explained(setting, message):
     with pytest.raises(SystemExit, match=message):
         run(f"run lookback_attribution --source unread --set {setting}")

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortlens.jobs import JOBS
-from tests.support import RULES
+from tests.support import RULES, computed_ahead
 
 # These report on something other than source rows: sections, columns, rules or days.
 ROWS_REGARDLESS = {
@@ -15,9 +15,15 @@ ROWS_REGARDLESS = {
 NEED_EXAMPLES = ["early_default_score", "day30_utilization_forecast", "impute_missing_channel"]
 
 
+@pytest.fixture(scope="module")
+def result(request, spark, empty):
+    with computed_ahead(request, lambda name: JOBS[name](spark, empty).collect()) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_EXAMPLES])
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_REGARDLESS.get(name, 0)
+def test_job_runs_on_empty_tables(result, name):
+    assert len(result(name=name)) == ROWS_REGARDLESS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NEED_EXAMPLES)

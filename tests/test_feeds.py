@@ -104,7 +104,7 @@ def test_each_message_gets_its_first_fault(spark):
 def test_good_messages_are_decoded(spark):
     payloads = [
         '{"cus_cust_id": "x", "cus_cust_id": "1", "flag_canal_aquisicao_simp": "an\\u00fancio"}',
-        '{"cus_cust_id": 2, "dt_congrats": "2025-03-09T02:30:00.5", "data_aquisicao": "2025-03-09"}',
+        '{"cus_cust_id":2,"dt_congrats":"2025-03-09T02:30:00.5","data_aquisicao":"2025-03-09"}',
         '{"cus_cust_id": 3, "flag_canal_aquisicao_simp": {"a":[1,true]}}',
     ]
     rows = parsed(spark, parse_channel_messages, "payload", {"ok": payloads})

@@ -33,7 +33,8 @@ def test_hot_keys_are_found_null_included(spark, rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(rows, lookup, how):
-    assert_equal_in_spark(skew.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+    salted = skew.lookup_join(rows, lookup, ["key"], how)
+    assert_equal_in_spark(salted, rows.join(lookup, "key", how))
 
 
 def test_exact_copies_of_a_hot_row_reach_several_tasks(rows, lookup):

@@ -42,9 +42,9 @@ def test_ratios_are_rounded_exactly_on_and_around_halves(spark):
         for halves in (1, 3, 1_953_125, 1_599_999_999, 3_999_999_999)
         for nudge in (-1, 0, 1)
         for sign in (1, -1)
-    ] + [(7, 10**10), (1024, 10**12 + 1)]
+    ] + [(7, 10**10), (1024, 10**12 + 1), (1024, 1 - 10**18), (3, 10**17), (1, 4 * 10**9)]
     rows = from_cents(spark, [(i, limit, spend, 0) for i, (limit, spend) in enumerate(pairs)])
-    found = rows.selectExpr("cell", f"{measures.utilization_billionths('tpv_d0').sql} AS ratio")
+    found = rows.selectExpr("cell", f"{measures.utilization_billionths('tpv_d0').value} AS ratio")
     assert [ratio for _, ratio in values(found)] == [
         nearest(Fraction(spend * 10**9, limit)) for limit, spend in pairs
     ]
@@ -59,6 +59,8 @@ def test_rounded_measures_equal_rational_arithmetic(spark, partitions):
         size = 10 ** (0, 2, 9, 14)[cell % 4]
         limit, spend = chance.choice([3, 80, 400, 2000]), chance.choice([-160, -7, 1, 32, 201, 800])
         cells[cell].append((limit * size, spend * size, chance.randint(-9, 99) * size))
+    for cell in range(0, 1_500, 10):
+        cells[cell].append((chance.choice([1, 3, 7, 8]), chance.randint(-(10**12), 10**12), 0))
 
     expected = []
     for cell, rows in sorted(cells.items()):
@@ -119,5 +121,6 @@ def test_different_terms_may_not_share_a_name(spark):
     [(date(2026, 1, 14), [("2025-12",), ("2026-01",)]), (date(2026, 1, 15), [("2026-01",)])],
 )
 def test_the_previous_cohort_is_partial_through_day_fourteen(spark, as_of, expected):
-    cohorts = literal_rows(spark, "c string", [("2025-11",), ("2025-12",), ("2026-01",), ("2026-02",)])
+    months = [("2025-11",), ("2025-12",), ("2026-01",), ("2026-02",)]
+    cohorts = literal_rows(spark, "c string", months)
     assert values(cohorts.where(partial_by_calendar(F.col("c"), as_of))) == expected

@@ -45,7 +45,8 @@ def test_a_stored_model_scores_without_history_or_later_amounts(spark, messy, tm
         return accounts.where("fecha_conversao >= '2025-12-01'").withColumns(hidden)
 
     trained = predictions.early_default_score(spark, messy, str(tmp_path))
-    reused = predictions.early_default_score(spark, with_accounts(spark, messy, young), str(tmp_path))
+    first_week_only = with_accounts(spark, messy, young)
+    reused = predictions.early_default_score(spark, first_week_only, str(tmp_path))
     assert_same_rows(reused.drop("is_bad"), trained.drop("is_bad"))
     assert all(0 < chance < 1 for (chance,) in values(trained, "probability"))
 
@@ -56,13 +57,14 @@ def test_the_forecast_beats_carrying_the_first_week_forward(spark, sample):
     for n in (7, 30):
         expected = (100 * later[f"tpv_d{n}"] / later.credit).clip(0, 100)
         np.testing.assert_allclose(np.sort(rows[f"pct_d{n}"]), np.sort(expected))
-    errors = [((guess - rows.pct_d30) ** 2).mean() ** 0.5 for guess in (rows.forecast_d30, rows.pct_d7)]
-    assert errors[0] < 0.55 * errors[1]
+    errors = (rows[["forecast_d30", "pct_d7"]].sub(rows.pct_d30, axis=0) ** 2).mean() ** 0.5
+    assert errors.forecast_d30 < 0.55 * errors.pct_d7
 
 
 def test_the_forecast_never_sees_the_outcome_of_the_rows_it_forecasts(spark, messy):
     def hide(accounts):
-        return accounts.withColumn("tpv_d30", F.expr("if(fecha_conversao < '2026-02-01', tpv_d30, 0)"))
+        known = F.expr("if(fecha_conversao < '2026-02-01', tpv_d30, 0)")
+        return accounts.withColumn("tpv_d30", known)
 
     forecast = predictions.day30_utilization_forecast(spark, messy)
     blind = predictions.day30_utilization_forecast(spark, with_accounts(spark, messy, hide))

@@ -42,11 +42,10 @@ def expected_document(source):
             section.setdefault(outer, {})[inner] = [shape(item) for item in items]
         return section
 
+    partial = ("2026-04", "2026-05")
     flat = {row.pop("pos"): row for row in rows("policy_records")}
     return {
-        "pol_data": [
-            row | {"parcial": row["sf"] in ("2026-04", "2026-05")} for _, row in sorted(flat.items())
-        ],
+        "pol_data": [row | {"parcial": row["sf"] in partial} for _, row in sorted(flat.items())],
         "cluster_data": two_levels("nest_policy_dimensions", dict),
         "cross_data": two_levels("nest_policy_pairs", lambda item: list(item.values())),
         "canal_cluster": dict(map(dict.values, rows("nest_policy_channels"))),
@@ -92,7 +91,8 @@ def test_awkward_text_survives_and_a_snapshot_replaces_the_last(spark, published
 
     dashboard_payload(spark, source, str(tmp_path))
     text = document_text(spark, tmp_path)
-    assert json.loads(text)["canal_cross_data"][key]["RATING_TC||NISE_TAG"] == [cell]
+    pairs = json.loads(text)["canal_cross_data"][key]
+    assert pairs["RATING_TC||NISE_TAG"] == [cell]
     assert "\\u" not in text
 
     snapshot = f"{tmp_path}/snapshot"
@@ -100,7 +100,7 @@ def test_awkward_text_survives_and_a_snapshot_replaces_the_last(spark, published
         marts = publish.read_marts(spark, f"{target}/marts")
         publish.publish_snapshot(marts, snapshot, date(2025, 5, 14))
     [line] = snapshot_lines(spark, snapshot, "canal_cross_data")
-    assert json.loads(line) == {"key": key, "pos": 0, "value": json.loads(text)["canal_cross_data"][key]}
+    assert json.loads(line) == {"key": key, "pos": 0, "value": pairs}
     assert "\\u" not in line
     [record] = map(json.loads, snapshot_lines(spark, snapshot, "pol_data"))
     assert record["value"] == json.loads(text)["pol_data"][0] | {"parcial": True}
@@ -115,5 +115,10 @@ def test_the_overlay_creates_missing_keys_and_replaces_whole_lists(spark):
     )
     channels = literal_rows(spark, "view_key string, records array<int>", [("a", [5]), ("c", [6])])
     once = views.with_channel_dimension(dimensions, channels)
-    assert values(once) == [("a", name, [5]), ("a", "RATING_TC", [1]), ("b", name, [4]), ("c", name, [6])]
+    assert values(once) == [
+        ("a", name, [5]),
+        ("a", "RATING_TC", [1]),
+        ("b", name, [4]),
+        ("c", name, [6]),
+    ]
     assert values(views.with_channel_dimension(once, channels)) == values(once)

@@ -5,7 +5,14 @@ import re
 import pytest
 
 from cohortlens.plans.base import load_base
-from cohortlens.plans.marts import CHANNEL_BY_PAIR, MARTS, POLICY_SUMMARY, SEGMENT_SUMMARY, sum_cells
+from cohortlens.plans.marts import (
+    CHANNEL_BY_PAIR,
+    MARTS,
+    POLICY_SUMMARY,
+    SEGMENT_SUMMARY,
+    sum_cells,
+)
+from cohortlens.sources.readers import read_table
 
 
 @pytest.fixture
@@ -50,3 +57,14 @@ def test_the_log_is_reduced_before_its_shuffle_and_pairs_come_from_totals(spark,
 
 def test_each_rule_is_tried_once(spark, sample, plan):
     assert plan(POLICY_SUMMARY.from_source(spark, sample)).count(r"9A(?!\w)") == 1
+
+
+def test_bucketed_sources_are_joined_without_a_shuffle(spark, sample, plan):
+    spark.sql("CREATE DATABASE bucketed")
+    for table, day in {"accounts": "fecha_conversao", "channel_log": "data_aquisicao"}.items():
+        writer = read_table(spark, sample, table).write.bucketBy(4, "cus_cust_id", day)
+        writer.saveAsTable(f"bucketed.{table}")
+    tables = {t: spark.table(f"bucketed.{t}").hint("merge") for t in ("accounts", "channel_log")}
+    steps = operators(plan(load_base(spark, tables, channel=True)))
+    assert "SortMergeJoin" in steps
+    assert "Exchange" not in steps

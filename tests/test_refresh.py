@@ -82,12 +82,13 @@ def test_a_rebuild_of_a_finished_date_resumes_too(spark, one_account, two_accoun
 
 
 def test_both_schemas_are_checked_before_anything_is_written(spark, one_account, tmp_path):
-    tables = {t: read_table(spark, one_account, t) for t in ("accounts", "channel_log", "policy_rules")}
-    tables["channel_log"] = tables["channel_log"].drop("dt_congrats")
+    tables = {t: read_table(spark, one_account, t) for t in ("accounts", "policy_rules")}
+    tables["channel_log"] = read_table(spark, one_account, "channel_log").drop("dt_congrats")
     with pytest.raises(SchemaError, match="dt_congrats"):
         refresh_marts(spark, tables, str(tmp_path))
     assert not listing(tmp_path)
 
 
 def test_empty_marts_are_reported_as_zeros(spark, empty):
-    assert values(refresh_marts(spark, empty), "mart_rows", "cl_total", "entries") == [(0, 0, 0)] * 7
+    report = refresh_marts(spark, empty)
+    assert values(report, "mart_rows", "cl_total", "entries") == [(0, 0, 0)] * 7

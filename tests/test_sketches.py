@@ -36,7 +36,8 @@ def test_daily_sketches_of_separate_loads_merge(spark, messy):
     log = read_channel_log(spark, messy)
     timed, untimed = log.where("dt_congrats IS NOT NULL"), log.where("dt_congrats IS NULL")
     merged = sketches.daily_audiences(timed).union(sketches.daily_audiences(untimed))
-    assert_same_rows(sketches.channel_reach(merged), sketches.approx_distinct_customers(spark, messy))
+    in_one_load = sketches.approx_distinct_customers(spark, messy)
+    assert_same_rows(sketches.channel_reach(merged), in_one_load)
 
 
 def test_overlap_is_within_five_percent_of_the_union(spark, source):
