@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from cohortlens.audits.reconciliation import reconcile
 from cohortlens.jobs import JOBS
 from cohortlens.plans import publish
+from cohortlens.plans.marts import register_marts
 from cohortlens.plans.refresh import refresh_marts
+from cohortlens.plans.revisions import revise_marts
 from cohortlens.session import build_session
 from cohortlens.sources.documents import stream_document
 from cohortlens.sources.readers import read_accounts
@@ -64,7 +66,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(args: Namespace) -> None:
     """Rebuild the seven marts and publish the snapshot, or resume a run that stopped."""
-    refresh_marts(build_session(), args.source, args.target, args.run_date, args.rebuild).show()
+    spark = build_session()
+    refresh_marts(spark, args.source, args.target, args.run_date, args.rebuild).show()
+    if args.database:
+        register_marts(spark, f"{args.target}/marts", args.database)
+
+
+def _revise(args: Namespace) -> None:
+    """Apply the source's revisions to stored marts, rebuilding only the cohorts they touch."""
+    print("rebuilt cohorts:", *revise_marts(build_session(), args.source, args.marts))
 
 
 def _snapshot(args: Namespace) -> None:
@@ -152,6 +162,9 @@ def _parser() -> ArgumentParser:
     refresh = command(_refresh, "--source", "--target")
     refresh.add_argument("--run-date", required=True, type=date.fromisoformat)
     refresh.add_argument("--rebuild", action="store_true", help="redo even what is finished")
+    refresh.add_argument("--database", help="catalog database that gets a view of each mart")
+
+    command(_revise, "--source", "--marts")
 
     snapshot = command(_snapshot, "--marts", "--output")
     snapshot.add_argument("--as-of", required=True, type=date.fromisoformat)

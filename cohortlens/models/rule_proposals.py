@@ -28,6 +28,9 @@ CLEAR_MAJORITY = 0.9
 # A stem belongs to existing policies from this many classified rows per unclassified one.
 KNOWN_RATIO = 0.1
 
+# A new policy needs this many times the usual support, so that a common typo does not become one.
+NEW_POLICY_FACTOR = 5
+
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|(?s:.)"
 
 
@@ -103,9 +106,11 @@ def _families(
         goes_on = sum(sizes[-MAX_BRANCHES:]) >= CLEAR_MAJORITY * stem.unclassified
         is_known = stem.classified >= KNOWN_RATIO * stem.unclassified
         is_shared = is_known and stem.leader.under < CLEAR_MAJORITY * stem.classified
-        if goes_on or is_shared:
-            if stem.ending_here >= support:
+        if goes_on or is_shared or not new_policy:
+            if new_policy and stem.ending_here >= support:
                 yield literal, stem.own_policy or new_policy
             yield from _families(branches, stem.text, support)
-        else:
-            yield f"{literal}%", stem.leader.name if is_known else new_policy
+        elif is_known:
+            yield f"{literal}%", stem.leader.name
+        elif stem.unclassified >= NEW_POLICY_FACTOR * support:
+            yield f"{literal}%", new_policy

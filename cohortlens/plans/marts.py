@@ -202,6 +202,12 @@ def read_mart(spark: SparkSession, location: str, mart: Mart) -> DataFrame:
     return mart_table(spark, location, mart).read()
 
 
+def register_marts(spark: SparkSession, location: str, database: str) -> None:
+    """Make the stored marts queryable as ``<database>.<mart>``, as they are now."""
+    for mart in MARTS:
+        mart_table(spark, location, mart).register(f"{database}.{mart.name}")
+
+
 def order_mart(rows: DataFrame, mart: Mart) -> DataFrame:
     """A mart's rows in code point order of its keys."""
     return rows.orderBy(*mart.keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,14 @@ from cohortlens.operators.revisions import (
     touched_cohorts,
     version_history,
 )
-from cohortlens.plans.marts import POLICY_BY_DIMENSION, POLICY_SUMMARY, Mart, mart_table
+from cohortlens.plans.marts import (
+    MARTS,
+    POLICY_BY_DIMENSION,
+    POLICY_SUMMARY,
+    Mart,
+    mart_table,
+    sum_cells,
+)
 from cohortlens.portfolio import ACCOUNT_KEY, CHANNEL, COHORT, CONVERTED, LOG_DAY, POLICY
 from cohortlens.sources.readers import (
     Source,
@@ -27,7 +35,7 @@ from cohortlens.sources.readers import (
     read_rules,
 )
 from cohortlens.sources.store import Table
-from cohortlens.sources.workspace import output_folder
+from cohortlens.sources.workspace import checkpointed, output_folder
 
 
 def merge_revisions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -56,27 +64,32 @@ def policy_summary_as_of(
     return POLICY_SUMMARY.from_base(enrich(accounts, read_rules(spark, source)))
 
 
-def revise_mart(spark: SparkSession, source: Source, location: str, mart: Mart) -> list[str]:
-    """Rebuild only the cohorts of a mart that revisions touch, and return those cohorts.
+def revise_marts(
+    spark: SparkSession, source: Source, location: str, marts: Sequence[Mart] = MARTS
+) -> list[str]:
+    """Rebuild only the cohorts of stored marts that revisions touch, and return those cohorts.
 
     A mart that is missing is first built from the unrevised accounts, and one that was stored in
     a single piece is first split by cohort.
     """
-    table = mart_table(spark, location, mart)
-    stored = table.latest()
-    if not (stored and stored.is_partitioned):
-        whole = table.read() if stored else mart.from_source(spark, source)
-        table.replace(whole.hint("rebalance", COHORT), F.col(COHORT))
-
     revisions = read_revisions(spark, source)
     touched = touched_cohorts(revisions)
+    groups = {group for mart in marts for group in mart.groups}
     accounts = apply_revisions(in_cohorts(read_accounts(spark, source), touched), revisions)
-    rules = read_rules(spark, source) if POLICY in mart.groups else None
+    rules = read_rules(spark, source) if POLICY in groups else None
     log = None
-    if CHANNEL in mart.groups:
+    if CHANNEL in groups:
         log = in_cohorts(read_channel_log(spark, source), touched, LOG_DAY)
-    rows = mart.from_base(enrich(accounts, rules, log))
-    table.replace_partitions(rows.hint("rebalance", COHORT), F.col(COHORT), touched)
+    cells = checkpointed(sum_cells(enrich(accounts, rules, log), marts))
+
+    for mart in marts:
+        table = mart_table(spark, location, mart)
+        stored = table.latest()
+        if not (stored and stored.is_partitioned):
+            whole = table.read() if stored else mart.from_source(spark, source)
+            table.replace(whole.hint("rebalance", COHORT), F.col(COHORT))
+        rebuilt = mart.from_cells(cells).hint("rebalance", COHORT)
+        table.replace_partitions(rebuilt, F.col(COHORT), touched)
     return touched
 
 
@@ -85,7 +98,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Revise the stored policy-by-attribute mart, and return it with the rebuilt rows marked."""
     location = output_folder(spark, target)
-    touched = revise_mart(spark, source, location, POLICY_BY_DIMENSION)
+    touched = revise_marts(spark, source, location, [POLICY_BY_DIMENSION])
     rows = mart_table(spark, location, POLICY_BY_DIMENSION).read()
     return rows.withColumn("rebuilt", F.col(COHORT).isin(touched))
 

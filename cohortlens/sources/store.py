@@ -97,10 +97,12 @@ class Table:
         """Create the table, or replace all of its rows."""
         return self._write(self.latest(), {}, rows, partition, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> Version:
-        """Add rows to an unpartitioned table, creating it if need be."""
+    def append(
+        self, rows: DataFrame, partition: Partitioner | None = None, **notes: Any
+    ) -> Version:
+        """Add rows to the table, creating it if need be."""
         before = self.latest()
-        return self._write(before, before.parts if before else {}, rows, None, notes)
+        return self._write(before, before.parts if before else {}, rows, partition, notes)
 
     def replace_partitions(
         self, rows: DataFrame, partition: Partitioner, touched: Collection[str], **notes: Any
@@ -130,6 +132,17 @@ class Table:
             for name in files.list_names(self.spark, location)
         }
 
+    def register(self, view: str) -> None:
+        """Point a view in the session's catalog at the current version, for SQL clients."""
+        version = self.current()
+        fields = StructType.fromJson(version.schema)
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in fields)
+        selects = [f"SELECT {columns} WHERE false"]
+        for folder in self.folders(version):
+            location = files.qualified(self.spark, folder).replace("`", "``")
+            selects.append(f"SELECT * FROM {self.format}.`{location}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+
     def unused_folders(self, keep: int = 2) -> list[str]:
         """Data folders that the newest ``keep`` versions do not need, for a retention job.
 

@@ -81,7 +81,7 @@ class _Ledger:
     def open(self, accounts: DataFrame) -> None:
         """Store the starting point, unless an earlier start already has."""
         if self.originals.table.latest() is None:
-            self.originals.write(_contributions(accounts), periods=())
+            self.originals.append(_contributions(accounts))
         if self.totals.latest() is None:
             self.totals.replace(_add_up(self.originals.table.read()))
 

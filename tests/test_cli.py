@@ -8,7 +8,7 @@ from cohortlens.cli import STREAMS, main
 from cohortlens.jobs import JOBS
 from cohortlens.plans.publish import read_snapshot
 from cohortlens.sources.store import Table
-from tests.support import account, event, values, write_rows, write_source
+from tests.support import account, event, revision, values, write_rows, write_source
 
 
 def run(command):
@@ -17,10 +17,16 @@ def run(command):
 
 def test_from_source_tables_to_the_dashboard(spark, tmp_path, capsys):
     source = write_source(tmp_path / "source", accounts=[account(tpv_d0=25)])
-    grown = write_source(tmp_path / "grown", accounts=[account(), account()])
+    grown = write_source(
+        tmp_path / "grown",
+        accounts=[account(1), account(2)],
+        account_revisions=[revision(1, "2026-06-01", account(2))],
+    )
     marts = f"--marts {tmp_path}/marts"
 
-    assert run(f"refresh --source {source} --target {tmp_path} --run-date 2026-05-20") == 0
+    spark.sql("CREATE DATABASE dash")
+    run(f"refresh --source {source} --target {tmp_path} --run-date 2026-05-20 --database dash")
+    assert values(spark.table("dash.policy_summary"), "pol", "d0") == [("BAU-", 25)]
     assert run(f"reconcile --source {source} {marts}") == 0
     assert run(f"reconcile --source {grown} {marts}") == 1
 
@@ -33,6 +39,9 @@ def test_from_source_tables_to_the_dashboard(spark, tmp_path, capsys):
     [record] = json.loads(capsys.readouterr().out)["pol_data"]
     assert (record["d0"], record["parcial"]) == (25, True)
 
+    run(f"revise --source {grown} {marts}")
+    assert run(f"reconcile --source {grown} {marts}") == 0
+
 
 def test_a_job_takes_parameters_and_saves_its_result(spark, tmp_path):
     log = [event(1, "2025-04-01", None, "app")]

@@ -72,7 +72,7 @@ def test_only_touched_cohorts_are_rewritten(spark, source, tmp_path):
 
 def test_any_stored_mart_can_be_revised(spark, messy, tmp_path):
     rebuild_mart(spark, messy, str(tmp_path), POLICY_BY_CHANNEL)
-    revisions.revise_mart(spark, messy, str(tmp_path), POLICY_BY_CHANNEL)
+    revisions.revise_marts(spark, messy, str(tmp_path), [POLICY_BY_CHANNEL])
     merged = {table: read_table(spark, messy, table) for table in ("channel_log", "policy_rules")}
     merged["accounts"] = revisions.merge_revisions(spark, messy)
     stored = mart_table(spark, str(tmp_path), POLICY_BY_CHANNEL).read()

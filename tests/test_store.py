@@ -64,6 +64,15 @@ def test_an_unpartitioned_table_has_no_partitions_to_replace(spark, table):
         table.replace_partitions(spark.range(1), F.col("id"), ["0"])
 
 
+def test_a_view_shows_the_version_that_it_was_registered_with(spark, table):
+    table.replace(spark.range(2), F.col("id"))
+    table.register("numbers")
+    table.replace(spark.range(0), F.col("id"))
+    assert ids(spark.table("numbers")) == [0, 1]
+    table.register("numbers")
+    assert ids(spark.table("numbers")) == []
+
+
 def test_superseded_folders_are_listed_but_kept(spark, table):
     oldest, *_ = (table.replace(spark.range(1)) for _ in range(3))
     assert table.unused_folders(keep=2) == table.folders(oldest)
