@@ -19,13 +19,14 @@ from cohortlens.functions.measures import (
     total,
     utilization_billionths,
 )
-from cohortlens.operators.aggregate import finish, summarize, term_sums, totals
+from cohortlens.operators.aggregate import finish, roll_up, summarize, term_sums, totals
 from cohortlens.operators.breakdown import by_horizon
-from cohortlens.operators.ordering import exact_medians, running_totals
+from cohortlens.operators.ordering import exact_medians, magnitude_block, running_totals
 from cohortlens.operators.prepare import with_known_outcome
 from cohortlens.plans.base import load_base
 from cohortlens.portfolio import COHORT, INSTANT_SPEND, LIMIT, OVERDUE, SEGMENT, SPEND
 from cohortlens.sources.readers import Source
+from cohortlens.sources.workspace import checkpointed
 
 
 def utilization_curve(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,9 +46,12 @@ def utilization_curve(spark: SparkSession, source: Source) -> DataFrame:
         ratio_of_sums("active_pct", indicator("active", "spend > 0"), observed),
         ratio_of_sums("over_limit_pct", indicator("over_limit", f"spend > {LIMIT}"), observed),
     ]
+    blocked = points.withColumn("block", magnitude_block("ratio"))
+    blocks = checkpointed(totals(blocked, [*keys, "block"], measures))
+    medians = exact_medians(points, keys, "ratio", blocks.withColumnRenamed(observed.name, "count"))
     return (
-        summarize(points, keys, measures)
-        .join(exact_medians(points, keys, "ratio"), keys, "left")
+        finish(roll_up(blocks, keys, measures), keys, measures)
+        .join(medians, keys, "left")
         .selectExpr(
             *keys,
             "cl",

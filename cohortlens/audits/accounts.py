@@ -15,7 +15,7 @@ from cohortlens.operators.aggregate import finish, term_sums, totals
 from cohortlens.operators.breakdown import fan_out
 from cohortlens.operators.prepare import with_policy
 from cohortlens.operators.revisions import keyed
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.skew import join_small
 from cohortlens.portfolio import (
     ACCOUNT_KEY,
     AMOUNTS,
@@ -34,7 +34,7 @@ from cohortlens.portfolio import (
 )
 from cohortlens.sources.readers import Source, literal_rows, read_accounts, read_rules, read_table
 from cohortlens.sources.store import Table
-from cohortlens.sources.workspace import output_folder
+from cohortlens.sources.workspace import checkpointed, output_folder
 
 
 def _with_any_cohort(accounts: DataFrame) -> DataFrame:
@@ -155,14 +155,14 @@ def duplicate_conversions(spark: SparkSession, source: Source) -> DataFrame:
     Repeated keys are found on the key columns alone, so whole rows are compared only for those.
     """
     accounts = keyed(read_accounts(spark, source))
-    repeated = accounts.groupBy(*ACCOUNT_KEY).count().where("count > 1")
+    repeated = checkpointed(accounts.groupBy(*ACCOUNT_KEY).count().where("count > 1"))
     differing = ", ".join(
         f"if(min({c}) < max({c}) OR count({c}) NOT IN (0, count(*)), '{c}', NULL)"
         for c in accounts.columns
         if c not in ACCOUNT_KEY
     )
     return (
-        lookup_join(accounts, repeated, ACCOUNT_KEY, "left_semi")
+        join_small(accounts, repeated, ACCOUNT_KEY, "left_semi")
         .groupBy(*accounts.columns)
         .count()
         .groupBy(*ACCOUNT_KEY)

@@ -45,11 +45,11 @@ def rake(
     cells: pd.DataFrame, targets: pd.DataFrame, attributes: Sequence[str], sweeps: int
 ) -> pd.DataFrame:
     """Rescale the cells' ``mass`` so that each attribute's values in turn total their targets."""
-    wanted = targets.set_index(["attribute", "dim_val"])["target"]
     margins = []
     for attribute in attributes:
-        codes, values = pd.factorize(cells[attribute])
-        margins.append((codes, wanted[attribute][values].to_numpy()))
+        wanted = targets[targets["attribute"] == attribute]
+        codes = pd.Index(wanted["dim_val"]).get_indexer(cells[attribute])
+        margins.append((codes, wanted["target"].to_numpy()))
     mass = cells["mass"].to_numpy(copy=True)
     for codes, target in margins * sweeps:
         mass *= (target / np.bincount(codes, mass))[codes]

@@ -27,6 +27,7 @@ from cohortlens.portfolio import (
     ATTRIBUTES,
     CHANNEL,
     CONVERTED,
+    CUSTOMER,
     INSTANT_SPEND,
     LIMIT,
     OVERDUE,
@@ -36,7 +37,7 @@ from cohortlens.portfolio import (
     UNKNOWN,
 )
 from cohortlens.sources import files
-from cohortlens.sources.readers import Source
+from cohortlens.sources.readers import Source, literal_rows
 from cohortlens.sources.workspace import checkpointed, output_folder
 
 # Utilization, as a fraction, at which the forecast's piecewise linear response may bend.
@@ -66,14 +67,15 @@ def _hashed(features: Mapping[str, str], slots: int) -> list[Transformer]:
     ]
 
 
-def _require_examples(examples: DataFrame) -> DataFrame:
-    if examples.isEmpty():
+def _without_model(due: DataFrame, columns: str) -> DataFrame:
+    """The result when there is nothing to learn from, which is fine only if nothing is due."""
+    if not due.isEmpty():
         raise ValueError("there are no accounts to learn from before the cutoff")
-    return examples
+    return literal_rows(due.sparkSession, f"{CUSTOMER} bigint, {CONVERTED} date, {columns}", [])
 
 
-def train_default_model(accounts: DataFrame) -> PipelineModel:
-    """Fit the chance of being over 30 days late at month three to enriched accounts."""
+def train_default_model(examples: DataFrame) -> PipelineModel:
+    """Fit the chance of being overdue at month three to enriched accounts with a known outcome."""
     instant_share = double_ratio(INSTANT_SPEND[0], SPEND[0])
     features = {
         **_PROFILE,
@@ -85,8 +87,8 @@ def train_default_model(accounts: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         family="binomial", regParam=0.002, standardization=False, maxIter=50, tol=1e-4
     )
-    examples = with_known_outcome(accounts).withColumn("label", F.expr(f"double({OVERDUE[3]} > 0)"))
-    return Pipeline(stages=[*_hashed(features, 2**15), regression]).fit(_require_examples(examples))
+    labelled = examples.withColumn("label", F.expr(f"double({OVERDUE[3]} > 0)"))
+    return Pipeline(stages=[*_hashed(features, 2**15), regression]).fit(labelled)
 
 
 def score_accounts(model: PipelineModel, accounts: DataFrame) -> DataFrame:
@@ -129,11 +131,15 @@ def early_default_score(
     """
     folder = f"{output_folder(spark, target)}/default_model"
     accounts = name_unclassified(load_base(spark, source, policy=True))
+    due = accounts.where(F.col(CONVERTED) >= cutoff)
     model = None if retrain else load_model(spark, folder)
     if model is None:
-        model = train_default_model(accounts.where(F.col(CONVERTED) < cutoff))
+        examples = with_known_outcome(accounts).where(F.col(CONVERTED) < cutoff)
+        if examples.isEmpty():
+            return _without_model(due, "is_bad boolean, probability double")
+        model = train_default_model(examples)
         save_model(spark, model, folder)
-    return score_accounts(model, accounts.where(F.col(CONVERTED) >= cutoff))
+    return score_accounts(model, due)
 
 
 def day30_utilization_forecast(
@@ -161,13 +167,12 @@ def day30_utilization_forecast(
     assembler = VectorAssembler(inputCols=list(ramps), outputCol="features")
     accounts = assembler.transform(accounts.withColumns(ramps))
     examples = accounts.where((F.col(CONVERTED) < cutoff) & F.col("pct_d30").isNotNull())
-    regression = LinearRegression(labelCol="pct_d30", solver="normal", regParam=0.02)
-    return (
-        regression.fit(_require_examples(examples))
-        .transform(accounts.where(F.col(CONVERTED) >= cutoff))
-        .selectExpr(
-            *ACCOUNT_KEY, "pct_d7", "pct_d30", "least(greatest(prediction, 0), 100) AS forecast_d30"
-        )
+    due = accounts.where(F.col(CONVERTED) >= cutoff)
+    if examples.isEmpty():
+        return _without_model(due, "pct_d7 double, pct_d30 double, forecast_d30 double")
+    model = LinearRegression(labelCol="pct_d30", solver="normal", regParam=0.02).fit(examples)
+    return model.transform(due).selectExpr(
+        *ACCOUNT_KEY, "pct_d7", "pct_d30", "least(greatest(prediction, 0), 100) AS forecast_d30"
     )
 
 
@@ -189,12 +194,14 @@ def impute_missing_channel(
         )
     )
     is_example = (F.col(CONVERTED) < cutoff) & (F.col(CHANNEL) != UNKNOWN)
-    examples = _require_examples(accounts.where(is_example))
+    examples, due = accounts.where(is_example), accounts.where(~is_example)
+    if examples.isEmpty():
+        return _without_model(due, f"{CHANNEL} string, predicted_canal string")
     frequent = examples.groupBy(CHANNEL).count().orderBy(F.desc("count"), CHANNEL)
     channels = F.lit([row[CHANNEL] for row in frequent.take(MAX_CHANNELS)])
     labelled = examples.withColumn("label", F.array_position(channels, F.col(CHANNEL)) - 1)
     bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
     model = Pipeline(stages=[*_hashed(features, 2**12), bayes]).fit(labelled.where("label >= 0"))
-    return model.transform(accounts.where(~is_example)).select(
+    return model.transform(due).select(
         *ACCOUNT_KEY, CHANNEL, channels[F.col("prediction").cast("int")].alias("predicted_canal")
     )

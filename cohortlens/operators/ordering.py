@@ -47,7 +47,7 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<count>_before``, the sum over a key's smaller values, and ``<count>_total``.
 
-    ``histogram`` has one row per key and numeric value, none of them null.
+    ``histogram`` has one row per non-null key and numeric value.
     """
     blocked = histogram.withColumn(_BLOCK, magnitude_block(value))
     whole_key = Window.partitionBy(*keys)
@@ -122,33 +122,32 @@ def _chain_in_blocks(events: DataFrame, keys: Sequence[str], time: str, tiebreak
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, block_sizes: DataFrame
+) -> DataFrame:
     """The exact ``median`` of a numeric column for each non-null key that has values.
 
-    Spark's own median gathers all of a group's values in one task. Here a first scan counts rows
-    per block, which tells the one or two blocks that hold the middle, and a second scan sorts
-    only the distinct values in those.
+    Spark's own median gathers all of a group's values in one task. Here ``block_sizes``, the
+    ``count`` of values per key and magnitude ``block``, tells the one or two blocks that hold the
+    middle, and only the distinct values in those are sorted. The caller passes the sizes in
+    because it can usually count them in a scan that it makes anyway.
     """
-    blocked = rows.where(f"{value} IS NOT NULL").select(
-        *keys, value, magnitude_block(value).alias(_BLOCK)
-    )
     whole_key = f"PARTITION BY {', '.join(keys)}"
-    within_block = f"{whole_key}, {_BLOCK} ORDER BY {value}"
+    within_block = f"{whole_key}, block ORDER BY {value}"
     holds_middle = "2 * (before + count) >= total AND 2 * before <= total"
     middle_blocks = checkpointed(
-        blocked.groupBy(*keys, _BLOCK)
-        .count()
-        .selectExpr(
+        block_sizes.selectExpr(
             "*",
-            f"sum(count) OVER ({whole_key} ORDER BY {_BLOCK}) - count AS before",
+            f"sum(count) OVER ({whole_key} ORDER BY block) - count AS before",
             f"sum(count) OVER ({whole_key}) AS total",
         )
         .where(holds_middle)
-        .selectExpr(*keys, _BLOCK, "before AS offset", "total")
+        .selectExpr(*keys, "block", "before AS offset", "total")
     )
+    blocked = rows.where(f"{value} IS NOT NULL").withColumn("block", magnitude_block(value))
     return (
-        join_small(blocked, middle_blocks, [*keys, _BLOCK])
-        .groupBy(*keys, _BLOCK, "offset", "total", value)
+        join_small(blocked, middle_blocks, [*keys, "block"])
+        .groupBy(*keys, "block", "offset", "total", value)
         .count()
         .selectExpr("*", f"offset + sum(count) OVER ({within_block}) - count AS before")
         .where(holds_middle)

@@ -38,8 +38,8 @@ def in_cohorts(rows: DataFrame, cohorts: Collection[str], day: str = CONVERTED)
     """The rows of some months, with a date bound that lets the scan skip older files."""
     if not cohorts:
         return rows.limit(0)
-    recent = F.col(day) >= F.lit(min(cohorts)).cast("date")
-    return rows.where(recent & cohort_month(day).isin(list(cohorts)))
+    first_day = F.array_min(F.lit(list(cohorts)).cast("array<date>"))
+    return rows.where((F.col(day) >= first_day) & cohort_month(day).isin(list(cohorts)))
 
 
 def with_known_outcome(accounts: DataFrame) -> DataFrame:

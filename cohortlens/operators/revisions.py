@@ -53,13 +53,21 @@ def apply_revisions(accounts: DataFrame, revisions: DataFrame) -> DataFrame:
     A key's last revision removes every account row of that key and, unless it is a deletion,
     stands in their place.
     """
-    untouched = lookup_join(
-        accounts, keyed(revisions).select(*ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_anti"
+    return both_versions(accounts, revisions).where("after").drop("before", "after")
+
+
+def both_versions(accounts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every row that the accounts hold ``before`` or ``after`` the revisions, flagged for each."""
+    revised = keyed(revisions).selectExpr(*ACCOUNT_KEY, "true AS revised").distinct()
+    originals = lookup_join(accounts, revised, ACCOUNT_KEY).selectExpr(
+        *ACCOUNTS.names, "true AS before", "revised IS NULL AS after"
     )
-    standing = winning_revisions(revisions).where("NOT is_deleted")
-    return untouched.unionByName(
-        standing.select(*ACCOUNTS.names, "revision_id"), allowMissingColumns=True
+    standing = (
+        winning_revisions(revisions)
+        .where("NOT is_deleted")
+        .selectExpr(*ACCOUNTS.names, "revision_id", "false AS before", "true AS after")
     )
+    return originals.unionByName(standing, allowMissingColumns=True)
 
 
 def version_history(accounts: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ PROBE_FRACTION = 0.001
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 4_096
 
+# Some tens of megabytes, at the width of a key and a few numbers.
 MAX_BROADCAST_ROWS = 500_000
 
 _SALT = "_salt"
@@ -73,14 +74,17 @@ def lookup_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join rows to a checkpointed lookup of narrow rows that is expected to be small.
+def join_small(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup_join`, for a lookup of narrow rows that is expected to be small.
 
-    The lookup is counted and, if it is small, broadcast, so that ``rows`` is not shuffled at all.
+    The lookup is counted, so it should be checkpointed. If it is small it is broadcast, and
+    ``rows`` is not shuffled at all.
     """
     if lookup.count() > MAX_BROADCAST_ROWS:
-        return lookup_join(rows, lookup, keys, "inner")
-    return rows.join(F.broadcast(lookup), list(keys))
+        return lookup_join(rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -192,6 +192,12 @@ def mart_table(spark: SparkSession, location: str, mart: Mart) -> Table:
     return Table(spark, f"{location}/{mart.name}")
 
 
+def next_run(spark: SparkSession, location: str) -> int:
+    """A number to note on marts that are stored together, higher than any noted before."""
+    versions = (mart_table(spark, location, mart).latest() for mart in MARTS)
+    return 1 + sum(version.number for version in versions if version)
+
+
 def write_mart(rows: DataFrame, location: str, mart: Mart, **notes: Any) -> Version:
     """Create or fully replace a stored mart."""
     return mart_table(rows.sparkSession, location, mart).replace(rows, **notes)

@@ -31,7 +31,7 @@ from cohortlens.plans.marts import (
 )
 from cohortlens.portfolio import COHORT, SEGMENT
 from cohortlens.sources import documents
-from cohortlens.sources.documents import json_text
+from cohortlens.sources.documents import LIST, OBJECT, json_joined, json_string, json_text
 from cohortlens.sources.store import Version
 from cohortlens.sources.workspace import checkpointed
 
@@ -75,7 +75,7 @@ def publish_payload(
     """Write the live dashboard's document, and return one row per entry of it."""
     partial = partial_by_list(F.col(COHORT), partial_cohorts)
     entries = checkpointed(_stack(_sections(marts, partial, overlay=False)))
-    shapes = dict.fromkeys(SECTIONS, documents.OBJECT) | {"pol_data": documents.LIST}
+    shapes = dict.fromkeys(SECTIONS, OBJECT) | {"pol_data": LIST}
     documents.write_document(entries, shapes, output)
     return entries.select("section", "entry_key", "record_count", "cl_total", "parcial", "body")
 
@@ -148,7 +148,7 @@ def _sections(stored: MartRows, partial: Column, overlay: bool) -> dict[str, Dat
         "pol_data": _record_entries(views.record_view(marts[POLICY_SUMMARY], partial)),
         "cluster_data": _dimension_entries(attributes),
         "cross_data": _pair_entries(views.pair_view(marts[POLICY_BY_PAIR], POLICY_BY_PAIR)),
-        "canal_cluster": _entries(channels, "view_key", "records", "records"),
+        "canal_cluster": _entries(channels, "view_key", "records", json_text("records")),
         "canal_dim_data": _dimension_entries(
             views.dimension_view(marts[CHANNEL_BY_DIMENSION], CHANNEL_BY_DIMENSION)
         ),
@@ -157,13 +157,13 @@ def _sections(stored: MartRows, partial: Column, overlay: bool) -> dict[str, Dat
     }
 
 
-def _entries(view: DataFrame, key: str, items: str, body: str) -> DataFrame:
+def _entries(view: DataFrame, key: str, items: str, body: Column) -> DataFrame:
     """One entry per row of a view, of which ``items`` lists the records or tuples."""
-    return view.withColumn("body", json_text(F.expr(body))).selectExpr(
+    return view.withColumn("body", body).selectExpr(
         f"{key} AS entry_key",
         "0 AS pos",
         f"bigint(size({items})) AS record_count",
-        f"aggregate({items}, 0L, (total, item) -> total + item.cl) AS cl_total",
+        f"aggregate({items}.cl, 0L, (total, cl) -> total + cl) AS cl_total",
         "body",
     )
 
@@ -179,25 +179,41 @@ def _record_entries(records: DataFrame) -> DataFrame:
     )
 
 
-def _lists_per_key(view: DataFrame, inner_key: str, items: str) -> DataFrame:
-    entries = f"collect_list(struct({inner_key}, {items}))"
-    return view.groupBy("view_key").agg(F.expr(f"map_from_entries(sort_array({entries})) AS lists"))
+def _object_entries(view: DataFrame, inner_key: str, items: str, as_json: Column) -> DataFrame:
+    """One entry per drill-down key: an object from each of its inner keys to that key's list."""
+    member = F.concat(json_string(inner_key), F.lit(":"), as_json)
+    return (
+        _entries(view, "view_key", items, member)
+        .groupBy("entry_key", "pos")
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            F.sum("cl_total").alias("cl_total"),
+            json_joined(F.sort_array(F.collect_list("body")), OBJECT).alias("body"),
+        )
+    )
 
 
 def _dimension_entries(view: DataFrame) -> DataFrame:
-    lists = _lists_per_key(view, "dim_nome", "records")
-    return _entries(lists, "view_key", "flatten(map_values(lists))", "lists")
+    return _object_entries(view, "dim_nome", "records", json_text("records"))
 
 
 def _pair_entries(view: DataFrame) -> DataFrame:
-    """A tuple is a JSON array of texts and numbers, which takes variants to express."""
-    mixed = ", ".join(f"CAST(item.{name} AS VARIANT)" for name in TUPLE_FIELDS)
-    body = f"transform_values(lists, (pair, list) -> transform(list, item -> array({mixed})))"
-    lists = _lists_per_key(view, "pair_key", "tuples")
-    return _entries(lists, "view_key", "flatten(map_values(lists))", body)
+    """A tuple mixes texts and numbers, so its JSON is joined from that of its items.
+
+    An array of variants could hold it, but Spark decodes their texts in the machine's own
+    character set, which garbles accented letters wherever that is not UTF-8.
+    """
+
+    def as_list(item: Column) -> Column:
+        texts = (json_string(item[name]) for name in TUPLE_FIELDS[:2])
+        numbers = (item[name].cast("string") for name in TUPLE_FIELDS[2:])
+        return json_joined(F.array(*texts, *numbers), LIST)
+
+    tuples = json_joined(F.transform("tuples", as_list), LIST)
+    return _object_entries(view, "pair_key", "tuples", tuples)
 
 
 def _segment_entries(view: DataFrame) -> DataFrame:
     measures = ", ".join(f"item.{name} AS {name}" for name in SEGMENT_SUMMARY.measure_names)
     body = f"map_from_arrays(cohorts.{COHORT}, transform(cohorts, item -> struct({measures})))"
-    return _entries(view, SEGMENT, "cohorts", body)
+    return _entries(view, SEGMENT, "cohorts", json_text(F.expr(body)))

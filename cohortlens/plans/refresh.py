@@ -1,7 +1,8 @@
 """The daily job: from the source tables to seven stored marts and the published snapshot.
 
-The target folder holds ``marts/<name>``, ``snapshot`` and, if it is asked for, ``payload``. Every
-table version notes the run and attempt that wrote it, so a restart needs nothing but the target.
+The target folder holds ``marts/<name>``, ``snapshot`` and, if it is asked for, ``payload``. A *run*
+stores all seven marts and publishes them, in as many *attempts* as it takes. Every table version
+notes the run date, run and attempt that wrote it, so a restart needs nothing but the target.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import publish
 from cohortlens.plans.base import load_base
-from cohortlens.plans.marts import MARTS, Mart, mart_table, sum_cells, write_mart
+from cohortlens.plans.marts import MARTS, Mart, mart_table, next_run, sum_cells, write_mart
 from cohortlens.portfolio import RUN_DATE
 from cohortlens.sources.documents import json_table
 from cohortlens.sources.readers import Source, literal_rows
@@ -38,6 +39,8 @@ def store_marts(
     sources, so they are written side by side to keep the cluster busy.
     """
     cells = checkpointed(sum_cells(load_base(spark, source, policy=True, channel=True), marts))
+    if "run" not in notes:
+        notes["run"] = next_run(spark, location)
 
     @inheritable_thread_target(spark)
     def store(mart: Mart) -> None:
@@ -79,10 +82,10 @@ class Refresh:
     def build(self, source: Source, marts: Iterable[Mart], rebuild: bool = False) -> dict[str, Any]:
         """Store those of ``marts`` that this run still lacks. Returns the attempt's notes."""
         complete = {} if rebuild else self._unpublished()
-        earlier = [version.notes for version in complete.values()]
+        earlier = list(complete.values())
         notes = {
             "run_date": str(self.run_date),
-            "run": earlier[0]["run"] if earlier else self._newest_run() + 1,
+            "run": earlier[0]["run"] if earlier else next_run(self.spark, self.location),
             "attempt": 1 + max((past["attempt"] for past in earlier), default=0),
         }
         pending = [mart for mart in marts if mart not in complete]
@@ -95,10 +98,10 @@ class Refresh:
         snapshot = self.published()
         if snapshot is None:
             raise FileNotFoundError(f"the refresh of {self.run_date} is not finished")
-        run, sections, counted = snapshot.notes, [], []
+        published, sections, counted = snapshot.notes, [], []
         for section, mart in publish.SECTIONS.items():
-            version = self.tables[mart].latest(run_date=run["run_date"], run=run["run"])
-            sections.append((section, mart.name, version.notes["attempt"], run["attempt"]))
+            version = self.tables[mart].latest(run=published["run"])
+            sections.append((section, mart.name, version.notes["attempt"], published["attempt"]))
             counted += [
                 self.tables[mart].read(version=version).selectExpr(f"'{section}'", "1", "cl", "0"),
                 self.snapshot.read([section], snapshot).selectExpr(f"'{section}'", "0", "0L", "1"),
@@ -114,17 +117,13 @@ class Refresh:
         listed = literal_rows(self.spark, schema, sections)
         return listed.join(measured, "section", "left").fillna(0)
 
-    def _newest_run(self) -> int:
-        versions = (table.latest() for table in (self.snapshot, *self.tables.values()))
-        return max((version.notes.get("run", 0) for version in versions if version), default=0)
-
-    def _unpublished(self) -> dict[Mart, Version]:
-        """The marts that the target's newest run completed, if it is ours and did not publish."""
-        ours = {"run_date": str(self.run_date), "run": self._newest_run()}
-        if self.snapshot.latest(**ours):
+    def _unpublished(self) -> dict[Mart, dict[str, Any]]:
+        """The marts, with their notes, of the newest run, if it is ours and has not published."""
+        notes = {mart: v.notes for mart, table in self.tables.items() if (v := table.latest())}
+        newest = max(notes.values(), key=lambda noted: noted.get("run", 0), default={})
+        if newest.get("run_date") != str(self.run_date) or self.snapshot.latest(run=newest["run"]):
             return {}
-        versions = {mart: table.latest() for mart, table in self.tables.items()}
-        return {mart: v for mart, v in versions.items() if v and ours.items() <= v.notes.items()}
+        return {mart: noted for mart, noted in notes.items() if noted.get("run") == newest["run"]}
 
 
 def refresh_marts(

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_month, partial_by_calendar
+from cohortlens.operators.aggregate import totals
 from cohortlens.operators.prepare import enrich, in_cohorts
 from cohortlens.operators.revisions import (
     accounts_as_of,
     apply_revisions,
+    both_versions,
     keyed,
     keyless,
     touched_cohorts,
@@ -24,6 +26,7 @@ from cohortlens.plans.marts import (
     POLICY_SUMMARY,
     Mart,
     mart_table,
+    next_run,
     sum_cells,
 )
 from cohortlens.portfolio import ACCOUNT_KEY, CHANNEL, COHORT, CONVERTED, LOG_DAY, POLICY
@@ -82,6 +85,7 @@ def revise_marts(
         log = in_cohorts(read_channel_log(spark, source), touched, LOG_DAY)
     cells = checkpointed(sum_cells(enrich(accounts, rules, log), marts))
 
+    run = next_run(spark, location)
     for mart in marts:
         table = mart_table(spark, location, mart)
         stored = table.latest()
@@ -89,7 +93,7 @@ def revise_marts(
             whole = table.read() if stored else mart.from_source(spark, source)
             table.replace(whole.hint("rebalance", COHORT), F.col(COHORT))
         rebuilt = mart.from_cells(cells).hint("rebalance", COHORT)
-        table.replace_partitions(rebuilt, F.col(COHORT), touched)
+        table.replace_partitions(rebuilt, F.col(COHORT), touched, run=run)
     return touched
 
 
@@ -107,16 +111,19 @@ def restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of the policy summary that applying the revisions would add, remove or change."""
     revisions, rules = read_revisions(spark, source), read_rules(spark, source)
     accounts = in_cohorts(read_accounts(spark, source), touched_cohorts(revisions))
+    rows = enrich(both_versions(accounts, revisions), rules)
+    grain = [*POLICY_SUMMARY.grain, "before", "after"]
+    cells = checkpointed(totals(rows, grain, POLICY_SUMMARY.measures))
     keys, measures = list(POLICY_SUMMARY.keys), sorted(POLICY_SUMMARY.measure_names)
 
-    def figures(rows: DataFrame, side: str) -> DataFrame:
-        mart = POLICY_SUMMARY.from_base(enrich(rows, rules))
+    def figures(side: str) -> DataFrame:
+        mart = POLICY_SUMMARY.from_cells(cells.where(side))
         return mart.select(*keys, F.struct(*measures).alias(side))
 
     differing = ", ".join(f"if(before.{m} <=> after.{m}, NULL, '{m}')" for m in measures)
     return (
-        figures(accounts, "before")
-        .join(figures(apply_revisions(accounts, revisions), "after"), keys, "full")
+        figures("before")
+        .join(figures("after"), keys, "full")
         .where("NOT (before <=> after)")
         .selectExpr(
             *keys,

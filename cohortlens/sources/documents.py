@@ -28,6 +28,17 @@ def json_text(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def json_string(text: Column | str) -> Column:
+    """A text as a JSON string, quoted and escaped."""
+    return F.btrim(F.to_json(F.array(text)), F.lit(LIST))
+
+
+def json_joined(members: Column, shape: str) -> Column:
+    """An array of JSON texts as one ``LIST``, or of ``"name":value`` texts as one ``OBJECT``."""
+    opening, closing = shape
+    return F.concat(F.lit(opening), F.array_join(members, ",", "null"), F.lit(closing))
+
+
 def json_table(spark: SparkSession, path: str) -> Table:
     """The stored form of a document or export."""
     return Table(spark, path, format="text")
@@ -35,7 +46,8 @@ def json_table(spark: SparkSession, path: str) -> Table:
 
 def export_json(entries: DataFrame, path: str, **notes: Any) -> Version:
     """Write a folder per section, with a line ``{"key": ..., "pos": ..., "value": ...}`` each."""
-    line = F.format_string('{"key":%s,"pos":%d,"value":%s}', _quoted_key(), "pos", "body")
+    key = json_string("entry_key")
+    line = F.format_string('{"key":%s,"pos":%d,"value":%s}', key, "pos", "body")
     lines = entries.select(line.alias("value"), "section")
     return json_table(entries.sparkSession, path).replace(lines, "section", **notes)
 
@@ -69,7 +81,7 @@ def write_document(entries: DataFrame, sections: Mapping[str, str], path: str) -
         place.alias("place"),
         F.concat(
             F.when(place == F.col("first"), "").otherwise(","),
-            F.when(is_list, "").otherwise(F.concat(_quoted_key(), F.lit(":"))),
+            F.when(is_list, "").otherwise(F.concat(json_string("entry_key"), F.lit(":"))),
             "body",
         ).alias("value"),
     )
@@ -87,7 +99,3 @@ def stream_document(spark: SparkSession, path: str) -> Iterator[bytes]:
     for folder in table.folders(table.current()):
         for name in files.list_names(spark, folder):
             yield from files.read_chunks(spark, f"{folder}/{name}")
-
-
-def _quoted_key() -> Column:
-    return F.btrim(F.to_json(F.array("entry_key")), F.lit(LIST))

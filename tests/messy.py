@@ -51,7 +51,7 @@ LABELS = [
 ]
 LIMITS = [None, 0, -5, "0.01", 100, 100, 101, 400, 2000, "99999999999.99"]
 MONEY = [None, None, 0, 0, "-0.05", -30, "0.01", "0.25", 40, 80, "80.80", 320, "123456789012.34"]
-ATTRIBUTE_VALUES = [None, "", "N/D", "S/R", "a", "A", 'ç "q" \\', "x||y"]
+ATTRIBUTE_VALUES = [None, "", "N/D", "S/R", "a", "A", "a\x00", 'ç "q" \\', "x||y"]
 CHANNELS = [None, "", "N/D", "app", "web", "web ", "web||promo", "anúncio", "start"]
 TIMES = [None, "1970-01-01 00:00", "2025-04-01 09:00", "2025-04-01 09:59:59.999999"]
 REVISED_AT = ["2026-01-14 23:59", "2026-01-15 00:00", "2026-06-10 00:00", "2026-06-15 08:00"]

@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens.cli import STREAMS, main
 from cohortlens.jobs import JOBS
-from cohortlens.plans.publish import read_snapshot
+from cohortlens.plans.publish import read_marts, read_snapshot
 from cohortlens.sources.store import Table
 from tests.support import account, event, revision, values, write_rows, write_source
 
@@ -41,6 +41,7 @@ def test_from_source_tables_to_the_dashboard(spark, tmp_path, capsys):
 
     run(f"revise --source {grown} {marts}")
     assert run(f"reconcile --source {grown} {marts}") == 0
+    assert len(read_marts(spark, f"{tmp_path}/marts")) == 7
 
 
 def test_a_job_takes_parameters_and_saves_its_result(spark, tmp_path):

@@ -12,7 +12,6 @@ ROWS_REGARDLESS = {
     "rule_coverage": len(RULES),
     "daily_volume_alerts": 2 * 415,
 }
-NEED_EXAMPLES = ["early_default_score", "day30_utilization_forecast", "impute_missing_channel"]
 
 
 @pytest.fixture(scope="module")
@@ -21,12 +20,6 @@ def result(request, spark, empty):
         yield results
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_EXAMPLES])
+@pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(result, name):
     assert len(result(name=name)) == ROWS_REGARDLESS.get(name, 0)
-
-
-@pytest.mark.parametrize("name", NEED_EXAMPLES)
-def test_a_model_refuses_to_learn_from_nothing(spark, empty, name):
-    with pytest.raises(ValueError, match="no accounts to learn from"):
-        JOBS[name](spark, empty)

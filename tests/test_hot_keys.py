@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import skew
-from cohortlens.operators.ordering import chain_events, exact_medians, running_totals
+from cohortlens.operators.ordering import (
+    chain_events,
+    exact_medians,
+    magnitude_block,
+    running_totals,
+)
 from tests.support import assert_same_rows, values
 
 
@@ -85,4 +90,5 @@ def test_medians_equal_the_built_in_one(spark):
         "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN id % 3 ELSE 1 + hash(id) / 1e12 END AS value",
     )
     expected = numbers.groupBy("key").agg(F.median("value").alias("median")).dropna()
-    assert_same_rows(exact_medians(numbers, ["key"], "value"), expected, tolerance=1e-15)
+    blocks = numbers.dropna().groupBy("key", magnitude_block("value").alias("block")).count()
+    assert_same_rows(exact_medians(numbers, ["key"], "value", blocks), expected, tolerance=1e-15)

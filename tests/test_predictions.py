@@ -86,6 +86,20 @@ def test_imputed_channels_are_learned_ones_and_beat_the_commonest(spark, request
         assert (known.canal == known.predicted_canal).mean() > commonest + gain
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        predictions.early_default_score,
+        predictions.day30_utilization_forecast,
+        predictions.impute_missing_channel,
+    ],
+)
+def test_a_model_refuses_to_predict_without_examples(spark, tmp_path, job):
+    source = write_source(tmp_path, accounts=[account(day="2026-03-01", tpv_d7=1)])
+    with pytest.raises(ValueError, match="no accounts to learn from"):
+        job(spark, source)
+
+
 def test_risk_groups_cover_all_accounts_and_hold_up_in_later_cohorts(spark, large):
     groups = records(risk_segment_discovery(spark, large))
     assert 4 <= len(groups) <= 8
