@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.exact import double_ratio
+from cohortlens.functions.exact import double_ratio, excess_over_share
 from cohortlens.functions.measures import (
     BADS,
     CLIENTS,
@@ -91,7 +91,7 @@ def riskiest_pair_cells(spark: SparkSession, source: Source, top: int = 10) -> D
     pairs = finish(roll_up(expand_dimension_pairs(cells), keys, measures), keys, measures)
     # The cells of any one pair of attributes make up the whole cohort.
     cohort = f"(PARTITION BY {COHORT}, dim1, dim2)"
-    half_cents = "200 * (overdue_total * cohort_debt - debt_total * cohort_overdue) div cohort_debt"
+    excess = excess_over_share("overdue_total", "debt_total", "cohort_overdue", "cohort_debt")
     ranking = Window.partitionBy(COHORT).orderBy(F.desc("excess"), "dim1", "dim2", "val1", "val2")
     return (
         pairs.selectExpr(
@@ -99,10 +99,9 @@ def riskiest_pair_cells(spark: SparkSession, source: Source, top: int = 10) -> D
             f"sum(debt_total) OVER {cohort} AS cohort_debt",
             f"sum(overdue_total) OVER {cohort} AS cohort_overdue",
         )
-        .withColumn("excess", F.expr(f"CAST(({half_cents} + 1) div 2 * 0.01BD AS DECIMAL(38, 2))"))
-        .where("excess > 0")
+        .withColumn("excess", F.expr(excess))
         .withColumn("cell_rank", F.row_number().over(ranking))
-        .where(F.col("cell_rank") <= top)
+        .where(f"cell_rank <= {top} AND excess > 0")
         .select(COHORT, "cell_rank", *PAIR_COLUMNS, "cl", "debt_total", "overdue_total", "excess")
     )
 

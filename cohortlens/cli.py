@@ -10,8 +10,6 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
-
 from cohortlens.audits.reconciliation import reconcile
 from cohortlens.jobs import JOBS
 from cohortlens.plans import publish
@@ -20,7 +18,7 @@ from cohortlens.plans.refresh import refresh_marts
 from cohortlens.plans.revisions import revise_marts
 from cohortlens.session import build_session
 from cohortlens.sources.documents import stream_document
-from cohortlens.sources.readers import read_accounts
+from cohortlens.sources.readers import parquet_path, read_accounts
 from cohortlens.streaming import channels, cohorts
 from cohortlens.streaming.runner import read_landing
 
@@ -43,7 +41,7 @@ _HELP = {
     "--marts": "folder of the seven stored marts",
     "--output": "folder to write to",
     "--payload": "folder that the payload command wrote to",
-    "--landing": "folder with a subfolder of arriving Parquet files per table",
+    "--landing": "folder in whose <table>.parquet subfolders files arrive",
 }
 
 # How a job's parameter is read, by the type of its default.
@@ -120,10 +118,13 @@ def _stream(args: Namespace) -> None:
     starts_from_accounts = job is cohorts.maintain_revised_totals
     if starts_from_accounts and not args.source:
         raise SystemExit(f"{args.job} needs --source, for the accounts that it starts from")
+    options = _job_options(job, args.set) | {"every": args.every}
     spark = build_session()
     inputs = [read_accounts(spark, args.source)] if starts_from_accounts else []
-    inputs += [read_landing(spark, f"{args.landing}/{t}", t, args.files_per_batch) for t in tables]
-    job(*inputs, args.target, args.every).awaitTermination()
+    for table in tables:
+        arrivals = parquet_path(args.landing, table)
+        inputs.append(read_landing(spark, arrivals, table, args.files_per_batch))
+    job(*inputs, args.target, **options).awaitTermination()
 
 
 def _list(_args: Namespace) -> None:
@@ -133,7 +134,7 @@ def _list(_args: Namespace) -> None:
         print(f"{'run' if name in JOBS else 'stream':7}{name:32}{summary}")
 
 
-def _job_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, Any]:
+def _job_options(job: Callable[..., Any], settings: Sequence[str]) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
     options = {}
@@ -187,6 +188,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS, metavar="job", help="see the list command")
     stream.add_argument("--source", help=_HELP["--source"])
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     stream.add_argument("--files-per-batch", type=int)
 
     command(_list)

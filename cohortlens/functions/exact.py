@@ -117,6 +117,28 @@ def rounded_quotient(numerator: Term, denominator: Term, scale: Fraction, digits
     return f"if(abs(rint({estimate})) < {_LARGEST}, double({nearest}), {estimate}) / {10**digits}D"
 
 
+def excess_over_share(amount: str, base: str, part: str, whole: str) -> str:
+    """``amount - base * part / whole`` for sums of money, to the nearest cent, halves rounded up.
+
+    ``whole`` is positive. The product of two sums can outgrow Spark's 38 digits, so ``base`` is
+    multiplied in two pieces, as in long division.
+    """
+    amount, base, part, whole = (_wide(f"{x} * 100") for x in (amount, base, part, whole))
+    upper = f"({base} div {BILLION}) * {part}"
+    lower = f"pmod({upper}, {whole}) * {BILLION} + ({base} % {BILLION}) * {part}"
+    rest = _floor_divide(f"{whole} - 2 * ({lower})", f"2 * {whole}")
+    excess = f"{amount} - {_floor_divide(upper, whole)} * {BILLION} + {rest}"
+    return f"CAST(({excess}) * 0.01BD AS DECIMAL(38, 2))"
+
+
+def _wide(number: str) -> str:
+    return f"CAST({number} AS DECIMAL(38, 0))"
+
+
+def _floor_divide(dividend: str, divisor: str) -> str:
+    return _wide(f"(({dividend}) - pmod({dividend}, {divisor})) / ({divisor})")
+
+
 def _nearest_integer(numerator: str, denominator: str, scale: Fraction, estimate: str) -> str:
     """``scale * numerator / denominator`` as a ``bigint``, halves rounded away from zero.
 

@@ -20,6 +20,7 @@ from cohortlens.models import (
     segments,
 )
 from cohortlens.plans import base, ingest, marts, refresh, revisions, steps, views
+from cohortlens.streaming import backfill
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -100,6 +101,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         risk_curve.monotone_risk_curve,
         segments.risk_segment_discovery,
         rule_proposals.propose_policy_rules,
+        backfill.stream_ingest_channel_messages,
+        backfill.stream_latest_channel,
+        backfill.stream_channel_hourly,
+        backfill.stream_segment_summary,
+        backfill.stream_channel_attribution,
+        backfill.stream_revised_totals,
         steps.eligible_accounts,
         steps.account_cohorts,
         steps.account_segments,

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.plans.marts import policy_by_channel
-from cohortlens.sources.feeds import accepted, parse_account_lines, parse_channel_messages, rejected
+from cohortlens.sources.feeds import (
+    accepted,
+    parse_account_lines,
+    parse_channel_messages,
+    rejected,
+    with_status,
+)
 from cohortlens.sources.readers import Source, read_table
 from cohortlens.sources.schemas import ACCOUNT_LINES, ACCOUNTS, CHANNEL_MESSAGES
 from cohortlens.sources.store import Table
@@ -35,12 +40,8 @@ def ingest_account_lines(
     accounts = Table(spark, f"{folder}/accounts")
     quarantine = Table(spark, f"{folder}/rejected_lines")
     load_account_lines(read_table(spark, source, "account_lines"), accounts, quarantine)
-    return (
-        accounts.read()
-        .withColumn("status", F.lit("ok"))
-        .unionByName(quarantine.read(), allowMissingColumns=True)
-        .select("line_id", "status", *ACCOUNTS.names)
-    )
+    loaded = with_status(accounts.read(), quarantine.read())
+    return loaded.select("line_id", "status", *ACCOUNTS.names)
 
 
 def raw_feeds_to_channel_mart(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,16 +35,24 @@ def read_text(spark: SparkSession, path: str) -> str:
     return b"".join(read_chunks(spark, path)).decode()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never over another."""
+@contextmanager
+def creating(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A hidden path to write a file or folder to, which takes ``name`` once it is complete."""
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    yield draft
     system, final = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/_{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    if system.exists(final) or not system.rename(draft, final):
+    if system.exists(final) or not system.rename(_resolve(spark, draft)[1], final):
         raise FileExistsError(f"{folder}/{name} was created by another writer")
 
 
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all, and never over another."""
+    with creating(spark, folder, name) as draft:
+        system, location = _resolve(spark, draft)
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+
 def read_chunks(spark: SparkSession, path: str, size: int = 1 << 20) -> Iterator[bytes]:
     """A file of any length, a piece at a time."""
     system, location = _resolve(spark, path)

@@ -26,14 +26,21 @@ CATALOG_PREFIX = "catalog:"
 MAX_RULES = 5_000
 
 
+def parquet_path(source: Source, table: str) -> str | None:
+    """Where a table's files are, if the source is a folder."""
+    if isinstance(source, Mapping) or str(source).startswith(CATALOG_PREFIX):
+        return None
+    return f"{source}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One source table, checked against its declared schema."""
-    if isinstance(source, Mapping):
+    if path := parquet_path(source, table):
+        rows = spark.read.parquet(path)
+    elif isinstance(source, Mapping):
         rows = source[table]
-    elif str(source).startswith(CATALOG_PREFIX):
-        rows = spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     else:
-        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        rows = spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     return conform(rows, table)
 
 

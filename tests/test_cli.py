@@ -57,10 +57,12 @@ def test_a_bad_parameter_is_explained(setting, message):
         run(f"run lookback_attribution --source unread --set {setting}")
 
 
-def test_a_stream_works_through_its_landing_folder(spark, tmp_path):
-    write_rows(tmp_path / "accounts" / "first", "accounts", [account(), account()])
-    run(f"stream maintain_segment_summary --landing {tmp_path} --target {tmp_path}/job")
-    assert values(Table(spark, f"{tmp_path}/job/segment_summary").read(), "cl") == [(2,)]
+def test_a_live_stream_goes_on_from_a_backfill(spark, tmp_path):
+    source, job = write_source(tmp_path / "source", accounts=[account()] * 5), tmp_path / "job"
+    run(f"run stream_segment_summary --source {source} --target {job}")
+    write_rows(job / "landing" / "accounts.parquet" / "new", "accounts", [account()])
+    run(f"stream maintain_segment_summary --landing {job}/landing --target {job}")
+    assert values(Table(spark, f"{job}/segment_summary").read(), "cl") == [(6,)]
 
 
 def test_every_job_is_listed(capsys):

@@ -6,13 +6,14 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import measures
 from cohortlens.functions.cohorts import partial_by_calendar
-from cohortlens.functions.exact import Term
+from cohortlens.functions.exact import Term, excess_over_share
 from cohortlens.operators.aggregate import finish, roll_up, summarize, totals
 from cohortlens.portfolio import LIMIT
 from cohortlens.sources.readers import literal_rows
@@ -89,6 +90,22 @@ def test_the_largest_amounts_do_not_overflow(spark):
     assert (mean, share, spent) == (pytest.approx(1e20, rel=1e-15), 100.0, Decimal(largest) / 2)
 
 
+def test_an_excess_is_exact_where_the_product_outgrows_a_decimal(spark):
+    sizes = [1, 2, 10**9 + 7, 3 * 10**17, 10**20 - 1]
+    cases = [(5, b, sign * p, b + w) for b, p, w in product(sizes, repeat=3) for sign in (1, -1)]
+    names = ["amount", "base", "part", "whole"]
+    rows = literal_rows(
+        spark,
+        ", ".join(["i int", *(f"{name} decimal(38,2)" for name in names)]),
+        [(i, *(Decimal(cents) / 100 for cents in case)) for i, case in enumerate(cases)],
+    )
+    found = values(rows.selectExpr("i", f"{excess_over_share(*names)} * 100 AS cents"))
+    assert [cents for _, cents in found] == [
+        math.floor(amount - Fraction(base * part, whole) + Fraction(1, 2))
+        for amount, base, part, whole in cases
+    ]
+
+
 def test_a_small_negative_mean_is_not_negative_zero(spark):
     [(mean,)] = values(summarize(from_cents(spark, [(1, 10**6, -1, 0)]), [], MEASURES[:1]))
     assert repr(mean) == "0.0"
