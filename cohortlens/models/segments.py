@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -44,31 +45,23 @@ _FACTORS = (POLICY, CHANNEL, *ATTRIBUTES, _BAND)
 
 
 class Condition(NamedTuple):
-    """A factor's value is, or is not, among ``values``. Limit bands are taken from the lowest."""
+    """A factor's value is among ``values`` or, if ``listed`` is false, is anything else."""
 
-    factor: str
-    values: tuple[str, ...]
-    holds: bool
+    values: frozenset[str]
+    listed: bool
 
-    def column(self) -> Column:
-        """The condition as a test of a cell."""
-        among = F.col(self.factor).isin(*self.values)
-        if self.factor == _BAND:
-            among = F.col(_BAND).cast("int") <= self._top_band
-        return among if self.holds else ~among
+    def divide(self, side: frozenset[str]) -> tuple[Condition, Condition]:
+        """This condition narrowed to some of its values, and to the rest."""
+        rest = self.values - side if self.listed else self.values | side
+        return Condition(side, True), Condition(rest, self.listed)
 
-    def __str__(self) -> str:
-        if self.factor == _BAND:
-            return f"limit {'<' if self.holds else '>='} {LIMIT_STEPS[self._top_band]}"
-        listed = ", ".join(map(repr, sorted(self.values)))
-        return f"{self.factor} {'in' if self.holds else 'not in'} ({listed})"
 
-    @property
-    def _top_band(self) -> int:
-        return max(map(int, self.values))
+# A group has one condition per factor.
+Group = dict[str, Condition]
 
-
-Group = tuple[Condition, ...]
+_EVERYONE: Group = dict.fromkeys(_FACTORS, Condition(frozenset(), False)) | {
+    _BAND: Condition(frozenset(map(str, range(len(LIMIT_STEPS) + 1))), True)
+}
 
 
 def risk_segment_discovery(
@@ -89,7 +82,7 @@ def risk_segment_discovery(
             [CLIENTS, BADS, DEBT_TOTAL, OVERDUE_TOTAL],
         ).withColumn("learned", F.col(COHORT) < f"{cutoff:%Y-%m}")
     )
-    groups: list[Group] = [()]
+    groups = [_EVERYONE]
     for _ in range(depth):
         splits = _best_splits(_place(cells.where("learned"), groups))
         groups = [part for i, group in enumerate(groups) for part in _divide(group, splits.get(i))]
@@ -99,13 +92,39 @@ def risk_segment_discovery(
 def _divide(group: Group, split: Row | None) -> list[Group]:
     if split is None:
         return [group]
-    return [(*group, Condition(split.factor, tuple(split.side), holds)) for holds in (True, False)]
+    condition, side = group[split.factor], frozenset(split.side)
+    if split.factor == _BAND:
+        # A lower band in which nothing was learned still belongs below the cut.
+        side = frozenset(band for band in condition.values if int(band) <= max(map(int, side)))
+    return [group | {split.factor: part} for part in condition.divide(side)]
 
 
 def _place(cells: DataFrame, groups: Sequence[Group]) -> DataFrame:
     """Add ``node``: the index of each cell's group."""
-    tests = (reduce(lambda met, c: met & c.column(), group, F.lit(True)) for group in groups)
-    return cells.withColumn("node", F.coalesce(*(F.when(test, i) for i, test in enumerate(tests))))
+
+    def holds(group: Group) -> Column:
+        tests = (F.col(f).isin(sorted(c.values)) == c.listed for f, c in _narrowed(group))
+        return reduce(and_, tests, F.lit(True))
+
+    nodes = (F.when(holds(group), node) for node, group in enumerate(groups))
+    return cells.withColumn("node", F.coalesce(*nodes))
+
+
+def _narrowed(group: Group) -> list[tuple[str, Condition]]:
+    return [(factor, c) for factor, c in group.items() if c != _EVERYONE[factor]]
+
+
+def _definition(group: Group) -> str:
+    clauses = []
+    for factor, (values, listed) in _narrowed(group):
+        if factor == _BAND:
+            lowest, highest = min(map(int, values)), max(map(int, values))
+            clauses += [f"limit >= {step}" for step in LIMIT_STEPS[:lowest][-1:]]
+            clauses += [f"limit < {step}" for step in LIMIT_STEPS[highest:][:1]]
+        else:
+            names = ", ".join(map(repr, sorted(values)))
+            clauses.append(f"{factor} {'in' if listed else 'not in'} ({names})")
+    return " and ".join(clauses) or "all accounts"
 
 
 def _best_splits(cells: DataFrame) -> dict[int, Row]:
@@ -160,7 +179,7 @@ def _describe(cells: DataFrame, groups: Sequence[Group]) -> DataFrame:
     def bad_pct(scope: str) -> str:
         return f"100 * try_divide(sum(bads) {scope}, sum(cl) {scope})"
 
-    definitions = F.lit([" and ".join(map(str, group)) or "all accounts" for group in groups])
+    definitions = F.lit([_definition(group) for group in groups])
     summed = ["cl", "bads", "debt_total", "overdue_total"]
     return (
         cells.groupBy("node", COHORT, "learned")

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "cohortlens",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,8 +25,13 @@ DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one.
 
-    The master, memory and shuffle partitions are left to ``spark-submit`` or to ``settings``.
-    Results never depend on these defaults, so any other session works too.
+    The master, memory and shuffle partitions are left to ``spark-submit`` or to ``settings``, and
+    both take precedence over the defaults here. Any other session works too.
     """
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    chosen = list((settings or {}).items())
+    # The settings of spark-submit can be seen only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in DEFAULTS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -1,8 +1,12 @@
 """Operators on tables of which one key holds a third, against the plain join or window."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.definitions import sql_definition
+from cohortlens.jobs import JOBS
 from cohortlens.operators import skew
 from cohortlens.operators.ordering import (
     chain_events,
@@ -10,7 +14,21 @@ from cohortlens.operators.ordering import (
     magnitude_block,
     running_totals,
 )
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, run_sql, values
+
+JOINING_JOBS = [
+    "prepare_base",
+    "channel_by_dimension",
+    "lookback_attribution",
+    "attribution_model_comparison",
+    "merge_revisions",
+    "account_history",
+    "restatement_diff",
+    "duplicate_conversions",
+    "utilization_curve",
+    "stream_channel_attribution",
+    "stream_revised_totals",
+]
 
 
 def assert_equal_in_spark(actual, expected):
@@ -92,3 +110,20 @@ def test_medians_equal_the_built_in_one(spark):
     expected = numbers.groupBy("key").agg(F.median("value").alias("median")).dropna()
     blocks = numbers.dropna().groupBy("key", magnitude_block("value").alias("block")).count()
     assert_same_rows(exact_medians(numbers, ["key"], "value", blocks), expected, tolerance=1e-15)
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, messy):
+    """Job results with bounds so low that the messy tables take every route meant for huge ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        for bound, value in {"PROBE_FRACTION": 1.0, "HOT_KEY_ROWS": 4, "MAX_HOT_KEYS": 8}.items():
+            patch.setattr(skew, bound, value)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+        with ThreadPoolExecutor(5) as pool:
+            results = pool.map(lambda name: JOBS[name](spark, messy).toArrow(), JOINING_JOBS)
+            return dict(zip(JOINING_JOBS, results, strict=True))
+
+
+@pytest.mark.parametrize("name", JOINING_JOBS)
+def test_jobs_give_the_same_rows_when_keys_are_split(crowded, messy, name):
+    assert_same_rows(crowded[name], run_sql(messy, sql_definition(name)))
