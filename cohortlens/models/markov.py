@@ -26,7 +26,7 @@ _CHANCES = "state string, base_probability double, removed_probability double"
 
 
 def markov_channel_attribution(
-    spark: SparkSession, source: Source, max_matrix_states: int = 1_000
+    spark: SparkSession, source: Source, max_matrix_states: int = 2_000
 ) -> DataFrame:
     """Each channel's removal effect in a first-order Markov chain of customer journeys.
 
@@ -78,8 +78,9 @@ def _solve(steps: DataFrame, states: list[str]) -> DataFrame:
     size = len(states)
     index = {state: i for i, state in enumerate([*states, _CONVERTED, _LOST])}
     moves = np.zeros((size, len(index)))
-    for state, following, count in steps.collect():
-        moves[index[state], index[following]] = count
+    counted = steps.toArrow().to_pydict()
+    origins, ends = ([index[state] for state in counted[side]] for side in ("state", "next"))
+    moves[origins, ends] = counted["count"]
     moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
 
     visits = np.linalg.inv(np.eye(size) - moves[:, :size])

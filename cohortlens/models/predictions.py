@@ -2,6 +2,8 @@
 
 Each model learns from conversions before a cutoff day and sees only what is known in an account's
 first days. Categories are hashed, so a model's size is fixed and unseen values do no harm.
+Copies of a row are learned from once, or a faulty reload could outweigh the whole portfolio. Each
+copy still gets its prediction.
 """
 
 from __future__ import annotations
@@ -56,15 +58,17 @@ def _used_by(horizon: int) -> str:
     return f"coalesce({known}, 0D) / 100"
 
 
+def _computed(columns: Mapping[str, str]) -> Transformer:
+    """A stage that adds columns, so that a stored model carries its own feature definitions."""
+    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
 def _hashed(features: Mapping[str, str], slots: int) -> list[Transformer]:
     """Stages that compute named features, texts as categories, and hash them into one vector."""
-    columns = ", ".join(f"{sql} AS x_{name}" for name, sql in features.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        FeatureHasher(
-            inputCols=[f"x_{name}" for name in features], outputCol="features", numFeatures=slots
-        ),
-    ]
+    columns = {f"x_{name}": sql for name, sql in features.items()}
+    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=slots)
+    return [_computed(columns), hasher]
 
 
 def _without_model(due: DataFrame, columns: str) -> DataFrame:
@@ -87,8 +91,9 @@ def train_default_model(examples: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         family="binomial", regParam=0.002, standardization=False, maxIter=50, tol=1e-4
     )
-    labelled = examples.withColumn("label", F.expr(f"double({OVERDUE[3]} > 0)"))
-    return Pipeline(stages=[*_hashed(features, 2**15), regression]).fit(labelled)
+    inputs = [*_PROFILE, LIMIT, INSTANT_SPEND[0], *(SPEND[n] for n in _FIRST_WEEK)]
+    labelled = examples.selectExpr(*ACCOUNT_KEY, *inputs, f"double({OVERDUE[3]} > 0) AS label")
+    return Pipeline(stages=[*_hashed(features, 2**15), regression]).fit(labelled.distinct())
 
 
 def score_accounts(model: PipelineModel, accounts: DataFrame) -> DataFrame:
@@ -159,18 +164,21 @@ def day30_utilization_forecast(
             *(f"{_used_by(n)} AS used_d{n}" for n in _FIRST_WEEK),
         )
     )
-    ramps = {
-        f"ramp_d{n}_{i}": F.expr(f"least(used_d{n} / {knot}D, 1D)")
-        for n in _FIRST_WEEK
-        for i, knot in enumerate(KNOTS)
-    }
-    assembler = VectorAssembler(inputCols=list(ramps), outputCol="features")
-    accounts = assembler.transform(accounts.withColumns(ramps))
     examples = accounts.where((F.col(CONVERTED) < cutoff) & F.col("pct_d30").isNotNull())
     due = accounts.where(F.col(CONVERTED) >= cutoff)
     if examples.isEmpty():
         return _without_model(due, "pct_d7 double, pct_d30 double, forecast_d30 double")
-    model = LinearRegression(labelCol="pct_d30", solver="normal", regParam=0.02).fit(examples)
+    ramps = {
+        f"ramp_d{n}_{i}": f"least(used_d{n} / {knot}D, 1D)"
+        for n in _FIRST_WEEK
+        for i, knot in enumerate(KNOTS)
+    }
+    stages = [
+        _computed(ramps),
+        VectorAssembler(inputCols=list(ramps), outputCol="features"),
+        LinearRegression(labelCol="pct_d30", solver="normal", regParam=0.02),
+    ]
+    model = Pipeline(stages=stages).fit(examples.distinct())
     return model.transform(due).selectExpr(
         *ACCOUNT_KEY, "pct_d7", "pct_d30", "least(greatest(prediction, 0), 100) AS forecast_d30"
     )
@@ -199,7 +207,8 @@ def impute_missing_channel(
         return _without_model(due, f"{CHANNEL} string, predicted_canal string")
     frequent = examples.groupBy(CHANNEL).count().orderBy(F.desc("count"), CHANNEL)
     channels = F.lit([row[CHANNEL] for row in frequent.take(MAX_CHANNELS)])
-    labelled = examples.withColumn("label", F.array_position(channels, F.col(CHANNEL)) - 1)
+    label = F.array_position(channels, F.col(CHANNEL)) - 1
+    labelled = examples.distinct().withColumn("label", label)
     bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
     model = Pipeline(stages=[*_hashed(features, 2**12), bayes]).fit(labelled.where("label >= 0"))
     return model.transform(due).select(

@@ -9,6 +9,12 @@ from cohortlens.models.segments import risk_segment_discovery
 from cohortlens.sources.readers import read_table
 from tests.support import account, assert_same_rows, cohort_frame, records, values, write_source
 
+PREDICTIONS = [
+    predictions.early_default_score,
+    predictions.day30_utilization_forecast,
+    predictions.impute_missing_channel,
+]
+
 
 @pytest.fixture(scope="module")
 def large(data_dir):
@@ -86,14 +92,18 @@ def test_imputed_channels_are_learned_ones_and_beat_the_commonest(spark, request
         assert (known.canal == known.predicted_canal).mean() > commonest + gain
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        predictions.early_default_score,
-        predictions.day30_utilization_forecast,
-        predictions.impute_missing_channel,
-    ],
-)
+@pytest.mark.parametrize("job", PREDICTIONS)
+def test_reloaded_rows_do_not_sway_a_model(spark, messy, job):
+    def reload_one_login(accounts):
+        old = accounts.where("cus_cust_id = 7 AND fecha_conversao < '2025-12-01'")
+        return accounts.union(old.selectExpr("*", "explode(sequence(1, 30)) AS n").drop("n"))
+
+    sources = (messy, with_accounts(spark, messy, reload_one_login))
+    later = (job(spark, source).where("fecha_conversao >= '2026-02-01'") for source in sources)
+    assert_same_rows(*later, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("job", PREDICTIONS)
 def test_a_model_refuses_to_predict_without_examples(spark, tmp_path, job):
     source = write_source(tmp_path, accounts=[account(day="2026-03-01", tpv_d7=1)])
     with pytest.raises(ValueError, match="no accounts to learn from"):
