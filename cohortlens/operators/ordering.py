@@ -79,12 +79,12 @@ def chain_events(events: DataFrame, keys: Sequence[str], time: str, tiebreak: st
     Keys and times are not null, and ``time`` and ``tiebreak`` together order a key's events.
     """
     hot = find_hot_keys(events, keys)
-    ordinary = events if hot is None else events.where(~hot.condition)
+    ordinary = events if hot is None else events.where(~hot)
     # One shuffle by key serves both the removal of copies and the window.
     chained = _chain(ordinary.repartition(*keys).distinct(), keys, time, tiebreak)
     if hot is None:
         return chained
-    crowded = events.where(hot.condition).distinct()
+    crowded = events.where(hot).distinct()
     return chained.unionByName(_chain_in_blocks(crowded, keys, time, tiebreak))
 
 

@@ -3,52 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cohortlens.sources.workspace import checkpointed
 
 # A key is hot from about this many rows, as estimated by a probe of this fraction of them.
 HOT_KEY_ROWS = 20_000
 PROBE_FRACTION = 0.001
 
-# Bounds on the list of hot keys and on the pieces that each is split into.
+# Any key beyond this many hotter ones holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-MAX_PIECES = 4_096
 
-# Some tens of megabytes, at the width of a key and a few numbers.
-MAX_BROADCAST_ROWS = 500_000
+# Followed by a column name, this setting lists that column's hot values and saves the probe.
+HOT_KEYS_SETTING = "spark.cohortlens.hotKeys."
 
-_SALT = "_salt"
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
-class HotKeys(NamedTuple):
-    """A test for the rows of the hot keys, and how many pieces the hottest one needs."""
 
-    condition: Column
-    pieces: int
+def lacks_key(keys: Sequence[str]) -> Column:
+    """A test for the rows that no join on these keys can match."""
+    return reduce(or_, map(F.isnull, keys))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Probe the key columns for keys too large for one task; null keys count too.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that are too large for one task, or None if no key is.
 
-    This runs a small job. Its answer only chooses how rows are routed, never which rows count.
+    All rows that lack a key count as one more key, which the test does not match. Unless the
+    session declares the hot values of the first key column, this scans the key columns. The
+    answer only chooses how rows are routed, never which rows count.
     """
-    fingerprint = F.xxhash64(*keys)
-    enough = HOT_KEY_ROWS * PROBE_FRACTION
+    leading, kind = F.col(keys[0]), rows.schema[keys[0]].dataType
+    if (declared := rows.sparkSession.conf.get(HOT_KEYS_SETTING + keys[0], None)) is not None:
+        return leading.isin([F.lit(value).cast(kind) for value in declared.split(",") if value])
+
+    fingerprint = F.when(~lacks_key(keys), F.xxhash64(*keys))
+    # A comparison with plain numbers reaches the scan, which a hash does not.
+    number = leading if isinstance(kind, T.IntegralType) else F.lit(0)
     hot = (
-        rows.select(fingerprint.alias("key"))
+        rows.select(fingerprint.alias("key"), number.alias("number"))
         .sample(fraction=PROBE_FRACTION, seed=0)
         .groupBy("key")
-        .count()
-        .where(F.col("count") >= enough)
-        .orderBy(F.desc("count"))
+        .agg(F.min("number").alias("number"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )
     if not hot:
         return None
-    pieces = min(int(hot[0]["count"] / enough) + 1, MAX_PIECES)
-    return HotKeys(fingerprint.isin([row["key"] for row in hot]), pieces)
+    whole = [row for row in hot if row.key is not None]
+    return number.isin([r.number for r in whole]) & F.xxhash64(*keys).isin([r.key for r in whole])
 
 
 def lookup_join(
@@ -57,34 +68,38 @@ def lookup_join(
     """Join rows to a lookup of any size that has one row per key, in the same column types.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Adaptive execution cannot split
-    a skewed join whose other side comes straight out of an aggregate, which lookups do. Hot keys
-    are therefore salted and their lookup rows repeated. Salting shuffles both sides, so adaptive
-    execution then splits any hot keys beyond the listed ones. Without hot keys this is a plain
-    join that reuses the lookup's partitioning.
-
-    The salt is the input partition's number: it separates exact copies, which a hash would not,
-    and it is the same when a lost task runs again, which a random number need not be.
+    a skewed join whose other side comes straight out of an aggregate, which lookups do. Rows with
+    a hot key or none therefore go around the shuffle and meet a broadcast of the few lookup rows
+    that they can match. All others take a plain join, which reuses any partitioning or bucketing.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    pieces = F.when(hot.condition, hot.pieces).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    around = lacks_key(keys) | hot
+    few = checkpointed(lookup.where(hot))
+    crowded = rows.where(around).join(F.broadcast(few) if is_small(few) else few, list(keys), how)
+    return rows.where(~around).join(lookup, list(keys), how).unionByName(crowded)
 
 
 def join_small(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like :func:`lookup_join`, for a lookup of narrow rows that is expected to be small.
+    """Like :func:`lookup_join`, for a lookup that is expected to be small.
 
-    The lookup is counted, so it should be checkpointed. If it is small it is broadcast, and
+    The lookup is measured, so it should be checkpointed. If it is small it is broadcast, and
     ``rows`` is not shuffled at all.
     """
-    if lookup.count() > MAX_BROADCAST_ROWS:
-        return lookup_join(rows, lookup, keys, how)
-    return rows.join(F.broadcast(lookup), list(keys), how)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Count the rows and their bytes to see whether they may be broadcast."""
+    wide = [rows[i] for i, f in enumerate(rows.schema) if not isinstance(f.dataType, _FIXED_WIDTH)]
+    width = F.octet_length(F.concat_ws("", *(column.cast("string") for column in wide)))
+    count, size = rows.agg(F.count("*"), F.sum(width + 8 * len(rows.columns))).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -50,14 +50,14 @@ def lookup(spark):
 
 def test_hot_keys_are_found_null_included(spark, rows):
     hot = skew.find_hot_keys(rows, ["key"])
-    assert values(rows.where(hot.condition).select("key").distinct()) == [(None,), (7,)]
+    assert values(rows.where(hot | skew.lacks_key(["key"])).select("key").distinct()) == [(None,), (7,)]
     assert skew.find_hot_keys(rows, ["id"]) is None
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_one(rows, lookup, how):
-    salted = skew.lookup_join(rows, lookup, ["key"], how)
-    assert_equal_in_spark(salted, rows.join(lookup, "key", how))
+def test_a_join_with_hot_keys_equals_the_plain_one(rows, lookup, how):
+    joined = skew.lookup_join(rows, lookup, ["key"], how)
+    assert_equal_in_spark(joined, rows.join(lookup, "key", how))
 
 
 def test_exact_copies_of_a_hot_row_reach_several_tasks(rows, lookup):
@@ -73,6 +73,8 @@ def test_exact_copies_of_a_hot_row_reach_several_tasks(rows, lookup):
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(rows, lookup, monkeypatch, capsys):
+    assert not skew.is_small(lookup.withColumn("note", F.lit("x" * 2_000)))
+    rows = rows.where("key != 7")
     for bound, is_hinted in [(30_000, True), (29_999, False)]:
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", bound)
         joined = skew.join_small(rows, lookup, ["key"])
