@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, chat
+from cohortlens.llm import bpe, chat, personal_data, warc
+from cohortlens.llm.classifier import QualityModel, fit_quality_model, is_held_out
 from cohortlens.llm.decontamination import find_contamination
+from cohortlens.llm.main_text import extract_main_text
+from cohortlens.llm.near_duplicates import duplicate_classes
 from cohortlens.llm.quality_rules import apply_quality_rules
+from cohortlens.llm.secret_scan import SHAPES, find_secrets
 from cohortlens.llm.tables import read_corpus
+from cohortlens.sources.workspace import output_folder
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +28,16 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def _of_kind(spans: Column | str, *kinds: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column | str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(named, ",")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its token count and digests of its ids and of the bytes they decode to."""
     ranks = bpe.load_ranks()
@@ -92,3 +107,59 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the secrets of known shapes, and the spans of all."""
+    return find_secrets(_texts(spark, folder)).select(
+        "doc_id",
+        *(_count(_of_kind("secrets", kind)).alias(f"n_{kind}") for kind in SHAPES),
+        _sha256(_listed(_of_kind("secrets", *SHAPES))).alias("base_sha256"),
+        _listed("secrets").alias("spans"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Archive the pages in ``target``, and describe each record as it is read back from there."""
+    archive = output_folder(spark, target)
+    warc.write_archive(read_corpus(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model of the text and its declared length, from the labels that are not held out."""
+    metadata = tuple(name for name in docs.columns if name == "n_chars")
+    return fit_quality_model(docs, labels.where(~is_held_out()), metadata)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the classifier's score and verdict, and whether its label was held out."""
+    docs = read_corpus(spark, folder, "documents")
+    scored = quality_model(docs, read_corpus(spark, folder, "labels")).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its main text."""
+    return extract_main_text(read_corpus(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of personal data of known shapes, and the spans of all."""
+    shaped = F.filter("spans", lambda span: ~span["discovered"])
+    by_kind = {kind: _of_kind(shaped, kind) for kind in personal_data.SHAPES}
+    return personal_data.find_personal_data(_texts(spark, folder)).documents.select(
+        "doc_id",
+        *(_count(spans).alias(f"n_{kind}") for kind, spans in by_kind.items()),
+        _sha256(_listed(F.concat(*by_kind.values()))).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near duplicates and whether it is the one that is kept."""
+    return duplicate_classes(_texts(spark, folder))
