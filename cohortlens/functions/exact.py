@@ -131,6 +131,22 @@ def excess_over_share(amount: str, base: str, part: str, whole: str) -> str:
     return f"CAST(({excess}) * 0.01BD AS DECIMAL(38, 2))"
 
 
+def ratio_order(part: str, whole: str) -> str:
+    """A value that sorts exactly as the ratio of two sums of money does; null for a zero divisor.
+
+    It is the long division to 63 places, by which any two different such ratios have parted.
+    """
+    dividend = _wide(f"if({whole} < 0, -{part}, {part}) * 100")
+    divisor = _wide(f"abs({whole}) * 100")
+
+    def step(number: str, digits: str) -> str:
+        digit = _floor_divide(number, divisor)
+        return f"struct(array_append({digits}, {digit}) AS digits, pmod({number}, {divisor}) AS rest)"
+
+    first, further = step(dividend, "array()"), step(f"done.rest * {BILLION}", "done.digits")
+    return f"if({whole} = 0, NULL, aggregate(sequence(1, 7), {first}, (done, n) -> {further}).digits)"
+
+
 def _wide(number: str) -> str:
     return f"CAST({number} AS DECIMAL(38, 0))"
 

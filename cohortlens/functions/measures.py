@@ -59,9 +59,8 @@ def count_where(name: str, condition: str) -> Measure:
 
 
 def money_total(name: str, column: str) -> Measure:
-    """The sum of an amount, null if the group has no values."""
-    term = cents(column)
-    return Measure(name, (term,), f"CAST({term.exact} * 0.01BD AS DECIMAL(38, 2))")
+    """The exact sum of an amount as ``decimal(38,2)``, null if the group has no values."""
+    return total(name, Term(f"sum_{column}", f"CAST({column} AS DECIMAL(38, 2))"))
 
 
 def ratio_of_sums(

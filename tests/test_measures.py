@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import measures
 from cohortlens.functions.cohorts import partial_by_calendar
-from cohortlens.functions.exact import Term, excess_over_share
+from cohortlens.functions.exact import Term, excess_over_share, ratio_order
 from cohortlens.operators.aggregate import finish, roll_up, summarize, totals
 from cohortlens.portfolio import LIMIT
 from cohortlens.sources.readers import literal_rows
@@ -90,6 +90,21 @@ def test_the_largest_amounts_do_not_overflow(spark):
     assert (mean, share, spent) == (pytest.approx(1e20, rel=1e-15), 100.0, Decimal(largest) / 2)
 
 
+def test_many_of_the_largest_amounts_add_up_to_the_cent(spark):
+    amounts = spark.range(30_000).selectExpr("CAST(9999999999999999.99 - id AS DECIMAL(18, 2)) tpv_d0")
+    expected = sum(Decimal("9999999999999999.99") - n for n in range(30_000))
+    assert values(summarize(amounts, [], MEASURES[2:])) == [(expected,)]
+
+
+def test_ratios_that_a_double_cannot_tell_apart_are_ordered(spark):
+    big = 10**25
+    pairs = [(big + 1, 3 * big), (1, 3), (big, 3 * big + 1), (-1, 3), (1, -2), (7, 2), (-5, -2), (0, 1)]
+    money = [[Decimal(cents) / 100 for cents in pair] for pair in pairs]
+    rows = literal_rows(spark, "part decimal(38,2), whole decimal(38,2)", money)
+    found = [list(row) for row in rows.orderBy(F.expr(ratio_order("part", "whole"))).collect()]
+    assert found == sorted(money, key=lambda pair: Fraction(pair[0]) / Fraction(pair[1]))
+
+
 def test_an_excess_is_exact_where_the_product_outgrows_a_decimal(spark):
     sizes = [1, 2, 10**9 + 7, 3 * 10**17, 10**20 - 1]
     cases = [(5, b, sign * p, b + w) for b, p, w in product(sizes, repeat=3) for sign in (1, -1)]
