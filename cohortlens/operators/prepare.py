@@ -89,13 +89,12 @@ def enrich(
 ) -> DataFrame:
     """The eligible accounts with cohort, segment and filled attributes.
 
-    Given ``rules`` they also get a policy, null where none matches; given ``log``, a channel.
+    Given ``rules`` they also get a policy, null where none matches. Given ``log`` they get a
+    channel, and lose their label, which is too long to be worth shuffling once it is classified.
     """
-    base = eligible(accounts, since)
-    if log is not None:
-        base = attribute_channel(base, log.where(f"{LOG_DAY} >= DATE '{since}'"))
+    base = eligible(accounts, since).withColumn(SEGMENT, classify_segment(F.col(LABEL)))
     if rules is not None:
         base = with_policy(base, rules)
-    return fill_dimensions(base).withColumns(
-        {COHORT: cohort_month(CONVERTED), SEGMENT: classify_segment(F.col(LABEL))}
-    )
+    if log is not None:
+        base = attribute_channel(base.drop(LABEL), log.where(f"{LOG_DAY} >= DATE '{since}'"))
+    return fill_dimensions(base).withColumn(COHORT, cohort_month(CONVERTED))

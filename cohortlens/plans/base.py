@@ -21,11 +21,20 @@ from cohortlens.sources.readers import Source, read_accounts, read_channel_log,
 
 
 def load_base(
-    spark: SparkSession, source: Source, *, policy: bool = False, channel: bool = False
+    spark: SparkSession,
+    source: Source,
+    *,
+    policy: bool = False,
+    channel: bool = False,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """A source's enriched accounts. The rules and the log are read only if they are asked for."""
+    """A source's enriched accounts. The rules and the log are read only if they are asked for.
+
+    With ``drop_copies``, source rows that are equal in every column count once.
+    """
+    accounts = read_accounts(spark, source)
     return enrich(
-        read_accounts(spark, source),
+        accounts.distinct() if drop_copies else accounts,
         read_rules(spark, source) if policy else None,
         read_channel_log(spark, source) if channel else None,
     )

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from cohortlens.operators import skew
+from cohortlens.operators.prepare import with_known_outcome
 from cohortlens.plans.base import load_base
 from cohortlens.plans.marts import (
     CHANNEL_BY_PAIR,
     MARTS,
+    POLICY_BY_CHANNEL,
     POLICY_SUMMARY,
     SEGMENT_SUMMARY,
     sum_cells,
@@ -59,6 +62,36 @@ def test_each_rule_is_tried_once(spark, sample, plan):
     assert plan(POLICY_SUMMARY.from_source(spark, sample)).count(r"9A(?!\w)") == 1
 
 
+@pytest.fixture(params=["probed", "declared"])
+def skewed(request, spark, monkeypatch):
+    """A session that broadcasts nothing by itself, and in which the messy customer 7 is hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if request.param == "declared":
+        session.conf.set(f"{skew.HOT_KEYS_SETTING}cus_cust_id", "7")
+    else:
+        monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+        monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
+    return session
+
+
+def test_a_hot_key_costs_no_second_shuffle_and_blocks_no_filter(skewed, messy, plan):
+    text = plan(with_known_outcome(load_base(skewed, messy, policy=True, channel=True)))
+    assert operators(text).count("BroadcastHashJoin") == 1
+    shuffled = re.findall(r"\) Exchange\nInput.*", text)
+    assert [("dt_congrats" in columns, "grupo_especial" in columns) for columns in shuffled] == [
+        (False, False),
+        (True, False),
+    ]
+    scans = re.findall("PushedFilters.*fecha_conversao.*", text)
+    assert ["IsNotNull(deuda_over30_mob3)" in scan for scan in scans] == [True, True]
+
+
+def test_accounts_without_a_policy_are_dropped_before_the_join(skewed, messy, plan):
+    text = plan(POLICY_BY_CHANNEL.from_source(skewed, messy))
+    assert text.index("isnotnull(politica") < text.index(") Exchange\n")
+
+
 def test_bucketed_sources_are_joined_without_a_shuffle(spark, sample, plan):
     spark.sql("CREATE DATABASE bucketed")
     for table, day in {"accounts": "fecha_conversao", "channel_log": "data_aquisicao"}.items():
