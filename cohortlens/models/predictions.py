@@ -1,19 +1,20 @@
 """Predictions for young accounts, learned from older ones.
 
 Each model learns from conversions before a cutoff day and sees only what is known in an account's
-first days. Categories are hashed, so a model's size is fixed and unseen values do no harm.
-Copies of a row are learned from once, or a faulty reload could outweigh the whole portfolio. Each
-copy still gets its prediction.
+first days. Values that it has not seen do no harm. Repeated rows count, as they do in the marts.
+After a faulty reload, ``drop_copies`` learns only once from rows that are equal in every column;
+each copy still gets its prediction.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.exact import double_ratio
 from cohortlens.functions.measures import clamped_utilization_pct
+from cohortlens.models.bayes import with_likeliest_class
 from cohortlens.operators.prepare import name_unclassified, with_known_outcome
 from cohortlens.plans.base import load_base
 from cohortlens.portfolio import (
@@ -45,9 +47,6 @@ from cohortlens.sources.workspace import checkpointed, output_folder
 # Utilization, as a fraction, at which the forecast's piecewise linear response may bend.
 KNOTS = (0.005, 0.02, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6, 0.8, 1.0)
 
-# The channel model chooses among at most this many of the most frequent channels.
-MAX_CHANNELS = 256
-
 _PROFILE = {column: column for column in (SEGMENT, POLICY, *ATTRIBUTES)}
 _FIRST_WEEK = (0, 3, 7)
 
@@ -92,34 +91,38 @@ def train_default_model(examples: DataFrame) -> PipelineModel:
         family="binomial", regParam=0.002, standardization=False, maxIter=50, tol=1e-4
     )
     inputs = [*_PROFILE, LIMIT, INSTANT_SPEND[0], *(SPEND[n] for n in _FIRST_WEEK)]
-    labelled = examples.selectExpr(*ACCOUNT_KEY, *inputs, f"double({OVERDUE[3]} > 0) AS label")
-    return Pipeline(stages=[*_hashed(features, 2**15), regression]).fit(labelled.distinct())
+    labelled = examples.selectExpr(*inputs, f"double({OVERDUE[3]} > 0) AS label")
+    return Pipeline(stages=[*_hashed(features, 2**15), regression]).fit(labelled)
+
 
+def score_accounts(model: PipelineModel | None, accounts: DataFrame) -> DataFrame:
+    """Each enriched account's chance of going overdue, beside its outcome if that is known.
 
-def score_accounts(model: PipelineModel, accounts: DataFrame) -> DataFrame:
-    """Each enriched account's chance of going overdue, beside its outcome if that is known."""
-    return model.transform(accounts).select(
-        *ACCOUNT_KEY,
-        (F.col(OVERDUE[3]) > 0).alias("is_bad"),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
+    Without a model nothing tells the accounts apart, and each has even odds.
+    """
+    chance = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
+    return (model.transform(accounts) if model else accounts).select(
+        *ACCOUNT_KEY, (F.col(OVERDUE[3]) > 0).alias("is_bad"), chance.alias("probability")
     )
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Store a model beside the earlier ones; it becomes the current one once it is complete."""
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, training: dict) -> None:
+    """Store a model beside the earlier ones, with the settings that chose its training rows."""
     name = uuid.uuid4().hex
     model.save(f"{folder}/data/{name}")
     number = len(files.list_names(spark, f"{folder}/versions")) + 1
-    files.create_text(spark, f"{folder}/versions", f"{number:010d}", name)
+    version = json.dumps({"name": name, "training": training})
+    files.create_text(spark, f"{folder}/versions", f"{number:010d}.json", version)
 
 
-def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
-    """The current model of a folder, if it has one."""
-    versions = files.list_names(spark, f"{folder}/versions")
-    if not versions:
-        return None
-    name = files.read_text(spark, f"{folder}/versions/{versions[-1]}")
-    return PipelineModel.load(f"{folder}/data/{name}")
+def load_model(spark: SparkSession, folder: str, training: dict) -> PipelineModel | None:
+    """The newest complete model of a folder that was trained with these settings, if any."""
+    names = (n for n in files.list_names(spark, f"{folder}/versions") if n.endswith(".json"))
+    for name in sorted(names, reverse=True):
+        version = json.loads(files.read_text(spark, f"{folder}/versions/{name}"))
+        if version["training"] == training:
+            return PipelineModel.load(f"{folder}/data/{version['name']}")
+    return None
 
 
 def early_default_score(
@@ -128,44 +131,47 @@ def early_default_score(
     target: str | None = None,
     cutoff: date = date(2025, 12, 1),
     retrain: bool = False,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Score accounts from ``cutoff`` on after their first week.
 
-    The model stored in ``target`` is used if there is one. Otherwise, or with ``retrain``, one is
-    learned from the earlier accounts and stored for later runs.
+    A model in ``target`` is used if it was trained for the same cutoff. Otherwise, or with
+    ``retrain``, one is learned from the earlier accounts, if there are any, and stored there.
     """
+
+    def accounts(once: bool) -> DataFrame:
+        return name_unclassified(load_base(spark, source, policy=True, drop_copies=once))
+
     folder = f"{output_folder(spark, target)}/default_model"
-    accounts = name_unclassified(load_base(spark, source, policy=True))
-    due = accounts.where(F.col(CONVERTED) >= cutoff)
-    model = None if retrain else load_model(spark, folder)
+    training = {"cutoff": str(cutoff), "drop_copies": drop_copies}
+    model = None if retrain else load_model(spark, folder, training)
     if model is None:
-        examples = with_known_outcome(accounts).where(F.col(CONVERTED) < cutoff)
-        if examples.isEmpty():
-            return _without_model(due, "is_bad boolean, probability double")
-        model = train_default_model(examples)
-        save_model(spark, model, folder)
-    return score_accounts(model, due)
+        examples = with_known_outcome(accounts(drop_copies)).where(F.col(CONVERTED) < cutoff)
+        if not examples.isEmpty():
+            model = train_default_model(examples)
+            save_model(spark, model, folder, training)
+    return score_accounts(model, accounts(once=False).where(F.col(CONVERTED) >= cutoff))
 
 
 def day30_utilization_forecast(
-    spark: SparkSession, source: Source, cutoff: date = date(2026, 2, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2026, 2, 1), drop_copies: bool = False
 ) -> DataFrame:
     """Forecast day-30 utilization from the first week, for accounts from ``cutoff`` on.
 
     The forecast is a sum of piecewise linear functions of the three early utilizations, which a
     single pass over the accounts fits.
     """
-    accounts = (
-        load_base(spark, source)
-        .where(f"{SPEND[7]} IS NOT NULL")
-        .selectExpr(
+
+    def accounts(once: bool) -> DataFrame:
+        observed = load_base(spark, source, drop_copies=once).where(f"{SPEND[7]} IS NOT NULL")
+        return observed.selectExpr(
             *ACCOUNT_KEY,
             *(f"{clamped_utilization_pct(n)} AS pct_d{n}" for n in (7, 30)),
             *(f"{_used_by(n)} AS used_d{n}" for n in _FIRST_WEEK),
         )
-    )
-    examples = accounts.where((F.col(CONVERTED) < cutoff) & F.col("pct_d30").isNotNull())
-    due = accounts.where(F.col(CONVERTED) >= cutoff)
+
+    examples = accounts(drop_copies).where((F.col(CONVERTED) < cutoff) & F.isnotnull("pct_d30"))
+    due = accounts(once=False).where(F.col(CONVERTED) >= cutoff)
     if examples.isEmpty():
         return _without_model(due, "pct_d7 double, pct_d30 double, forecast_d30 double")
     ramps = {
@@ -178,39 +184,31 @@ def day30_utilization_forecast(
         VectorAssembler(inputCols=list(ramps), outputCol="features"),
         LinearRegression(labelCol="pct_d30", solver="normal", regParam=0.02),
     ]
-    model = Pipeline(stages=stages).fit(examples.distinct())
+    model = Pipeline(stages=stages).fit(examples)
     return model.transform(due).selectExpr(
         *ACCOUNT_KEY, "pct_d7", "pct_d30", "least(greatest(prediction, 0), 100) AS forecast_d30"
     )
 
 
 def impute_missing_channel(
-    spark: SparkSession, source: Source, cutoff: date = date(2026, 2, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2026, 2, 1), drop_copies: bool = False
 ) -> DataFrame:
     """Predict the channel of the accounts that the log leaves unknown, by naive Bayes.
 
     Accounts from ``cutoff`` on are predicted too, even with a known channel, as a running check.
     """
-    features = {
-        **_PROFILE,
-        "limit": f"string(floor(log2({LIMIT})))",
-        "used_d0": f"string(ceil(4 * {_used_by(0)}))",
-    }
-    accounts = checkpointed(
-        name_unclassified(load_base(spark, source, policy=True, channel=True)).select(
-            *ACCOUNT_KEY, CHANNEL, *_PROFILE, LIMIT, SPEND[0]
-        )
-    )
+    features = [*_PROFILE, f"string(floor(log2({LIMIT})))", f"string(ceil(4 * {_used_by(0)}))"]
+
+    def profiles(once: bool) -> DataFrame:
+        base = load_base(spark, source, policy=True, channel=True, drop_copies=once)
+        profile = f"array({', '.join(features)}) AS profile"
+        return checkpointed(name_unclassified(base).selectExpr(*ACCOUNT_KEY, CHANNEL, profile))
+
+    accounts = profiles(once=False)
     is_example = (F.col(CONVERTED) < cutoff) & (F.col(CHANNEL) != UNKNOWN)
-    examples, due = accounts.where(is_example), accounts.where(~is_example)
+    examples = (profiles(once=True) if drop_copies else accounts).where(is_example)
+    due = accounts.where(~is_example)
     if examples.isEmpty():
         return _without_model(due, f"{CHANNEL} string, predicted_canal string")
-    frequent = examples.groupBy(CHANNEL).count().orderBy(F.desc("count"), CHANNEL)
-    channels = F.lit([row[CHANNEL] for row in frequent.take(MAX_CHANNELS)])
-    label = F.array_position(channels, F.col(CHANNEL)) - 1
-    labelled = examples.distinct().withColumn("label", label)
-    bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    model = Pipeline(stages=[*_hashed(features, 2**12), bayes]).fit(labelled.where("label >= 0"))
-    return model.transform(due).select(
-        *ACCOUNT_KEY, CHANNEL, channels[F.col("prediction").cast("int")].alias("predicted_canal")
-    )
+    predicted = with_likeliest_class(due, examples.withColumnRenamed(CHANNEL, "label"))
+    return predicted.selectExpr(*ACCOUNT_KEY, CHANNEL, "label AS predicted_canal")

@@ -18,8 +18,8 @@ from cohortlens.portfolio import LABEL, POLICY
 from cohortlens.sources.readers import Source, literal_rows, read_rules
 from cohortlens.sources.schemas import RULES
 
-# The most words and separators that a readable pattern may have.
-MAX_PATTERN_TOKENS = 16
+# The words and separators that the first pass looks at. Each further pass doubles their number.
+FIRST_PASS_TOKENS = 16
 
 # A stem is not yet a family if this few longer stems hold a clear majority of its rows.
 MAX_BRANCHES = 4
@@ -52,7 +52,7 @@ def propose_policy_rules(
     for stem in _supported_stems(labels, support):
         branches[stem.parent].append(stem)
     first_id = max((rule.rule_id for rule in read_rules(spark, source)), default=0) + 1
-    most_specific_first = sorted(_families(branches, "", support), key=lambda f: (-len(f[0]), f))
+    most_specific_first = sorted(_families(branches, support), key=lambda f: (-len(f[0]), f))
     rules = [
         Rule(rule_id, "upper_like", pattern, policy)
         for rule_id, (pattern, policy) in enumerate(most_specific_first, start=first_id)
@@ -67,23 +67,38 @@ def propose_policy_rules(
     return literal_rows(spark, RULES, rules).join(won, "rule_id").orderBy("rule_id")
 
 
-def _supported_stems(labels: DataFrame, support: float) -> list[Row]:
-    """The stems that enough unclassified rows share, with what is already classified under them."""
+def _supported_stems(labels: DataFrame, support: float) -> Iterator[Row]:
+    """The stems that enough unclassified rows share, however long they are.
+
+    A stem has no more rows than its parent, so a pass extends only those that are still supported.
+    """
+    tokens = F.regexp_extract_all(F.upper(LABEL), F.lit(_TOKEN), 0)
+    labels = labels.where(f"{LABEL} != ''").withColumn("tokens", tokens)
+    done, reach, growing = 0, FIRST_PASS_TOKENS, [""]
+    while growing:
+        is_growing = F.array_join(F.slice("tokens", 1, done), "").isin(growing)
+        longer = _stems(labels.where(is_growing & (F.size("tokens") > done)), done + 1, reach)
+        stems = longer.where(F.col("unclassified") >= support).collect()
+        yield from stems
+        done, reach, growing = reach, 2 * reach, [stem.text for stem in stems if stem.n == reach]
+
+
+def _stems(labels: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The stems of ``n`` tokens in a range, with the classified and other rows under each."""
     is_open = f"{POLICY} IS NULL"
     return (
-        labels.where(f"{LABEL} != ''")
-        .withColumn("tokens", F.regexp_extract_all(F.upper(LABEL), F.lit(_TOKEN), 0))
-        .withColumn("n", F.expr(f"explode(sequence(1, least(size(tokens), {MAX_PATTERN_TOKENS})))"))
+        labels.selectExpr("*", f"explode(sequence({shortest}, least(size(tokens), {longest}))) AS n")
         .groupBy(
             F.expr("array_join(slice(tokens, 1, n), '') AS text"),
             F.expr("array_join(slice(tokens, 1, n - 1), '') AS parent"),
+            "n",
             POLICY,
         )
         .agg(
             F.expr("sum(row_count) AS under"),
             F.expr("sum(if(n = size(tokens), row_count, 0)) AS ending"),
         )
-        .groupBy("text", "parent")
+        .groupBy("text", "parent", "n")
         .agg(
             F.expr(f"sum(if({is_open}, under, 0)) AS unclassified"),
             F.expr(f"sum(if({is_open}, ending, 0)) AS ending_here"),
@@ -91,16 +106,14 @@ def _supported_stems(labels: DataFrame, support: float) -> list[Row]:
             F.expr(f"max(struct(under, {POLICY} AS name)) FILTER (WHERE NOT {is_open}) AS leader"),
             F.expr(f"min({POLICY}) FILTER (WHERE ending > 0) AS own_policy"),
         )
-        .where(F.col("unclassified") >= support)
-        .collect()
     )
 
 
-def _families(
-    branches: Mapping[str, Sequence[Row]], parent: str, support: float
-) -> Iterator[tuple[str, str]]:
-    """The pattern and policy of each family under a stem."""
-    for stem in branches.get(parent, ()):
+def _families(branches: Mapping[str, Sequence[Row]], support: float) -> Iterator[tuple[str, str]]:
+    """The pattern and policy of each family, given the longer stems under each stem."""
+    waiting = list(branches.get("", ()))
+    while waiting:
+        stem = waiting.pop()
         literal, new_policy = stem.text.replace("%", "_"), stem.text.strip()
         sizes = sorted(branch.unclassified for branch in branches.get(stem.text, ()))
         goes_on = sum(sizes[-MAX_BRANCHES:]) >= CLEAR_MAJORITY * stem.unclassified
@@ -109,7 +122,7 @@ def _families(
         if goes_on or is_shared or not new_policy:
             if new_policy and stem.ending_here >= support:
                 yield literal, stem.own_policy or new_policy
-            yield from _families(branches, stem.text, support)
+            waiting += branches.get(stem.text, ())
         elif is_known:
             yield f"{literal}%", stem.leader.name
         elif stem.unclassified >= NEW_POLICY_FACTOR * support:

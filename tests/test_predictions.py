@@ -1,13 +1,27 @@
 """The predictive models on accounts that they did not learn from."""
 
+import math
+import random
+from collections import Counter
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.models import predictions
+from cohortlens.models.bayes import with_likeliest_class
 from cohortlens.models.segments import risk_segment_discovery
-from cohortlens.sources.readers import read_table
-from tests.support import account, assert_same_rows, cohort_frame, records, values, write_source
+from cohortlens.sources.readers import literal_rows, read_table
+from tests.support import (
+    account,
+    assert_same_rows,
+    cohort_frame,
+    event,
+    records,
+    values,
+    write_source,
+)
 
 PREDICTIONS = [
     predictions.early_default_score,
@@ -93,17 +107,66 @@ def test_imputed_channels_are_learned_ones_and_beat_the_commonest(spark, request
 
 
 @pytest.mark.parametrize("job", PREDICTIONS)
-def test_reloaded_rows_do_not_sway_a_model(spark, messy, job):
+def test_reloaded_rows_do_not_sway_a_model_that_drops_copies(spark, messy, job):
     def reload_one_login(accounts):
         old = accounts.where("cus_cust_id = 7 AND fecha_conversao < '2025-12-01'")
         return accounts.union(old.selectExpr("*", "explode(sequence(1, 30)) AS n").drop("n"))
 
     sources = (messy, with_accounts(spark, messy, reload_one_login))
-    later = (job(spark, source).where("fecha_conversao >= '2026-02-01'") for source in sources)
+    results = (job(spark, source, drop_copies=True) for source in sources)
+    later = (rows.where("fecha_conversao >= '2026-02-01'") for rows in results)
     assert_same_rows(*later, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("job", PREDICTIONS)
+def test_repeated_rows_count(spark, tmp_path):
+    old = [account(None, tpv_d7=0, tpv_d30=spend) for spend in [*[0] * 99, 100]]
+    source = write_source(tmp_path, accounts=[*old, account(day="2026-03-01", tpv_d7=0)])
+    forecast = predictions.day30_utilization_forecast(spark, source)
+    assert values(forecast, "forecast_d30") == [(pytest.approx(1),)]
+
+
+def test_every_one_of_many_separable_channels_is_predicted(spark, tmp_path):
+    days = ["2025-04-10"] * 3 + ["2026-03-01"]
+    source = write_source(
+        tmp_path,
+        accounts=[account(n, day, rating_tc=f"r{n}") for n in range(300) for day in days],
+        channel_log=[event(n, "2025-04-10", None, f"c{n}") for n in range(300)],
+    )
+    found = values(predictions.impute_missing_channel(spark, source), "cus_cust_id", "predicted_canal")
+    assert found == [(n, f"c{n}") for n in range(300)]
+
+
+def test_skipping_hopeless_classes_changes_no_prediction(spark):
+    chance = random.Random(0)
+
+    def profile():
+        return [str(int(chance.expovariate(0.4))) for _ in range(4)]
+
+    examples = [(f"c{int(chance.paretovariate(0.6))}", profile()) for _ in range(800)]
+    sizes = Counter(label for label, _ in examples)
+    seen = Counter((label, *item) for label, own in examples for item in enumerate(own))
+    variety = [len({own[i] for _, own in examples}) for i in range(4)]
+
+    def likelihood(label, own):
+        shares = ((seen[label, i, v] + 0.1) / (sizes[label] + 0.1 * variety[i]) for i, v in enumerate(own))
+        return sizes[label] * math.prod(shares)
+
+    found = with_likeliest_class(
+        literal_rows(spark, "profile array<string>", [[profile()] for _ in range(300)]),
+        literal_rows(spark, "label string, profile array<string>", examples),
+    )
+    assert len({label for _, label in values(found)}) > 10
+    for own, label in values(found):
+        assert likelihood(label, own) == pytest.approx(max(likelihood(c, own) for c in sizes), rel=1e-6, abs=0)
+
+
+def test_a_model_is_not_reused_for_another_cutoff_and_none_gives_even_odds(spark, messy, tmp_path):
+    predictions.early_default_score(spark, messy, str(tmp_path))
+    scored = predictions.early_default_score(spark, messy, str(tmp_path), cutoff=date(2025, 4, 1))
+    assert values(scored, "probability") == [(0.5,)] * len(cohort_frame(messy))
+
+
+@pytest.mark.parametrize("job", PREDICTIONS[1:])
 def test_a_model_refuses_to_predict_without_examples(spark, tmp_path, job):
     source = write_source(tmp_path, accounts=[account(day="2026-03-01", tpv_d7=1)])
     with pytest.raises(ValueError, match="no accounts to learn from"):
