@@ -7,10 +7,11 @@ only NumPy, pandas and Arrow.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,42 +42,67 @@ def resample_rate(bins: pd.DataFrame, keys: Sequence[str], resamples: int) -> pd
     return bins[list(keys)].head(1).assign(ci_low=low, ci_high=high)
 
 
-def rake(
-    cells: pd.DataFrame, targets: pd.DataFrame, attributes: Sequence[str], sweeps: int
-) -> pd.DataFrame:
-    """Rescale the cells' ``mass`` so that each attribute's values in turn total their targets."""
-    margins = []
-    for attribute in attributes:
-        wanted = targets[targets["attribute"] == attribute]
-        codes = pd.Index(wanted["dim_val"]).get_indexer(cells[attribute])
-        margins.append((codes, wanted["target"].to_numpy()))
-    mass = cells["mass"].to_numpy(copy=True)
-    for codes, target in margins * sweeps:
-        mass *= (target / np.bincount(codes, mass))[codes]
-    return cells.assign(mass=mass)
+def expected_visits(moves: pd.DataFrame) -> pd.DataFrame:
+    """For one block of a Markov chain, how often a walk from ``state`` is at ``next`` within it."""
+    states, ends = np.unique(moves[["state", "next"]].to_numpy(), return_inverse=True)
+    origin, end = ends.reshape(-1, 2).T
+    # In this orientation the inversion swaps no rows, so unreachable pairs stay exactly zero.
+    staying = np.eye(len(states))
+    np.subtract.at(staying, (end, origin), moves["amount"].to_numpy())
+    visits = np.linalg.inv(staying).T
+    origin, end = np.nonzero(visits)
+    return pd.DataFrame({"state": states[origin], "next": states[end], "amount": visits[origin, end]})
 
 
-def logistic_derivatives(
-    batches: Iterable[pd.DataFrame], coefficients: np.ndarray
-) -> Iterator[pd.DataFrame]:
-    """One partition's share of the logistic loss, its gradient and its Hessian.
+def summed_slots(
+    batches: Iterable[pa.RecordBatch], levels: np.ndarray, contribution: Callable[..., np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The non-zero slots of a vector that is added up over one partition of cells.
 
-    Input columns are ``cl``, ``bads`` and then the index of each coefficient that applies to the
-    cell. The three results are laid end to end and returned as their non-zero slots.
+    ``contribution`` gets the place in ``levels`` of each of the cells' levels, and their other
+    columns by name.
     """
-    size = len(coefficients)
-    sums = np.zeros(1 + size + size * size)
-    gradient, hessian = sums[1 : size + 1], sums[size + 1 :]
+    total = np.zeros(1)
     for cells in batches:
-        rows, bads = cells["cl"].to_numpy(), cells["bads"].to_numpy()
-        active = cells.iloc[:, 2:].to_numpy()
-        width = active.shape[1]
-        log_odds = coefficients[active].sum(axis=1)
-        softplus = np.logaddexp(0, log_odds)
-        chance = np.exp(log_odds - softplus)
-        both = active[:, :, None] * size + active[:, None, :]
-        sums[0] += (rows * softplus - bads * log_odds).sum()
-        np.add.at(gradient, active.ravel(), np.repeat(rows * chance - bads, width))
-        np.add.at(hessian, both.ravel(), np.repeat(rows * chance * (1 - chance), width * width))
-    slots = np.flatnonzero(sums)
-    yield pd.DataFrame({"slot": slots, "amount": sums[slots]})
+        if len(cells):
+            active = np.searchsorted(levels, cells["levels"].flatten()).reshape(len(cells), -1)
+            others = {n: cells[n].to_numpy() for n in cells.schema.names if n != "levels"}
+            total = total + contribution(active, **others)
+    slots = np.flatnonzero(total)
+    yield pa.record_batch({"slot": slots, "amount": total[slots]})
+
+
+def raked_margin(active: np.ndarray, cl: np.ndarray, scales: np.ndarray, factor: int) -> np.ndarray:
+    """The weight of each level of one factor, when every level scales the weight of its rows."""
+    return np.bincount(active[:, factor], cl * scales[active].prod(axis=1), len(scales))
+
+
+def logistic_derivatives(
+    active: np.ndarray, cl: np.ndarray, bads: np.ndarray, at: np.ndarray, common: np.ndarray
+) -> np.ndarray:
+    """End to end: the logistic loss, its gradient, the Hessian's diagonal and ``common`` block."""
+    log_odds = at[active].sum(axis=1)
+    softplus = np.logaddexp(0, log_odds)
+    slope, curvature = cl * np.exp(log_odds - softplus) - bads, cl * np.exp(log_odds - 2 * softplus)
+
+    # All other levels share one more line of the block, which is left out of the result.
+    size = len(common) + 1
+    line = np.full(len(at), size - 1)
+    line[common] = np.arange(size - 1)
+    pairs = (line[active][:, :, None] * size + line[active][:, None, :]).reshape(len(cl), -1)
+    block = _per_level(pairs, curvature, size * size).reshape(size, size)[:-1, :-1]
+    by_level = (_per_level(active, amounts, len(at)) for amounts in (slope, curvature))
+    return np.concatenate([[(cl * softplus - bads * log_odds).sum()], *by_level, block.ravel()])
+
+
+def logistic_curvature(
+    active: np.ndarray, cl: np.ndarray, at: np.ndarray, along: np.ndarray
+) -> np.ndarray:
+    """The Hessian of the logistic loss times a vector."""
+    log_odds = at[active].sum(axis=1)
+    curvature = cl * np.exp(log_odds - 2 * np.logaddexp(0, log_odds))
+    return _per_level(active, curvature * along[active].sum(axis=1), len(at))
+
+
+def _per_level(active: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(active.ravel(), np.repeat(amounts, active.shape[1]), size)

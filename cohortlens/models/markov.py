@@ -5,49 +5,48 @@ This is the removal effect of Anderl et al., "Mapping the customer journey", 201
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.models.elimination import BLOCK_STATES, GOAL, START, chances_through
 from cohortlens.operators.attribution import daily_touches
 from cohortlens.operators.breakdown import fan_out
+from cohortlens.operators.skew import join_small
 from cohortlens.portfolio import CHANNEL, CONVERTED, CUSTOMER, LOG_DAY
-from cohortlens.sources.readers import Source, literal_rows, read_accounts, read_channel_log
+from cohortlens.sources.readers import Source, read_accounts, read_channel_log
 from cohortlens.sources.workspace import checkpointed
 
 # A channel's state is its name behind this mark, so that none can be taken for the other three.
 _MARK = ">"
 _START, _CONVERTED, _LOST = "start", "converted", "lost"
 
-# Propagation stops once less probability than this is still on its way.
-_TOLERANCE = 1e-12
-
-_CHANCES = "state string, base_probability double, removed_probability double"
+# A smaller part of the base probability than this is what rounding leaves of zero.
+_ROUNDING = 1e-12
 
 
 def markov_channel_attribution(
-    spark: SparkSession, source: Source, max_matrix_states: int = 2_000
+    spark: SparkSession, source: Source, block_states: int = BLOCK_STATES
 ) -> DataFrame:
     """Each channel's removal effect in a first-order Markov chain of customer journeys.
 
-    Journeys are reduced to counts of steps between channels. A chain of up to
-    ``max_matrix_states`` states is then solved as one small matrix, and a larger one by
-    propagating probabilities through joins.
+    Journeys are reduced to counts of steps between channels. Removing a channel loses exactly the
+    conversions that pass through it, and one elimination of the chain gives those for all channels.
     """
     accounts, log = read_accounts(spark, source), read_channel_log(spark, source)
     steps = checkpointed(journey_steps(accounts, log))
-    leaving = steps.groupBy("state").agg(F.sum("count").alias("touches"))
-    states = [row.state for row in leaving.take(max_matrix_states + 1)]
-    if len(states) <= max_matrix_states:
-        chances = _solve(steps, sorted({_START, *states}))
-    else:
-        chances = _propagate(steps.join(leaving, "state"))
+    leaving = checkpointed(steps.groupBy("state").agg(F.sum("count").alias("touches")))
+    moves = join_small(steps.where(F.col("next") != _LOST), leaving, ["state"]).selectExpr(
+        _numbered("state"), _numbered("next"), "count / touches AS amount"
+    )
+    channel = f"substring(state, {len(_MARK) + 1}) AS {CHANNEL}"
     return (
-        leaving.where(F.col("state") != _START)
-        .join(chances, "state")
+        leaving.selectExpr(channel, "touches", _numbered("state"))
+        .join(chances_through(moves, block_states), "state")
         .selectExpr(
-            f"substring(state, {len(_MARK) + 1}) AS {CHANNEL}",
-            "* EXCEPT (state)",
+            CHANNEL,
+            "touches",
+            "overall AS base_probability",
+            f"if(through > overall * (1 - {_ROUNDING}), 0, overall - through) AS removed_probability",
             "1 - try_divide(removed_probability, base_probability) AS removal_effect",
         )
     )
@@ -73,48 +72,6 @@ def journey_steps(accounts: DataFrame, log: DataFrame) -> DataFrame:
     return steps.where("next IS NOT NULL").groupBy("state", "next").count()
 
 
-def _solve(steps: DataFrame, states: list[str]) -> DataFrame:
-    """Removing a state costs the chance of ever reaching it times that of converting from it."""
-    size = len(states)
-    index = {state: i for i, state in enumerate([*states, _CONVERTED, _LOST])}
-    moves = np.zeros((size, len(index)))
-    counted = steps.toArrow().to_pydict()
-    origins, ends = ([index[state] for state in counted[side]] for side in ("state", "next"))
-    moves[origins, ends] = counted["count"]
-    moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
-
-    visits = np.linalg.inv(np.eye(size) - moves[:, :size])
-    converts = visits @ moves[:, index[_CONVERTED]]
-    reached = visits[index[_START]] / visits.diagonal()
-    base = float(converts[index[_START]])
-    removed = base - reached * converts
-    removed[removed < base * _TOLERANCE] = 0
-    rows = [(state, base, chance) for state, chance in zip(states, removed.tolist(), strict=True)]
-    return literal_rows(steps.sparkSession, _CHANCES, rows)
-
-
-def _propagate(steps: DataFrame) -> DataFrame:
-    """Walk the chain once per removed state. Nothing leads to the start, so that is the base."""
-    moves = steps.selectExpr("state", "next", "count / touches AS chance").unionByName(
-        literal_rows(
-            steps.sparkSession,
-            "state string, next string, chance double",
-            [(_CONVERTED, _CONVERTED, 1.0)],
-        )
-    )
-    removals = steps.selectExpr("state AS removed").distinct()
-    walks = fan_out(removals, ["state", "mass"], [(f"'{_START}'", "1D"), (f"'{_CONVERTED}'", "0D")])
-    under_way = 1.0
-    while under_way > _TOLERANCE:
-        walks = checkpointed(
-            walks.join(moves, "state")
-            .where(f"next NOT IN (removed, '{_LOST}')")
-            .groupBy("removed", F.col("next").alias("state"))
-            .agg(F.expr("sum(mass * chance) AS mass"))
-        )
-        under_way = walks.where(F.col("state") != _CONVERTED).agg(F.sum("mass")).first()[0] or 0.0
-    arrived = walks.where(F.col("state") == _CONVERTED)
-    base = arrived.where(F.col("removed") == _START).first().mass
-    return arrived.selectExpr(
-        "removed AS state", f"{base}D AS base_probability", "mass AS removed_probability"
-    )
+def _numbered(state: str) -> str:
+    ends = f"WHEN '{_START}' THEN {START} WHEN '{_CONVERTED}' THEN {GOAL}"
+    return f"CASE {state} {ends} ELSE xxhash64({state}) END AS {state}"

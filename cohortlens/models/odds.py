@@ -6,14 +6,12 @@ import math
 from functools import partial
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.measures import BADS, CLIENTS
-from cohortlens.models.kernels import logistic_derivatives
+from cohortlens.models.kernels import logistic_curvature, logistic_derivatives
+from cohortlens.models.levels import Levels
 from cohortlens.operators.aggregate import summarize
 from cohortlens.operators.breakdown import fan_out
 from cohortlens.operators.prepare import name_unclassified, with_known_outcome
@@ -24,109 +22,102 @@ from cohortlens.sources.workspace import checkpointed
 
 FACTORS = (SEGMENT, POLICY, CHANNEL, *ATTRIBUTES)
 
-# The coefficients are the model and live in one process, as in any Spark ML fit.
-MAX_COEFFICIENTS = 1_000_000
+# The fit has converged when no coefficient's slope is more than this for each of its accounts.
+TOLERANCE = 1e-12
+MAX_STEPS = 100
 
-_MAX_PASSES = 100
-_STEP_TOLERANCE = 1e-6
+# The preconditioner knows how this many of the most common levels go together.
+_COMMON_LEVELS = 1_000
 
 _SCHEMA = "factor string, factor_value string, cl bigint, bads bigint, odds_ratio double"
 
 
-def adjusted_risk_odds(
-    spark: SparkSession, source: Source, max_newton_coefficients: int = 1_000
-) -> DataFrame:
+def adjusted_risk_odds(spark: SparkSession, source: Source) -> DataFrame:
     """Odds ratios from a logistic regression on all factors at once, with a unit ridge penalty.
 
     Every value has its own coefficient; the penalty, which spares the intercept, makes them
-    unique. Accounts that share all factors are one weighted cell. Newton's method reaches the
-    optimum in a handful of passes over the cells but needs a square matrix of the coefficients,
-    so with more than ``max_newton_coefficients`` L-BFGS takes over.
+    unique. Accounts that share all factors are one weighted cell. The fit takes Newton steps, each
+    solved by conjugate gradients in passes over the cells, and fails if it does not converge.
     """
     base = load_base(spark, source, policy=True, channel=True)
     cells = checkpointed(
         summarize(name_unclassified(with_known_outcome(base)), FACTORS, [CLIENTS, BADS])
     )
-    named = [(0, "'intercept'", "''"), *((i, f"'{f}'", f) for i, f in enumerate(FACTORS, start=1))]
-    levels = sorted(
-        fan_out(cells, ["place", "factor", "factor_value"], named)
-        .groupBy("place", "factor", "factor_value")
+    values = {"intercept": "''"} | {factor: factor for factor in FACTORS}
+    named = [(i, f"'{f}'", v, f"xxhash64({i}, {v})") for i, (f, v) in enumerate(values.items())]
+    columns = ["place", "factor", "factor_value", "level"]
+    table = checkpointed(
+        fan_out(cells, columns, named)
+        .groupBy(*columns)
         .agg(F.sum("cl").alias("cl"), F.sum("bads").alias("bads"))
-        .take(MAX_COEFFICIENTS + 1)
     )
-    if len(levels) > MAX_COEFFICIENTS:
-        raise ValueError(f"the factors have more than {MAX_COEFFICIENTS} distinct values")
-    if not levels or levels[0].bads in (0, levels[0].cl):
-        return spark.createDataFrame([], _SCHEMA)
-
-    values = {f: [level.factor_value for level in levels if level.factor == f] for f in FACTORS}
-    if len(levels) <= max_newton_coefficients:
-        overall_log_odds = math.log(levels[0].bads / (levels[0].cl - levels[0].bads))
-        coefficients = _fit_by_newton(cells, values, overall_log_odds)
-    else:
-        coefficients = _fit_by_lbfgs(cells, values)
-    rows = [(*level[1:], math.exp(c)) for level, c in zip(levels, coefficients, strict=True)]
-    return literal_rows(spark, _SCHEMA, rows)
-
-
-def _fit_by_newton(cells: DataFrame, values: dict[str, list[str]], intercept: float) -> np.ndarray:
-    indices, size = [F.lit(0).alias("intercept")], 1
-    for factor, names in values.items():
-        indices.append((F.array_position(F.lit(names), F.col(factor)) + (size - 1)).alias(factor))
-        size += len(names)
-    design = cells.select("cl", "bads", *indices)
-    penalty = np.r_[0.0, np.ones(size - 1)]
-
-    coefficients, step, lowest = np.r_[intercept, np.zeros(size - 1)], np.zeros(size), math.inf
-    for _ in range(_MAX_PASSES):
-        trial = coefficients - step
-        loss, gradient, hessian = _derivatives(design, trial)
-        loss += penalty @ trial**2 / 2
-        if loss > lowest * (1 + 1e-12):
-            step /= 2
-            continue
-        coefficients, lowest = trial, loss
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * trial)
-        if np.abs(step).max() < _STEP_TOLERANCE * max(1, loss * 1e-8):
-            return coefficients - step
-    raise RuntimeError(f"the odds did not converge in {_MAX_PASSES} passes")
-
-
-def _derivatives(design: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    size = len(at)
-    per_partition = partial(logistic_derivatives, coefficients=at)
-    slots = (
-        design.mapInPandas(per_partition, "slot long, amount double")
-        .groupBy("slot")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    sums = np.zeros(1 + size + size * size)
-    sums[slots["slot"].to_numpy()] = slots["amount"].to_numpy()
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
-
-
-def _fit_by_lbfgs(cells: DataFrame, values: dict[str, list[str]]) -> np.ndarray:
-    # The encoder rejects an empty category, so each is prefixed.
-    prefixed = cells.withColumns({f: F.concat(F.lit("="), f) for f in values})
-    outcomes = fan_out(prefixed, ["label", "weight"], [(1, "bads"), (0, "cl - bads")])
-    codes, vectors = [f"{f}_code" for f in values], [f"{f}_vector" for f in values]
-    regression = LogisticRegression(
-        weightCol="weight",
-        # Spark penalizes the mean loss, not the summed one.
-        regParam=1 / cells.agg(F.sum("cl")).first()[0],
-        standardization=False,
-        maxIter=1_000,
-        tol=1e-12,
-    )
-    stages = [
-        *(
-            StringIndexerModel.from_labels([f"={name}" for name in names], factor, code)
-            for (factor, names), code in zip(values.items(), codes, strict=True)
-        ),
-        OneHotEncoder(inputCols=codes, outputCols=vectors, dropLast=False),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        regression,
-    ]
-    fitted = Pipeline(stages=stages).fit(outcomes.where("weight > 0")).stages[-1]
-    return np.r_[fitted.intercept, fitted.coefficients.toArray()]
+    levels = Levels(table, "place", "cl", "bads")
+    if levels["bads"].sum() in (0, levels["cl"].sum()):
+        return literal_rows(spark, _SCHEMA, [])
+
+    design = cells.selectExpr("cl", "bads", f"array({', '.join(n[-1] for n in named)}) AS levels")
+    odds = levels.table("odds_ratio", np.exp(_Regression(design, levels).fit()))
+    return table.join(odds, "level").drop("level", "place")
+
+
+class _Regression:
+    def __init__(self, design: DataFrame, levels: Levels) -> None:
+        self.design, self.levels = design, levels
+        self.penalty = (levels["place"] > 0).astype(float)
+        self.common = np.argsort(-levels["cl"], kind="stable")[:_COMMON_LEVELS]
+
+    def fit(self) -> np.ndarray:
+        rows, bads = self.levels["cl"].sum(), self.levels["bads"].sum()
+        best = (1 - self.penalty) * math.log(bads / (rows - bads))
+        step, lowest = np.zeros_like(best), math.inf
+        for _ in range(MAX_STEPS):
+            trial = self._centred(best - step)
+            loss, gradient, diagonal, block = self._derivatives(trial)
+            if self._steepest(gradient) <= TOLERANCE:
+                return trial
+            if loss > lowest * (1 + 1e-12):
+                step /= 2
+            else:
+                best, lowest = trial, loss
+                step = self._newton_step(trial, gradient, diagonal, block)
+        raise RuntimeError(f"the odds did not converge in {MAX_STEPS} steps")
+
+    def _steepest(self, slopes: np.ndarray) -> float:
+        return np.abs(slopes / self.levels["cl"]).max()
+
+    def _centred(self, coefficients: np.ndarray) -> np.ndarray:
+        """Move each factor's mean into the intercept, which changes nothing but the penalty."""
+        place = self.levels["place"]
+        means = np.bincount(place, coefficients) / np.bincount(place)
+        return np.where(place > 0, coefficients - means[place], means.sum())
+
+    def _derivatives(self, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The penalized loss, its gradient, and its Hessian's diagonal and common block."""
+        size, width = len(at), len(self.common)
+        kernel = partial(logistic_derivatives, at=at, common=self.common)
+        sums = self.levels.add_up(self.design, kernel, 1 + 2 * size + width**2)
+        loss, gradient, diagonal, block = np.split(sums, [1, 1 + size, 1 + 2 * size])
+        return (
+            loss[0] + self.penalty @ at**2 / 2,
+            gradient + self.penalty * at,
+            diagonal + self.penalty,
+            block.reshape(width, width) + np.diag(self.penalty[self.common]),
+        )
+
+    def _newton_step(
+        self, at: np.ndarray, gradient: np.ndarray, diagonal: np.ndarray, block: np.ndarray
+    ) -> np.ndarray:
+        """The step that would leave a hundredth of the gradient, were the loss quadratic."""
+        step, direction, residual, before = np.zeros_like(at), np.zeros_like(at), gradient, 1.0
+        for _ in range(MAX_STEPS):
+            guess = residual / diagonal
+            guess[self.common] = np.linalg.solve(block, residual[self.common])
+            progress = residual @ guess
+            direction, before = guess + progress / before * direction, progress
+            kernel = partial(logistic_curvature, at=at, along=direction)
+            change = self.levels.add_up(self.design.drop("bads"), kernel) + self.penalty * direction
+            length = progress / (direction @ change)
+            step, residual = step + length * direction, residual - length * change
+            if self._steepest(residual) <= self._steepest(gradient) / 100:
+                break
+        return step

@@ -2,91 +2,80 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.measures import utilization_pct
-from cohortlens.models.kernels import rake
-from cohortlens.operators.breakdown import DIMENSION_COLUMNS, unpivot_dimensions
+from cohortlens.models.kernels import raked_margin
+from cohortlens.models.levels import Levels
+from cohortlens.operators.breakdown import fan_out
 from cohortlens.operators.skew import join_small
 from cohortlens.plans.base import load_base
 from cohortlens.portfolio import ATTRIBUTES, COHORT, DEBT, OVERDUE, SPEND
 from cohortlens.sources.readers import Source
 from cohortlens.sources.workspace import checkpointed
 
+# Each value of each attribute is a level of its own in every cohort.
+_LEVELS = [f"xxhash64({COHORT}, {place}, {name})" for place, name in enumerate(ATTRIBUTES)]
+
 
-def raked_cohort_measures(
-    spark: SparkSession, source: Source, sweeps: int = 20, max_task_cells: int = 500_000
-) -> DataFrame:
+def raked_cohort_measures(spark: SparkSession, source: Source, sweeps: int = 20) -> DataFrame:
     """Each cohort's utilization and delinquency, had it the whole portfolio's mix of attributes.
 
-    Accounts with the same attributes always get the same weight, so the fitting runs on one cell
-    per combination. While no cohort has over ``max_task_cells`` of them, each is fitted in a task
-    of its own. Beyond that, every step is a distributed aggregate and join.
+    An account's weight is the product of one scale per attribute value and cohort. Accounts are
+    summed once into cells, one per combination of attributes, and only the scales are iterated.
     """
     cells = checkpointed(
         load_base(spark, source)
         .groupBy(COHORT, *ATTRIBUTES)
         .agg(
             F.expr("count(*) AS cl"),
-            F.expr("double(count(*)) AS mass"),
             F.expr(f"sum({utilization_pct(30)}) AS used"),
             F.expr(f"count({SPEND[30]}) AS observed"),
             F.expr(f"sum(double({DEBT[3]} * 100)) AS debt"),
             F.expr(f"sum(double({OVERDUE[3]} * 100)) AS overdue"),
         )
+        .selectExpr("*", f"array({', '.join(_LEVELS)}) AS levels")
     )
-    margins = checkpointed(_margins(cells))
-    sizes = margins.groupBy(COHORT, "dim_nome").agg(F.sum("cells").alias("cells"))
-    oversized = sizes.where(F.col("cells") > max_task_cells)
-    fit = _fit_per_cohort if oversized.isEmpty() else _fit_by_joins
-    return (
-        fit(cells, margins, sweeps)
-        .withColumn("weight", F.expr("mass / cl"))
-        .groupBy(COHORT)
-        .agg(
-            F.expr("sum(cl) AS cl"),
-            F.expr("pow(sum(mass), 2) / sum(mass * weight) AS effective_cl"),
-            F.expr("try_divide(sum(weight * used), sum(weight * observed)) AS d30"),
-            F.expr("100 * try_divide(sum(weight * overdue), sum(weight * debt)) AS over30"),
-        )
+    scales = _fit(cells.select("cl", "levels"), Levels(_targets(cells), "place", "target"), sweeps)
+    weighted = cells.withColumn("weight", F.lit(1.0))
+    for place in range(len(ATTRIBUTES)):
+        scaled = join_small(weighted.withColumn("level", F.col("levels")[place]), scales, ["level"])
+        weighted = scaled.withColumn("weight", F.expr("weight * scale")).drop("scale")
+    return weighted.groupBy(COHORT).agg(
+        F.expr("sum(cl) AS cl"),
+        F.expr("pow(sum(cl * weight), 2) / sum(cl * weight * weight) AS effective_cl"),
+        F.expr("try_divide(sum(weight * used), sum(weight * observed)) AS d30"),
+        F.expr("100 * try_divide(sum(weight * overdue), sum(weight * debt)) AS over30"),
     )
 
 
-def _margins(cells: DataFrame) -> DataFrame:
-    """For each cohort and attribute value, the ``target`` weight and the number of cells."""
-    attribute = f"(PARTITION BY {COHORT}, dim_nome)"
-    target = f"overall / sum(overall) OVER {attribute} * sum(cl) OVER {attribute}"
-    return (
-        unpivot_dimensions(cells)
-        .groupBy(COHORT, *DIMENSION_COLUMNS)
-        .agg(F.sum("cl").alias("cl"), F.count("*").alias("cells"))
-        .selectExpr("*", "sum(cl) OVER (PARTITION BY dim_nome, dim_val) AS overall")
-        .withColumn("target", F.expr(target))
+def _targets(cells: DataFrame) -> DataFrame:
+    """Each level's ``target`` weight, and the ``place`` of its attribute."""
+    columns = ["place", "value", "level"]
+    margins = checkpointed(
+        fan_out(cells, columns, zip(range(len(ATTRIBUTES)), ATTRIBUTES, _LEVELS, strict=True))
+        .groupBy(COHORT, *columns)
+        .agg(F.sum("cl").alias("cl"))
+        .selectExpr("*", "sum(cl) OVER (PARTITION BY place, value) AS overall")
     )
+    shares = margins.groupBy(COHORT, "place").agg(F.expr("sum(cl) / sum(overall) AS share"))
+    targets = join_small(margins, shares, [COHORT, "place"])
+    return targets.withColumn("target", F.expr("overall * share"))
 
 
-def _fit_per_cohort(cells: DataFrame, margins: DataFrame, sweeps: int) -> DataFrame:
-    targets = margins.selectExpr(
-        f"{COHORT} AS cohort", "lower(dim_nome) AS attribute", "dim_val", "target"
-    )
-    return (
-        cells.groupBy(COHORT)
-        .cogroup(targets.groupBy("cohort"))
-        .applyInPandas(lambda own, wanted: rake(own, wanted, ATTRIBUTES, sweeps), cells.schema)
-    )
-
-
-def _fit_by_joins(cells: DataFrame, margins: DataFrame, sweeps: int) -> DataFrame:
-    for attribute in ATTRIBUTES * sweeps:
-        keys = [COHORT, attribute]
-        targets = margins.where(F.col("dim_nome") == attribute.upper())
-        factors = checkpointed(
-            cells.groupBy(*keys)
-            .agg(F.sum("mass").alias("reached"))
-            .join(targets.withColumnRenamed("dim_val", attribute), keys)
-            .selectExpr(*keys, "target / reached AS factor")
-        )
-        scaled = join_small(cells, factors, keys).withColumn("mass", F.expr("mass * factor"))
-        cells = checkpointed(scaled.drop("factor"))
-    return cells
+def _fit(cells: DataFrame, levels: Levels, sweeps: int) -> DataFrame:
+    scales = np.ones(len(levels))
+    for _ in range(sweeps):
+        before = scales.copy()
+        for place in range(len(ATTRIBUTES)):
+            reached = levels.add_up(cells, partial(raked_margin, scales=scales, factor=place))
+            own = levels["place"] == place
+            scales[own] *= levels["target"][own] / reached[own]
+        # After a sweep that changed nothing but rounding, the remaining ones would do the same.
+        if np.allclose(scales, before, rtol=1e-13, atol=0):
+            break
+    return levels.table("scale", scales)
