@@ -11,7 +11,7 @@ from cohortlens.functions.cohorts import cohort_month
 from cohortlens.operators.attribution import joinable_events, named_events
 from cohortlens.operators.breakdown import fan_out
 from cohortlens.operators.prepare import utilization
-from cohortlens.operators.skew import join_small
+from cohortlens.operators.skew import join_small, spread
 from cohortlens.plans.base import load_base
 from cohortlens.portfolio import CHANNEL, COHORT, CUSTOMER, LOG_DAY, SEGMENT, SPEND
 from cohortlens.sources.readers import Source, read_channel_log
@@ -28,8 +28,8 @@ PERCENTILES = (25, 50, 75, 90, 99)
 # Input partitions are summarized in this many lanes, so that no task merges all their sketches.
 MERGE_LANES = 256
 
-# Pairs of channels are formed in this many by this many tiles.
-PAIR_TILES = 8
+# Pairs of channels are formed in tiles of about this many by this many channels.
+TILE_CHANNELS = 128
 
 
 def daily_audiences(log: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated union and intersection of the audiences of each pair of channels.
 
     Only one sketch per channel is paired up, never customers. The pairs are the report's own
-    rows, and tiling spreads them over tasks.
+    rows, and tiles of a fixed size spread them over as many tasks as it takes.
     """
     audiences = (
         named_events(read_channel_log(spark, source))
@@ -79,30 +79,28 @@ def approx_channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.hll_sketch_agg(CUSTOMER, HLL_PRECISION).alias("audience"))
         .groupBy(CHANNEL)
         .agg(F.hll_union_agg("audience").alias("audience"))
+        .selectExpr(f"struct({CHANNEL}, hll_sketch_estimate(audience) AS size, audience) AS one")
         .transform(checkpointed)
     )
+    union = "greatest(a.size, b.size, hll_sketch_estimate(hll_union(a.audience, b.audience)))"
+    return channel_pairs(audiences).selectExpr(
+        f"least(a.{CHANNEL}, b.{CHANNEL}) AS canal_a",
+        f"greatest(a.{CHANNEL}, b.{CHANNEL}) AS canal_b",
+        f"least(a.size + b.size, {union}) AS either_customers",
+        "a.size + b.size - either_customers AS shared_customers",
+    )
 
-    def side(own: str, other: str) -> DataFrame:
-        return audiences.selectExpr(
-            f"{CHANNEL} AS canal_{own}",
-            f"audience AS {own}",
-            f"pmod(hash({CHANNEL}), {PAIR_TILES}) AS tile_{own}",
-            f"explode(sequence(0, {PAIR_TILES - 1})) AS tile_{other}",
-        )
 
-    size_a, size_b = "hll_sketch_estimate(a)", "hll_sketch_estimate(b)"
-    union = f"greatest({size_a}, {size_b}, hll_sketch_estimate(hll_union(a, b)))"
-    return (
-        side("a", "b")
-        .join(side("b", "a"), ["tile_a", "tile_b"])
-        .where("canal_a < canal_b")
-        .selectExpr(
-            "canal_a",
-            "canal_b",
-            f"least({size_a} + {size_b}, {union}) AS either_customers",
-            f"{size_a} + {size_b} - either_customers AS shared_customers",
-        )
+def channel_pairs(channels: DataFrame) -> DataFrame:
+    """Each pair of the channels' structs ``one`` once, as ``a`` and ``b``, with its tile."""
+    blocks = max(1, math.ceil(channels.count() / TILE_CHANNELS))
+    block, tile = f"pmod(hash(one.{CHANNEL}), {blocks})", ["low", "high"]
+    left = channels.selectExpr(
+        "one AS a", f"{block} AS low", f"explode(sequence({block}, {blocks - 1})) AS high"
     )
+    right = channels.selectExpr("one AS b", f"{block} AS high", f"explode(sequence(0, {block})) low")
+    pairs = spread(left, tile).join(spread(right, tile), tile)
+    return pairs.where(f"low < high OR a.{CHANNEL} < b.{CHANNEL}")
 
 
 def approx_heavy_customers(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:

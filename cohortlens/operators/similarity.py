@@ -2,24 +2,28 @@
 
 Candidates come from the pigeonhole principle (Li et al., "Pass-Join", 2011): two edits leave one
 of a text's three segments intact and move it by two places at most. Templated texts share
-segments, though, and comparing everything within such a bucket would be quadratic. The texts of a
-crowded bucket are matched through their deletion neighbourhoods instead (Bocek et al., "Fast
-Similarity Search in Large Dictionaries", 2007), at a cost that depends on a text's length and not
-on how many others resemble it. Both routes are exact, and each bucket takes the cheaper one.
+segments, though, and comparing everything within such a bucket would be quadratic. Without the
+shared segment, what is left of two neighbours is still within two edits. A crowded bucket is
+therefore split again on that rest, until its texts are few or next to nothing is left of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.breakdown import fan_out
-from cohortlens.operators.skew import lookup_join, spread
+from cohortlens.operators.skew import join_small, lookup_join, spread
 from cohortlens.sources.workspace import checkpointed
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
 
+# A bucket is crowded if comparing its texts takes more than this many comparisons for each.
+MAX_COMPARISONS = 200
+
 # A bucket whose texts are compared directly is cut into tiles of about this many on each side.
 TILE_TEXTS = 1_000
 
@@ -30,28 +34,20 @@ _BIGRAM_PARITY = """aggregate(sequence(1, length(text) + 1), 0L,
 
 
 def nearest_within_two_edits(
-    queries: DataFrame, targets: DataFrame, variant_cost: float = 30.0
+    queries: DataFrame, targets: DataFrame, max_comparisons: float = MAX_COMPARISONS
 ) -> DataFrame:
     """For each query ``text`` with a target within two edits, the ``distance`` and ``choice``.
 
     ``targets`` has a ``text`` and an orderable ``choice``; of the nearest targets, the smallest
-    choice wins. ``variant_cost`` weighs a deletion variant against a direct comparison, and
-    affects only speed.
+    choice wins. ``max_comparisons`` affects only speed.
     """
-    texts = checkpointed(
-        targets.groupBy("text")
-        .agg(F.min("choice").alias("choice"))
-        .unionByName(queries.select("text").distinct(), allowMissingColumns=True)
-        .withColumn("bigrams", F.expr(_BIGRAM_PARITY))
-    )
-    members = _bucket_members(texts)
-    buckets = _buckets(members, variant_cost)
-    routed = checkpointed(lookup_join(members, buckets, ["bucket"], "inner"))
-    candidates = _compare_directly(routed.where("NOT crowded")).unionByName(
-        _match_deletions(routed.where("crowded").select("text", "choice").distinct())
-    )
+    texts = numbered_texts(queries, targets)
+    pairs = checkpointed(_close_pairs(bucketed(texts, max_comparisons)).distinct())
+    for side in (["id AS query_id", "text"], ["id AS target_id", "text AS target", "choice"]):
+        lookup = texts.selectExpr(*side)
+        pairs = join_small(pairs, lookup, lookup.columns[:1])
     return (
-        candidates.withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
+        pairs.withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
         .where("distance >= 0")
         .groupBy("text")
         .agg(F.expr("min(struct(distance, choice)) AS best"))
@@ -59,15 +55,44 @@ def nearest_within_two_edits(
     )
 
 
-def _queries(texts: DataFrame) -> DataFrame:
-    return texts.where("choice IS NULL")
+def numbered_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct texts of both sides, each with an ``id``. Only targets have a ``choice``."""
+    return checkpointed(
+        targets.groupBy("text")
+        .agg(F.min("choice").alias("choice"))
+        .unionByName(queries.select("text").distinct(), allowMissingColumns=True)
+        .withColumns({"id": F.monotonically_increasing_id(), "bigrams": F.expr(_BIGRAM_PARITY)})
+    )
 
 
-def _targets(texts: DataFrame) -> DataFrame:
-    return texts.where("choice IS NOT NULL")
+def bucketed(texts: DataFrame, max_comparisons: float = MAX_COMPARISONS) -> DataFrame:
+    """The members of buckets that are not crowded, among which every two neighbours meet."""
+    members = texts.selectExpr(
+        "id",
+        "choice IS NULL AS is_query",
+        "bigrams",
+        "text AS rest",
+        "0L AS bucket",
+        "int(NULL) AS target_length",
+    )
+    crowded = f"queries * targets > (queries + targets) * {max_comparisons}D"
+    crowded += f" AND target_length >= {SEGMENTS}"
+    finished = []
+    while True:
+        members = _split(members)
+        sizes = members.groupBy("bucket").agg(
+            F.expr("double(count_if(is_query)) AS queries"),
+            F.expr("double(count_if(NOT is_query)) AS targets"),
+        )
+        mixed = sizes.where("queries > 0 AND targets > 0")
+        members = checkpointed(lookup_join(members, mixed, ["bucket"], "inner"))
+        finished.append(members.where(f"NOT ({crowded})"))
+        members = members.where(crowded).distinct()
+        if members.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
 
 
-def _bucket_members(texts: DataFrame) -> DataFrame:
+def _split(members: DataFrame) -> DataFrame:
     """File each target under its segments, and each query under those a neighbour could have.
 
     It is enough to look for a segment that has no more edits before it than segments before it,
@@ -84,88 +109,45 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     own = [(segment, 0, 0) for segment in range(SEGMENTS)]
     columns = ["segment", "surplus", "shift"]
     return (
-        fan_out(_targets(texts), columns, own)
-        .unionByName(fan_out(_queries(texts), columns, probes))
+        fan_out(members.where("NOT is_query"), columns, own)
+        .unionByName(fan_out(members.where("is_query"), columns, probes))
         .selectExpr(
             "*",
-            "length(text) - surplus AS size",
-            f"int(size * segment div {SEGMENTS}) AS start",
-            f"int(size * (segment + 1) div {SEGMENTS}) - start AS width",
+            "length(rest) - surplus AS size",
+            f"int(size * segment div {SEGMENTS}) + shift AS start",
+            f"int(size * (segment + 1) div {SEGMENTS}) + shift - start AS width",
         )
-        .where("size >= 0 AND start + shift >= 0")
+        .where("size >= 0 AND start >= 0 AND size = coalesce(target_length, size)")
         .selectExpr(
-            "text",
-            "choice",
+            "id",
+            "is_query",
             "bigrams",
-            "size",
-            "xxhash64(size, segment, substring(text, start + shift + 1, width)) AS bucket",
+            "xxhash64(bucket, size, segment, substring(rest, start + 1, width)) AS bucket",
+            "left(rest, start) || substring(rest, start + width + 1) AS rest",
+            "size - width AS target_length",
         )
     )
 
 
-def _buckets(members: DataFrame, variant_cost: float) -> DataFrame:
-    """The buckets that hold both kinds of text, with the route and the tiling of each."""
-    return (
-        members.groupBy("bucket")
-        .agg(
-            F.expr("double(count_if(choice IS NULL)) AS queries"),
-            F.expr("double(count(choice)) AS targets"),
-            F.expr("pow(max(size) + 1, 2) / 2 AS variants"),
-        )
-        .where("queries > 0 AND targets > 0")
-        .selectExpr(
-            "bucket",
-            f"queries * targets > (queries + targets) * variants * {variant_cost}D AS crowded",
-            f"ceil(queries / {TILE_TEXTS}) AS query_tiles",
-            f"ceil(targets / {TILE_TEXTS}) AS target_tiles",
-        )
-    )
-
+def _close_pairs(members: DataFrame) -> DataFrame:
+    """The ids of the queries and targets of one bucket whose rests are within reach."""
 
-def _compare_directly(members: DataFrame) -> DataFrame:
-    def tiled(side: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        tiles = {"query": f"ceil(queries / {TILE_TEXTS})", "target": f"ceil(targets / {TILE_TEXTS})"}
         return side.selectExpr(
             "bucket",
-            f"pmod(xxhash64(text), {own}_tiles) AS {own}_tile",
-            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-            f"bigrams AS {own}_bigrams",
-            *columns,
+            f"pmod(xxhash64(id), {tiles[own]}) AS {own}_tile",
+            f"explode(sequence(0L, {tiles[other]} - 1)) AS {other}_tile",
+            *(f"{column} AS {own}_{column}" for column in ("id", "bigrams", "rest")),
         )
 
     tile = ["bucket", "query_tile", "target_tile"]
-    queries = tiled(_queries(members), "query", "target", "text")
-    targets = tiled(_targets(members), "target", "query", "text AS target", "choice")
+    queries = tiled(members.where("is_query"), "query", "target")
+    targets = tiled(members.where("NOT is_query"), "target", "query")
     return (
         spread(queries, tile)
         .join(spread(targets, tile), tile)
         .where(f"bit_count(query_bigrams ^ target_bigrams) <= {4 * MAX_EDITS}")
-        .select("text", "target", "choice")
-    )
-
-
-def _match_deletions(texts: DataFrame) -> DataFrame:
-    """Targets that reach one variant by the same deletions are interchangeable; one is kept."""
-    best = (
-        _deletion_variants(_targets(texts))
-        .groupBy("variant", "first", "second")
-        .agg(F.expr("min(struct(choice, text AS target)) AS best"))
-        .select("variant", "best.*")
-    )
-    probes = _deletion_variants(_queries(texts)).select("text", "variant")
-    return probes.join(best, "variant").drop("variant")
-
-
-def _deletion_variants(texts: DataFrame) -> DataFrame:
-    """Each text without the characters at ``first`` and ``second``; position 0 deletes nothing."""
-    return (
-        spread(texts, ["text"])
-        .withColumn("second", F.expr("explode(sequence(0, length(text)))"))
-        .withColumn("first", F.expr("explode(sequence(0, greatest(second - 1, 0)))"))
-        .withColumn(
-            "variant",
-            F.expr(
-                "substring(text, 1, first - 1) || substring(text, first + 1, second - first - 1)"
-                " || substring(text, second + 1)"
-            ),
-        )
+        .where(f"levenshtein(query_rest, target_rest, {MAX_EDITS}) >= 0")
+        .select("query_id", "target_id")
     )

@@ -32,8 +32,8 @@ def nearest(text, targets):
     return min(found, default=None)
 
 
-@pytest.mark.parametrize("variant_cost", [0.0, 1.0, 1e9], ids=["deletions", "mixed", "direct"])
-def test_both_routes_find_the_nearest_text(spark, monkeypatch, variant_cost):
+@pytest.mark.parametrize("max_comparisons", [0.6, 5, 1e9], ids=["deep", "mixed", "direct"])
+def test_any_depth_of_splitting_finds_the_nearest_text(spark, monkeypatch, max_comparisons):
     monkeypatch.setattr(similarity, "TILE_TEXTS", 5)
     chance = random.Random(0)
 
@@ -46,13 +46,24 @@ def test_both_routes_find_the_nearest_text(spark, monkeypatch, variant_cost):
     found = similarity.nearest_within_two_edits(
         literal_rows(spark, "text string", [(text,) for text in queries]),
         literal_rows(spark, "text string, choice int", targets),
-        variant_cost,
+        max_comparisons,
     )
     expected = [(text, *best) for text in sorted(queries) if (best := nearest(text, targets))]
     assert 0 < len(expected) < len(queries)
     assert values(found) == expected
 
 
+def test_comparisons_grow_in_proportion_to_templated_labels(spark):
+    def labels(count, seed):
+        code = f"left(sha(concat(id, '-', {seed})), 8)"
+        return spark.range(count).selectExpr(f"'CAMPAIGN WINTER WAVE, LOT ' || {code} AS text", "id AS choice")
+
+    for count in (1_000, 4_000):
+        members = similarity.bucketed(similarity.numbered_texts(labels(count, 1), labels(count, 2)), 20)
+        [(comparisons,)] = values(members.where("is_query").groupBy().sum("targets"))
+        assert comparisons <= 200 * count
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_nearest_labels_equal_a_search_of_all_pairs(spark, request, tables):
     source = request.getfixturevalue(tables)
@@ -82,6 +93,14 @@ def test_families_are_proposed_at_the_stem_that_their_labels_share(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("shared_words", [8, 600])
+def test_families_that_part_late_get_their_own_rules(spark, tmp_path, shared_words):
+    stems = [f"{'WORD ' * shared_words}{name} " for name in ("NORTH", "SOUTH")]
+    accounts = [account(label=f"{stem}{n}") for stem in stems for n in range(20)]
+    proposed = propose_policy_rules(spark, write_source(tmp_path, accounts=accounts))
+    assert values(proposed, "match_text", "row_count") == [(f"{stem}%", 20) for stem in stems]
+
+
 def test_proposed_rules_cover_most_unclassified_rows_and_move_no_others(spark, sample):
     proposed = propose_policy_rules(spark, sample)
     live = read_table(spark, sample, "policy_rules")

@@ -52,6 +52,13 @@ def test_overlap_is_within_five_percent_of_the_union(spark, source):
         assert abs(shared - len(customers[a] & customers[b])) <= 0.05 * union
 
 
+@pytest.mark.parametrize(("channels", "tiles"), [(100, 1), (1_000, 36)])
+def test_more_channels_are_paired_in_more_tiles(spark, channels, tiles):
+    pairs = sketches.channel_pairs(spark.range(channels).selectExpr("struct(id AS canal) AS one"))
+    counts = ["count(*)", "count(DISTINCT array_sort(array(a, b)))", "count(DISTINCT low, high)"]
+    assert values(pairs.selectExpr(*counts)) == [(*[channels * (channels - 1) // 2] * 2, tiles)]
+
+
 @pytest.mark.parametrize("layout", ["as stored", "by customer"])
 def test_heavy_customers_are_found_however_rows_are_split(spark, source, layout):
     log = read_channel_log(spark, source)
