@@ -4,12 +4,14 @@ Every job takes a *source*, which is one of:
 
 * a folder that holds ``<table>.parquet`` for each table, as a file or a folder of files;
 * ``"catalog:<database>"``, for tables registered in the session's catalog;
-* a mapping from table name to DataFrame, for any other format or for rows prepared elsewhere.
+* a mapping from table name to DataFrame, for any other format or for rows prepared elsewhere;
+* :class:`NamedTables`, for tables that the catalog knows under other names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +20,27 @@ from pyspark.sql.types import StructType
 from cohortlens.functions.rules import Rule
 from cohortlens.sources.schemas import conform
 
-Source = str | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class NamedTables:
+    """The full catalog ``names`` of some tables, and the source of the ``others``."""
+
+    names: Mapping[str, str | None]
+    others: Source
+
+
+Source = str | Mapping[str, DataFrame] | NamedTables
 
 CATALOG_PREFIX = "catalog:"
 
 # Rules are hand-written configuration that becomes part of the query plan.
 MAX_RULES = 5_000
+MAX_RULES_SETTING = "spark.cohortlens.maxRules"
 
 
 def parquet_path(source: Source, table: str) -> str | None:
     """Where a table's files are, if the source is a folder."""
-    if isinstance(source, Mapping) or str(source).startswith(CATALOG_PREFIX):
+    if isinstance(source, (Mapping, NamedTables)) or str(source).startswith(CATALOG_PREFIX):
         return None
     return f"{source}/{table}.parquet"
 
@@ -39,6 +51,9 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
         rows = spark.read.parquet(path)
     elif isinstance(source, Mapping):
         rows = source[table]
+    elif isinstance(source, NamedTables):
+        name = source.names.get(table)
+        rows = spark.read.table(name) if name else read_table(spark, source.others, table)
     else:
         rows = spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     return conform(rows, table)
@@ -61,9 +76,10 @@ def read_revisions(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_rules(spark: SparkSession, source: Source, table: str = "policy_rules") -> list[Rule]:
     """A rule table in the order in which its rules are tried."""
-    rows = read_table(spark, source, table).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{table} holds more than {MAX_RULES} rules")
+    most = int(spark.conf.get(MAX_RULES_SETTING, str(MAX_RULES)))
+    rows = read_table(spark, source, table).take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"{table} holds more than {most} rules; see {MAX_RULES_SETTING}")
     return sorted(Rule(*row) for row in rows)
 
 

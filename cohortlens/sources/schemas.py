@@ -53,6 +53,13 @@ REVISIONS = _schema(
         **{field.name: field.dataType for field in ACCOUNTS},
     }
 )
+LATE_EVENTS = _schema(
+    {
+        "delivery_id": T.LongType(),
+        "loaded_at": T.TimestampNTZType(),
+        **{field.name: field.dataType for field in CHANNEL_LOG},
+    }
+)
 ACCOUNT_LINES = _schema(
     {"line_id": T.LongType(), "file_name": T.StringType(), "line_text": T.StringType()}
 )
@@ -72,40 +79,56 @@ SCHEMAS = {
     "accounts": ACCOUNTS,
     "channel_log": CHANNEL_LOG,
     "account_revisions": REVISIONS,
+    "late_channel_events": LATE_EVENTS,
     "account_lines": ACCOUNT_LINES,
     "channel_messages": CHANNEL_MESSAGES,
     "policy_rules": RULES,
     "draft_rules": RULES,
 }
 
-# Types that may stand in for one another.
-_FAMILIES = ((T.NumericType,), (T.DateType, T.TimestampType, T.TimestampNTZType))
-
-
-def _compatible(found: T.DataType, declared: T.DataType) -> bool:
-    return found == declared or any(
-        isinstance(found, family) and isinstance(declared, family) for family in _FAMILIES
-    )
-
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table``, in their declared order and types.
 
-    Names match in any letter case and other columns are ignored. A timestamp may stand for a
-    date, and any number for an amount. Every other difference raises :class:`SchemaError`.
+    Names match in any letter case and other columns are ignored. A timestamp may stand for a day.
+    One kind of number may stand for another, and a zoned timestamp for a local one, but a value
+    that this would change fails the job. Every other difference raises :class:`SchemaError`.
     """
     found = {field.name.lower(): field.dataType for field in rows.schema}
-    problems = []
+    columns, problems = [], []
     for field in SCHEMAS[table]:
         if field.name not in found:
             problems.append(f"{field.name} is missing")
-        elif not _compatible(found[field.name], field.dataType):
+        elif conversion := _conversion(table, field, found[field.name]):
+            columns.append(f"{conversion} AS {field.name}")
+        else:
             problems.append(
                 f"{field.name} is {found[field.name].simpleString()}, "
                 f"not {field.dataType.simpleString()}"
             )
     if problems:
         raise SchemaError(f"{table} does not fit its schema: {'; '.join(problems)}")
-    return rows.selectExpr(
-        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[table])
-    )
+    return rows.selectExpr(*columns)
+
+
+def _conversion(table: str, field: T.StructField, found: T.DataType) -> str | None:
+    """The SQL that gives a column its declared type, if the type that it has is allowed."""
+    name, declared = field.name, field.dataType
+    if _always_fits(found, declared):
+        return f"CAST({name} AS {declared.simpleString()})"
+    both_numbers = isinstance(found, T.NumericType) and isinstance(declared, T.NumericType)
+    if not both_numbers and (found, declared) != (T.TimestampType(), T.TimestampNTZType()):
+        return None
+    cast = f"try_cast({name} AS {declared.simpleString()})"
+    complaint = f"'{table}.{name} holds ' || {name} || ', not a {declared.simpleString()}'"
+    unchanged = f"try_cast({cast} AS {found.simpleString()}) <=> {name}"
+    return f"if({unchanged}, {cast}, raise_error({complaint}))"
+
+
+def _always_fits(found: T.DataType, declared: T.DataType) -> bool:
+    if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
+        spare_digits = declared.precision - declared.scale - (found.precision - found.scale)
+        return found.scale <= declared.scale and spare_digits >= 0
+    if declared == T.DateType():
+        return isinstance(found, (T.DateType, T.TimestampType, T.TimestampNTZType))
+    return found == declared or (declared == T.LongType() and isinstance(found, T.IntegralType))

@@ -101,6 +101,9 @@ def write_messy_source(folder: Path, size: int = 500, seed: int = 0) -> str:
         ),
         account_lines=[any_line(i) for i in range(size)],
         channel_messages=with_copies([any_message(i) for i in range(size)]),
+        late_channel_events=with_copies(
+            [(i, datetime(2026, 5 + i % 9 // 8, 1), *any_event()) for i in range(size // 20)]
+        ),
         policy_rules=RULES[::-1],
         draft_rules=DRAFT_RULES,
     )

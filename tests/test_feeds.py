@@ -1,10 +1,15 @@
 """The strict feed parsers and the loads built on them. All faulty records are made up."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
+
+import pytest
 
 from cohortlens.plans.ingest import ingest_account_lines, raw_feeds_to_channel_mart
 from cohortlens.sources.feeds import parse_account_lines, parse_channel_messages
+from cohortlens.sources.json_tokens import top_level_fields
 from cohortlens.sources.readers import literal_rows
 from cohortlens.sources.schemas import ACCOUNTS, CHANNEL_LOG
 from cohortlens.sources.store import Table
@@ -64,7 +69,7 @@ PAYLOADS = {
     ],
     "bad_customer": [
         f'{{"data_aquisicao": 1, "cus_cust_id": {value}}}'
-        for value in ("-1", "1.0", "1e2", '""', '"1 "', "true", "[1]", "9" * 19)
+        for value in ("-1", "-0", "1.0", "1e2", '""', '"1 "', "true", "[1]", "9" * 19)
     ],
     "bad_date": [
         f'{{"dt_congrats": 1, "data_aquisicao": {value}}}'
@@ -115,6 +120,40 @@ def test_good_messages_are_decoded(spark):
     ]
 
 
+@pytest.mark.parametrize("name", ["flag_canal_aquisicao_simp", "flag_canal_aquisicao_sim\\u0070"])
+def test_a_channel_that_is_no_text_keeps_its_spelling(spark, name):
+    written = ["1.50", "1e999", "-0", "true", "9" * 1_200, '[1.0,{"a":1E2}]']
+    payloads = [f'{{"{name}" : {value} }}' for value in written]
+    rows = parsed(spark, parse_channel_messages, "payload", {"ok": payloads})
+    assert [row["flag_canal_aquisicao_simp"] for row in rows] == written
+
+
+def test_an_ignored_field_may_be_of_any_length_and_depth(spark):
+    extras = {"ok": ["7" * 1_200, "[" * 20_000 + "]" * 20_000], "bad_json": ["[" * 1_200]}
+    cases = {s: [f'{{"x": {x}, "cus_cust_id": 5}}' for x in some] for s, some in extras.items()}
+    rows = parsed(spark, parse_channel_messages, "payload", cases)
+    assert [(r["status"], r["cus_cust_id"]) for r in rows] == [*[("ok", 5)] * 2, ("bad_json", None)]
+
+
+def test_long_payloads_are_judged_like_short_ones(spark):
+    padded = {s: [(text or "") + " " * 1_000 for text in texts] for s, texts in PAYLOADS.items()}
+    for row in parsed(spark, parse_channel_messages, "payload", padded):
+        assert row["status"] == row["expected"], row["payload"]
+
+
+def test_the_token_reader_accepts_what_pythons_parser_does():
+    parts = ["{", "}", "[", "]", ",", '"a":', '"b"', "1", "null"]
+    for text in ("{" + "".join(t) for n in range(6) for t in product(parts, repeat=n)):
+        try:
+            fields = json.loads(text)
+        except ValueError:
+            assert top_level_fields(text) is None, text
+        else:
+            written = {n: json.dumps(v, separators=",:") for n, v in fields.items()}
+            plain = {n: v for n, v in fields.items() if v is None or isinstance(v, str)}
+            assert top_level_fields(text) == written | plain, text
+
+
 def test_loading_again_adds_only_new_lines(spark, tmp_path):
     lines = [(1, "a.txt", GOOD_LINE), (2, "a.txt", "cut"), (3, "b.txt", GOOD_LINE)]
     target = str(tmp_path / "target")
