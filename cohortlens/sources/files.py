@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -21,6 +23,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if the folder does not exist."""
     system, location = _resolve(spark, folder)
@@ -59,3 +73,40 @@ def read_chunks(spark: SparkSession, path: str, size: int = 1 << 20) -> Iterator
     with closing(system.open(location)) as stream:
         while chunk := stream.readNBytes(size):
             yield bytes(chunk)
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Join files into one, which takes the place of any file at ``path`` once it is complete."""
+    jvm, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    system, final = _resolve(spark, qualified(spark, path))
+    draft = jvm.fs.Path(final.getParent(), f".{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as whole:
+        for part in parts:
+            home, location = _resolve(spark, part)
+            with closing(home.open(location)) as stream:
+                jvm.io.IOUtils.copyBytes(stream, whole, settings, False)
+    option = getattr(jvm.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    jvm.fs.FileContext.getFileContext(final.toUri(), settings).rename(draft, final, options)
+
+
+def new_folder(parent: str) -> str:
+    """The path of a folder that does not exist yet, which this process may later remove."""
+    _own_folders.add(folder := f"{parent}/{uuid.uuid4().hex}")
+    return folder
+
+
+def own_folders(parent: str) -> set[str]:
+    """The folders in ``parent`` that :func:`new_folder` has handed out and that are still there."""
+    return {folder for folder in _own_folders.copy() if folder.rpartition("/")[0] == parent}
+
+
+def remove_own(spark: SparkSession, folder: str, child: str | None = None) -> None:
+    """Remove a folder from :func:`new_folder`, or a child of it. Nothing else is ever removed."""
+    if folder not in _own_folders or (child and child not in list_names(spark, folder)):
+        raise PermissionError(f"{folder} was not made by this process")
+    system, location = _resolve(spark, f"{folder}/{child}" if child else folder)
+    system.delete(location, True)
+    if not child:
+        _own_folders.remove(folder)

@@ -2,14 +2,14 @@
 
 Overwriting a Parquet folder deletes it first, so a job that stops midway leaves nothing to read.
 Here each write goes to a new folder under ``data/``, and takes effect when a small numbered file
-under ``versions/`` names the folders that now make up the table. Nothing is overwritten or
-deleted. A table has one writer at a time.
+under ``versions/`` names the folders that now make up the table. Nothing is overwritten, and
+a job removes only superseded folders that it wrote itself. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 from itertools import islice
@@ -24,6 +24,9 @@ from cohortlens.sources.readers import literal_rows
 _PART = "part"
 _UNPARTITIONED = ""
 
+# A job expires its data at least this often, counted in versions.
+_EXPIRED_AT_ONCE = 2
+
 # Partition name -> folders, relative to the table.
 Parts = dict[str, list[str]]
 
@@ -48,7 +51,10 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Partition names are short plain texts, such as months."""
+    """A table at ``path``. Partition names are short plain texts, such as months.
+
+    A note that is a function is called once the rows are written, and its result is noted.
+    """
 
     spark: SparkSession
     path: str
@@ -56,9 +62,8 @@ class Table:
 
     def versions(self) -> Iterator[Version]:
         """All versions, the newest first."""
-        folder = f"{self.path}/versions"
-        for name in reversed(files.list_names(self.spark, folder)):
-            yield Version(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
+        for number in range(self._newest_number(), 0, -1):
+            yield Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def latest(self, **notes: Any) -> Version | None:
         """The newest version that carries the given notes, if there is one."""
@@ -98,11 +103,18 @@ class Table:
         return self._write(self.latest(), {}, rows, partition, notes)
 
     def append(
-        self, rows: DataFrame, partition: Partitioner | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        partition: Partitioner | None = None,
+        superseded: Parts | None = None,
+        **notes: Any,
     ) -> Version:
-        """Add rows to the table, creating it if need be."""
+        """Add rows to the table, creating it if need be, in place of any ``superseded`` folders."""
         before = self.latest()
-        return self._write(before, before.parts if before else {}, rows, partition, notes)
+        kept = dict(before.parts) if before else {}
+        for name, folders in (superseded or {}).items():
+            kept[name] = [folder for folder in kept[name] if folder not in folders]
+        return self._write(before, kept, rows, partition, notes)
 
     def replace_partitions(
         self, rows: DataFrame, partition: Partitioner, touched: Collection[str], **notes: Any
@@ -117,8 +129,8 @@ class Table:
 
     def stage(self, rows: DataFrame, partition: Partitioner | None = None) -> Parts:
         """Write files that no reader sees until a version names them."""
-        folder = f"data/{uuid.uuid4().hex}"
-        location = f"{self.path}/{folder}"
+        location = files.new_folder(f"{self.path}/data")
+        folder = location.removeprefix(f"{self.path}/")
         if partition is None:
             rows.write.save(location, self.format)
             return {_UNPARTITIONED: [folder]}
@@ -133,29 +145,61 @@ class Table:
         }
 
     def register(self, view: str) -> None:
-        """Point a view in the session's catalog at the current version, for SQL clients."""
-        version = self.current()
-        fields = StructType.fromJson(version.schema)
-        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in fields)
-        selects = [f"SELECT {columns} WHERE false"]
-        for folder in self.folders(version):
-            location = files.qualified(self.spark, folder).replace("`", "``")
-            selects.append(f"SELECT * FROM {self.format}.`{location}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+        """Give the table a view in the session's catalog, which every later write moves along."""
+        folder, name = f"{self.path}/views", view.encode().hex()
+        self._point(view, self.current())
+        if name not in files.list_names(self.spark, folder):
+            files.create_text(self.spark, folder, name, view)
+
+    def expire(self, keep: int = 2) -> None:
+        """Remove the data that this process wrote and the newest ``keep`` versions do not need."""
+        recent = list(islice(self.versions(), max(keep, 1) + _EXPIRED_AT_ONCE))
+        needed = {folder for version in recent[: max(keep, 1)] for folder in self.folders(version)}
+        own, still_used = files.own_folders(f"{self.path}/data"), set(map(self._write_of, needed))
+        for folder in own - still_used:
+            files.remove_own(self.spark, folder)
+        # Of a write that is still in use, single partitions may have been superseded.
+        for folder in {f for version in recent for f in self.folders(version)} - needed:
+            write, _, partition = folder.rpartition("/")
+            if write in own and write in still_used and files.exists(self.spark, folder):
+                files.remove_own(self.spark, write, partition)
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """Data folders that the newest ``keep`` versions do not need, for a retention job.
 
         A write that is under way is listed too, so ask while no job is writing.
         """
-        needed = {
-            folder.split("/")[1]
-            for version in islice(self.versions(), keep)
-            for folders in version.parts.values()
-            for folder in folders
-        }
+        needed = {self._write_of(f) for v in islice(self.versions(), keep) for f in self.folders(v)}
         names = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in needed]
+        return sorted({f"{self.path}/data/{name}" for name in names} - needed)
+
+    def _write_of(self, folder: str) -> str:
+        """The folder of the whole write that a version's folder belongs to."""
+        parent, _, name = folder.rpartition("/")
+        return parent if name.startswith(f"{_PART}=") else folder
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so bisection finds the last without listing all."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 4
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _point(self, view: str, version: Version) -> None:
+        fields = StructType.fromJson(version.schema)
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in fields)
+        selects = [f"SELECT {columns} WHERE false"]
+        if folders := ",".join(folder for some in version.parts.values() for folder in some):
+            location = f"{files.qualified(self.spark, self.path)}/{{{folders}}}".replace("`", "``")
+            selects.append(f"SELECT * FROM {self.format}.`{location}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
 
     def _write(
         self,
@@ -168,7 +212,10 @@ class Table:
         added = self.stage(rows, partition)
         parts = {name: kept.get(name, []) + added.get(name, []) for name in sorted(kept | added)}
         schema = rows.drop(partition).schema if isinstance(partition, str) else rows.schema
+        notes = {name: note() if callable(note) else note for name, note in notes.items()}
         version = Version(before.number + 1 if before else 1, schema.jsonValue(), parts, notes)
-        name = f"{version.number:010d}.json"
-        files.create_text(self.spark, f"{self.path}/versions", name, json.dumps(asdict(version)))
+        folder, _, name = self._version_file(version.number).rpartition("/")
+        files.create_text(self.spark, folder, name, json.dumps(asdict(version)))
+        for view in files.list_names(self.spark, f"{self.path}/views"):
+            self._point(bytes.fromhex(view).decode(), version)
         return version

@@ -5,5 +5,5 @@ again on the same folder, it goes on where it stopped.
 
 No job sets a watermark, because the daily marts count an event however late it comes and the
 streams have to agree with them. Per-row state would then grow without end in Spark's state store.
-It lives in tables partitioned by day instead, and a batch reads only the days that it touches.
+It lives in tables partitioned by day instead, to which a batch appends only what it brings.
 """

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.prepare import enrich
 from cohortlens.operators.revisions import keyed, winning_revisions
-from cohortlens.operators.skew import lookup_join
-from cohortlens.plans.marts import SEGMENT_SUMMARY, write_mart
+from cohortlens.plans.marts import SEGMENT_SUMMARY, mart_table, write_mart
 from cohortlens.portfolio import (
     ACCOUNT_KEY,
     COHORT,
@@ -23,6 +22,7 @@ from cohortlens.portfolio import (
     SEGMENT,
 )
 from cohortlens.sources.store import Table
+from cohortlens.sources.workspace import cached
 from cohortlens.streaming.runner import start
 from cohortlens.streaming.upserts import PeriodTable, has_batch
 
@@ -45,6 +45,7 @@ def maintain_segment_summary(
 
     def store(mart: DataFrame, batch_id: int) -> None:
         write_mart(mart, folder, SEGMENT_SUMMARY, batch=batch_id)
+        mart_table(mart.sparkSession, folder, SEGMENT_SUMMARY).expire()
 
     return start(SEGMENT_SUMMARY.from_base(enrich(accounts)), folder, store, every, "complete")
 
@@ -76,7 +77,8 @@ class _Ledger:
     def __init__(self, spark: SparkSession, folder: str, period: str) -> None:
         self.totals = Table(spark, f"{folder}/revised_totals")
         self.originals = PeriodTable(Table(spark, f"{folder}/original_accounts"), CONVERTED, period)
-        self.winners = PeriodTable(Table(spark, f"{folder}/winning_revisions"), CONVERTED, period)
+        winners = Table(spark, f"{folder}/winning_revisions")
+        self.winners = PeriodTable(winners, CONVERTED, period, winning_revisions)
 
     def open(self, accounts: DataFrame) -> None:
         """Store the starting point, unless an earlier start already has."""
@@ -89,23 +91,21 @@ class _Ledger:
         """For each key in a batch, take back what stood for it and add what stands now.
 
         The totals are written first: after a stop in between, the batch is recognized in them,
-        and merging it into the winners a second time does no harm.
+        and adding it to the winners a second time does no harm.
         """
-        touched = self.winners.touched(batch)
-        stored = self.winners.read(touched, batch)
         if not has_batch(self.totals, batch_id):
-            keys = batch.select(*ACCOUNT_KEY).distinct()
-            earlier = stored.join(keys, list(ACCOUNT_KEY), "left_semi")
-            first_revised = keys.join(stored, list(ACCOUNT_KEY), "left_anti")
-            added = _standing(winning_revisions(earlier.unionByName(batch)))
-            originals = self.originals.read(touched, added)
-            taken_back = (
-                lookup_join(originals, first_revised, ACCOUNT_KEY, "left_semi")
-                .unionByName(_standing(earlier))
-                .withColumns({name: -F.col(name) for name in _TOTALS})
-            )
-            self.totals.replace(_add_up(self.totals.read(), added, taken_back), batch=batch_id)
-        self.winners.write(winning_revisions(stored.unionByName(batch)), touched)
+            touched, keys = self.winners.touched(batch), batch.select(*ACCOUNT_KEY).distinct()
+            with cached(keys), cached(self.winners.look_up(keys, touched, batch)) as earlier:
+                first_revised = keys.join(earlier, list(ACCOUNT_KEY), "left_anti")
+                added = _standing(winning_revisions(earlier.unionByName(batch)))
+                taken_back = (
+                    self.originals.look_up(first_revised, touched, added)
+                    .unionByName(_standing(earlier))
+                    .withColumns({name: -F.col(name) for name in _TOTALS})
+                )
+                self.totals.replace(_add_up(self.totals.read(), added, taken_back), batch=batch_id)
+            self.totals.expire()
+        self.winners.append(winning_revisions(batch))
 
 
 def _contributions(accounts: DataFrame) -> DataFrame:

@@ -64,15 +64,28 @@ def test_an_unpartitioned_table_has_no_partitions_to_replace(spark, table):
         table.replace_partitions(spark.range(1), F.col("id"), ["0"])
 
 
-def test_a_view_shows_the_version_that_it_was_registered_with(spark, table):
+def test_a_view_follows_every_later_write(spark, table):
     table.replace(spark.range(2), F.col("id"))
     table.register("numbers")
-    table.replace(spark.range(0), F.col("id"))
     assert ids(spark.table("numbers")) == [0, 1]
-    table.register("numbers")
+    Table(spark, table.path).replace_partitions(spark.range(5, 6), F.col("id"), ["1", "5"])
+    assert ids(spark.table("numbers")) == [0, 5]
+    table.replace(spark.range(0), F.col("id"))
     assert ids(spark.table("numbers")) == []
 
 
+def test_a_job_expires_only_what_it_wrote_itself(spark, table, monkeypatch):
+    earlier_run = table.replace(spark.range(1), F.col("id"))
+    monkeypatch.setattr(files, "_own_folders", set())
+    own = [table.replace(spark.range(2), F.col("id")) for _ in range(2)]
+    newest = table.replace_partitions(spark.range(1, 2), F.col("id"), ["1"])
+    table.expire(keep=1)
+    left = [[Path(f).exists() for f in table.folders(v)] for v in (earlier_run, *own, newest)]
+    assert left == [[True], [False, False], [True, False], [True, True]]
+    with pytest.raises(PermissionError):
+        files.remove_own(spark, table.path)
+
+
 def test_superseded_folders_are_listed_but_kept(spark, table):
     oldest, *_ = (table.replace(spark.range(1)) for _ in range(3))
     assert table.unused_folders(keep=2) == table.folders(oldest)
