@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_month
 from cohortlens.operators.attribution import (
     TOUCH_KEY,
     daily_touches,
+    joinable_events,
     named_events,
     with_recent_touches,
 )
@@ -24,13 +25,14 @@ from cohortlens.portfolio import (
     FIRST_DAY,
     LOG_DAY,
     LOG_TIME,
+    RUN_DATE,
     UNKNOWN,
 )
 from cohortlens.sources.readers import Source, read_accounts, read_channel_log
 
-# The event that wins its day, as an aggregate: newest first, null times last, then by channel.
-_WINNER = f"""min(struct({LOG_TIME} IS NULL AS untimed,
-                         TIMESTAMP_NTZ '1970-01-01' - {LOG_TIME} AS age, {CHANNEL}, {LOG_TIME}))"""
+# The order in which events win their day: newest first, null times last, then by channel.
+_PRECEDENCE = f"isnull({LOG_TIME}), TIMESTAMP_NTZ '1970-01-01' - {LOG_TIME}, {CHANNEL}"
+_WINNER = f"min(struct({_PRECEDENCE}, {LOG_TIME}))"
 
 
 def _conversions(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,16 +63,16 @@ def attribution_coverage(spark: SparkSession, source: Source) -> DataFrame:
         F.expr(f"{_WINNER}.{CHANNEL} AS smallest"),
         F.expr(f"max(struct({LOG_TIME}, {CHANNEL})).{CHANNEL} AS largest"),
     )
-    customers = log.selectExpr(CUSTOMER, "true AS logged").distinct()
+    on_the_day = f"""CASE WHEN smallest != largest THEN 'tied'
+                          WHEN smallest = '{UNKNOWN}' THEN 'unnamed_channel' ELSE 'attributed' END"""
+    entries = f"collect_list(struct({CONVERTED}, {on_the_day})) FILTER (WHERE isnotnull({CONVERTED}))"
+    # The calendar bounds a customer's days.
+    customers = days.groupBy(CUSTOMER).agg(F.expr(f"map_from_entries({entries}) AS logged"))
     outcome = f"""CASE WHEN {CUSTOMER} IS NULL THEN 'no_customer'
                        WHEN logged IS NULL THEN 'never_logged'
-                       WHEN smallest IS NULL THEN 'other_day_only'
-                       WHEN smallest != largest THEN 'tied'
-                       WHEN smallest = '{UNKNOWN}' THEN 'unnamed_channel'
-                       ELSE 'attributed' END AS outcome"""
+                       ELSE coalesce(logged[{CONVERTED}], 'other_day_only') END AS outcome"""
     return (
         _conversions(spark, source)
-        .join(days, list(ACCOUNT_KEY), "left")
         .join(customers, CUSTOMER, "left")
         .groupBy(cohort_month(CONVERTED).alias(COHORT), F.expr(outcome))
         .agg(F.sum("accounts").alias("cl"))
@@ -127,3 +129,34 @@ def channel_conversion_rate(spark: SparkSession, source: Source) -> DataFrame:
         )
         .selectExpr("*", "100 * within_7_days / customer_days AS conversion_pct")
     )
+
+
+def time_to_conversion(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """The share of each first channel's prospects that hold a card so many days later.
+
+    This is the Kaplan-Meier estimate: prospects who have not converted by ``run_date`` count only
+    for as long as they have been observed. Those who held a card before their first event are not
+    prospects. A channel has a row for each wait after which some of its prospects converted.
+    """
+    entries = (
+        joinable_events(read_channel_log(spark, source))
+        .where(F.col(LOG_DAY) <= run_date)
+        .groupBy(CUSTOMER)
+        .agg(F.expr(f"min(struct({LOG_DAY}, {_PRECEDENCE})) AS first"))
+        .select(CUSTOMER, f"first.{LOG_DAY}", f"first.{CHANNEL}")
+    )
+    converted = read_accounts(spark, source).where(F.col(CONVERTED) <= run_date)
+    first_cards = converted.groupBy(CUSTOMER).agg(F.min(CONVERTED).alias(CONVERTED))
+    wait = F.datediff(F.coalesce(CONVERTED, F.lit(run_date)), LOG_DAY)
+    by_wait = f"PARTITION BY {CHANNEL} ORDER BY wait_days"
+    still_waiting = F.product(F.expr("1 - conversions / at_risk")).over(
+        Window.partitionBy(CHANNEL).orderBy("wait_days")
+    )
+    return (
+        entries.join(first_cards, CUSTOMER, "left")
+        .groupBy(CHANNEL, wait.alias("wait_days"))
+        .agg(F.count("*").alias("leaving"), F.count(CONVERTED).alias("conversions"))
+        .selectExpr(CHANNEL, "wait_days", f"sum(leaving) OVER ({by_wait} DESC) at_risk", "conversions")
+        .where("wait_days >= 0 AND conversions > 0")
+        .withColumn("converted_pct", 100 * (1 - still_waiting))
+    )

@@ -79,7 +79,7 @@ def time_to_heavy_use(spark: SparkSession, source: Source) -> DataFrame:
 def limit_deciles(spark: SparkSession, source: Source) -> DataFrame:
     """Utilization and delinquency by exact decile of the limit; equal limits share a decile."""
     measures = [CLIENTS, UNROUNDED_D30, UNROUNDED_OVER30]
-    per_limit = totals(load_base(spark, source), [SEGMENT, LIMIT], measures)
+    per_limit = checkpointed(totals(load_base(spark, source), [SEGMENT, LIMIT], measures))
     decile = F.expr(f"int(1 + 10 * {ROWS.name}_before div {ROWS.name}_total) AS decile")
     deciles = (
         running_totals(per_limit, [SEGMENT], LIMIT, [ROWS.name])

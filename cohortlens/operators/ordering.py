@@ -73,6 +73,36 @@ def running_totals(
     )
 
 
+def cumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_through``, the sum over a key's rows up to this one, and ``<amount>_total``.
+
+    Unlike :func:`running_totals` this takes any ``order`` without ties, and however its values are
+    spread, the blocks are even. Keys and amounts are not null.
+    """
+    blocked = _in_range_blocks(rows, *keys, *order)
+    whole_key = Window.partitionBy(*keys)
+    sums = blocked.groupBy(*keys, _BLOCK).agg(*(F.sum(a).alias(a) for a in amounts))
+    offsets = sums.select(
+        *keys,
+        _BLOCK,
+        *((F.sum(a).over(whole_key.orderBy(_BLOCK)) - F.col(a)).alias(f"_{a}") for a in amounts),
+        *(F.sum(a).over(whole_key).alias(f"{a}_total") for a in amounts),
+    )
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    return (
+        blocked.join(offsets, [*keys, _BLOCK])
+        .withColumns({f"{a}_through": F.sum(a).over(in_block) + F.col(f"_{a}") for a in amounts})
+        .drop(_BLOCK, *(f"_{a}" for a in amounts))
+    )
+
+
+def _in_range_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Range boundaries differ between evaluations, so the blocks are fixed before they are used."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))
+
+
 def chain_events(events: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:
     """Each distinct event with its ``position`` in its key, from 1, and that key's ``next_time``.
 
@@ -96,10 +126,7 @@ def _chain(events: DataFrame, keys: Sequence[str], time: str, tiebreak: str) ->
 
 
 def _chain_in_blocks(events: DataFrame, keys: Sequence[str], time: str, tiebreak: str) -> DataFrame:
-    # Range boundaries differ between evaluations, so the blocks are fixed before they are used.
-    blocked = checkpointed(
-        events.repartitionByRange(*keys, time, tiebreak).withColumn(_BLOCK, F.spark_partition_id())
-    )
+    blocked = _in_range_blocks(events, *keys, time, tiebreak)
     by_block = Window.partitionBy(*keys).orderBy(_BLOCK)
     seams = (
         blocked.groupBy(*keys, _BLOCK)
@@ -129,11 +156,10 @@ def exact_medians(
 
     Spark's own median gathers all of a group's values in one task. Here ``block_sizes``, the
     ``count`` of values per key and magnitude ``block``, tells the one or two blocks that hold the
-    middle, and only the distinct values in those are sorted. The caller passes the sizes in
-    because it can usually count them in a scan that it makes anyway.
+    middle, and only the distinct values in those are sorted, by as many tasks as it takes. The
+    caller passes the sizes in because it can usually count them in a scan that it makes anyway.
     """
     whole_key = f"PARTITION BY {', '.join(keys)}"
-    within_block = f"{whole_key}, block ORDER BY {value}"
     holds_middle = "2 * (before + count) >= total AND 2 * before <= total"
     middle_blocks = checkpointed(
         block_sizes.selectExpr(
@@ -145,11 +171,11 @@ def exact_medians(
         .selectExpr(*keys, "block", "before AS offset", "total")
     )
     blocked = rows.where(f"{value} IS NOT NULL").withColumn("block", magnitude_block(value))
+    candidates = join_small(blocked, middle_blocks, [*keys, "block"])
+    histogram = candidates.groupBy(*keys, "block", "offset", "total", value).count()
     return (
-        join_small(blocked, middle_blocks, [*keys, "block"])
-        .groupBy(*keys, "block", "offset", "total", value)
-        .count()
-        .selectExpr("*", f"offset + sum(count) OVER ({within_block}) - count AS before")
+        cumulate(histogram, [*keys, "block"], [value], ["count"])
+        .selectExpr("*", "offset + count_through - count AS before")
         .where(holds_middle)
         .groupBy(*keys)
         .agg(F.avg(value).alias("median"))

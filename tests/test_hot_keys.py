@@ -10,6 +10,7 @@ from cohortlens.jobs import JOBS
 from cohortlens.operators import skew
 from cohortlens.operators.ordering import (
     chain_events,
+    cumulate,
     exact_medians,
     magnitude_block,
     running_totals,
@@ -104,6 +105,16 @@ def test_running_totals_equal_one_window(spark):
     assert_equal_in_spark(running_totals(histogram, ["key"], "value", ["n"]), expected)
 
 
+def test_cumulating_in_blocks_equals_one_window(rows):
+    keyed = rows.dropna().selectExpr("least(key, 9) AS key", "string(id) AS name", "id % 7 AS n")
+    expected = keyed.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY key ORDER BY name) AS n_through",
+        "sum(n) OVER (PARTITION BY key) AS n_total",
+    )
+    assert_equal_in_spark(cumulate(keyed, ["key"], ["name"], ["n"]), expected)
+
+
 def test_medians_equal_the_built_in_one(spark):
     numbers = spark.range(20_000).selectExpr(
         "if(id % 3 = 0, 0, int(sqrt(id))) AS key",
