@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -18,7 +18,9 @@ from cohortlens.plans.refresh import refresh_marts
 from cohortlens.plans.revisions import revise_marts
 from cohortlens.session import build_session
 from cohortlens.sources.documents import stream_document
-from cohortlens.sources.readers import parquet_path, read_accounts
+from cohortlens.sources.readers import NamedTables, parquet_path, read_accounts
+from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.store import Table
 from cohortlens.streaming import channels, cohorts
 from cohortlens.streaming.runner import read_landing
 
@@ -37,6 +39,7 @@ STREAMS = {
 
 _HELP = {
     "--source": "folder of <table>.parquet, or catalog:<database>",
+    "--table": "TABLE=NAME: read one source table under its full name in the catalog",
     "--target": "folder that the job keeps its tables in",
     "--marts": "folder of the seven stored marts",
     "--output": "folder to write to",
@@ -57,6 +60,8 @@ _PARSERS: dict[type, Callable[[str], Any]] = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv)
+    if getattr(arguments, "table", None):
+        arguments.source = NamedTables(dict(arguments.table), arguments.source)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cohortlens").setLevel(logging.INFO)
     return arguments.command(arguments) or 0
@@ -76,9 +81,9 @@ def _revise(args: Namespace) -> None:
 
 
 def _snapshot(args: Namespace) -> None:
-    """Export the offline snapshot from stored marts."""
-    marts = publish.read_marts(build_session(), args.marts)
-    publish.publish_snapshot(marts, args.output, args.as_of)
+    """Export the offline snapshot from stored marts, as a folder or as one JSON file."""
+    write = publish.publish_snapshot_file if args.one_file else publish.publish_snapshot
+    write(publish.read_marts(build_session(), args.marts), args.output, args.as_of)
 
 
 def _payload(args: Namespace) -> None:
@@ -100,6 +105,12 @@ def _reconcile(args: Namespace) -> int:
     return 1 if unbalanced else 0
 
 
+def _unused(args: Namespace) -> None:
+    """Print the folders of a stored table that its newest versions no longer need."""
+    for folder in Table(build_session(), args.folder).unused_folders(args.keep):
+        print(folder)
+
+
 def _run(args: Namespace) -> None:
     """Run any batch job, and show or save its result."""
     job = JOBS[args.job]
@@ -131,7 +142,7 @@ def _list(_args: Namespace) -> None:
     """Name the batch and streaming jobs."""
     for name, job in (JOBS | {name: job for name, (job, _) in STREAMS.items()}).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
-        print(f"{'run' if name in JOBS else 'stream':7}{name:32}{summary}")
+        print(f"{'run' if name in JOBS else 'stream':7}{name:32} {summary}")
 
 
 def _job_options(job: Callable[..., Any], settings: Sequence[str]) -> dict[str, Any]:
@@ -149,6 +160,13 @@ def _job_options(job: Callable[..., Any], settings: Sequence[str]) -> dict[str,
     return options
 
 
+def _table_name(setting: str) -> tuple[str, str]:
+    table, _, name = setting.partition("=")
+    if table not in SCHEMAS or not name:
+        raise ArgumentTypeError(f"expected TABLE=NAME, with one of {', '.join(SCHEMAS)}")
+    return table, name
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cohortlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -158,6 +176,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=action)
         for folder in folders:
             added.add_argument(folder, required=True, help=_HELP[folder])
+        if "--source" in folders:
+            added.add_argument("--table", action="append", type=_table_name, help=_HELP["--table"])
         return added
 
     refresh = command(_refresh, "--source", "--target")
@@ -169,6 +189,7 @@ def _parser() -> ArgumentParser:
 
     snapshot = command(_snapshot, "--marts", "--output")
     snapshot.add_argument("--as-of", required=True, type=date.fromisoformat)
+    snapshot.add_argument("--one-file", action="store_true", help="take --output as a file")
 
     payload = command(_payload, "--marts", "--output")
     payload.add_argument("--partial", nargs="*", default=publish.PARTIAL_COHORTS, metavar="COHORT")
@@ -176,6 +197,10 @@ def _parser() -> ArgumentParser:
     command(_document, "--payload")
     command(_reconcile, "--source", "--marts")
 
+    unused = command(_unused)
+    unused.add_argument("folder", help="folder of one stored table")
+    unused.add_argument("--keep", default=2, type=int, help="how many versions stay readable")
+
     run = command(_run, "--source")
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("--target", help=_HELP["--target"])

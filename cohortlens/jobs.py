@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cohortlens.analysis import channels, delinquency, drilldown, sketches, trends, usage
+from cohortlens.analysis import channels, cutoffs, delinquency, drilldown, sketches, trends, usage
 from cohortlens.audits import accounts, labels, reconciliation
 from cohortlens.models import (
     bootstrap,
@@ -19,7 +19,18 @@ from cohortlens.models import (
     rule_proposals,
     segments,
 )
-from cohortlens.plans import base, ingest, marts, refresh, revisions, steps, views
+from cohortlens.plans import (
+    base,
+    catalog,
+    ingest,
+    late_events,
+    marts,
+    refresh,
+    revisions,
+    steps,
+    suppression,
+    views,
+)
 from cohortlens.streaming import backfill
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -36,6 +47,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh.refresh_marts,
         refresh.dashboard_payload,
         refresh.export_snapshot,
+        refresh.snapshot_document,
+        catalog.publish_catalog_marts,
+        suppression.suppress_small_cells,
         views.policy_records,
         views.nest_policy_dimensions,
         views.nest_policy_pairs,
@@ -49,6 +63,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.raw_feeds_to_channel_mart,
         revisions.merge_revisions,
         revisions.incremental_mart_refresh,
+        late_events.incremental_channel_mart_refresh,
         revisions.restatement_diff,
         revisions.account_history,
         revisions.policy_summary_as_of,
@@ -67,6 +82,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         channels.lookback_attribution,
         channels.attribution_model_comparison,
         channels.channel_conversion_rate,
+        channels.time_to_conversion,
         drilldown.portfolio_rollup,
         drilldown.attribute_cube,
         usage.utilization_curve,
@@ -81,6 +97,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         delinquency.policy_excess_delinquency,
         delinquency.overdue_concentration,
         delinquency.immature_cohort_projection,
+        cutoffs.credit_cutoff_backtest,
         trends.cohort_trend,
         trends.repeat_conversions,
         trends.daily_volume_alerts,

@@ -8,11 +8,12 @@ seven marts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.measures import (
     CLIENTS,
@@ -198,9 +199,27 @@ def next_run(spark: SparkSession, location: str) -> int:
     return 1 + sum(version.number for version in versions if version)
 
 
-def write_mart(rows: DataFrame, location: str, mart: Mart, **notes: Any) -> Version:
-    """Create or fully replace a stored mart."""
-    return mart_table(rows.sparkSession, location, mart).replace(rows, **notes)
+def write_mart(
+    rows: DataFrame, location: str, mart: Mart, by_cohort: bool = False, **notes: Any
+) -> Version:
+    """Create or fully replace a stored mart, noting its size. By default it is a run of its own."""
+    spark, written = rows.sparkSession, Observation()
+    if "run" not in notes:
+        notes["run"] = next_run(spark, location)
+    rows, partition = (rows.hint("rebalance", COHORT), F.col(COHORT)) if by_cohort else (rows, None)
+    counted = rows.observe(written, F.expr("count(*) AS rows"), F.expr("nvl(sum(cl), 0) AS cl"))
+    notes["size"] = lambda: written.get
+    return mart_table(spark, location, mart).replace(counted, partition, **notes)
+
+
+def replace_cohorts(
+    rows: DataFrame, location: str, mart: Mart, cohorts: Collection[str], **notes: Any
+) -> Version:
+    """Replace some cohorts of a stored mart. One that was stored in a piece is split first."""
+    table = mart_table(rows.sparkSession, location, mart)
+    if not (stored := table.current()).is_partitioned:
+        write_mart(table.read(), location, mart, by_cohort=True, **stored.notes)
+    return table.replace_partitions(rows.hint("rebalance", COHORT), F.col(COHORT), cohorts, **notes)
 
 
 def read_mart(spark: SparkSession, location: str, mart: Mart) -> DataFrame:
@@ -209,7 +228,7 @@ def read_mart(spark: SparkSession, location: str, mart: Mart) -> DataFrame:
 
 
 def register_marts(spark: SparkSession, location: str, database: str) -> None:
-    """Make the stored marts queryable as ``<database>.<mart>``, as they are now."""
+    """Make the stored marts queryable as ``<database>.<mart>``, now and after later writes."""
     for mart in MARTS:
         mart_table(spark, location, mart).register(f"{database}.{mart.name}")
 

@@ -1,7 +1,7 @@
 """From the stored marts to the JSON that the dashboard loads.
 
 The *payload* is the single document of the live dashboard. The *snapshot* is its offline form: a
-file set per section, with the channel overlay and the cohort list already worked in.
+file set per section or one file, with the channel overlay and the cohort list already worked in.
 """
 
 from __future__ import annotations
@@ -47,6 +47,18 @@ SECTIONS = {
 }
 COHORT_SECTION = "all_safras"
 
+# The sections of the snapshot as one document, in their order there.
+SNAPSHOT_SHAPES = {
+    "macro": OBJECT,
+    "pol_data": LIST,
+    COHORT_SECTION: LIST,
+    "cross_data": OBJECT,
+    "cluster_data": OBJECT,
+    "canal_cluster": OBJECT,
+    "canal_dim_data": OBJECT,
+    "canal_cross_data": OBJECT,
+}
+
 # The cohorts that the live dashboard flags as incomplete, unless it is given others.
 PARTIAL_COHORTS = ("2026-04", "2026-05")
 
@@ -64,8 +76,10 @@ def read_marts(spark: SparkSession, location: str) -> MartRows:
     tables = {mart: mart_table(spark, location, mart) for mart in MARTS}
     versions = {mart: table.current() for mart, table in tables.items()}
     runs = {mart.name: version.notes.get("run") for mart, version in versions.items()}
-    if len(set(runs.values())) > 1:
-        raise MixedRunsError(f"the marts in {location} come from different runs: {runs}")
+    if None in runs.values() or len(set(runs.values())) > 1:
+        raise MixedRunsError(
+            f"the marts in {location} do not come from one run: {runs}; refresh with --rebuild"
+        )
     return {mart: tables[mart].read(version=versions[mart]) for mart in MARTS}
 
 
@@ -82,11 +96,54 @@ def publish_payload(
 
 def publish_snapshot(marts: MartRows, output: str, as_of: date, **notes: Any) -> Version:
     """Replace the offline snapshot, flagging the cohorts that are incomplete on ``as_of``."""
+    entries = _snapshot_entries(marts, as_of)
+    return documents.export_json(entries, output, SECTIONS, as_of=str(as_of), **notes)
+
+
+def publish_snapshot_file(marts: MartRows, path: str, as_of: date) -> None:
+    """Replace the file at ``path`` by the whole snapshot, safe to embed in a script element."""
+    documents.write_file(checkpointed(_snapshot_entries(marts, as_of)), SNAPSHOT_SHAPES, path)
+
+
+def _snapshot_entries(marts: MartRows, as_of: date) -> DataFrame:
     sections = _sections(marts, partial_by_calendar(F.col(COHORT), as_of), overlay=True)
     sections[COHORT_SECTION] = views.cohort_list(marts[POLICY_SUMMARY]).selectExpr(
         f"{COHORT} AS entry_key", "pos", f"""'"' || {COHORT} || '"' AS body"""
     )
-    return documents.export_json(_stack(sections), output, as_of=str(as_of), **notes)
+    return _stack(sections)
+
+
+def describe_snapshot_file(spark: SparkSession, path: str) -> DataFrame:
+    """Control figures for each entry of a snapshot file, computed from that file alone."""
+    record = "map<string, string>"
+    names = f"array({', '.join(map(repr, TUPLE_FIELDS))})"
+    tuples = "flatten(map_values(from_json(body, 'map<string, array<array<string>>>')))"
+    items = f"""CASE
+        WHEN section = '{COHORT_SECTION}' THEN array()
+        WHEN section = 'pol_data' THEN array(from_json(body, '{record}'))
+        WHEN section = 'macro' THEN map_values(from_json(body, 'map<string, {record}>'))
+        WHEN section = 'canal_cluster' THEN from_json(body, 'array<{record}>')
+        WHEN section LIKE '%cross_data' THEN transform({tuples}, t -> map_from_arrays({names}, t))
+        ELSE flatten(map_values(from_json(body, 'map<string, array<{record}>>'))) END"""
+    labels = "'s', 'p', 'sf', 'val', 'val1', 'val2', 'cl', 'parcial'"
+    percentages = f"item -> map_values(map_filter(item, (name, value) -> name NOT IN ({labels})))"
+    record_key = "concat_ws('||', items[0].s, items[0].p, items[0].sf)"
+    return (
+        documents.read_file(spark, path, SNAPSHOT_SHAPES)
+        .selectExpr("*", f"{items} AS items", f"flatten(transform(items, {percentages})) AS shown")
+        .selectExpr(
+            "section",
+            f"""coalesce(entry_key, if(section = 'pol_data', {record_key}, btrim(body, '"')))
+                AS outer_key""",
+            "section_no",
+            "pos",
+            "bigint(size(items)) AS record_count",
+            "aggregate(items, 0L, (total, item) -> total + bigint(item.cl)) AS cl_total",
+            "bigint(size(shown) - size(array_compact(shown))) AS null_measures",
+            "aggregate(shown, 0D, (total, one) -> total + nvl(abs(double(one)), 0)) measure_total",
+            "if(section = 'pol_data', boolean(items[0].parcial), NULL) AS parcial",
+        )
+    )
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

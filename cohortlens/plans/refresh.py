@@ -11,12 +11,10 @@ import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.plans import publish
 from cohortlens.plans.base import load_base
@@ -29,6 +27,11 @@ from cohortlens.sources.workspace import checkpointed, output_folder
 
 logger = logging.getLogger(__name__)
 
+_REPORT = (
+    "section string, mart string, built_in_attempt int, published_in_attempt int, "
+    "mart_rows bigint, cl_total bigint, entries bigint"
+)
+
 
 def store_marts(
     spark: SparkSession, source: Source, location: str, marts: Sequence[Mart] = MARTS, **notes: Any
@@ -69,9 +72,11 @@ class Refresh:
     def run(self, source: Source, rebuild: bool = False) -> None:
         """Do whatever is left for this run date; with ``rebuild``, do all of it afresh.
 
-        If a mart fails, the error is raised and the previous snapshot stays published.
+        If a mart fails, the error is raised and the previous snapshot stays published. So is a
+        ``MixedRunsError`` if the date is finished but other jobs have since rewritten some marts.
         """
         if not rebuild and self.published() and not self._unpublished():
+            publish.read_marts(self.spark, self.location)
             logger.info("the refresh of %s is already finished", self.run_date)
             return
         notes = self.build(source, MARTS, rebuild)
@@ -98,24 +103,12 @@ class Refresh:
         snapshot = self.published()
         if snapshot is None:
             raise FileNotFoundError(f"the refresh of {self.run_date} is not finished")
-        published, sections, counted = snapshot.notes, [], []
+        published, rows = snapshot.notes, []
         for section, mart in publish.SECTIONS.items():
-            version = self.tables[mart].latest(run=published["run"])
-            sections.append((section, mart.name, version.notes["attempt"], published["attempt"]))
-            counted += [
-                self.tables[mart].read(version=version).selectExpr(f"'{section}'", "1", "cl", "0"),
-                self.snapshot.read([section], snapshot).selectExpr(f"'{section}'", "0", "0L", "1"),
-            ]
-        sizes = ["mart_rows", "cl_total", "entries"]
-        measured = (
-            reduce(DataFrame.union, counted)
-            .toDF("section", *sizes)
-            .groupBy("section")
-            .agg(*(F.sum(size).alias(size) for size in sizes))
-        )
-        schema = "section string, mart string, built_in_attempt int, published_in_attempt int"
-        listed = literal_rows(self.spark, schema, sections)
-        return listed.join(measured, "section", "left").fillna(0)
+            built = self.tables[mart].latest(run=published["run"], run_date=str(self.run_date)).notes
+            sizes = built["size"]["rows"], built["size"]["cl"], published["entries"][section]
+            rows.append((section, mart.name, built["attempt"], published["attempt"], *sizes))
+        return literal_rows(self.spark, _REPORT, rows)
 
     def _unpublished(self) -> dict[Mart, dict[str, Any]]:
         """The marts, with their notes, of the newest run, if it is ours and has not published."""
@@ -156,3 +149,14 @@ def export_snapshot(
     marts = publish.read_marts(spark, f"{folder}/marts")
     publish.publish_snapshot(marts, f"{folder}/snapshot", as_of)
     return publish.read_snapshot(spark, f"{folder}/snapshot")
+
+
+def snapshot_document(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Store the marts, write the snapshot as the one file ``snapshot.json``, and check it."""
+    folder = output_folder(spark, target)
+    store_marts(spark, source, f"{folder}/marts")
+    marts = publish.read_marts(spark, f"{folder}/marts")
+    publish.publish_snapshot_file(marts, f"{folder}/snapshot.json", as_of)
+    return publish.describe_snapshot_file(spark, f"{folder}/snapshot.json")

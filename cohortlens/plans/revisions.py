@@ -12,7 +12,6 @@ from cohortlens.functions.cohorts import cohort_month, partial_by_calendar
 from cohortlens.operators.aggregate import totals
 from cohortlens.operators.prepare import enrich, in_cohorts
 from cohortlens.operators.revisions import (
-    accounts_as_of,
     apply_revisions,
     both_versions,
     keyed,
@@ -27,8 +26,11 @@ from cohortlens.plans.marts import (
     Mart,
     mart_table,
     next_run,
+    replace_cohorts,
     sum_cells,
+    write_mart,
 )
+from cohortlens.plans.publish import MixedRunsError
 from cohortlens.portfolio import ACCOUNT_KEY, CHANNEL, COHORT, CONVERTED, LOG_DAY, POLICY
 from cohortlens.sources.readers import (
     Source,
@@ -62,8 +64,8 @@ def policy_summary_as_of(
     spark: SparkSession, source: Source, moment: datetime = datetime(2026, 6, 10)
 ) -> DataFrame:
     """The policy summary as a refresh at a past moment would have published it."""
-    history = version_history(read_accounts(spark, source), read_revisions(spark, source))
-    accounts = accounts_as_of(history, moment)
+    known = read_revisions(spark, source).where(f"revised_at <= TIMESTAMP_NTZ '{moment}'")
+    accounts = apply_revisions(read_accounts(spark, source), known)
     return POLICY_SUMMARY.from_base(enrich(accounts, read_rules(spark, source)))
 
 
@@ -72,9 +74,14 @@ def revise_marts(
 ) -> list[str]:
     """Rebuild only the cohorts of stored marts that revisions touch, and return those cohorts.
 
-    A mart that is missing is first built from the unrevised accounts, and one that was stored in
-    a single piece is first split by cohort.
+    A mart that is missing is first built from the unrevised accounts. The marts become one new
+    run, so those that are there must go back to one and the same full build.
     """
+    stored = {mart: mart_table(spark, location, mart).latest() for mart in marts}
+    run = next_run(spark, location)
+    builds = {v.notes.get("build", v.notes.get("run")) for v in stored.values() if v} or {run}
+    if len(builds) > 1:
+        raise MixedRunsError(f"the marts in {location} come from different builds: {builds}")
     revisions = read_revisions(spark, source)
     touched = touched_cohorts(revisions)
     groups = {group for mart in marts for group in mart.groups}
@@ -85,15 +92,11 @@ def revise_marts(
         log = in_cohorts(read_channel_log(spark, source), touched, LOG_DAY)
     cells = checkpointed(sum_cells(enrich(accounts, rules, log), marts))
 
-    run = next_run(spark, location)
+    (build,) = builds
     for mart in marts:
-        table = mart_table(spark, location, mart)
-        stored = table.latest()
-        if not (stored and stored.is_partitioned):
-            whole = table.read() if stored else mart.from_source(spark, source)
-            table.replace(whole.hint("rebalance", COHORT), F.col(COHORT))
-        rebuilt = mart.from_cells(cells).hint("rebalance", COHORT)
-        table.replace_partitions(rebuilt, F.col(COHORT), touched, run=run)
+        if not stored[mart]:
+            write_mart(mart.from_source(spark, source), location, mart, by_cohort=True, run=build)
+        replace_cohorts(mart.from_cells(cells), location, mart, touched, run=run, build=build)
     return touched
 
 

@@ -1,21 +1,22 @@
 """JSON sinks for *entries*: rows of ``section``, ``entry_key``, ``pos`` and a JSON ``body``.
 
 A section is either a list, whose entries are ordered by ``pos``, or an object keyed by
-``entry_key``. Both sinks write UTF-8 text in parallel and replace what was there as a whole.
+``entry_key``. The sinks write UTF-8 text in parallel and replace what was there as a whole.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.sources import files
 from cohortlens.sources.readers import literal_rows
 from cohortlens.sources.store import Table, Version
+from cohortlens.sources.workspace import checkpointed, shared_folder
 
 LIST = "[]"
 OBJECT = "{}"
@@ -44,12 +45,17 @@ def json_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, format="text")
 
 
-def export_json(entries: DataFrame, path: str, **notes: Any) -> Version:
-    """Write a folder per section, with a line ``{"key": ..., "pos": ..., "value": ...}`` each."""
+def export_json(entries: DataFrame, path: str, counted: Iterable[str], **notes: Any) -> Version:
+    """Write a folder per section, with a line ``{"key": ..., "pos": ..., "value": ...}`` each.
+
+    The version notes the number of ``entries`` in each of the ``counted`` sections.
+    """
     key = json_string("entry_key")
     line = F.format_string('{"key":%s,"pos":%d,"value":%s}', key, "pos", "body")
-    lines = entries.select(line.alias("value"), "section")
-    return json_table(entries.sparkSession, path).replace(lines, "section", **notes)
+    counts = (F.count_if(F.col("section") == name).alias(name) for name in counted)
+    lines = entries.select(line.alias("value"), "section").observe(written := Observation(), *counts)
+    table = json_table(entries.sparkSession, path)
+    return table.replace(lines, "section", entries=lambda: written.get, **notes)
 
 
 def read_export(table: Table, version: Version, section: str, value_type: str) -> DataFrame:
@@ -64,6 +70,54 @@ def write_document(entries: DataFrame, sections: Mapping[str, str], path: str) -
     ``sections`` gives each section's shape, ``LIST`` or ``OBJECT``, in document order. A section
     without entries is written empty. ``entries`` is read more than once.
     """
+    return json_table(entries.sparkSession, path).replace(_document_lines(entries, sections))
+
+
+def write_file(entries: DataFrame, sections: Mapping[str, str], path: str) -> None:
+    """Like :func:`write_document`, but join the parts into the one file ``path``.
+
+    Every ``<`` is written as an escape, so that no text can end a script element around the file.
+    """
+    spark = entries.sparkSession
+    folder = files.new_folder(shared_folder(spark))
+    escaped = F.replace("value", F.lit("<"), F.lit("\\u003c"))
+    try:
+        _document_lines(entries, sections).select(escaped).write.text(folder)
+        files.concatenate(spark, (f"{folder}/{n}" for n in files.list_names(spark, folder)), path)
+    finally:
+        files.remove_own(spark, folder)
+
+
+def read_file(spark: SparkSession, path: str, sections: Mapping[str, str]) -> DataFrame:
+    """The entries of such a file, with ``section_no``. Only those of a list have a ``pos``.
+
+    Each entry has a line of its own, so the file is read in parallel. The few lines that open the
+    sections tell which lines belong where.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = checkpointed(spark.read.text(path).select(place.alias("place"), "value"))
+    opens = F.col("value").rlike(r'\A[{,]"\w+":[\[{]\z')
+    starts = [F.struct(*map(F.lit, row.place)) for row in lines.where(opens).collect()]
+    if len(starts) != len(sections):
+        raise ValueError(f"{path} has {len(starts)} sections, not {len(sections)}")
+    number = sum((F.col("place") > start.cast(lines.dtypes[0][1])).cast("int") for start in starts)
+
+    member = r'(?s)\A,?+(?:("(?:[^"\\]++|\\.)*+"):)?(.*)'
+    key, body = (F.regexp_extract("value", member, group) for group in (1, 2))
+    entries = lines.where(~opens & ~F.col("value").rlike(r"\A[\]}]")).select(
+        F.lit(list(sections))[number - 1].alias("section"),
+        number.alias("section_no"),
+        F.get(F.from_json(F.format_string("[%s]", key), "array<string>"), 0).alias("entry_key"),
+        body.alias("body"),
+        "place",
+    )
+    position = F.row_number().over(Window.partitionBy("section").orderBy("place")) - 1
+    listed = entries.where("entry_key IS NULL").withColumn("pos", position)
+    keyed = entries.where("entry_key IS NOT NULL")
+    return listed.unionByName(keyed, allowMissingColumns=True).drop("place")
+
+
+def _document_lines(entries: DataFrame, sections: Mapping[str, str]) -> DataFrame:
     spark = entries.sparkSession
     frame = []
     for number, (name, (opening, closing)) in enumerate(sections.items(), start=1):
@@ -85,12 +139,12 @@ def write_document(entries: DataFrame, sections: Mapping[str, str], path: str) -
             "body",
         ).alias("value"),
     )
-    lines = (
+    return (
         literal_rows(spark, "number int, stage int, value string", frame)
         .unionByName(fragments, allowMissingColumns=True)
         .orderBy("number", "stage", "place")
+        .select("value")
     )
-    return json_table(spark, path).replace(lines.select("value"))
 
 
 def stream_document(spark: SparkSession, path: str) -> Iterator[bytes]:

@@ -42,6 +42,20 @@ def test_from_source_tables_to_the_dashboard(spark, tmp_path, capsys):
     run(f"revise --source {grown} {marts}")
     assert run(f"reconcile --source {grown} {marts}") == 0
     assert len(read_marts(spark, f"{tmp_path}/marts")) == 7
+    assert values(spark.table("dash.policy_summary"), "cl") == [(2,)]
+
+    run(f"snapshot {marts} --output {tmp_path}/data.json --as-of 2025-04-30 --one-file")
+    assert json.loads((tmp_path / "data.json").read_text())["all_safras"] == ["2025-04"]
+    capsys.readouterr()
+    run(f"unused {tmp_path}/marts/policy_summary --keep 1")
+    assert len(capsys.readouterr().out.split()) == 2
+
+
+def test_source_tables_may_have_names_of_their_own(spark, empty, tmp_path):
+    source = write_source(tmp_path, accounts=[account()] * 3)
+    spark.read.parquet(f"{source}/accounts.parquet").createOrReplaceTempView("cards_issued")
+    run(f"run segment_summary --source {empty} --table accounts=cards_issued --output {tmp_path}/out")
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "cl") == [(3,)]
 
 
 def test_a_job_takes_parameters_and_saves_its_result(spark, tmp_path):

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from cohortlens.plans import publish, views
-from cohortlens.plans.refresh import dashboard_payload
+from cohortlens.plans.refresh import dashboard_payload, snapshot_document
+from cohortlens.sources import files
 from cohortlens.sources.documents import json_table, stream_document
 from cohortlens.sources.readers import literal_rows
 from tests.support import account, assert_same_rows, event, records, run_sql, values, write_source
@@ -106,6 +107,50 @@ def test_awkward_text_survives_and_a_snapshot_replaces_the_last(spark, published
     assert record["value"] == json.loads(text)["pol_data"][0] | {"parcial": True}
 
 
+def figures_by_hand(document):
+    for number, (section, entries) in enumerate(document.items(), start=1):
+        for key, entry in enumerate(entries) if isinstance(entries, list) else entries.items():
+            pos, items = key, [entry]
+            if section == "pol_data":
+                key = f"{entry['s']}||{entry['p']}||{entry['sf']}"
+            elif section == "all_safras":
+                key, items = entry, []
+            else:
+                pos, items = None, entry if section == "canal_cluster" else list(entry.values())
+                items = sum(items, []) if section.endswith("_data") else items
+            items = [dict(zip(publish.TUPLE_FIELDS, i)) if isinstance(i, list) else i for i in items]
+            shown = [v for i in items for v in i.values() if v is None or isinstance(v, float)]
+            sums = len(items), sum(i["cl"] for i in items), shown.count(None)
+            total = pytest.approx(sum(abs(value or 0) for value in shown))
+            yield section, key, number, pos, *sums, total, items[0].get("parcial") if items else None
+
+
+def test_the_snapshot_as_one_file_replaces_the_last(spark, published, empty, tmp_path):
+    label = f"{AWKWARD}</script>"
+    awkward = write_source(
+        tmp_path / "source",
+        accounts=[account(rating_tc=label, tpv_d0=-50)],
+        channel_log=[event(1, "2025-04-10", "09:00", label)],
+    )
+    for source in (published[0], awkward, empty):
+        described = snapshot_document(spark, source, str(tmp_path))
+        text = (tmp_path / "snapshot.json").read_text("utf-8")
+        document, payload = json.loads(text), expected_document(source)
+        assert list(document) == list(publish.SNAPSHOT_SHAPES)
+        assert "<" not in text and (source != awkward or "💳" in text)
+        assert document["all_safras"] == sorted({record["sf"] for record in payload["pol_data"]})
+        for section in payload.keys() - {"pol_data", "cluster_data"}:
+            assert document[section] == payload[section]
+        assert values(described) == sorted(figures_by_hand(document), key=lambda row: row[:2])
+
+
+def test_a_failed_write_leaves_the_previous_file(spark, tmp_path):
+    (tmp_path / "snapshot.json").write_text("{}")
+    with pytest.raises(Exception, match="missing"):
+        files.concatenate(spark, [__file__, f"{tmp_path}/missing"], f"{tmp_path}/snapshot.json")
+    assert (tmp_path / "snapshot.json").read_text() == "{}"
+
+
 def test_the_overlay_creates_missing_keys_and_replaces_whole_lists(spark):
     name = views.CHANNEL_DIMENSION
     dimensions = literal_rows(

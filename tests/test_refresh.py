@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.audits.reconciliation import reconcile
 from cohortlens.plans import publish, refresh
-from cohortlens.plans.marts import CHANNEL_BY_PAIR, MARTS, write_mart
+from cohortlens.plans.marts import CHANNEL_BY_PAIR, MARTS, SEGMENT_SUMMARY, rebuild_mart, write_mart
 from cohortlens.plans.refresh import Refresh, refresh_marts
+from cohortlens.plans.revisions import incremental_mart_refresh, revise_marts
 from cohortlens.sources.readers import read_table
 from cohortlens.sources.schemas import SchemaError
 from tests.support import account, values, write_source
@@ -81,6 +82,26 @@ def test_a_rebuild_of_a_finished_date_resumes_too(spark, one_account, two_accoun
     assert (totals["segment_summary"], totals["channel_by_pair"]) == (2, 20)
 
 
+def test_marts_built_one_by_one_from_different_sources_are_refused(
+    spark, one_account, two_accounts, tmp_path
+):
+    for mart in MARTS:
+        source = one_account if mart is SEGMENT_SUMMARY else two_accounts
+        rebuild_mart(spark, source, str(tmp_path), mart)
+    with pytest.raises(publish.MixedRunsError):
+        publish.read_marts(spark, str(tmp_path))
+    with pytest.raises(publish.MixedRunsError):
+        revise_marts(spark, two_accounts, str(tmp_path))
+
+
+def test_a_finished_target_whose_marts_have_parted_says_so(spark, one_account, tmp_path):
+    report = values(refresh_marts(spark, one_account, str(tmp_path)))
+    incremental_mart_refresh(spark, one_account, f"{tmp_path}/marts")
+    with pytest.raises(publish.MixedRunsError, match="--rebuild"):
+        refresh_marts(spark, one_account, str(tmp_path))
+    assert values(refresh_marts(spark, one_account, str(tmp_path), rebuild=True)) == report
+
+
 def test_both_schemas_are_checked_before_anything_is_written(spark, one_account, tmp_path):
     tables = {t: read_table(spark, one_account, t) for t in ("accounts", "policy_rules")}
     tables["channel_log"] = read_table(spark, one_account, "channel_log").drop("dt_congrats")
