@@ -150,13 +150,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, counts and a digest of personal data of known shapes, and the spans of all."""
-    shaped = F.filter("spans", lambda span: ~span["discovered"])
-    by_kind = {kind: _of_kind(shaped, kind) for kind in personal_data.SHAPES}
+    kinds = personal_data.SHAPES
+    by_kind = F.concat(*(_of_kind("spans", kind) for kind in kinds))
+    shaped = F.filter(by_kind, lambda span: ~span["discovered"])
     return personal_data.find_personal_data(_texts(spark, folder)).documents.select(
         "doc_id",
-        *(_count(spans).alias(f"n_{kind}") for kind, spans in by_kind.items()),
-        _sha256(_listed(F.concat(*by_kind.values()))).alias("base_sha256"),
-        _listed("spans").alias("spans"),
+        *(_count(_of_kind(shaped, kind)).alias(f"n_{kind}") for kind in kinds),
+        _sha256(_listed(shaped)).alias("base_sha256"),
+        _listed(by_kind).alias("spans"),
     )
 
 
