@@ -118,10 +118,9 @@ class _Lexer:
 
     def _statement(self, token: re.Match[str], end: int) -> tuple[str, list[Constant], list, int]:
         """The name that a token assigns to, the value's parts, the ranges to lex again, the end."""
-        if token["password"]:
-            return "url.password", self._interpolated(*token.span("password"), True), [], token.end()
-        if token["element"]:
-            return token["element"], self._interpolated(*token.span("inner"), True), [], token.end()
+        if token["password"] or token["element"]:
+            value = self._interpolated(*token.span(token.lastgroup), quoted=True)
+            return token["element"] or "url.password", value, [], token.end()
         if token["option"]:
             return token["option"], *self._expression(token.end(), end)
 

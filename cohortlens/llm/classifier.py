@@ -142,7 +142,7 @@ def _examples(docs: DataFrame, sample: DataFrame, metadata: tuple, shards: int)
 def _descend_in_shards(
     examples: DataFrame, start: np.ndarray, training: Training, number: int
 ) -> DataFrame:
-    """Each shard's parameters after one more series of steps, which shrink from series to series."""
+    """Each shard's parameters after one more series of steps, each series smaller."""
 
     def descend(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")

@@ -33,7 +33,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all its lower neighbours, to the lowest of these."""
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     moved = join_small(edges, _lowest_neighbours(edges), ["node"])
-    return checkpointed(moved.select(attached.alias("node"), F.col("lowest").alias("root")).distinct())
+    return checkpointed(moved.select(attached, "lowest").toDF("node", "root").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Element:
 def parse(html: str) -> list[Element]:
     """The visible elements in page order, so parents before children. The first is the body."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     # What is left of a tag or comment that the page's end cuts off is not text.
     if not re.match(r"<[A-Za-z/!?]", builder.rawdata):
         builder.close()

@@ -259,4 +259,5 @@ def _declares_furniture(element: Element, in_article: bool) -> bool:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if attributes else ""
     words = set(map(str.lower, _NAME_WORD.findall(names)))
     is_header = element.tag == "header" or "header" in words
-    return bool(words & FURNITURE_WORDS) or (is_header and not (in_article or words & ARTICLE_WORDS))
+    heads_page = is_header and not in_article and not words & ARTICLE_WORDS
+    return heads_page or bool(words & FURNITURE_WORDS)

@@ -1,7 +1,7 @@
 """Finding personal data: known shapes seed lexical patterns, which discover other identifiers.
 
-An *instance* is a distinct string that could identify someone, and a *pattern* is the wording around
-a mention of one, such as ``call on <number>``. Patterns and instances form a graph over the whole
+An *instance* is a distinct string that could identify someone, and a *pattern* is the wording
+around a mention of one, such as ``call on <number>``. Patterns and instances form a graph over the
 corpus. Confidence flows from the seeds to their patterns, from these to new instances, and so on.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -88,7 +89,8 @@ def find_personal_data(
         f"mentions array<struct<{SPAN_FIELDS}, value: string, patterns: array<string>>>",
     )
     hashed = F.transform(
-        "found.mentions", lambda m: m.withField("instance", _instance(m["value"])).dropFields("value")
+        "found.mentions",
+        lambda m: m.withField("instance", _instance(m["value"])).dropFields("value"),
     )
     scanned = stored(
         docs.select(F.struct(*keep).alias("kept"), scan(whole_text("text")).alias("found")).select(
@@ -99,7 +101,9 @@ def find_personal_data(
 
     known = mentions.where(F.col("kind").isNotNull()).select("instance", "kind")
     if seeds is not None:
-        known = known.union(seeds.dropna(subset=["kind", "value"]).select(_instance("value"), "kind"))
+        known = known.union(
+            seeds.dropna(subset=["kind", "value"]).select(_instance("value"), "kind")
+        )
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     instances, patterns = bootstrap(checkpointed(edges), known, settings)
 
@@ -124,7 +128,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Put ``[EMAIL]``, ``[PHONE]`` and so on in place of each row's ``spans`` in its ``text``."""
 
     def kernel(texts: pa.Array, spans: pa.Array) -> list[list]:
-        ranges = ([(s["kind"], s["start"], s["end"]) for s in row or ()] for row in spans.to_pylist())
+        as_span = itemgetter("kind", "start", "end")
+        ranges = (list(map(as_span, row or ())) for row in spans.to_pylist())
         return [[mask(t.as_py(), r) if r else None for t, r in zip(texts, ranges, strict=True)]]
 
     masked = text_function(kernel, "text string")(whole_text("text"), F.col("spans"))

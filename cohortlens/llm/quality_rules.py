@@ -101,7 +101,8 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     is_menu = separators > F.greatest(F.lit(1), rules.max_separator_share * length)
     is_label = short & line.rlike(rf"(?i)^\W*+{_any_of(rules.navigation)}\b")
     is_notice = (length <= rules.notice_chars) & F.lower(line).rlike(_any_of(rules.boilerplate))
-    noisy = _occurrences(line, SYMBOLS + "!") > F.greatest(F.lit(1), rules.max_symbol_share * length)
+    symbols = _occurrences(line, SYMBOLS + "!")
+    noisy = symbols > F.greatest(F.lit(1), rules.max_symbol_share * length)
     sentence_end = f"[{SENTENCE_ENDS}][{CLOSERS}]*+"
     has_sentence = F.when(short, line.rlike(rf"(?:{sentence_end}|:)\s*+\z")).otherwise(
         line.rlike(rf"{sentence_end}(?![A-Za-z0-9])|:\s*+\z")

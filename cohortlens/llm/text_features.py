@@ -25,7 +25,7 @@ CHARACTER_KINDS = (
     "|<>/\\[]{}",
 )
 _KIND_OF_BYTE = np.array(
-    [[chr(byte) in kind for kind in (*CHARACTER_KINDS, chr(byte))].index(True) for byte in range(256)]
+    [[c in kind for kind in (*CHARACTER_KINDS, c)].index(True) for c in map(chr, range(256))]
 )
 
 # The feature numbers, in this order: a constant, bins of each statistic, metadata, words.

@@ -50,7 +50,7 @@ class _Texts:
         self._bitmaps = np.packbits(flips & 1).view(np.uint64).reshape(len(texts), -1)
 
     def upper_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
-        """What the similarities cannot exceed. It spares nearly all exact checks that would fail."""
+        """What the similarities cannot exceed. It spares most exact checks that would fail."""
         differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one])
         apart = differing.sum(axis=1, dtype=np.int64)
         both = self._sizes[others] + self._sizes[one]

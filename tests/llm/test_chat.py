@@ -24,7 +24,9 @@ def turns_table(spark, rows):
 def read_back_by_hand(rows):
     conversations = {}
     for conv_id, turn, role, text in rows:
-        conversations.setdefault(conv_id, []).append((turn is not None, turn, role or "", text or ""))
+        conversations.setdefault(conv_id, []).append(
+            (turn is not None, turn, role or "", text or "")
+        )
     for conv_id, turns in conversations.items():
         said = [turn[2:] for turn in sorted(turns)]
         loss = "".join(text for role, text in said if role == "assistant")
@@ -45,7 +47,8 @@ def test_adjacent_turns_of_one_role_become_one_message(spark):
         r"<|im_start|>assistant<|im_sep|>[\INST]😀<|im_next|>c<|im_end|></s>"
     )
     assert row["n_messages"] == 2
-    assert [row["formatted"][s["start"] : s["end"]] for s in row["loss_spans"]] == [r"[\INST]😀", "c"]
+    masked = [row["formatted"][span["start"] : span["end"]] for span in row["loss_spans"]]
+    assert masked == [r"[\INST]😀", "c"]
 
 
 def test_escaping_leaves_no_control_string_and_is_reversible(spark):

@@ -85,14 +85,18 @@ def test_held_out_labels_other_columns_and_partitioning_do_not_matter(tables, mo
     docs, labels = tables
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     changed = docs.withColumns(dict.fromkeys(["lang", "source", "label", "shard"], F.lit("x")))
-    other = quality_model(changed.union(changed).repartition(5), labels.withColumn("quality", flipped))
+    other = quality_model(
+        changed.union(changed).repartition(5), labels.withColumn("quality", flipped)
+    )
     assert np.array_equal(other.parameters, model.parameters)
 
 
 def test_an_interaction_that_no_linear_model_can_learn(spark):
     rng = random.Random(1)
     pairs = [(rng.choice(["tide", "dune"]), rng.choice(["coast", "desert"])) for _ in range(600)]
-    docs = literal_rows(spark, "doc_id bigint, text string, site string", [(n, *p) for n, p in enumerate(pairs)])
+    docs = literal_rows(
+        spark, "doc_id bigint, text string, site string", [(n, *p) for n, p in enumerate(pairs)]
+    )
     truth = [int((word == "tide") == (site == "coast")) for word, site in pairs]
     training = Training(max_rows=400, shard_rows=200, steps=200)
     fitted = fit_quality_model(docs, labels_table(spark, enumerate(truth)), ("site",), training)

@@ -28,7 +28,8 @@ def planted(sample, tmp_path_factory):
         -4: f'{leaking} password = "Tr0ub4dor99"',
     }
     folder = tmp_path_factory.mktemp("planted")
-    return write_tables(folder, documents=(texts | cases).items(), labels=labels, benchmark=items), cases
+    docs = (texts | cases).items()
+    return write_tables(folder, documents=docs, labels=labels, benchmark=items), cases
 
 
 def test_each_stage_takes_its_own_cases_and_keeps_the_columns(spark, planted):
@@ -46,7 +47,8 @@ def test_each_stage_takes_its_own_cases_and_keeps_the_columns(spark, planted):
 
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert values(tokens.groupBy("round_trip").count()) == [(True, docs.count())]
-    assert values(bpe.decode(tokens.where("doc_id < 0"), bpe.load_ranks()), "doc_id", "decoded") == [
+    decoded = bpe.decode(tokens.where("doc_id < 0"), bpe.load_ranks())
+    assert values(decoded, "doc_id", "decoded") == [
         (-9, cases[-9].encode()),
         (-4, cases[-4].replace("Tr0ub4dor99", "[SECRET]").encode()),
     ]

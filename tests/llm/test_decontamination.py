@@ -36,7 +36,8 @@ def words_of(text):
 def overlap_by_brute_force(folder):
     windows = {}
     for item in read_rows(folder, "benchmark"):
-        name, words = "" if item["item_id"] is None else str(item["item_id"]), words_of(item["text"])
+        name = "" if item["item_id"] is None else str(item["item_id"])
+        words = words_of(item["text"])
         for start in range(max(len(words) - 12, bool(words))):
             windows.setdefault(words[start : start + 13], set()).add(name)
     lengths = set(map(len, windows))
@@ -84,9 +85,12 @@ def test_a_benchmark_too_large_for_one_pass_gives_the_same_result(spark, awkward
 
 def test_hits_are_code_point_ranges_and_never_cross_documents(spark):
     texts = ["😀 Où est, LA gare? Ici; où est la gare", "où est", "la gare", "ici"]
-    found = find_contamination(documents(spark, texts).coalesce(1), benchmark_of(spark, "Où est la gare"))
+    found = find_contamination(
+        documents(spark, texts).coalesce(1), benchmark_of(spark, "Où est la gare")
+    )
     first, *others = column_by_id(found, "hits")
-    assert [texts[0][hit["start"] : hit["end"]] for hit in first] == ["Où est, LA gare", "où est la gare"]
+    passages = [texts[0][hit["start"] : hit["end"]] for hit in first]
+    assert passages == ["Où est, LA gare", "où est la gare"]
     assert others == [[], [], []]
 
 

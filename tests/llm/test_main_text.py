@@ -20,7 +20,7 @@ STORY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 EXPECTED = "\n\n".join([TITLE, FIRST, "Yes.", SECOND])
 
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
-CHATTER = "<p>I took that ferry once and have a great deal to say about it, all of it dull.</p>" * 30
+CHATTER = "<p>I took that ferry once and have much to say about it, all of it dull.</p>" * 30
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
@@ -31,7 +31,8 @@ LAYOUTS = {
         <div>Made by us. <a href="/">Imprint</a></div>""",
     "headline apart": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div>{STORY}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{STORY}<td>{LINKS}<tr><td>Imprint</table>",
-    "line breaks": f"<div>{LINKS}</div><div><h2>{TITLE}</h2>{FIRST}<br><br>Yes.<br> <br>{SECOND}</div>",
+    "line breaks": f"""<div>{LINKS}</div>
+        <div><h2>{TITLE}</h2>{FIRST}<br><br>Yes.<br> <br>{SECOND}</div>""",
     "long comments": f"""<div class="post"><h1>{TITLE}</h1>{STORY}</div>
         <div id="userComments"><article>{CHATTER}</article></div>""",
     "furniture inside": f"""<div class="cookie-notice">{CHATTER}</div><article><h1>{TITLE}</h1>
@@ -53,7 +54,8 @@ def main_text(source):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else(layout):
     head = '<head><title>Site</title><style>p{}</style><script>var t="</p><p>x";</script></head>'
-    assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == EXPECTED
+    page = f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>"
+    assert main_text(page) == EXPECTED
 
 
 @pytest.mark.parametrize(
@@ -83,7 +85,8 @@ def test_the_density_formula():
 def test_deep_long_and_scrambled_pages():
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
     assert main_text("<p>Again.</p>" * 30_000) == "\n\n".join(["Again."] * 30_000)
-    parts = ["<p>", "</p>", "<div>", "</div>", "<a href=x>", "</a>", "<h1>", "<li>", "<td>", "<nav>"]
+    parts = ["<p>", "</p>", "<div>", "</div>", "<a href=x>", "</a>", "<h1>", "<li>", "<td>"]
+    parts += ["<nav>", "</nav>", "<table>", "<script>", "</script>", "<b>", "</b>"]
     parts += ["<article>", "<main>", "<br>", "<!", "<![", "<", ">", "&#", "&#0;", "word ", "\x00"]
     for source in scrambles(1, parts, 3_000, 25):
         assert not re.search(r"^\s|\s$|  |\n\n\n", main_text(source))

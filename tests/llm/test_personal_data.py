@@ -67,11 +67,13 @@ def discoveries(findings, texts):
 
 
 def test_known_shapes_equal_brute_force(spark, sample, tmp_path):
-    parts = ["a", "_", "@", "b.c", ".", "1.", "255.", "256", "007", "+", "+1", " ", "-", "(", "😀", "٣"]
-    parts += ["4111 1111 ", "1111-1111", "5550100"]
+    parts = ["a", "_", "@", "b.c", ".", "1.", "255.", "256", "007", "+", "+1", " ", "-"]
+    parts += ["(", "😀", "٣", "4111 1111 ", "1111-1111", "5550100"]
     texts = [*ODD_TEXTS, *scrambles(1, parts, 6_000, 16), "é " * 300_000 + "ann@mail.example"]
     texts += [doc["text"] for doc in read_rows(sample, "documents")]
-    found = records(personal_data_findings(spark, write_tables(tmp_path, documents=enumerate(texts))))
+    found = records(
+        personal_data_findings(spark, write_tables(tmp_path, documents=enumerate(texts)))
+    )
     assert len(found) == len(texts)
     for row in found:
         expected = list(shapes_by_brute_force(texts[row["doc_id"]] or ""))
@@ -89,7 +91,8 @@ def test_patterns_discover_identifiers_which_lead_to_further_patterns(spark):
         (56, "phone", "(07) 5550 1234"),
         (57, "phone", "555-0100"),
     ]
-    assert {"me on <number>", "mobile is <number>"} <= {p for (p,) in values(findings.patterns, "pattern")}
+    patterns = {pattern for (pattern,) in values(findings.patterns, "pattern")}
+    assert {"me on <number>", "mobile is <number>"} <= patterns
 
 
 def test_one_round_makes_one_step_with_the_stated_scores(spark):
@@ -102,13 +105,19 @@ def test_one_round_makes_one_step_with_the_stated_scores(spark):
 
 def test_copies_and_mixed_kinds_give_a_pattern_no_confidence(spark):
     texts = ["Ring me on +1 555 010 0000"] * 50 + ["Ring me on 555-0100", "We noted that 555-0199"]
-    texts += [f"We noted that {n}" for i in range(20) for n in (f"10.20.30.{i}", f"+1 555 010 {i:04}")]
+    texts += [
+        f"We noted that {n}"
+        for i in range(20)
+        for n in (f"10.20.30.{i}", f"+1 555 010 {i:04}")
+    ]
     assert discoveries(find_personal_data(documents(spark, texts)), texts) == []
 
 
 def test_own_seeds_teach_a_new_kind_and_findings_can_be_masked(spark):
     texts = [*(f"Patient file QX{n}00417 closed" for n in range(6)), "Mail ann@mail.example", None]
-    seeds = literal_rows(spark, "kind string, value string", [("file", f"qx{n}00417") for n in range(5)])
+    seeds = literal_rows(
+        spark, "kind string, value string", [("file", f"qx{n}00417") for n in range(5)]
+    )
     found = find_personal_data(documents(spark, texts), ("doc_id", "text"), seeds).documents
     masked = column_by_id(mask_personal_data(found), "text")
     assert masked == [*["Patient file [FILE] closed"] * 6, "Mail [EMAIL]", None]
@@ -120,7 +129,12 @@ def test_hostile_texts_take_linear_time(unit):
 
 
 def test_repeated_and_null_ids_clashing_columns_and_no_rows(spark):
-    rows = [(1, "10.0.0.1", "x"), (1, "10.0.0.1", "x"), (1, "none", "y"), (None, "a@b.example", "z")]
+    rows = [
+        (1, "10.0.0.1", "x"),
+        (1, "10.0.0.1", "x"),
+        (1, "none", "y"),
+        (None, "a@b.example", "z"),
+    ]
     docs = literal_rows(spark, "doc_id bigint, text string, row string", rows)
     found = find_personal_data(docs.withColumn("spans", F.lit(0)), ("doc_id", "row", "spans"))
     assert values(found.documents, "doc_id", "row", "spans.kind") == [

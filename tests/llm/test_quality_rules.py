@@ -53,7 +53,7 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     mostly_menus = "\n".join([SENTENCE, *(f"A{n} | B{n} | C{n} | D{n}" for n in range(9))])
     first, second = records(apply_quality_rules(documents(spark, [noisy, mostly_menus])))
     assert first["clean_text"] == f"{SENTENCE}\n\nIt left."
-    assert [first[f"n_{r}_lines"] for r in ("punctuation", "navigation", "boilerplate")] == [1, 1, 1]
+    assert all(first[f"n_{r}_lines"] == 1 for r in ("punctuation", "navigation", "boilerplate"))
     assert first["lost_share"] == pytest.approx(57 / (57 + len(SENTENCE) + 8))
     assert (first["kept"], second["kept"], second["base_failed"]) == (True, False, False)
 

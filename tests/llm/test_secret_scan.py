@@ -73,8 +73,14 @@ def shapes_by_brute_force(text):
     assign = re.finditer(rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
     found = [(m.start(), 0, m.end()) for m in assign if len(m[2]) >= 8]
     for kind, pattern, least in [(1, "AKIA[A-Z0-9]+", 16), (2, "[0-9a-f]+", 32)]:
-        found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
-    return [f"{['assign', 'access', 'hex'][kind]}:{start}:{end}" for start, kind, end in sorted(found)]
+        found += [
+            (m.start(), kind, m.end())
+            for m in re.finditer(pattern, text) if len(m[0]) >= least
+        ]
+    return [
+        f"{['assign', 'access', 'hex'][kind]}:{start}:{end}"
+        for start, kind, end in sorted(found)
+    ]
 
 
 @pytest.mark.parametrize("syntax", ASSIGNMENTS)

@@ -23,7 +23,10 @@ from tests.support import records, values
 # Made-up pages. One holds a forged record, and one address tries to add a header.
 FORGED = "\r\n\r\nWARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 0\r\n\r\n"
 PAGES = [
-    *((n, f"https://a.example/{n}", html) for n, html in enumerate([*ODD_TEXTS, FORGED, "é" * 10**6])),
+    *(
+        (n, f"https://a.example/{n}", html)
+        for n, html in enumerate([*ODD_TEXTS, FORGED, "é" * 10**6])
+    ),
     *((n, "https://b.example/", "<p>Not found</p>") for n in range(160, 100, -1)),
     *((200 + n, None, " ".join(prose(random.Random(n), 200))) for n in range(40)),
     *[(300, "https://c.example/é x\r\nPage-ID: 9", "twice")] * 3,
@@ -70,7 +73,9 @@ def test_every_payload_comes_back_directly_or_through_its_revisit(spark, archive
     for row in by_id.values():
         assert by_id.get(row["refers_to_record"], row)["payload"] == payloads[row["page_id"]]
     urls = {row["page_id"]: row["url"] for row in by_id.values()}
-    assert (urls[200], urls[300]) == ("about:blank", "https://c.example/%C3%A9%20x%0D%0APage-ID:%209")
+    assert (urls[200], urls[300]) == (
+        "about:blank", "https://c.example/%C3%A9%20x%0D%0APage-ID:%209"
+    )
 
 
 def test_a_bundle_is_plain_zstandard_with_a_seek_table_and_a_directory(spark, archive):
