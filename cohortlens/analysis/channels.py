@@ -64,8 +64,9 @@ def attribution_coverage(spark: SparkSession, source: Source) -> DataFrame:
         F.expr(f"max(struct({LOG_TIME}, {CHANNEL})).{CHANNEL} AS largest"),
     )
     on_the_day = f"""CASE WHEN smallest != largest THEN 'tied'
-                          WHEN smallest = '{UNKNOWN}' THEN 'unnamed_channel' ELSE 'attributed' END"""
-    entries = f"collect_list(struct({CONVERTED}, {on_the_day})) FILTER (WHERE isnotnull({CONVERTED}))"
+                          WHEN smallest = '{UNKNOWN}' THEN 'unnamed_channel'
+                          ELSE 'attributed' END"""
+    entries = f"collect_list(({CONVERTED}, {on_the_day})) FILTER (WHERE isnotnull({CONVERTED}))"
     # The calendar bounds a customer's days.
     customers = days.groupBy(CUSTOMER).agg(F.expr(f"map_from_entries({entries}) AS logged"))
     outcome = f"""CASE WHEN {CUSTOMER} IS NULL THEN 'no_customer'
@@ -156,7 +157,9 @@ def time_to_conversion(spark: SparkSession, source: Source, run_date: date = RUN
         entries.join(first_cards, CUSTOMER, "left")
         .groupBy(CHANNEL, wait.alias("wait_days"))
         .agg(F.count("*").alias("leaving"), F.count(CONVERTED).alias("conversions"))
-        .selectExpr(CHANNEL, "wait_days", f"sum(leaving) OVER ({by_wait} DESC) at_risk", "conversions")
+        .selectExpr(
+            CHANNEL, "wait_days", f"sum(leaving) OVER ({by_wait} DESC) at_risk", "conversions"
+        )
         .where("wait_days >= 0 AND conversions > 0")
         .withColumn("converted_pct", 100 * (1 - still_waiting))
     )

@@ -49,6 +49,7 @@ def credit_cutoff_backtest(
         .selectExpr("*", "past_debt = 0 AS unrated", "1 AS cells")
     )
     ranked = cumulate(cells, [SEGMENT], ["unrated", "risk", *CELL], ["cells", "cl", *later])
+    declined = rate("overdue_total - overdue_through", "debt_total - debt_through")
     return ranked.selectExpr(
         SEGMENT,
         *CELL,
@@ -59,5 +60,5 @@ def credit_cutoff_backtest(
         f"{rate('cl_through', 'cl_total')} AS approved_pct",
         "spend_through AS approved_spend",
         f"{rate('overdue_through', 'debt_through')} AS approved_over30",
-        f"{rate('overdue_total - overdue_through', 'debt_total - debt_through')} AS declined_over30",
+        f"{declined} AS declined_over30",
     )

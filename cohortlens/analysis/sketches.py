@@ -98,7 +98,9 @@ def channel_pairs(channels: DataFrame) -> DataFrame:
     left = channels.selectExpr(
         "one AS a", f"{block} AS low", f"explode(sequence({block}, {blocks - 1})) AS high"
     )
-    right = channels.selectExpr("one AS b", f"{block} AS high", f"explode(sequence(0, {block})) low")
+    right = channels.selectExpr(
+        "one AS b", f"{block} AS high", f"explode(sequence(0, {block})) low"
+    )
     pairs = spread(left, tile).join(spread(right, tile), tile)
     return pairs.where(f"low < high OR a.{CHANNEL} < b.{CHANNEL}")
 

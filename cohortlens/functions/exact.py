@@ -140,11 +140,12 @@ def ratio_order(part: str, whole: str) -> str:
     divisor = _wide(f"abs({whole}) * 100")
 
     def step(number: str, digits: str) -> str:
-        digit = _floor_divide(number, divisor)
-        return f"struct(array_append({digits}, {digit}) AS digits, pmod({number}, {divisor}) AS rest)"
+        longer = f"array_append({digits}, {_floor_divide(number, divisor)})"
+        return f"struct({longer} AS digits, pmod({number}, {divisor}) AS rest)"
 
     first, further = step(dividend, "array()"), step(f"done.rest * {BILLION}", "done.digits")
-    return f"if({whole} = 0, NULL, aggregate(sequence(1, 7), {first}, (done, n) -> {further}).digits)"
+    division = f"aggregate(sequence(1, 7), {first}, (done, n) -> {further})"
+    return f"if({whole} = 0, NULL, {division}.digits)"
 
 
 def _wide(number: str) -> str:

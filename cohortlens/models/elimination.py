@@ -39,7 +39,7 @@ class _Round(NamedTuple):
 
 
 def chances_through(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
-    """Per ``state``, the chance of getting from ``START`` to ``GOAL`` ``through`` it and ``overall``.
+    """Per ``state``, the chance of reaching ``GOAL`` from ``START``: ``through`` it, ``overall``.
 
     ``moves`` has the chance of each move. Whatever a state's chances lack to one is lost.
     """
@@ -52,7 +52,8 @@ def chances_through(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataF
         taken, moves = _eliminate(moves, _choose(moves, math.ceil(remaining / block_states)))
         rounds.append(taken)
 
-    overall = moves.where(f"state = {START} AND next = {GOAL}").agg(F.sum("amount")).first()[0] or 0.0
+    direct = moves.where(f"state = {START} AND next = {GOAL}").first()
+    overall = direct.amount if direct else 0.0
     ends = [(START, START, 1.0), (GOAL, GOAL, 1.0), (GOAL, START, overall)]
     returns = literal_rows(moves.sparkSession, _MATRIX, ends)
     for taken in reversed(rounds):

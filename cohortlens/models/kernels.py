@@ -51,7 +51,9 @@ def expected_visits(moves: pd.DataFrame) -> pd.DataFrame:
     np.subtract.at(staying, (end, origin), moves["amount"].to_numpy())
     visits = np.linalg.inv(staying).T
     origin, end = np.nonzero(visits)
-    return pd.DataFrame({"state": states[origin], "next": states[end], "amount": visits[origin, end]})
+    return pd.DataFrame(
+        {"state": states[origin], "next": states[end], "amount": visits[origin, end]}
+    )
 
 
 def summed_slots(

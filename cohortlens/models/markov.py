@@ -39,6 +39,7 @@ def markov_channel_attribution(
         _numbered("state"), _numbered("next"), "count / touches AS amount"
     )
     channel = f"substring(state, {len(_MARK) + 1}) AS {CHANNEL}"
+    removed = f"if(through > overall * (1 - {_ROUNDING}), 0, overall - through)"
     return (
         leaving.selectExpr(channel, "touches", _numbered("state"))
         .join(chances_through(moves, block_states), "state")
@@ -46,7 +47,7 @@ def markov_channel_attribution(
             CHANNEL,
             "touches",
             "overall AS base_probability",
-            f"if(through > overall * (1 - {_ROUNDING}), 0, overall - through) AS removed_probability",
+            f"{removed} AS removed_probability",
             "1 - try_divide(removed_probability, base_probability) AS removal_effect",
         )
     )

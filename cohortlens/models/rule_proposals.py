@@ -86,8 +86,9 @@ def _supported_stems(labels: DataFrame, support: float) -> Iterator[Row]:
 def _stems(labels: DataFrame, shortest: int, longest: int) -> DataFrame:
     """The stems of ``n`` tokens in a range, with the classified and other rows under each."""
     is_open = f"{POLICY} IS NULL"
+    lengths = f"sequence({shortest}, least(size(tokens), {longest}))"
     return (
-        labels.selectExpr("*", f"explode(sequence({shortest}, least(size(tokens), {longest}))) AS n")
+        labels.selectExpr("*", f"explode({lengths}) AS n")
         .groupBy(
             F.expr("array_join(slice(tokens, 1, n), '') AS text"),
             F.expr("array_join(slice(tokens, 1, n - 1), '') AS parent"),

@@ -133,7 +133,10 @@ def _close_pairs(members: DataFrame) -> DataFrame:
     """The ids of the queries and targets of one bucket whose rests are within reach."""
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        tiles = {"query": f"ceil(queries / {TILE_TEXTS})", "target": f"ceil(targets / {TILE_TEXTS})"}
+        tiles = {
+            "query": f"ceil(queries / {TILE_TEXTS})",
+            "target": f"ceil(targets / {TILE_TEXTS})",
+        }
         return side.selectExpr(
             "bucket",
             f"pmod(xxhash64(id), {tiles[own]}) AS {own}_tile",

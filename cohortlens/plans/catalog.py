@@ -37,7 +37,9 @@ def publish_catalog_marts(
 
     store_marts(spark, source, location, by_cohort=True)
     if is_new:
-        spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :home", {"name": database, "home": home})
+        spark.sql(
+            "CREATE DATABASE IDENTIFIER(:name) LOCATION :home", {"name": database, "home": home}
+        )
     register_marts(spark, location, database)
     initial = control_totals(spark, database, "initial")
     revise_marts(spark, source, location)

@@ -47,7 +47,10 @@ def apply_late_events(
     tables = [mart_table(spark, location, mart) for mart in CHANNEL_MARTS]
     if not all(table.latest() for table in tables):
         store_marts(spark, source, location, CHANNEL_MARTS, by_cohort=True)
-    origins = [{n: v for n, v in t.current().notes.items() if n in ("run", "build")} for t in tables]
+    origins = [
+        {n: v for n, v in t.current().notes.items() if n in ("run", "build")}
+        for t in tables
+    ]
     ledger = _ledger(spark, location)
     past = ledger.latest(origins=origins)
 

@@ -105,9 +105,10 @@ class Refresh:
             raise FileNotFoundError(f"the refresh of {self.run_date} is not finished")
         published, rows = snapshot.notes, []
         for section, mart in publish.SECTIONS.items():
-            built = self.tables[mart].latest(run=published["run"], run_date=str(self.run_date)).notes
-            sizes = built["size"]["rows"], built["size"]["cl"], published["entries"][section]
-            rows.append((section, mart.name, built["attempt"], published["attempt"], *sizes))
+            built = self.tables[mart].latest(run=published["run"], run_date=str(self.run_date))
+            size, attempt = built.notes["size"], built.notes["attempt"]
+            sizes = size["rows"], size["cl"], published["entries"][section]
+            rows.append((section, mart.name, attempt, published["attempt"], *sizes))
         return literal_rows(self.spark, _REPORT, rows)
 
     def _unpublished(self) -> dict[Mart, dict[str, Any]]:

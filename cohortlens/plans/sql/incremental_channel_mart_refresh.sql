@@ -1,5 +1,7 @@
 WITH whole_log AS (
-    FROM channel_log UNION ALL BY NAME SELECT * EXCLUDE (delivery_id, loaded_at) FROM late_channel_events
+    FROM channel_log
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (delivery_id, loaded_at) FROM late_channel_events
 ), updates AS (
     SELECT strftime(fecha_conversao, '%Y-%m') AS safra,
         max(if(loaded_at < TIMESTAMP '2026-06-01', 1, 2)) AS touched_by

@@ -53,7 +53,8 @@ def export_json(entries: DataFrame, path: str, counted: Iterable[str], **notes:
     key = json_string("entry_key")
     line = F.format_string('{"key":%s,"pos":%d,"value":%s}', key, "pos", "body")
     counts = (F.count_if(F.col("section") == name).alias(name) for name in counted)
-    lines = entries.select(line.alias("value"), "section").observe(written := Observation(), *counts)
+    written = Observation()
+    lines = entries.select(line.alias("value"), "section").observe(written, *counts)
     table = json_table(entries.sparkSession, path)
     return table.replace(lines, "section", entries=lambda: written.get, **notes)
 

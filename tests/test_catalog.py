@@ -17,7 +17,8 @@ def test_names_show_each_stage_and_other_tables_stay(spark, tmp_path):
     spark.read.parquet(f"{source}/accounts.parquet").write.saveAsTable("cards.conversions")
     for _ in range(2):
         totals = publish_catalog_marts(spark, source, "cards", "cards.conversions")
-        assert values(totals.where("mart = 'segment_summary'"), "stage", "cl_total", "d30_total") == [
+        headline = totals.where("mart = 'segment_summary'")
+        assert values(headline, "stage", "cl_total", "d30_total") == [
             ("initial", 1, 10.0),
             ("revised", 2, 20.0),
         ]

@@ -54,7 +54,8 @@ def test_from_source_tables_to_the_dashboard(spark, tmp_path, capsys):
 def test_source_tables_may_have_names_of_their_own(spark, empty, tmp_path):
     source = write_source(tmp_path, accounts=[account()] * 3)
     spark.read.parquet(f"{source}/accounts.parquet").createOrReplaceTempView("cards_issued")
-    run(f"run segment_summary --source {empty} --table accounts=cards_issued --output {tmp_path}/out")
+    named = f"--source {empty} --table accounts=cards_issued"
+    run(f"run segment_summary {named} --output {tmp_path}/out")
     assert values(spark.read.parquet(f"{tmp_path}/out"), "cl") == [(3,)]
 
 

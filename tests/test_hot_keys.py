@@ -51,7 +51,9 @@ def lookup(spark):
 
 def test_hot_keys_are_found_null_included(spark, rows):
     hot = skew.find_hot_keys(rows, ["key"])
-    assert values(rows.where(hot | skew.lacks_key(["key"])).select("key").distinct()) == [(None,), (7,)]
+    routed = rows.where(hot | skew.lacks_key(["key"]))
+    assert skew.find_hot_keys(rows.where("NOT key <=> 7"), ["key"]) is not None
+    assert values(routed.select("key").distinct()) == [(None,), (7,)]
     assert skew.find_hot_keys(rows, ["id"]) is None
 
 

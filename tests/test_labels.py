@@ -56,10 +56,14 @@ def test_any_depth_of_splitting_finds_the_nearest_text(spark, monkeypatch, max_c
 def test_comparisons_grow_in_proportion_to_templated_labels(spark):
     def labels(count, seed):
         code = f"left(sha(concat(id, '-', {seed})), 8)"
-        return spark.range(count).selectExpr(f"'CAMPAIGN WINTER WAVE, LOT ' || {code} AS text", "id AS choice")
+        return spark.range(count).selectExpr(
+            f"'CAMPAIGN WINTER WAVE, LOT ' || {code} AS text", "id AS choice"
+        )
 
     for count in (1_000, 4_000):
-        members = similarity.bucketed(similarity.numbered_texts(labels(count, 1), labels(count, 2)), 20)
+        members = similarity.bucketed(
+            similarity.numbered_texts(labels(count, 1), labels(count, 2)), 20
+        )
         [(comparisons,)] = values(members.where("is_query").groupBy().sum("targets"))
         assert comparisons <= 200 * count
 

@@ -17,7 +17,10 @@ def test_an_update_takes_only_new_loads_and_survives_a_stop(spark, tmp_path, mon
     source = write_source(
         tmp_path / "source",
         accounts=[account(1), account(2, "2025-05-05"), account(3, "2025-06-06")],
-        channel_log=[event(1, "2025-04-10", "09:00", "app"), event(2, "2025-05-05", "09:00", "app")],
+        channel_log=[
+            event(1, "2025-04-10", "09:00", "app"),
+            event(2, "2025-05-05", "09:00", "app"),
+        ],
         late_channel_events=[
             (1, MAY, *event(1, "2025-04-10", "10:00", "web")),
             (2, MAY, *event(9, "2025-06-06", "10:00", "never converts")),
@@ -37,7 +40,10 @@ def test_an_update_takes_only_new_loads_and_survives_a_stop(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(late_events, "replace_cohorts", stop_at_the_last)
         late_events.apply_late_events(spark, source, location, JUNE)
-    rebuilt = [late_events.apply_late_events(spark, source, location, b) for b in (JUNE, None, None)]
+    rebuilt = [
+        late_events.apply_late_events(spark, source, location, b)
+        for b in (JUNE, None, None)
+    ]
     assert rebuilt == [["2025-04"], ["2025-05"], []]
     assert table.current().parts["2025-06"] == untouched
     for mart in late_events.CHANNEL_MARTS:

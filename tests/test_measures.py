@@ -91,14 +91,25 @@ def test_the_largest_amounts_do_not_overflow(spark):
 
 
 def test_many_of_the_largest_amounts_add_up_to_the_cent(spark):
-    amounts = spark.range(30_000).selectExpr("CAST(9999999999999999.99 - id AS DECIMAL(18, 2)) tpv_d0")
+    amounts = spark.range(30_000).selectExpr(
+        "CAST(9999999999999999.99 - id AS DECIMAL(18, 2)) tpv_d0"
+    )
     expected = sum(Decimal("9999999999999999.99") - n for n in range(30_000))
     assert values(summarize(amounts, [], MEASURES[2:])) == [(expected,)]
 
 
 def test_ratios_that_a_double_cannot_tell_apart_are_ordered(spark):
     big = 10**25
-    pairs = [(big + 1, 3 * big), (1, 3), (big, 3 * big + 1), (-1, 3), (1, -2), (7, 2), (-5, -2), (0, 1)]
+    pairs = [
+        (big + 1, 3 * big),
+        (1, 3),
+        (big, 3 * big + 1),
+        (-1, 3),
+        (1, -2),
+        (7, 2),
+        (-5, -2),
+        (0, 1),
+    ]
     money = [[Decimal(cents) / 100 for cents in pair] for pair in pairs]
     rows = literal_rows(spark, "part decimal(38,2), whole decimal(38,2)", money)
     found = [list(row) for row in rows.orderBy(F.expr(ratio_order("part", "whole"))).collect()]

@@ -132,7 +132,9 @@ def test_every_one_of_many_separable_channels_is_predicted(spark, tmp_path):
         accounts=[account(n, day, rating_tc=f"r{n}") for n in range(300) for day in days],
         channel_log=[event(n, "2025-04-10", None, f"c{n}") for n in range(300)],
     )
-    found = values(predictions.impute_missing_channel(spark, source), "cus_cust_id", "predicted_canal")
+    found = values(
+        predictions.impute_missing_channel(spark, source), "cus_cust_id", "predicted_canal"
+    )
     assert found == [(n, f"c{n}") for n in range(300)]
 
 
@@ -148,7 +150,9 @@ def test_skipping_hopeless_classes_changes_no_prediction(spark):
     variety = [len({own[i] for _, own in examples}) for i in range(4)]
 
     def likelihood(label, own):
-        shares = ((seen[label, i, v] + 0.1) / (sizes[label] + 0.1 * variety[i]) for i, v in enumerate(own))
+        shares = (
+            (seen[label, i, v] + 0.1) / (sizes[label] + 0.1 * variety[i]) for i, v in enumerate(own)
+        )
         return sizes[label] * math.prod(shares)
 
     found = with_likeliest_class(
@@ -157,7 +161,9 @@ def test_skipping_hopeless_classes_changes_no_prediction(spark):
     )
     assert len({label for _, label in values(found)}) > 10
     for own, label in values(found):
-        assert likelihood(label, own) == pytest.approx(max(likelihood(c, own) for c in sizes), rel=1e-6, abs=0)
+        assert likelihood(label, own) == pytest.approx(
+            max(likelihood(c, own) for c in sizes), rel=1e-6, abs=0
+        )
 
 
 def test_a_model_is_not_reused_for_another_cutoff_and_none_gives_even_odds(spark, messy, tmp_path):

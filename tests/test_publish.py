@@ -118,11 +118,15 @@ def figures_by_hand(document):
             else:
                 pos, items = None, entry if section == "canal_cluster" else list(entry.values())
                 items = sum(items, []) if section.endswith("_data") else items
-            items = [dict(zip(publish.TUPLE_FIELDS, i)) if isinstance(i, list) else i for i in items]
+            items = [
+                dict(zip(publish.TUPLE_FIELDS, i)) if isinstance(i, list) else i
+                for i in items
+            ]
             shown = [v for i in items for v in i.values() if v is None or isinstance(v, float)]
             sums = len(items), sum(i["cl"] for i in items), shown.count(None)
             total = pytest.approx(sum(abs(value or 0) for value in shown))
-            yield section, key, number, pos, *sums, total, items[0].get("parcial") if items else None
+            partial = items[0].get("parcial") if items else None
+            yield section, key, number, pos, *sums, total, partial
 
 
 def test_the_snapshot_as_one_file_replaces_the_last(spark, published, empty, tmp_path):

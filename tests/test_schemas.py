@@ -49,7 +49,9 @@ def test_a_value_that_would_change_fails_the_job(spark, column, value):
         conformed(spark, column, value)
 
 
-@pytest.mark.parametrize(("column", "value"), [("dt_congrats", "DATE '2025-04-10'"), (LIMIT, "'1'")])
+@pytest.mark.parametrize(
+    ("column", "value"), [("dt_congrats", "DATE '2025-04-10'"), (LIMIT, "'1'")]
+)
 def test_another_kind_of_value_is_refused(spark, column, value):
     with pytest.raises(SchemaError, match=column):
         conformed(spark, column, value)

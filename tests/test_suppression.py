@@ -34,5 +34,6 @@ def test_no_line_is_left_with_one_withheld_cell(spark, request, tables, minimum)
     rounds = withheld_by_hand(cells, minimum)
     assert max(rounds.values()) >= 2
     assert values(suppress_small_cells(spark, source, minimum=minimum)) == [
-        (*key, rounds.get(key), *([None] * 9 if key in rounds else cells[key])) for key in sorted(cells)
+        (*key, rounds.get(key), *([None] * 9 if key in rounds else cells[key]))
+        for key in sorted(cells)
     ]

@@ -1,7 +1,7 @@
 """Analyses and audits on a few rows whose results were worked out by hand.
 
 The rows aim at the edges of each definition: ties, nulls, missing months and both ends of windows.
-Unless a row says otherwise, it is of customer 1 on 2025-04-10, labelled ``BAU-`` with a limit of 100.
+By default a row is of customer 1 on 2025-04-10, labelled ``BAU-`` with a limit of 100.
 """
 
 from datetime import date
@@ -129,7 +129,9 @@ EXAMPLES = {
         "coalesce(range_bureau, flag_app_ativo, flag_sellers, nise_tag) IS NULL",
     ),
     "utilization_curve": Example(
-        of_accounts(*(account(tpv_d0=n) for n in (-10, 0, 100, None)), account(limit=50, tpv_d0=85)),
+        of_accounts(
+            *(account(tpv_d0=n) for n in (-10, 0, 100, None)), account(limit=50, tpv_d0=85)
+        ),
         "horizon_days observed mean_pct median_pct weighted_pct active_pct over_limit_pct",
         [(0, 4, 65.0, 50.0, 50.0, 50.0, 25.0), (3, 0, *[None] * 5)],
         "horizon_days <= 3",
@@ -212,7 +214,9 @@ EXAMPLES = {
         [("(none)", 4, 1.0, 4.0), ("BAU-", 1, 4.0, 0.25)],
     ),
     "overdue_concentration": Example(
-        of_accounts(*(owing(9, x, n) for n, x in ((1, 3), (1, 3), (2, 2), (3, 2), (4, 0), (None, 9)))),
+        of_accounts(
+            *(owing(9, x, n) for n, x in ((1, 3), (1, 3), (2, 2), (3, 2), (4, 0), (None, 9)))
+        ),
         "debtors overdue_total top1_pct top10_pct gini",
         [(3, 10, 60.0, 60.0, 8 / 30)],
     ),
@@ -237,7 +241,11 @@ EXAMPLES = {
             owing(10, 5, 1, "2025-12-01", rating_tc="A"),
         ),
         "cutoff_rank rating_tc approved_pct approved_spend approved_over30 declined_over30",
-        [(1, "B", 0.0, 0, None, 30.0), (2, "C", 50.0, 7, 10.0, 50.0), (3, "A", 100.0, 7, 30.0, None)],
+        [
+            (1, "B", 0.0, 0, None, 30.0),
+            (2, "C", 50.0, 7, 10.0, 50.0),
+            (3, "A", 100.0, 7, 30.0, None),
+        ],
     ),
     "cohort_trend": Example(
         of_accounts(
@@ -313,13 +321,21 @@ EXAMPLES = {
     "source_profile": Example(
         of_accounts(*(account(rating_tc=rating) for rating in (None, "", "a", "A", "💳💳", "💳💳"))),
         "column_name null_count distinct_count top_count max_length",
-        [("fecha_conversao", 0, 1, 6, None), ("nise_tag", 6, 0, 0, None), ("rating_tc", 1, 4, 2, 2)],
+        [
+            ("fecha_conversao", 0, 1, 6, None),
+            ("nise_tag", 6, 0, 0, None),
+            ("rating_tc", 1, 4, 2, 2),
+        ],
         "column_name IN ('fecha_conversao', 'nise_tag', 'rating_tc')",
     ),
     "rule_coverage": Example(
         of_accounts(*[account(label="OPEN 8A")] * 2, account(day="2025-04-02", label="OPEN")),
         "rule_id matched_rows matched_labels won_rows lost_to_other_policy last_won",
-        [(1, 0, 0, 0, 0, None), (2, 2, 1, 2, 0, date(2025, 4, 10)), (3, 3, 2, 1, 2, date(2025, 4, 2))],
+        [
+            (1, 0, 0, 0, 0, None),
+            (2, 2, 1, 2, 0, date(2025, 4, 10)),
+            (3, 3, 2, 1, 2, date(2025, 4, 2)),
+        ],
     ),
     "rule_change_impact": Example(
         of_accounts(
@@ -335,7 +351,10 @@ EXAMPLES = {
     ),
     "monotone_risk_curve": Example(
         of_accounts(
-            *(owing(1, bad, tpv_d7=n) for bad, n in ((0, -5), (1, "28.99"), (0, 29), (0, 29), (1, 300)))
+            *(
+                owing(1, bad, tpv_d7=n)
+                for bad, n in ((0, -5), (1, "28.99"), (0, 29), (0, 29), (1, 300))
+            )
         ),
         "use_pct cl fitted_rate",
         [(0, 1, 0.0), (28, 1, 1 / 3), (29, 2, 1 / 3), (100, 1, 1.0)],
