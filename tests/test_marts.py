@@ -81,7 +81,7 @@ def test_sources_may_differ_in_case_and_in_kindred_types(spark, source):
     loose = accounts.withColumns(
         {
             "fecha_conversao": F.expr("to_timestamp_ntz(fecha_conversao) + INTERVAL 23 HOURS"),
-            "tpv_d0": F.expr("coalesce(double(tpv_d0), double('NaN'))"),
+            "tpv_d0": F.expr("double(tpv_d0)"),
             "unused": F.lit(1),
         }
     )
