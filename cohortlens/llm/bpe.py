@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import base64
-import heapq
 import os
-from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +14,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import binary_array, list_array, offsets_of, text_function, utf8_bytes
 from cohortlens.llm.columns import whole_text, with_fields
+from cohortlens.llm.merging import PairMerger, Ranks
 from cohortlens.llm.pretokenizer import PreTokenizer
 
-Ranks = Mapping[bytes, int]
-
-# A task remembers the tokens of this many pieces, of up to this many bytes each.
-CACHED_PIECES = 300_000
-CACHED_PIECE_BYTES = 64
+# A task remembers the tokens of pieces until these take up this many bytes, and then starts afresh.
+CACHE_BYTES = 4 << 20
 
 
 def load_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> dict[bytes, int]:
@@ -65,60 +61,34 @@ def decode(docs: DataFrame, ranks: Ranks, ids: str = "token_ids") -> DataFrame:
     return with_fields(docs, text_function(concatenate, "decoded binary")(lists))
 
 
-def merge_pairs(piece: bytes, ranks: Ranks) -> tuple[int, ...]:
-    """The tokens of one piece: the neighbours with the lowest rank merge first, leftmost on ties.
-
-    A heap of candidate merges keeps a piece of ``n`` bytes at ``n log n``, however long it is.
-    """
-    if piece in ranks:
-        return (ranks[piece],)
-    size, rank_of = len(piece), ranks.get
-    # Parts are linked by the offsets at which they start; a part that was absorbed ends at zero.
-    end_of, start_before = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = ((rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-    heap = sorted(pair for pair in pairs if pair[0] is not None)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, start_before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, end_of[end]))
-    return tuple(ranks[piece[start:end]] for start, end in enumerate(end_of) if end)
-
-
 class Encoder:
-    """Encodes batches of texts, merging each distinct piece once."""
+    """Encodes batches of texts, merging only the pieces that its cache does not hold."""
 
     def __init__(self, ranks: Ranks) -> None:
-        self._ranks = dict(ranks)
+        self._splitter, self._merger = PreTokenizer(), PairMerger(ranks)
         self._lengths = pc.binary_length(_vocabulary(ranks)).fill_null(0).to_numpy()
-        self._splitter = PreTokenizer()
-        self._cache: dict[bytes, tuple[int, ...]] = {}
+        # A piece that is a token needs no merging, so the cache always holds the vocabulary.
+        singles = list_array(np.fromiter(ranks.values(), np.int32), np.arange(len(ranks) + 1))
+        self._cache = self._first_cache = pa.array(list(ranks), pa.large_binary()), singles
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         data, bounds = utf8_bytes(texts)
         starts = self._splitter.piece_starts(data, bounds)
-        pieces = binary_array(data, np.append(starts, len(data))).dictionary_encode()
-        known = self._cache.get
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        tokens = pa.array([known(p) or self._merge(p) for p in distinct], pa.list_(pa.int32()))
-        ids = tokens.take(pieces.indices).flatten()
+        ids = self._tokens(binary_array(data, np.append(starts, len(data)))).flatten()
 
         positions = offsets_of(self._lengths[ids.to_numpy()])
         token_bounds = np.searchsorted(positions, bounds)
         offsets = positions[:-1] - np.repeat(bounds[:-1], np.diff(token_bounds))
         return list_array(ids, token_bounds), list_array(offsets.astype(np.int32), token_bounds)
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        tokens = merge_pairs(piece, self._ranks)
-        if len(self._cache) >= CACHED_PIECES:
-            self._cache.clear()
-        if len(piece) <= CACHED_PIECE_BYTES:
-            self._cache[piece] = tokens
-        return tokens
+    def _tokens(self, pieces: pa.Array) -> pa.Array:
+        """Distinct pieces are numbered as they first appear, so the new ones follow the known."""
+        known, tokens = self._cache
+        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        tokens = pa.concat_arrays([tokens, self._merger(numbered.dictionary[len(known) :])])
+        has_room = numbered.dictionary.nbytes - self._first_cache[0].nbytes <= CACHE_BYTES
+        self._cache = (numbered.dictionary, tokens) if has_room else self._first_cache
+        return tokens.take(numbered.indices[len(known) :])
 
 
 def _vocabulary(ranks: Ranks) -> pa.Array:

@@ -74,7 +74,7 @@ def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, na
 
 
 def test_a_full_cache_changes_nothing(ranks, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_PIECES", 50)
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 500)
     encoder, encode = bpe.Encoder(ranks), library_encoder(ranks)
     for seed in range(6):
         texts = scrambles(seed, ["in", "ter", "na", "tion", " ", "al"], 1 + 8 * (seed % 3), 40)
