@@ -8,7 +8,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 1 << 10
 
+# Spark's default lets a batch grow to 64 MB, of which the JVM and Python each hold several copies.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Kernel = Callable[..., Sequence]
 
 
@@ -25,8 +29,11 @@ def text_function(kernel: Kernel, fields: str) -> Callable[..., Column]:
 
     ``kernel`` takes one Arrow array per argument and returns one sequence per field. Its first
     argument holds texts or lists, none null, and decides where batches are cut: always between
-    rows, so the kernel sees whole texts.
+    rows, so the kernel sees whole texts. A session without its own bound on the bytes of an Arrow
+    batch is given ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -36,6 +43,8 @@ def text_function(kernel: Kernel, fields: str) -> Callable[..., Column]:
                 results = zip(kernel(*batch[part].flatten()), arrow_fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        # The worker lives on for later tasks, which may need far less.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that a filter on the result does not make the optimizer run the kernel twice.
     function = F.arrow_udf(apply, schema).asNondeterministic()

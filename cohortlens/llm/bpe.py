@@ -20,6 +20,9 @@ from cohortlens.llm.pretokenizer import PreTokenizer
 # A task remembers the tokens of pieces until these take up this many bytes, and then starts afresh.
 CACHE_BYTES = 4 << 20
 
+_ENCODED = "token_ids array<int>, token_offsets array<int>"
+_DECODED = "decoded binary"
+
 
 def load_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> dict[bytes, int]:
     """A file of ``<base64 token> <rank>`` lines in ``folder``, by default ``$TOKENIZER_DIR``."""
@@ -39,8 +42,7 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     any length are encoded whole, and every row is encoded on its own, repeated or not. Columns
     with the names of the new ones are replaced. Nothing is shuffled.
     """
-    fields = "token_ids array<int>, token_offsets array<int>"
-    return with_fields(docs, text_function(Encoder(ranks), fields)(whole_text(text)))
+    return with_fields(docs, text_function(Encoder(ranks), _ENCODED)(whole_text(text)))
 
 
 def decode(docs: DataFrame, ranks: Ranks, ids: str = "token_ids") -> DataFrame:
@@ -49,16 +51,19 @@ def decode(docs: DataFrame, ranks: Ranks, ids: str = "token_ids") -> DataFrame:
     The result is binary because a part of a text's tokens may end inside a character. A null list
     decodes like an empty one. An id that is null or not in the vocabulary makes the result null.
     """
-    vocabulary = _vocabulary(ranks)
+    lists = F.coalesce(F.col(ids), F.array().cast("array<int>"))
+    return with_fields(docs, text_function(Decoder(ranks), _DECODED)(lists))
 
-    def concatenate(lists: pa.Array) -> list[pa.Array]:
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        tokens = vocabulary.take(pa.array(flat, mask=(flat < 0) | (flat >= len(vocabulary))))
-        bounds = offsets_of(pc.list_value_length(lists).to_numpy())
-        return [pc.binary_join(list_array(tokens, bounds), b"")]
 
-    lists = F.coalesce(F.col(ids), F.array().cast("array<int>"))
-    return with_fields(docs, text_function(concatenate, "decoded binary")(lists))
+def round_trip(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
+    """:func:`decode` after :func:`encode`, with one Python worker for each task instead of two."""
+    encoder, decoder = Encoder(ranks), Decoder(ranks)
+
+    def kernel(texts: pa.Array) -> tuple[pa.Array, ...]:
+        ids, offsets = encoder(texts)
+        return ids, offsets, *decoder(ids)
+
+    return with_fields(docs, text_function(kernel, f"{_ENCODED}, {_DECODED}")(whole_text(text)))
 
 
 class Encoder:
@@ -91,6 +96,19 @@ class Encoder:
         return tokens.take(numbered.indices[len(known) :])
 
 
+class Decoder:
+    """Decodes batches of id lists by joining the bytes of their tokens."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self._tokens = _vocabulary(ranks)
+
+    def __call__(self, lists: pa.Array) -> tuple[pa.Array]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        bounds = offsets_of(pc.list_value_length(lists).to_numpy())
+        return (pc.binary_join(list_array(tokens, bounds), b""),)
+
+
 def _vocabulary(ranks: Ranks) -> pa.Array:
     """The bytes of each token by id, null where an id is unused."""
     tokens = {rank: token for token, rank in ranks.items()}

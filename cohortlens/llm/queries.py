@@ -40,8 +40,7 @@ def _listed(spans: Column | str) -> Column:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its token count and digests of its ids and of the bytes they decode to."""
-    ranks = bpe.load_ranks()
-    return bpe.decode(bpe.encode(_texts(spark, folder), ranks), ranks).select(
+    return bpe.round_trip(_texts(spark, folder), bpe.load_ranks()).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
