@@ -49,8 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens, like an empty one.
     """
-    ranks = bpe.load_ranks()
-    coded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    coded = bpe.round_trip(docs, bpe.load_ranks())
     results = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.col("decoded") == whole_text("text").cast("binary"),
