@@ -35,7 +35,7 @@ _TOKEN = re.compile(
 )
 _OPERATOR = re.compile(
     r"\]?[ \t]*+(?::[ ]?[A-Za-z&][\w.<>\[\]]*+[ ]=|(?P<append>[+.]=)|:=|=>|\?=|=(?!=)|:(?![:/]))"
-    r"[ \t]*+"
+    r"[ \t]*+(?:(?:Basic|Bearer)[ ])?"
 )
 _SECOND_ARGUMENT = re.compile(r"""[ ]*+,[ ]*+(?=["'])""")
 _TERM = re.compile(

@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -172,37 +173,33 @@ class Page:
                 own.density_sum += sum(composite_density(run, body) for run in runs)
 
     def _selection(self, path: list[Element], threshold: float) -> list[Element]:
-        """The article around the core, or else the core with the neighbours that belong to it."""
-        if article := next((element for element in path if element.tag == "article"), None):
-            path = path[path.index(article) :]
+        """The declared article around the core, or the core and the neighbours that join it."""
+        if declared := [e for e in path if e.tag == "article" or _is_main(e)]:
+            return declared[:1]
         least_sum = NEIGHBOUR_SHARE * self.measures[path[0]].density_sum
         before, after = [], []
         for element in path[:-1]:
-            if _is_main(element):
-                break
             siblings = [c for c in element.parent.children if c is element or self._has_text(c)]
             place = siblings.index(element)
-
-            def belongs(at: int) -> bool:
-                sibling = siblings[at]
-                own = self.measures[sibling]
-                if article:
-                    return sibling.tag == "article" and own.density_sum >= least_sum
-                if 2 * own.heading_chars > own.chars and (at == place - 1 or at > place):
-                    return at < place or (at + 1 < len(siblings) and is_dense(siblings[at + 1]))
-                return is_dense(sibling) or (sibling.tag in HEADINGS and at < place)
-
-            def is_dense(sibling: Element) -> bool:
-                own = self.measures[sibling]
-                if 2 * own.link_chars > own.chars:
-                    return False
-                weighty = sibling.tag in PARTS or own.density_sum >= least_sum
-                return _same_kind(sibling, element) or (own.density >= threshold and weighty)
-
-            before += [siblings[at] for at in reversed(range(place)) if belongs(at)]
-            after += [siblings[at] for at in range(place + 1, len(siblings)) if belongs(at)]
+            joins = [
+                s is element or self._joins(s, element, threshold, least_sum)
+                for s in siblings
+            ]
+            # A heading goes with what follows it, and a headline may have a byline in between.
+            for at in reversed(range(len(siblings) - 1)):
+                own = self.measures[siblings[at]]
+                if 2 * own.heading_chars > own.chars:
+                    joins[at] |= joins[at + 1] or (siblings[at].tag == "h1" and at < place)
+            before += reversed(list(compress(siblings[:place], joins)))
+            after += compress(siblings[place + 1 :], joins[place + 1 :])
         return [*reversed(before), path[0], *after]
 
+    def _joins(self, sibling: Element, chosen: Element, threshold: float, least_sum: float) -> bool:
+        own = self.measures[sibling]
+        weighty = sibling.tag in PARTS or own.density_sum >= least_sum
+        fits = _same_kind(sibling, chosen) or (own.density >= threshold and weighty)
+        return fits and 2 * own.link_chars <= own.chars
+
     def _has_text(self, child: Element | str) -> bool:
         own = None if isinstance(child, str) else self.measures[child]
         return bool(own and own.chars and not own.is_furniture)
@@ -253,6 +250,9 @@ def _declares_furniture(element: Element, in_article: bool) -> bool:
     attributes = element.attributes
     if element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return True
+    # An article inside an article is how HTML marks up a comment on it.
+    if element.tag == element.parent.tag == "article":
+        return True
     # A heading's id repeats its words, and highlighted code has classes such as "comment".
     if element.tag in HEADINGS or element.parent.tag in ("pre", "code"):
         return False

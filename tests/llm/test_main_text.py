@@ -42,6 +42,9 @@ LAYOUTS = {
         <div class="part"><p>Yes.</p></div><div>{LINKS}</div><div><p>{SECOND}</p></div></div>""",
     "misleading wrappers": f"""<form><div class="has-sidebar"><div><h1>{TITLE}</h1>{STORY}</div>
         <div class="sidebar">About us</div></div></form>""",
+    "main only": f"""<div>Cheap boats for sale.</div><main><h1>{TITLE}</h1><div><p>{FIRST}</p></div>
+        <p>Yes.</p>{LINKS}<p>{SECOND}</p></main><p>Made by us.</p>""",
+    "nested comment": f"<article><h1>{TITLE}</h1>{STORY}<article>{CHATTER}</article></article>",
     "teaser articles": f"""<div><h1>{TITLE}</h1>{STORY}</div>
         <div><article><a href="/">Next story</a> A short teaser.</article></div>""",
 }

@@ -24,7 +24,7 @@ VALUE = "Tr0ub4dor!x"
 ASSIGNMENTS = [
     'db_password = "{}"',
     "const clientSecret = '{}';",
-    'signingKey := `{}`',
+    "signingKey := `{}`",
     '{{"user": "ann", "passphrase": "{}"}}',
     "settings['SMTP_PASS'] = '{}'",
     'pwd: str = "{}"',
@@ -35,6 +35,7 @@ ASSIGNMENTS = [
     'os.getenv("APP_SECRET", "{}")',
     'connect(host="db", pwd="{}")',
     "tool --user ann --passphrase {} --verbose",
+    'curl -H "Authorization: Bearer {}" https://api.example',
     "<credential>{}</credential>",
     'dsn = "Server=db;Pwd={};Timeout=3"',
     "see postgres://ann:{}@db.example/shop",
