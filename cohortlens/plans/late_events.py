@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.breakdown import DIMENSION_COLUMNS, PAIR_COLUMNS
 from cohortlens.operators.prepare import eligible, enrich, in_cohorts
-from cohortlens.operators.revisions import touched_cohorts
+from cohortlens.operators.revisions import apply_revisions, touched_cohorts
 from cohortlens.operators.skew import join_small
 from cohortlens.plans.marts import (
     MARTS,
     POLICY_BY_CHANNEL,
+    common_build,
     mart_table,
     read_mart,
     replace_cohorts,
@@ -26,6 +27,7 @@ from cohortlens.sources.readers import (
     Source,
     read_accounts,
     read_channel_log,
+    read_revisions,
     read_rules,
     read_table,
 )
@@ -42,43 +44,51 @@ def apply_late_events(
 
     ``before`` leaves later loads for another update. Marts that are missing are built first. The
     table ``applied_loads`` is written last, so an update that stops midway is simply done again.
-    It holds for the marts of one run: once another job has rebuilt them, every load is new again.
+    It holds for one full build of the marts: after the next, every load is new again. Marts that
+    have been revised stay revised.
     """
-    tables = [mart_table(spark, location, mart) for mart in CHANNEL_MARTS]
-    if not all(table.latest() for table in tables):
+    tables = {mart: mart_table(spark, location, mart) for mart in CHANNEL_MARTS}
+    if not all(table.latest() for table in tables.values()):
         store_marts(spark, source, location, CHANNEL_MARTS, by_cohort=True)
-    origins = [
-        {n: v for n, v in t.current().notes.items() if n in ("run", "build")}
-        for t in tables
-    ]
-    ledger = _ledger(spark, location)
-    past = ledger.latest(origins=origins)
+    build, ledger = common_build(spark, location, CHANNEL_MARTS), _ledger(spark, location)
+    noted = {mart: table.current().notes for mart, table in tables.items()}
+    origin = {"build": build, "revised": any(notes.get("revised") for notes in noted.values())}
+    past = ledger.latest(build=build)
 
     late = read_table(spark, source, "late_channel_events")
     due = late.where(f"loaded_at < TIMESTAMP_NTZ '{before}'") if before else late
     applied = ledger.read(version=past) if past else late.select("loaded_at").limit(0)
     loads = checkpointed(due.select("loaded_at").union(applied).distinct())
-    events = join_small(late, loads, ["loaded_at"], "left_semi")
-    new = join_small(events, applied, ["loaded_at"], "left_anti").select(CUSTOMER, LOG_DAY)
+    new = join_small(due, applied, ["loaded_at"], "left_anti").select(CUSTOMER, LOG_DAY)
     new_keys = checkpointed(new.toDF(*ACCOUNT_KEY).distinct())
 
-    accounts = eligible(in_cohorts(read_accounts(spark, source), touched_cohorts(new_keys)))
-    touched = touched_cohorts(join_small(accounts, new_keys, ACCOUNT_KEY, "left_semi"))
+    accounts = in_cohorts(read_accounts(spark, source), touched_cohorts(new_keys))
+    if origin["revised"]:
+        accounts = apply_revisions(accounts, read_revisions(spark, source))
+    touched = touched_cohorts(join_small(eligible(accounts), new_keys, ACCOUNT_KEY, "left_semi"))
     if touched:
-        log = read_channel_log(spark, source).unionByName(events.drop("delivery_id", "loaded_at"))
-        rules = read_rules(spark, source)
-        base = enrich(in_cohorts(accounts, touched), rules, in_cohorts(log, touched, LOG_DAY))
+        log = in_cohorts(_log_with(spark, source, loads), touched, LOG_DAY)
+        base = enrich(in_cohorts(accounts, touched), read_rules(spark, source), log)
         cells = checkpointed(sum_cells(base, CHANNEL_MARTS))
         # The other marts know no channel, so these stay in one run with them.
-        for mart, origin in zip(CHANNEL_MARTS, origins, strict=True):
-            replace_cohorts(mart.from_cells(cells), location, mart, touched, **origin)
+        for mart, notes in noted.items():
+            rebuilt = mart.from_cells(cells)
+            replace_cohorts(rebuilt, location, mart, touched, run=notes["run"], **origin)
 
     update = past.notes["update"] + 1 if past else 1
     last_update = (past.notes["last_update"] if past else {}) | dict.fromkeys(touched, update)
-    ledger.replace(loads, origins=origins, update=update, last_update=last_update)
+    ledger.replace(loads, build=build, update=update, last_update=last_update)
     return touched
 
 
+def applied_log(spark: SparkSession, source: Source, location: str, build: int) -> DataFrame:
+    """The log with the late events that have been applied to the marts of a build."""
+    ledger = _ledger(spark, location)
+    if past := ledger.latest(build=build):
+        return _log_with(spark, source, ledger.read(version=past))
+    return read_channel_log(spark, source)
+
+
 def incremental_channel_mart_refresh(
     spark: SparkSession,
     source: Source,
@@ -109,5 +119,10 @@ def incremental_channel_mart_refresh(
     )
 
 
+def _log_with(spark: SparkSession, source: Source, loads: DataFrame) -> DataFrame:
+    log, late = read_channel_log(spark, source), read_table(spark, source, "late_channel_events")
+    return log.union(join_small(late, loads, ["loaded_at"], "left_semi").select(*log.columns))
+
+
 def _ledger(spark: SparkSession, location: str) -> Table:
     return Table(spark, f"{location}/applied_loads")

@@ -188,6 +188,10 @@ MARTS = (
 )
 
 
+class MixedRunsError(RuntimeError):
+    """The stored marts come from different runs and would not agree with each other."""
+
+
 def mart_table(spark: SparkSession, location: str, mart: Mart) -> Table:
     """The table of a mart in a folder of marts."""
     return Table(spark, f"{location}/{mart.name}")
@@ -199,6 +203,15 @@ def next_run(spark: SparkSession, location: str) -> int:
     return 1 + sum(version.number for version in versions if version)
 
 
+def common_build(spark: SparkSession, location: str, marts: Sequence[Mart]) -> int | None:
+    """The run that last built these marts in full, which must be the same for all that exist."""
+    versions = (mart_table(spark, location, mart).latest() for mart in marts)
+    builds = {v.notes.get("build", v.notes.get("run")) for v in versions if v}
+    if len(builds) > 1:
+        raise MixedRunsError(f"the marts in {location} come from different builds: {builds}")
+    return next(iter(builds), None)
+
+
 def write_mart(
     rows: DataFrame, location: str, mart: Mart, by_cohort: bool = False, **notes: Any
 ) -> Version:

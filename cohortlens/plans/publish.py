@@ -27,6 +27,7 @@ from cohortlens.plans.marts import (
     POLICY_SUMMARY,
     SEGMENT_SUMMARY,
     Mart,
+    MixedRunsError,
     mart_table,
 )
 from cohortlens.portfolio import COHORT, SEGMENT
@@ -67,10 +68,6 @@ TUPLE_FIELDS = ("val1", "val2", *POLICY_BY_PAIR.measure_names)
 MartRows = Mapping[Mart, DataFrame]
 
 
-class MixedRunsError(RuntimeError):
-    """The stored marts come from different runs and would not agree with each other."""
-
-
 def read_marts(spark: SparkSession, location: str) -> MartRows:
     """All seven stored marts, provided that they belong to one run."""
     tables = {mart: mart_table(spark, location, mart) for mart in MARTS}

@@ -19,26 +19,21 @@ from cohortlens.operators.revisions import (
     touched_cohorts,
     version_history,
 )
+from cohortlens.plans.late_events import applied_log
 from cohortlens.plans.marts import (
     MARTS,
     POLICY_BY_DIMENSION,
     POLICY_SUMMARY,
     Mart,
+    common_build,
     mart_table,
     next_run,
     replace_cohorts,
     sum_cells,
     write_mart,
 )
-from cohortlens.plans.publish import MixedRunsError
 from cohortlens.portfolio import ACCOUNT_KEY, CHANNEL, COHORT, CONVERTED, LOG_DAY, POLICY
-from cohortlens.sources.readers import (
-    Source,
-    read_accounts,
-    read_channel_log,
-    read_revisions,
-    read_rules,
-)
+from cohortlens.sources.readers import Source, read_accounts, read_revisions, read_rules
 from cohortlens.sources.store import Table
 from cohortlens.sources.workspace import checkpointed, output_folder
 
@@ -75,13 +70,11 @@ def revise_marts(
     """Rebuild only the cohorts of stored marts that revisions touch, and return those cohorts.
 
     A mart that is missing is first built from the unrevised accounts. The marts become one new
-    run, so those that are there must go back to one and the same full build.
+    run, so those that are there must go back to one and the same full build. Late events
+    that were applied to them stay applied.
     """
-    stored = {mart: mart_table(spark, location, mart).latest() for mart in marts}
     run = next_run(spark, location)
-    builds = {v.notes.get("build", v.notes.get("run")) for v in stored.values() if v} or {run}
-    if len(builds) > 1:
-        raise MixedRunsError(f"the marts in {location} come from different builds: {builds}")
+    build = common_build(spark, location, marts) or run
     revisions = read_revisions(spark, source)
     touched = touched_cohorts(revisions)
     groups = {group for mart in marts for group in mart.groups}
@@ -89,14 +82,14 @@ def revise_marts(
     rules = read_rules(spark, source) if POLICY in groups else None
     log = None
     if CHANNEL in groups:
-        log = in_cohorts(read_channel_log(spark, source), touched, LOG_DAY)
+        log = in_cohorts(applied_log(spark, source, location, build), touched, LOG_DAY)
     cells = checkpointed(sum_cells(enrich(accounts, rules, log), marts))
 
-    (build,) = builds
     for mart in marts:
-        if not stored[mart]:
+        if not mart_table(spark, location, mart).latest():
             write_mart(mart.from_source(spark, source), location, mart, by_cohort=True, run=build)
-        replace_cohorts(mart.from_cells(cells), location, mart, touched, run=run, build=build)
+        rebuilt = mart.from_cells(cells)
+        replace_cohorts(rebuilt, location, mart, touched, run=run, build=build, revised=True)
     return touched
 
 

@@ -8,7 +8,8 @@ from cohortlens.plans import late_events
 from cohortlens.plans.marts import CHANNEL_BY_PAIR, POLICY_BY_CHANNEL, mart_table, replace_cohorts
 from cohortlens.plans.publish import read_marts
 from cohortlens.plans.refresh import store_marts
-from tests.support import account, event, values, write_source
+from cohortlens.plans.revisions import revise_marts
+from tests.support import account, event, revision, values, write_source
 
 MAY, JUNE = datetime(2026, 5, 25), datetime(2026, 6, 1)
 
@@ -49,3 +50,18 @@ def test_an_update_takes_only_new_loads_and_survives_a_stop(spark, tmp_path, mon
     for mart in late_events.CHANNEL_MARTS:
         channels = read_marts(spark, location)[mart].select("safra", "canal").distinct()
         assert values(channels) == [("2025-04", "web"), ("2025-05", "app"), ("2025-06", "N/D")]
+
+
+def test_revisions_and_late_events_do_not_undo_each_other(spark, tmp_path):
+    source = write_source(
+        tmp_path / "source",
+        accounts=[account(1)],
+        account_revisions=[revision(1, "2026-06-01", account(2))],
+        late_channel_events=[(1, MAY, *event(2, "2025-04-10", "10:00", "web"))],
+    )
+    table = mart_table(spark, str(tmp_path), POLICY_BY_CHANNEL)
+    revise_marts(spark, source, str(tmp_path), late_events.CHANNEL_MARTS)
+    late_events.apply_late_events(spark, source, str(tmp_path))
+    assert values(table.read(), "canal", "cl") == [("N/D", 1), ("web", 1)]
+    revise_marts(spark, source, str(tmp_path), late_events.CHANNEL_MARTS)
+    assert values(table.read(), "canal", "cl") == [("N/D", 1), ("web", 1)]
