@@ -6,6 +6,7 @@
    and links nearly all of a group of copies, however large.
 4. In the stars that still span several classes, the nodes outside the largest class are checked
    against all others. No two nodes of a bucket are then apart unless they were found dissimilar.
+   Large stars first shed the nodes that share too little with any other class to be similar to it.
 
 Checks run in *tiles* of bounded size, which return links between classes rather than pairs.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.batches import ROW_BYTES, list_array, offsets_of, text_function
 from cohortlens.llm.columns import unused_name, whole_text
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.darts import band_hashes, dart_signatures, weighted_shingles
+from cohortlens.llm.darts import band_hashes, dart_signatures, unit_columns, weighted_shingles
 from cohortlens.llm.tables import stored
 from cohortlens.llm.tiles import link_tile
 from cohortlens.operators.skew import join_small, spread
@@ -99,7 +100,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bodies = _fetch_texts(docs, involved.where("is_candidate").select("digest", "node"))
 
     labelled = _with_labels(involved, _link(stars, bodies, similarity))
-    classes = labelled.groupBy("label").agg(F.min("first").alias("head"), F.sum("copies").alias("n"))
+    classes = labelled.groupBy("label").agg(
+        F.min("first").alias("head"), F.sum("copies").alias("n")
+    )
     classes = classes.selectExpr("label", "head.doc_id AS class_id", "head.row AS kept_row", "n")
     members = join_small(labelled.select("digest", "label"), checkpointed(classes), ["label"])
     return join_small(signed, checkpointed(members), ["digest"], "left").select(
@@ -161,40 +164,37 @@ def _link(stars: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFr
         return spread(filled, keys).groupBy(*keys).applyInArrow(link, "node bigint, root bigint")
 
     roots = connected_components(check(_first_tiles(stars, similarity.block_bytes)))
-    remaining = _remaining_tiles(_with_labels(stars, roots), similarity.block_bytes)
+    remaining = remaining_tiles(_with_labels(stars, roots), bodies, similarity)
     return connected_components(roots.unionByName(check(remaining)))
 
 
 def _first_tiles(stars: DataFrame, block_bytes: int) -> DataFrame:
     """Each node in one block of its smallest pivot, and the pivot in all of its blocks."""
-    leaves = stars.where("node != pivot").groupBy("node", "bytes").agg(F.min("pivot").alias("pivot"))
+    leaves = stars.where("node != pivot")
+    leaves = leaves.groupBy("node", "bytes").agg(F.min("pivot").alias("pivot"))
     sizes = leaves.groupBy("pivot").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
     sizes = checkpointed(sizes)
     dealt = join_small(leaves, sizes, ["pivot"]).selectExpr(
         "pivot", "node", "pmod(xxhash64(node), blocks) AS block"
     )
-    centres = sizes.selectExpr("pivot", "pivot AS node", "explode(sequence(0, blocks - 1)) AS block")
+    centres = sizes.selectExpr(
+        "pivot", "pivot AS node", "explode(sequence(0, blocks - 1)) AS block"
+    )
     return dealt.union(centres).selectExpr("*", "block AS low", "block AS high", "node AS label")
 
 
-def _remaining_tiles(stars: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair each block of *strays*, the nodes outside a star's main class, with all blocks.
+def remaining_tiles(stars: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles that pair each block of *strays*, the nodes outside a star's main class, with all.
 
     The strays have the first blocks. Blocks of the main class need not meet each other.
     """
-    layout = checkpointed(
-        stars.groupBy("pivot", "label")
-        .agg(F.sum("bytes").alias("bytes"))
-        .groupBy("pivot")
-        .agg(F.max(F.struct("bytes", "label")).alias("main"), F.sum("bytes").alias("total"))
-        .where("total > main.bytes")
-        .selectExpr(
-            "pivot",
-            "main.label AS main_label",
-            f"ceil((total - main.bytes) / {block_bytes}) AS stray_blocks",
-            f"if(total <= {block_bytes}, 0, ceil(main.bytes / {block_bytes})) AS main_blocks",
+    layout = _layout(stars, similarity.block_bytes)
+    if not (crowded := layout.where("stray_blocks > 1").select("pivot")).isEmpty():
+        hopeful = _without_loners(join_small(stars, crowded, ["pivot"]), bodies, similarity)
+        stars = checkpointed(
+            join_small(stars, crowded, ["pivot"], "left_anti").unionByName(hopeful)
         )
-    )
+        layout = _layout(stars, similarity.block_bytes)
     # A star that fits into one block is checked as one.
     settled = "label = main_label AND main_blocks > 0"
     return (
@@ -209,3 +209,50 @@ def _remaining_tiles(stars: DataFrame, block_bytes: int) -> DataFrame:
         )
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
+
+
+def _layout(stars: DataFrame, block_bytes: int) -> DataFrame:
+    """For each star with several classes, its largest class and its numbers of blocks."""
+    return checkpointed(
+        stars.groupBy("pivot", "label")
+        .agg(F.sum("bytes").alias("bytes"))
+        .groupBy("pivot")
+        .agg(F.max(F.struct("bytes", "label")).alias("main"), F.sum("bytes").alias("total"))
+        .where("total > main.bytes")
+        .selectExpr(
+            "pivot",
+            "main.label AS main_label",
+            f"ceil((total - main.bytes) / {block_bytes}) AS stray_blocks",
+            f"if(total <= {block_bytes}, 0, ceil(main.bytes / {block_bytes})) AS main_blocks",
+        )
+    )
+
+
+def _without_loners(stars: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of some stars, less those that provably have no link to another class there.
+
+    A passage that many texts share fills a star with nodes that are not similar, and checking them
+    against each other would be quadratic. But two classes can have in common only the shingles
+    that occur in several classes, and counting those is linear.
+    """
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        sets = weighted_shingles(texts, similarity.shingle_words)
+        return [list_array(unit_columns(sets)[1].view(np.int64), offsets_of(sets.totals()))]
+
+    listed = text_function(kernel, "elements array<bigint>")(F.col("text"))["elements"]
+    nodes = stars.select("node", "label").distinct().join(bodies, "node")
+    sets = stored(nodes.select("node", "label", listed.alias("elements")))
+    elements = sets.select("node", "label", F.explode("elements").alias("element"))
+    spread_out = elements.groupBy("element").agg(F.expr("min(label) < max(label) AS is_shared"))
+    overlaps = checkpointed(
+        join_small(elements, checkpointed(spread_out.where("is_shared")), ["element"], "left")
+        .groupBy("node")
+        .agg(F.count("*").alias("size"), F.count("is_shared").alias("shared"))
+        .where(F.expr("shared / size") >= similarity.threshold)
+    )
+    members = join_small(stars, overlaps, ["node"])
+    smallest = checkpointed(members.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    at_best = F.expr("shared / (size + greatest(smallest - shared, 0))")
+    hopeful = join_small(members, smallest, ["pivot"]).where(at_best >= similarity.threshold)
+    return hopeful.select(*stars.columns)

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.darts import NO_DART, WeightedSets, dart_signatures, weighted_shingles
-from cohortlens.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from cohortlens.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_classes,
+    remaining_tiles,
+)
 from cohortlens.llm.queries import near_duplicate_classes
 from cohortlens.llm.tiles import link_tile
 from cohortlens.sources.readers import literal_rows
@@ -69,10 +74,22 @@ def test_classes_equal_brute_force_when_stars_span_many_tiles(spark, corpus):
     expected = classes_by_brute_force(corpus)
     classes = duplicate_classes(documents(spark, corpus), Similarity(block_bytes=20_000))
     assert values(classes) == [
-        (doc_id, label, expected.count(label), doc_id == label) for doc_id, label in enumerate(expected)
+        (doc_id, label, expected.count(label), doc_id == label)
+        for doc_id, label in enumerate(expected)
     ]
 
 
+def test_texts_that_share_only_a_passage_are_not_checked_against_each_other(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 100)
+    texts = [passage + prose(rng, 20 + n % 30) for n in range(500)]
+    texts.append(edited(rng, texts[7], 1))
+    bodies = documents(spark, map(" ".join, texts)).withColumnRenamed("doc_id", "node")
+    star = bodies.selectExpr("0L AS pivot", "node", "node AS label", "2000 AS bytes")
+    tiles = remaining_tiles(star, bodies, Similarity(block_bytes=20_000))
+    assert values(tiles, "node") == [(7,), (500,)]
+
+
 def test_the_sample_classes_equal_brute_force(spark, sample):
     docs = sorted(read_rows(sample, "documents"), key=lambda doc: doc["doc_id"])
     expected = [docs[n]["doc_id"] for n in classes_by_brute_force([doc["text"] for doc in docs])]
@@ -83,7 +100,12 @@ def test_one_row_stays_despite_repeated_and_null_ids_and_long_texts_count_whole(
     rng = random.Random(2)
     opening, ending, other = (" ".join(prose(rng, 100_000)) for _ in range(3))
     rows = [(1, "same"), (1, "same"), (None, "same"), (1, "another"), (None, "alone"), (2, None)]
-    rows += [(3, ""), (4, f"{opening} {ending}"), (5, f"{opening} {other}"), (6, f"{ending} {opening}")]
+    rows += [
+        (3, ""),
+        (4, f"{opening} {ending}"),
+        (5, f"{opening} {other}"),
+        (6, f"{ending} {opening}"),
+    ]
     docs = literal_rows(spark, "doc_id bigint, text string", rows)
     docs = docs.withColumns(dict.fromkeys(["_document", "digest", "row", "kept"], F.lit("mine")))
     survivors = drop_near_duplicates(docs)
@@ -128,4 +150,7 @@ def test_components_of_a_shuffled_chain_and_a_large_star(spark):
     chain = random.Random(5).sample(range(60), 60)
     edges = [*itertools.pairwise(chain), *((n, 999) for n in range(100, 400)), (7, 7), (500, 500)]
     roots = connected_components(literal_rows(spark, "node bigint, root bigint", edges))
-    assert values(roots) == [*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 400), 999])]
+    assert values(roots) == [
+        *((n, 0) for n in range(1, 60)),
+        *((n, 100) for n in [*range(101, 400), 999]),
+    ]
