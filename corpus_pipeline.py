@@ -3,6 +3,10 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns that they were given. Each result is written to
 the cluster's shared folder and read again, so a lost executor costs only work of the current stage.
+
+In every stage a null text counts as empty, texts of any length are taken whole, and no rows give
+no rows. Repeated rows are judged alike, except that deduplication keeps one of them. Other columns
+are carried along whatever their names; only the last stage replaces those that it adds.
 """
 
 from __future__ import annotations
