@@ -78,7 +78,7 @@ def lookup_join(
     around = lacks_key(keys) | hot
     few = checkpointed(lookup.where(hot))
     crowded = rows.where(around).join(F.broadcast(few) if is_small(few) else few, list(keys), how)
-    return rows.where(~around).join(lookup, list(keys), how).unionByName(crowded)
+    return rows.where(~around).join(lookup.where(~hot), list(keys), how).unionByName(crowded)
 
 
 def join_small(
