@@ -5,10 +5,12 @@ One lexer serves all languages, since documents quote fragments of any of them w
 * ``name = value`` with ``=``, ``:=``, ``=>``, ``:``, ``?=`` or ``+=``, and an optional type;
 * quoted names, as in ``"name": value`` and ``settings["name"] = value``;
 * ``call("name", "value")``, ``--name value``, ``<name>value</name>`` and ``//user:password@``;
+* the directives ``#define``, ``ENV`` and ``setenv``, and setters such as ``setName("value")``;
+* records whose ``value`` field follows a ``name`` or ``key`` field, in YAML, JSON or XML;
 * the same again inside a value, as in a connection string.
 
-A value is a bare word, or strings and names joined by ``+``, ``.``, ``||`` or nothing. Names that
-hold a constant are followed, also in ``$name``, ``${name}`` and ``{name}``.
+A value is a bare word, a YAML block, or strings and names joined by ``+``, ``.``, ``||`` or
+nothing. Names that hold a constant are followed, also in ``$name``, ``${name}`` and ``{name}``.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ _TOKEN = re.compile(
     rf"""
     {_STRING}
     | ://[^\s/:@]*+:(?P<password>[^\s/@]++)@
-    | <(?P<element>{_NAME})>\s*+(?P<inner>[^\s<>]++)\s*+(?=</)
-    | --(?P<option>{_NAME})[ ]++(?![-=:])
+    | <(?P<element>{_NAME})>\s*+(?P<inner>[^\s<>]++)\s*+</[\w.-]*+>?
+    | (?:--|(?:\#define|ENV|setenv)[ \t]++)(?P<option>{_NAME})[ \t]++(?![-=:])
     | (?P<name>{_NAME})
     """,
     re.VERBOSE,
@@ -38,6 +40,12 @@ _OPERATOR = re.compile(
     r"[ \t]*+(?:(?:Basic|Bearer)[ ])?"
 )
 _SECOND_ARGUMENT = re.compile(r"""[ ]*+,[ ]*+(?=["'])""")
+_SETTER = re.compile(r"(?:set|with)[A-Z_]")
+_ONLY_ARGUMENT = re.compile(r"""(?=\((?:"[^"\n]*+"|'[^'\n]*+'|[\w.]++)\))""")
+_BETWEEN_FIELDS = re.compile(r"[\s,]*+")
+_BLOCK = re.compile(
+    r"[|>][+-]?[ ]*+\r?\n(?P<indent>[ ]++)(?P<lines>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]*+)*+)"
+)
 _TERM = re.compile(
     rf"""{_STRING} | (?P<bare>(?:\$\{{\w++\}}|[^\s,;&"'`<>()\[\]{{}}\\])++)(?![(\[])""", re.VERBOSE
 )
@@ -106,8 +114,14 @@ class _Lexer:
         self.unresolved: set[str] = set()
 
     def assignments(self, at: int, end: int, depth: int) -> Iterator[tuple[str, Constant]]:
+        record = ""
         while depth and (token := _TOKEN.search(self._text, at, end)):
+            in_record = record and _BETWEEN_FIELDS.fullmatch(self._text, at, token.start())
             name, parts, terms, at = self._statement(token, end)
+            if in_record and name.lower() == "value":
+                name = record
+            names_record = parts and terms and name.lower() in ("name", "key")
+            record = self._text[slice(*terms[-1])] if names_record else ""
             if parts:
                 self.constants[name] = _concatenation(parts)
                 yield name, self.constants[name]
@@ -119,24 +133,35 @@ class _Lexer:
     def _statement(self, token: re.Match[str], end: int) -> tuple[str, list[Constant], list, int]:
         """The name that a token assigns to, the value's parts, the ranges to lex again, the end."""
         if token["password"] or token["element"]:
-            value = self._interpolated(*token.span(token.lastgroup), quoted=True)
-            return token["element"] or "url.password", value, [], token.end()
+            span = token.span(token.lastgroup)
+            value = self._interpolated(*span, quoted=True)
+            return token["element"] or "url.password", value, [span], token.end()
         if token["option"]:
             return token["option"], *self._expression(token.end(), end)
 
         name = token["name"] or token["content"]
-        operator = _OPERATOR.match(self._text, token.end(), end)
-        if not operator and token["quote"] and self._text.endswith("(", 0, token.start()):
-            operator = _SECOND_ARGUMENT.match(self._text, token.end(), end)
         own = [token.span("content")] if token["quote"] else []
-        if not operator:
+        if not (operator := self._operator(token, end)):
             return "", [], own, token.end()
         parts, terms, after = self._expression(operator.end(), end)
         if operator.groupdict().get("append") and name in self.constants:
             parts.insert(0, self.constants[name])
         return name, parts, own + terms, after
 
+    def _operator(self, token: re.Match[str], end: int) -> re.Match[str] | None:
+        """What stands between a name and its value, if the token is assigned one."""
+        if operator := _OPERATOR.match(self._text, token.end(), end):
+            return operator
+        if token["quote"] and self._text.endswith("(", 0, token.start()):
+            return _SECOND_ARGUMENT.match(self._text, token.end(), end)
+        if token["name"] and _SETTER.match(token["name"].rpartition(".")[2]):
+            return _ONLY_ARGUMENT.match(self._text, token.end(), end)
+        return None
+
     def _expression(self, at: int, end: int) -> tuple[list[Constant], list, int]:
+        if block := _BLOCK.match(self._text, at, end):
+            lines = block.span("lines")
+            return self._interpolated(*lines, quoted=True), [lines], block.end()
         opening = _OPENING.match(self._text, at, end)
         joiner, at = (_JOINER_IN_BRACKETS, opening.end()) if opening else (_JOINER, at)
         parts, terms = [], []

@@ -148,3 +148,28 @@ def test_repeats_clashing_columns_and_no_rows(spark):
     assert "Exchange" not in physical_plan(found)
     assert values(found.select(F.inline("secrets")), "kind", "start") == [("literal", 4)] * 2
     assert records(find_secrets(documents(spark, []))) == []
+
+
+# The credentials below are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "literals"),
+    [
+        ('#define API_KEY\t"q7Lm2x9Vb4"', ["q7Lm2x9Vb4"]),
+        ("FROM base\nENV DB_PASSWORD q7Lm2x9Vb4\nENV PORT 80801234", ["q7Lm2x9Vb4"]),
+        ('pool.setPassword("q7Lm2x9Vb4"); pool.setUser("Admin2024")', ["q7Lm2x9Vb4"]),
+        ("x = 'q7Lm2x9Vb4'\nclient.with_token(x)", ["q7Lm2x9Vb4"]),
+        ('props.setProperty("db.password", "q7Lm2x9Vb4")', ["q7Lm2x9Vb4"]),
+        ('vault.get_secret("Prod/Db2024")', []),
+        ("env:\n  - name: DB_PASSWORD\n    value: q7Lm2x9Vb4", ["q7Lm2x9Vb4"]),
+        ('<add key="MailPassword" value="q7Lm2x9Vb4"/>', ["q7Lm2x9Vb4"]),
+        ('{"Name": "API_TOKEN", "Value": "q7Lm2x9Vb4"}', ["q7Lm2x9Vb4"]),
+        ("<name>store.secret.key</name>\n<value>q7Lm2x9Vb4</value>", ["q7Lm2x9Vb4"]),
+        ('[{"name": "API_TOKEN"}, {"value": "q7Lm2x9Vb4"}]', []),
+        ("- name: DB_PASSWORD\n- name: BUILD\n  value: q7Lm2x9Vb4", []),
+        ("<link>server=db;pwd=q7Lm2x9Vb4</link>", ["q7Lm2x9Vb4"]),
+        ("private_key: |\r\n  q7Lm2x\r\n  9Vb4Zz\r\nport: 1", ["q7Lm2x\r\n  9Vb4Zz"]),
+        ("run: >-\n  login --token q7Lm2x9Vb4\n  deploy", ["q7Lm2x9Vb4"]),
+    ],
+)
+def test_directives_setters_records_and_blocks_are_assignments(text, literals):
+    assert [text[s.start : s.end] for s in scan(text) if s.kind == "literal"] == literals
