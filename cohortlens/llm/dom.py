@@ -46,6 +46,11 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
     visible: bool = True
 
+    @property
+    def is_main(self) -> bool:
+        """Whether the page declares this element to be its main content."""
+        return self.tag == "main" or self.attributes.get("role") == "main"
+
 
 def parse(html: str) -> list[Element]:
     """The visible elements in page order, so parents before children. The first is the body."""

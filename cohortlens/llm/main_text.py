@@ -11,7 +11,6 @@ declares to be such *furniture* therefore count as if all their text were links.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
@@ -22,30 +21,18 @@ from pyspark.sql import DataFrame
 from cohortlens.llm.batches import text_function
 from cohortlens.llm.columns import whole_text, with_fields
 from cohortlens.llm.dom import BLOCKS, HEADINGS, Element, parse
-
-# Tags, roles, and words in classes and ids by which a page declares its furniture.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
-)
-# A header is furniture too, unless it is inside the article or named with one of these.
-ARTICLE_WORDS = frozenset("article content entry post story".split())
+from cohortlens.llm.furniture import declares_furniture, without_titled_comments
 
 # Elements that can hold a whole article, and elements that are only ever a part of one.
 CONTAINERS = frozenset("article body center div form main section td".split())
 PARTS = frozenset("blockquote dl figure ol p pre ul".split())
 
+# Parts of a page's layout. A form that holds one wraps the page, as some frameworks have it.
+LANDMARKS = frozenset("article nav".split())
+
 # A neighbouring container joins the core if it has this share of the core's density sum.
 NEIGHBOUR_SHARE = 0.25
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 
 @dataclass(slots=True)
 class Measures:
@@ -58,6 +45,7 @@ class Measures:
     heading_chars: int = 0
     has_headline: bool = False
     has_main: bool = False
+    has_landmark: bool = False
     in_article: bool = False
     is_furniture: bool = False
     density: float = 0.0
@@ -97,7 +85,7 @@ class Page:
     """A parsed page with the measures of every element."""
 
     def __init__(self, html: str) -> None:
-        self.elements = parse(html)
+        self.elements = without_titled_comments(parse(html))
         self.body = self.elements[0]
         self.measures = {element: Measures() for element in self.elements}
         self._count()
@@ -130,7 +118,8 @@ class Page:
         for element in reversed(self.elements):
             own = self.measures[element]
             own.chars = own.link_chars = own.tags = own.link_tags = own.heading_chars = 0
-            own.has_headline, own.has_main = element.tag == "h1", _is_main(element)
+            own.has_headline, own.has_main = element.tag == "h1", element.is_main
+            own.has_landmark = element.tag in LANDMARKS
             for child in element.children:
                 if isinstance(child, str):
                     own.chars += len(child.strip())
@@ -143,6 +132,7 @@ class Page:
                 own.link_tags += below.link_tags + (below.is_furniture or _is_link(child))
                 own.has_headline |= below.has_headline
                 own.has_main |= below.has_main
+                own.has_landmark |= below.has_landmark
             if own.is_furniture or _is_link(element):
                 own.link_chars, own.link_tags = own.chars, own.tags
             if element.tag in HEADINGS:
@@ -153,11 +143,12 @@ class Page:
         page_chars = self.measures[self.body].plain_chars
         for element in self.elements[1:]:
             own, above = self.measures[element], self.measures[element.parent]
-            own.in_article = above.in_article or element.tag == "article" or _is_main(element)
+            own.in_article = above.in_article or element.tag == "article" or element.is_main
             holds_most = 2 * (own.plain_chars - own.heading_chars) > page_chars
-            wraps_article = own.has_main or (own.has_headline and holds_most)
+            is_page_form = element.tag == "form" and own.has_landmark
+            wraps_article = own.has_main or ((own.has_headline or is_page_form) and holds_most)
             own.is_furniture = above.is_furniture or (
-                _declares_furniture(element, above.in_article) and not wraps_article
+                declares_furniture(element, above.in_article) and not wraps_article
             )
 
     def _weigh(self) -> None:
@@ -174,7 +165,7 @@ class Page:
 
     def _selection(self, path: list[Element], threshold: float) -> list[Element]:
         """The declared article around the core, or the core and the neighbours that join it."""
-        if declared := [e for e in path if e.tag == "article" or _is_main(e)]:
+        if declared := [e for e in path if e.tag == "article" or e.is_main]:
             return declared[:1]
         least_sum = NEIGHBOUR_SHARE * self.measures[path[0]].density_sum
         before, after = [], []
@@ -236,28 +227,7 @@ def _is_link(element: Element) -> bool:
     return element.tag == "a" and "href" in element.attributes
 
 
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
 def _same_kind(one: Element, other: Element) -> bool:
     """Whether two elements look like consecutive parts of one article."""
     kinds = [(element.tag, element.attributes.get("class")) for element in (one, other)]
     return kinds[0] == kinds[1] and (one.tag == "section" or bool(kinds[0][1]))
-
-
-def _declares_furniture(element: Element, in_article: bool) -> bool:
-    attributes = element.attributes
-    if element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
-        return True
-    # An article inside an article is how HTML marks up a comment on it.
-    if element.tag == element.parent.tag == "article":
-        return True
-    # A heading's id repeats its words, and highlighted code has classes such as "comment".
-    if element.tag in HEADINGS or element.parent.tag in ("pre", "code"):
-        return False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if attributes else ""
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
-    is_header = element.tag == "header" or "header" in words
-    heads_page = is_header and not in_article and not words & ARTICLE_WORDS
-    return heads_page or bool(words & FURNITURE_WORDS)

@@ -47,6 +47,19 @@ LAYOUTS = {
     "nested comment": f"<article><h1>{TITLE}</h1>{STORY}<article>{CHATTER}</article></article>",
     "teaser articles": f"""<div><h1>{TITLE}</h1>{STORY}</div>
         <div><article><a href="/">Next story</a> A short teaser.</article></div>""",
+    "names run together": f"""<div class="cookiebar">{CHATTER}</div><div><h1>{TITLE}</h1>{STORY}
+        <div class="adbox">Buy boats.</div><ol class="commentlist"><li>{CHATTER}</ol></div>
+        <div id="rightsidebar">{CHATTER}</div>""",
+    "comments known by their heading": f"""<main><h1>{TITLE}</h1>{STORY}
+        <section> <h2>30 <b>Comments</b></h2>{CHATTER}</section></main>""",
+    "comments without a wrapper": f"""<div><h1>{TITLE}</h1>{STORY}<h2>Reader comments (31)</h2>
+        Loose words.<h3>A reader</h3>{CHATTER}</div>""",
+    "topics among the classes": f"""{LINKS}<div class="commentary tag-cookies category-social">
+        <h2>{TITLE}</h2>{STORY}</div>""",
+    "states among the classes": f"""<div class="page has-sidebar comments-open">
+        <div><h2>{TITLE}</h2>{STORY}</div><div class="sidebar">{CHATTER}</div></div>""",
+    "whole page in a form": f"""<form><nav>{LINKS}</nav><div><h2>{TITLE}</h2>{STORY}</div>
+        <footer>Imprint</footer></form>""",
 }
 
 
@@ -73,6 +86,10 @@ def test_the_whole_article_and_nothing_else(layout):
         ("just text &amp", "just text &"),
         (f"<nav>Menu</nav>{LINKS}<footer>Imprint</footer>", ""),
         ("<script>never closed <p>text", ""),
+        ("<form><h2>Sign in</h2><p>Give us your name.</p></form>", ""),
+        ("<article><h1>Comments</h1><p>On style.", "Comments\n\nOn style."),
+        ("<article><p>a<h2>Comments</h2><p>b<h2>Loops</h2>", "a\n\nComments\n\nb\n\nLoops"),
+        ("<article><p>a<h2>Comments on tides</h2><p>b", "a\n\nComments on tides\n\nb"),
     ],
 )
 def test_markup(source, text):
