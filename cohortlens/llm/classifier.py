@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import list_array, offsets_of, text_function
@@ -22,6 +22,8 @@ THRESHOLD = 0.3
 # Where AdaGrad's sums of squares start. It keeps a word that is seen once from taking a full step.
 _FIRST_SQUARES = 1e-3
 
+_STORED_FIELDS = "parameters binary, features int, metadata array<string>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -71,6 +73,19 @@ class QualityModel:
         """The rows that :meth:`score` predicts as good, with their columns unchanged."""
         return docs.where(self.probability() >= threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later corpora are scored without labels."""
+        row = self.parameters.astype("<f4").tobytes(), len(self.parameters), list(self.metadata)
+        spark.createDataFrame([row], _STORED_FIELDS).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that :meth:`save` stored. One that has other features is refused."""
+        row = spark.read.schema(_STORED_FIELDS).parquet(path).first()
+        if row is None or row.features != FEATURES:
+            raise ValueError(f"{path} holds no model of {FEATURES} features")
+        return cls(np.frombuffer(row.parameters, "<f4").reshape(FEATURES, -1), tuple(row.metadata))
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """A fixed fifth of all ids, to be kept out of training. A null id is not among them."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.classifier import Training, fit_quality_model, is_held_out
+from cohortlens.llm.classifier import QualityModel, Training, fit_quality_model, is_held_out
 from cohortlens.llm.factorization import SparseRows, gradient, probabilities
 from cohortlens.llm.queries import quality_model, quality_scores
 from cohortlens.llm.tables import read_corpus
@@ -91,6 +91,15 @@ def test_held_out_labels_other_columns_and_partitioning_do_not_matter(tables, mo
     assert np.array_equal(other.parameters, model.parameters)
 
 
+def test_a_stored_model_scores_like_the_fitted_one(spark, sample, tables, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    scores = [column_by_id(one.score(tables[0]), "score") for one in (model, loaded)]
+    assert scores[0] == scores[1]
+    with pytest.raises(ValueError, match="holds no model"):
+        QualityModel.load(spark, f"{sample}/labels.parquet")
+
+
 def test_an_interaction_that_no_linear_model_can_learn(spark):
     rng = random.Random(1)
     pairs = [(rng.choice(["tide", "dune"]), rng.choice(["coast", "desert"])) for _ in range(600)]
