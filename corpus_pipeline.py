@@ -11,6 +11,9 @@ are carried along whatever their names; only the last stage replaces those that
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,10 @@ from cohortlens.llm.decontamination import drop_contaminated
 from cohortlens.llm.near_duplicates import drop_near_duplicates
 from cohortlens.llm.queries import quality_model
 from cohortlens.llm.secret_scan import mask_secrets
-from cohortlens.llm.tables import read_corpus, stored
+from cohortlens.llm.tables import read_corpus
+from cohortlens.session import build_session
+from cohortlens.sources.store import Table
+from cohortlens.sources.workspace import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +76,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run_stages(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rebuild: bool = False
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and result, which is stored as the table ``<target>/<name>``.
+
+    A table notes the input that it was made from. A job that is started again with the same target
+    therefore goes on after the last finished stage, and never mixes the stages of two runs. The
+    corpus folder is known by its path: after its tables have changed, ask for a ``rebuild``.
+    """
+    folder = output_folder(spark, target)
+    docs, origin = read_corpus(spark, sf_dir, "documents"), [str(sf_dir)]
+    for name, stage in STAGES:
+        table = Table(spark, f"{folder}/{name}")
+        version = table.latest()
+        if rebuild or version is None or version.notes["input"] != origin:
+            version = table.replace(stage(spark, docs, sf_dir), input=origin)
+        docs, origin = table.read(version=version), table.folders(version)
+        yield name, docs
+
+
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, rebuild: bool = False
+) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, as :func:`run_stages` does."""
+    *_, (_, tokens) = run_stages(spark, sf_dir, target, rebuild)
+    return tokens
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--target", required=True, help="the folder for the stages' tables")
+    parser.add_argument("--rebuild", action="store_true", help="redo finished stages too")
+    options = parser.parse_args(arguments)
+    for name, docs in run_stages(build_session(), options.source, options.target, options.rebuild):
+        print(name, docs.count(), flush=True)
+
+
+if __name__ == "__main__":
+    main()
