@@ -62,3 +62,36 @@ def test_odd_rows_without_labels_or_benchmark_lose_only_their_copies(spark, tmp_
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
+
+
+def test_a_restart_runs_only_the_stages_that_its_input_still_lacks(
+    spark, tmp_path, monkeypatch, capsys
+):
+    ran, failing = [], set()
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            ran.append(doc_id)
+            kept = F.raise_error("lost").isNull() if doc_id in failing else docs.doc_id != doc_id
+            return docs.where(kept)
+
+        return f"without_{doc_id}", stage
+
+    def fail_at_second_stage(**options):
+        failing.add(1)
+        with pytest.raises(Exception, match="lost"):
+            corpus_pipeline.run(spark, source, target, **options)
+        failing.clear()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    source, target = write_tables(tmp_path, documents=enumerate("abcd")), str(tmp_path / "out")
+    fail_at_second_stage()
+    corpus_pipeline.main(["--source", source, "--target", target])
+    assert capsys.readouterr().out.endswith("without_0 3\nwithout_1 2\nwithout_2 1\n")
+    assert values(corpus_pipeline.run(spark, source, target)) == [(3, "d")]
+    assert ran == [0, 1, 1, 2]
+
+    write_tables(tmp_path, documents=enumerate("wxyz"))
+    fail_at_second_stage(rebuild=True)
+    assert values(corpus_pipeline.run(spark, source, target)) == [(3, "z")]
+    assert ran == [0, 1, 1, 2] * 2
