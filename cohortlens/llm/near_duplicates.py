@@ -26,7 +26,7 @@ from cohortlens.llm.components import connected_components
 from cohortlens.llm.darts import band_hashes, dart_signatures, unit_columns, weighted_shingles
 from cohortlens.llm.tables import stored
 from cohortlens.llm.tiles import link_tile
-from cohortlens.operators.skew import join_small, spread
+from cohortlens.operators.skew import find_hot_keys, is_small, join_small, lookup_join, spread
 from cohortlens.sources.workspace import checkpointed
 
 
@@ -62,22 +62,36 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The one row that :func:`duplicate_classes` keeps of each class, its columns unchanged."""
-    key = unused_name(docs, "_document")
     affected = checkpointed(
         _classify(docs, similarity)
         .where("class_size > 1")
-        .groupBy(F.struct("doc_id", "digest").alias(key))
+        .groupBy("doc_id", "digest")
         .agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
         .where("NOT all_stay")
     )
-    keyed = docs.withColumn(key, F.struct("doc_id", _digest()))
-    survivors = join_small(keyed, affected.select(key), [key], "left_anti")
-    if not (repeated := affected.where("one_stays").select(key)).isEmpty():
-        copies = join_small(keyed, repeated, [key], "left_semi")
+    key = unused_name(docs, "_document")
+    survivors = _match(docs, affected.select("doc_id", "digest"), key, "left_anti")
+    if not (repeated := affected.where("one_stays").select("doc_id", "digest")).isEmpty():
+        copies = _match(docs, repeated, key, "left_semi")
         survivors = survivors.unionByName(copies.dropDuplicates([key]))
     return survivors.drop(key)
 
 
+def _match(docs: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """Join documents to a list of distinct ``doc_id, digest``, which become the column ``key``.
+
+    Copies have ids of their own, so they are no hot key here. Probing the ids alone shows that
+    without reading a text.
+    """
+    keyed = docs.withColumn(key, F.struct("doc_id", _digest()))
+    listed = listed.withColumn(key, F.struct("doc_id", "digest")).drop("doc_id", "digest")
+    if is_small(listed):
+        return keyed.join(F.broadcast(listed), key, how)
+    if find_hot_keys(docs, ["doc_id"]) is None:
+        return keyed.join(listed, key, how)
+    return lookup_join(keyed, listed, [key], how)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text("text"), 256)).alias("digest")
 
@@ -97,7 +111,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .where("is_candidate OR copies > 1")
         .drop("bytes")
     )
-    bodies = _fetch_texts(docs, involved.where("is_candidate").select("digest", "node"))
+    bodies = _fetch_texts(docs, involved.where("is_candidate"))
 
     labelled = _with_labels(involved, _link(stars, bodies, similarity))
     classes = labelled.groupBy("label").agg(
@@ -141,9 +155,10 @@ def _stars(buckets: DataFrame) -> DataFrame:
 
 
 def _fetch_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, text`` for some rows of ``digest, node``."""
-    found = join_small(docs.select(_digest(), whole_text("text").alias("text")), nodes, ["digest"])
-    return stored(found.select("node", "text").distinct())
+    """``node, text`` for some nodes, each read from the first of its copies."""
+    firsts = nodes.select("first.doc_id", "digest", "node")
+    found = _match(docs.select("doc_id", "text"), firsts, "document", "inner")
+    return stored(found.select("node", whole_text("text").alias("text")).distinct())
 
 
 def _with_labels(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -154,3 +154,14 @@ def test_components_of_a_shuffled_chain_and_a_large_star(spark):
         *((n, 0) for n in range(1, 60)),
         *((n, 100) for n in [*range(101, 400), 999]),
     ]
+
+
+def test_the_texts_are_read_three_times_even_with_a_hot_group_of_copies(spark, either_join):
+    rng = random.Random(11)
+    originals = [" ".join(prose(rng, 80)) for _ in range(6)]
+    texts = [*originals, *(f"{text} again" for text in originals), *originals[:1] * 88]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string")
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    assert column_by_id(drop_near_duplicates(docs), "text") == originals
+    assert reads.value == 3 * len(texts)
