@@ -31,7 +31,6 @@ from cohortlens.portfolio import (
     ATTRIBUTES,
     CHANNEL,
     CONVERTED,
-    CUSTOMER,
     INSTANT_SPEND,
     LIMIT,
     OVERDUE,
@@ -41,7 +40,7 @@ from cohortlens.portfolio import (
     UNKNOWN,
 )
 from cohortlens.sources import files
-from cohortlens.sources.readers import Source, literal_rows
+from cohortlens.sources.readers import Source
 from cohortlens.sources.workspace import checkpointed, output_folder
 
 # Utilization, as a fraction, at which the forecast's piecewise linear response may bend.
@@ -70,13 +69,6 @@ def _hashed(features: Mapping[str, str], slots: int) -> list[Transformer]:
     return [_computed(columns), hasher]
 
 
-def _without_model(due: DataFrame, columns: str) -> DataFrame:
-    """The result when there is nothing to learn from, which is fine only if nothing is due."""
-    if not due.isEmpty():
-        raise ValueError("there are no accounts to learn from before the cutoff")
-    return literal_rows(due.sparkSession, f"{CUSTOMER} bigint, {CONVERTED} date, {columns}", [])
-
-
 def train_default_model(examples: DataFrame) -> PipelineModel:
     """Fit the chance of being overdue at month three to enriched accounts with a known outcome."""
     instant_share = double_ratio(INSTANT_SPEND[0], SPEND[0])
@@ -159,7 +151,7 @@ def day30_utilization_forecast(
     """Forecast day-30 utilization from the first week, for accounts from ``cutoff`` on.
 
     The forecast is a sum of piecewise linear functions of the three early utilizations, which a
-    single pass over the accounts fits.
+    single pass over the accounts fits. With nothing to learn from, day 7 is carried forward.
     """
 
     def accounts(once: bool) -> DataFrame:
@@ -173,7 +165,7 @@ def day30_utilization_forecast(
     examples = accounts(drop_copies).where((F.col(CONVERTED) < cutoff) & F.isnotnull("pct_d30"))
     due = accounts(once=False).where(F.col(CONVERTED) >= cutoff)
     if examples.isEmpty():
-        return _without_model(due, "pct_d7 double, pct_d30 double, forecast_d30 double")
+        return due.selectExpr(*ACCOUNT_KEY, "pct_d7", "pct_d30", "pct_d7 AS forecast_d30")
     ramps = {
         f"ramp_d{n}_{i}": f"least(used_d{n} / {knot}D, 1D)"
         for n in _FIRST_WEEK
@@ -196,6 +188,7 @@ def impute_missing_channel(
     """Predict the channel of the accounts that the log leaves unknown, by naive Bayes.
 
     Accounts from ``cutoff`` on are predicted too, even with a known channel, as a running check.
+    Without any known channel before the cutoff there is none to predict, which is an error.
     """
     features = [*_PROFILE, f"string(floor(log2({LIMIT})))", f"string(ceil(4 * {_used_by(0)}))"]
 
@@ -209,6 +202,8 @@ def impute_missing_channel(
     examples = (profiles(once=True) if drop_copies else accounts).where(is_example)
     due = accounts.where(~is_example)
     if examples.isEmpty():
-        return _without_model(due, f"{CHANNEL} string, predicted_canal string")
+        if not due.isEmpty():
+            raise ValueError("there are no accounts to learn from before the cutoff")
+        return due.selectExpr(*ACCOUNT_KEY, CHANNEL, f"{CHANNEL} AS predicted_canal")
     predicted = with_likeliest_class(due, examples.withColumnRenamed(CHANNEL, "label"))
     return predicted.selectExpr(*ACCOUNT_KEY, CHANNEL, "label AS predicted_canal")

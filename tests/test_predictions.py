@@ -172,11 +172,16 @@ def test_a_model_is_not_reused_for_another_cutoff_and_none_gives_even_odds(spark
     assert values(scored, "probability") == [(0.5,)] * len(cohort_frame(messy))
 
 
-@pytest.mark.parametrize("job", PREDICTIONS[1:])
-def test_a_model_refuses_to_predict_without_examples(spark, tmp_path, job):
+def test_without_examples_the_forecast_carries_day_seven_forward(spark, tmp_path):
+    source = write_source(tmp_path, accounts=[account(day="2026-03-01", tpv_d7=1)])
+    (row,) = records(predictions.day30_utilization_forecast(spark, source))
+    assert row["forecast_d30"] == row["pct_d7"] > 0
+
+
+def test_no_channel_is_predicted_without_examples(spark, tmp_path):
     source = write_source(tmp_path, accounts=[account(day="2026-03-01", tpv_d7=1)])
     with pytest.raises(ValueError, match="no accounts to learn from"):
-        job(spark, source)
+        predictions.impute_missing_channel(spark, source)
 
 
 def test_risk_groups_cover_all_accounts_and_hold_up_in_later_cohorts(spark, large):
