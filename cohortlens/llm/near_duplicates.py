@@ -105,11 +105,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.col("first.row"))
     )
     stars = _stars(texts.select("node", "bytes", F.explode("bands").alias("bucket")))
-    candidates = checkpointed(stars.select("node", F.lit(True).alias("is_candidate")).distinct())
+    places = _places(stars, similarity.block_bytes).withColumn("is_candidate", F.lit(True))
     involved = checkpointed(
-        join_small(texts.drop("bands"), candidates, ["node"], "left")
+        texts.drop("bands", "bytes")
+        .join(places, "node", "left")
         .where("is_candidate OR copies > 1")
-        .drop("bytes")
     )
     bodies = _fetch_texts(docs, involved.where("is_candidate"))
 
@@ -154,11 +154,32 @@ def _stars(buckets: DataFrame) -> DataFrame:
     return checkpointed(join_small(buckets, pivots, ["bucket"]).drop("bucket").distinct())
 
 
+def _places(stars: DataFrame, block_bytes: int) -> DataFrame:
+    """Per node, its smallest other ``pivot``, its ``block`` there, and its own count of ``blocks``.
+
+    These are settled before any text is fetched, so that a text goes straight to its first tile.
+    """
+    nodes = stars.groupBy("node").agg(
+        F.min(F.nullif("pivot", "node")).alias("pivot"), F.max("bytes").alias("bytes")
+    )
+    blocks = F.ceil(F.sum("bytes") / block_bytes).alias("blocks")
+    sizes = checkpointed(nodes.dropna(subset="pivot").groupBy("pivot").agg(blocks))
+    return (
+        join_small(nodes, sizes, ["pivot"], "left")
+        .selectExpr("node", "pivot", "pmod(xxhash64(node), blocks) AS block")
+        .join(sizes.withColumnRenamed("pivot", "node"), "node", "left")
+        .fillna({"blocks": 0})
+    )
+
+
 def _fetch_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, text`` for some nodes, each read from the first of its copies."""
-    firsts = nodes.select("first.doc_id", "digest", "node")
+    """Some nodes with their places and their ``text``, each read from the first of its copies."""
+    carried = ["node", "pivot", "block", "blocks", "copies"]
+    firsts = nodes.select("first.doc_id", "digest", *carried)
     found = _match(docs.select("doc_id", "text"), firsts, "document", "inner")
-    return stored(found.select("node", whole_text("text").alias("text")).distinct())
+    found = stored(found.select(*carried, whole_text("text").alias("text")))
+    # Only a text that has copies can have come from a repeated row.
+    return found.where("copies = 1").union(found.where("copies > 1").distinct())
 
 
 def _with_labels(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -175,27 +196,31 @@ def _link(stars: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFr
             return link_tile(tile, similarity.shingle_words, similarity.threshold)
 
         keys = ["pivot", "low", "high"]
-        filled = tiles.select(*keys, "block", "label", "node").join(bodies, "node")
-        return spread(filled, keys).groupBy(*keys).applyInArrow(link, "node bigint, root bigint")
-
-    roots = connected_components(check(_first_tiles(stars, similarity.block_bytes)))
-    remaining = remaining_tiles(_with_labels(stars, roots), bodies, similarity)
-    return connected_components(roots.unionByName(check(remaining)))
-
-
-def _first_tiles(stars: DataFrame, block_bytes: int) -> DataFrame:
-    """Each node in one block of its smallest pivot, and the pivot in all of its blocks."""
-    leaves = stars.where("node != pivot")
-    leaves = leaves.groupBy("node", "bytes").agg(F.min("pivot").alias("pivot"))
-    sizes = leaves.groupBy("pivot").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-    sizes = checkpointed(sizes)
-    dealt = join_small(leaves, sizes, ["pivot"]).selectExpr(
-        "pivot", "node", "pmod(xxhash64(node), blocks) AS block"
-    )
-    centres = sizes.selectExpr(
-        "pivot", "pivot AS node", "explode(sequence(0, blocks - 1)) AS block"
+        filled = spread(tiles.select(*keys, "block", "label", "text"), keys)
+        return filled.groupBy(*keys).applyInArrow(link, "node bigint, root bigint")
+
+    roots = connected_components(check(_first_tiles(bodies)))
+    bodies = bodies.select("node", "text")
+    remaining = checkpointed(remaining_tiles(_with_labels(stars, roots), bodies, similarity))
+    if remaining.isEmpty():
+        return roots
+    tiles = bodies.join(F.broadcast(remaining) if is_small(remaining) else remaining, "node")
+    return connected_components(roots.unionByName(check(tiles)))
+
+
+def _first_tiles(bodies: DataFrame) -> DataFrame:
+    """Each text in one block of its smallest pivot, and a pivot's also in all of its own blocks."""
+    return (
+        bodies.withColumn("own", F.expr("explode(sequence(-1, blocks - 1))"))
+        .selectExpr(
+            "if(own < 0, pivot, node) AS pivot",
+            "if(own < 0, block, own) AS block",
+            "node AS label",
+            "text",
+        )
+        .dropna(subset="pivot")
+        .selectExpr("*", "block AS low", "block AS high")
     )
-    return dealt.union(centres).selectExpr("*", "block AS low", "block AS high", "node AS label")
 
 
 def remaining_tiles(stars: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:

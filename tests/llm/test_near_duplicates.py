@@ -113,6 +113,21 @@ def test_one_row_stays_despite_repeated_and_null_ids_and_long_texts_count_whole(
     assert values(survivors) == [(*rows[n], *["mine"] * 4) for n in (4, 3, 0, 5, 7, 8)]
 
 
+def test_a_row_repeated_many_times_reaches_its_tile_once(spark, monkeypatch):
+    checked = spark.sparkContext.accumulator(0)
+
+    def counting(tile, width, threshold):
+        checked.add(len(tile))
+        return link_tile(tile, width, threshold)
+
+    monkeypatch.setattr("cohortlens.llm.near_duplicates.link_tile", counting)
+    text = " ".join(prose(random.Random(12), 80))
+    rows = [*[(1, text)] * 50, (2, f"{text} again")]
+    classes = duplicate_classes(literal_rows(spark, "doc_id bigint, text string", rows))
+    assert set(values(classes, "class_id", "class_size")) == {(1, 51)}
+    assert checked.value == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert records(drop_near_duplicates(documents(spark, []))) == []
 
