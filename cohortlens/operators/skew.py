@@ -33,12 +33,14 @@ def lacks_key(keys: Sequence[str]) -> Column:
     return reduce(or_, map(F.isnull, keys))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
     """A test for the keys that are too large for one task, or None if no key is.
 
     All rows that lack a key count as one more key, which the test does not match. Unless the
     session declares the hot values of the first key column, this scans the key columns. The
     answer only chooses how rows are routed, never which rows count.
+
+    Where the keys have been counted already, pass that table and name its ``count`` column.
     """
     leading, kind = F.col(keys[0]), rows.schema[keys[0]].dataType
     if (declared := rows.sparkSession.conf.get(HOT_KEYS_SETTING + keys[0], None)) is not None:
@@ -47,12 +49,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = F.when(~lacks_key(keys), F.xxhash64(*keys))
     # A comparison with plain numbers reaches the scan, which a hash does not.
     number = leading if isinstance(kind, T.IntegralType) else F.lit(0)
+    weight = F.col(count) if count else F.lit(1 / PROBE_FRACTION)
+    seen = rows.select(fingerprint.alias("key"), number.alias("number"), weight.alias("rows"))
     hot = (
-        rows.select(fingerprint.alias("key"), number.alias("number"))
-        .sample(fraction=PROBE_FRACTION, seed=0)
+        (seen if count else seen.sample(fraction=PROBE_FRACTION, seed=0))
         .groupBy("key")
-        .agg(F.min("number").alias("number"), F.count("*").alias("rows"))
-        .where(F.col("rows") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        .agg(F.min("number").alias("number"), F.sum("rows").alias("rows"))
+        .where(F.col("rows") >= HOT_KEY_ROWS)
         .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )
@@ -63,7 +66,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    count: str | None = None,
 ) -> DataFrame:
     """Join rows to a lookup of any size that has one row per key, in the same column types.
 
@@ -71,8 +78,11 @@ def lookup_join(
     a skewed join whose other side comes straight out of an aggregate, which lookups do. Rows with
     a hot key or none therefore go around the shuffle and meet a broadcast of the few lookup rows
     that they can match. All others take a plain join, which reuses any partitioning or bucketing.
+
+    A lookup that was aggregated from ``rows`` can name its ``count`` of them for each key, the
+    missing key included. ``rows`` is then not read to find the hot keys.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(lookup, keys, count) if count else find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     around = lacks_key(keys) | hot
@@ -82,7 +92,11 @@ def lookup_join(
 
 
 def join_small(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    count: str | None = None,
 ) -> DataFrame:
     """Like :func:`lookup_join`, for a lookup that is expected to be small.
 
@@ -91,7 +105,7 @@ def join_small(
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return lookup_join(rows, lookup, keys, how)
+    return lookup_join(rows, lookup, keys, how, count)
 
 
 def is_small(rows: DataFrame) -> bool:

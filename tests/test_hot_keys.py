@@ -63,6 +63,16 @@ def test_a_join_with_hot_keys_equals_the_plain_one(rows, lookup, how):
     assert_equal_in_spark(joined, rows.join(lookup, "key", how))
 
 
+def test_counted_keys_are_hot_without_another_look_at_the_rows(rows):
+    counted = rows.groupBy("key").count()
+    hot = skew.find_hot_keys(counted, ["key"], "count")
+    assert values(counted.where(hot), "key") == [(7,)]
+    assert skew.find_hot_keys(counted.where("key IS NULL"), ["key"], "count") is not None
+    assert skew.find_hot_keys(counted.where("key != 7"), ["key"], "count") is None
+    joined = skew.lookup_join(rows, counted, ["key"], count="count")
+    assert_equal_in_spark(joined, rows.join(counted, "key", "left"))
+
+
 def test_exact_copies_of_a_hot_row_reach_several_tasks(rows, lookup):
     joined = skew.lookup_join(rows.select("key"), lookup.hint("merge"), ["key"])
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
