@@ -119,7 +119,8 @@ def _plan_records(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """A row per page, with the ``original`` page that it revisits, if any.
 
     A first pass shuffles only digests, to find the payloads that repeat. While the list of those
-    can be broadcast, every page is written by the task that read it.
+    can be broadcast, every page is written by the task that read it. Beyond that, the same pass
+    has told which payloads are too frequent for one task.
     """
     page = F.struct(
         F.isnull("page_id").alias("unnamed"),
@@ -135,13 +136,13 @@ def _plan_records(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
         .count()
         .groupBy("key")
         .agg(F.min(F.struct("page", "count")).alias("first"), F.sum("count").alias("copies"))
-        .where(F.when(F.col("copies") > 1, F.col("key")).isNotNull())
-        .select("key", F.col("first.page").alias("original"), F.col("first.count").alias("ties"))
+        .where("copies > 1")
+        .selectExpr("key", "copies", "first.page AS original", "first.count AS ties")
     )
 
-    planned = join_small(rows, repeated, ["key"], "left")
+    planned = join_small(rows, repeated, ["key"], "left", count="copies")
     planned = planned.withColumn("is_first", F.col("page").eqNullSafe(F.col("original")))
-    if not repeated.where("ties > 1").isEmpty():
+    if not repeated.where("ties > 1 AND key IS NOT NULL").isEmpty():
         is_tied = F.expr("is_first AND ties > 1")
         planned = planned.where(~is_tied).unionByName(_one_first_per_key(planned.where(is_tied)))
     original = F.when(~F.col("is_first"), F.col("original"))

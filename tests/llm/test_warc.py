@@ -78,6 +78,17 @@ def test_every_payload_comes_back_directly_or_through_its_revisit(spark, archive
     )
 
 
+@pytest.mark.usefixtures("either_join")
+def test_the_payloads_are_read_twice_when_none_is_hot(spark, tmp_path):
+    rows = [(n, None, f"<p>{n // 3}</p>" if n < 30 else "") for n in range(40)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda html: reads.add(1) or html, "string")
+    pages = pages_table(spark, rows).withColumn("html", counted("html"))
+    warc.write_archive(pages, str(tmp_path), revisit_from_bytes=1)
+    assert_describes(warc.read_archive(spark, str(tmp_path)), records_by_hand(rows, 1))
+    assert reads.value == 2 * len(rows)
+
+
 def test_a_bundle_is_plain_zstandard_with_a_seek_table_and_a_directory(spark, archive):
     located = {}
     for path in (archive / "bundles").glob("*.warc.zst"):
