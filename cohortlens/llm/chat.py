@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import whole_text
+from cohortlens.operators.ordering import cumulate
+from cohortlens.operators.skew import find_hot_keys, lacks_key
 
+_BLOCK_KEY = ["conv_id", "block"]
 _SPANS = "array<struct<start: int, end: int>>"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 
@@ -67,6 +70,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     loss_roles: tuple[str, ...] = ("assistant",),
     segment_turns: int = 1_024,
+    keep_together: bool = False,
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text``; adjacent turns of one role become one message.
 
@@ -74,7 +78,9 @@ def format_conversations(
     of code points (from zero, end exclusive) that hold the texts of ``loss_roles``.
 
     Turns are numbered from zero. A conversation of over ``segment_turns`` goes on in further rows,
-    which ``segment`` orders and which different tasks build, so no row grows without bound.
+    which ``segment`` orders and which different tasks build, so no row grows without bound. That
+    holds too where very many rows share an id and a turn number. With ``keep_together``, one task
+    builds all segments of a conversation, which saves a caller that groups them a second shuffle.
 
     A null text or role is empty, a null turn comes first, and a null ``conv_id`` is a conversation
     like any other. Ties are ordered by role and text, and repeated rows are all kept. Texts are
@@ -82,21 +88,22 @@ def format_conversations(
     """
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     block = F.floor(F.greatest("turn", F.lit(0)) / segment_turns)
-    # Repeated turn numbers can overfill a block.
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn")) - 1
-    messages = _merge_roles(F.sort_array(F.collect_list("turn")), template)
-    return (
-        turns.select("conv_id", block.alias("block"), turn.alias("turn"))
-        .withColumn("part", F.floor(place / segment_turns))
-        .groupBy("conv_id", "block", "part")
-        .agg(messages.alias("messages"))
-        .select(
-            "conv_id",
-            F.struct("block", "part").alias("segment"),
-            F.size("messages").alias("n_messages"),
-            _render(F.col("messages"), template).alias("formatted"),
-            _loss_spans(F.col("messages"), template, loss_roles).alias("loss_spans"),
+    blocked = turns.select("conv_id", block.alias("block"), turn.alias("turn"))
+    if keep_together:
+        segments = _segments(blocked.repartition("conv_id"), segment_turns)
+    elif (hot := find_hot_keys(blocked, _BLOCK_KEY)) is None:
+        segments = _segments(blocked, segment_turns)
+    else:
+        crowded = lacks_key(_BLOCK_KEY) | hot
+        segments = _segments(blocked.where(~crowded), segment_turns).unionByName(
+            _crowded_segments(blocked.where(crowded), segment_turns)
         )
+    return segments.withColumn("messages", _merge_roles(F.sort_array("turns"), template)).select(
+        "conv_id",
+        F.struct("block", "part").alias("segment"),
+        F.size("messages").alias("n_messages"),
+        _render(F.col("messages"), template).alias("formatted"),
+        _loss_spans(F.col("messages"), template, loss_roles).alias("loss_spans"),
     )
 
 
@@ -125,6 +132,30 @@ def loss_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTem
     return F.array_join(F.transform(spans, under), "")
 
 
+def _segments(blocked: DataFrame, size: int) -> DataFrame:
+    """The ``turns`` of each block, in several parts where repeated turn numbers overfill it."""
+    place = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("turn")) - 1
+    parted = blocked.withColumn("part", F.floor(place / size))
+    return parted.groupBy(*_BLOCK_KEY, "part").agg(F.collect_list("turn").alias("turns"))
+
+
+def _crowded_segments(blocked: DataFrame, size: int) -> DataFrame:
+    """The same parts for blocks that one task should not sort. Equal rows travel as one."""
+    counted = blocked.groupBy(F.struct(*_BLOCK_KEY).alias("key"), "turn").count()
+    end = F.col("count_through")
+    start, part = end - F.col("count"), F.col("part")
+    parts = F.sequence(F.floor(start / size), F.floor((end - 1) / size))
+    copies = F.least(end, (part + 1) * size) - F.greatest(start, part * size)
+    runs = F.collect_list(F.struct("turn", copies.cast("int").alias("copies")))
+    repeated = F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"]))
+    return (
+        cumulate(counted, ["key"], ["turn"], ["count"])
+        .select("key.*", "turn", "count", end, F.explode(parts).alias("part"))
+        .groupBy(*_BLOCK_KEY, "part")
+        .agg(F.flatten(repeated).alias("turns"))
+    )
+
+
 def _merge_roles(turns: Column, template: ChatTemplate) -> Column:
     """Fold sorted turns into messages, each with a role and the escaped texts of its turns."""
 

@@ -65,7 +65,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     )
     records, loss = F.flatten("segments.turns"), F.array_join("segments.loss", "")
     return (
-        chat.format_conversations(turns.repartition("conv_id"))
+        chat.format_conversations(turns, keep_together=True)
         .groupBy("conv_id")
         .agg(
             F.sort_array(F.collect_list(read_back)).alias("segments"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.chat import ChatTemplate, format_conversations, loss_text, parse_turns
 from cohortlens.llm.queries import chat_round_trip
+from cohortlens.operators import skew
 from cohortlens.sources.readers import literal_rows
 from tests.llm.support import ODD_TEXTS, physical_plan, read_rows, scrambles, sha256
 from tests.support import records, values
@@ -84,6 +85,24 @@ def test_no_segment_holds_more_than_its_turns(spark, step):
     assert list(itertools.chain(*texts)) == [row[3] for row in rows]
 
 
+def test_crowded_blocks_are_cut_into_the_same_segments_by_many_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    roles = ["user", "assistant", None]
+    rows = [(conv_id, 1, "user", "again") for conv_id in (None, 1) for _ in range(45)]
+    rows += [
+        (rng.choice([None, 1, n]), rng.choice([None, 0, 1, 2, 15]), rng.choice(roles), str(n % 7))
+        for n in range(300)
+    ]
+    turns = turns_table(spark, rows)
+    expected = format_conversations(turns, segment_turns=10, keep_together=True).collect()
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 30)
+    segments = format_conversations(turns, segment_turns=10)
+    assert "Union" in physical_plan(segments)
+    assert not re.search("Python|Arrow", physical_plan(segments))
+    assert sorted(segments.collect(), key=repr) == sorted(expected, key=repr)
+
+
 def test_another_template_and_other_loss_roles(spark):
     template = ChatTemplate("{bos}", "{eos}", "{who}", "{says}", "{and}", "{done}", ())
     rows = [(1, 0, "tool", "{eos}"), (1, 1, "assistant", "no"), (1, 2, "tool", "{and")]
