@@ -90,7 +90,8 @@ def train_default_model(examples: DataFrame) -> PipelineModel:
 def score_accounts(model: PipelineModel | None, accounts: DataFrame) -> DataFrame:
     """Each enriched account's chance of going overdue, beside its outcome if that is known.
 
-    Without a model nothing tells the accounts apart, and each has even odds.
+    The model is one from :func:`save_model` or :func:`load_model`. Without a model nothing tells
+    the accounts apart, and each has even odds.
     """
     chance = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
     return (model.transform(accounts) if model else accounts).select(
@@ -98,13 +99,21 @@ def score_accounts(model: PipelineModel | None, accounts: DataFrame) -> DataFram
     )
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str, training: dict) -> None:
-    """Store a model beside the earlier ones, with the settings that chose its training rows."""
+def save_model(
+    spark: SparkSession, model: PipelineModel, folder: str, training: dict
+) -> PipelineModel:
+    """Store a model beside the earlier ones, with the settings that chose its training rows.
+
+    Returns it as stored, which is the one to score with. A model fresh from fitting holds the
+    session in its training summary, and Spark cannot send a session to tasks once it has used an
+    ``Observation``, as writing a mart does. The stored model has no summary.
+    """
     name = uuid.uuid4().hex
     model.save(f"{folder}/data/{name}")
     number = len(files.list_names(spark, f"{folder}/versions")) + 1
     version = json.dumps({"name": name, "training": training})
     files.create_text(spark, f"{folder}/versions", f"{number:010d}.json", version)
+    return PipelineModel.load(f"{folder}/data/{name}")
 
 
 def load_model(spark: SparkSession, folder: str, training: dict) -> PipelineModel | None:
@@ -140,8 +149,7 @@ def early_default_score(
     if model is None:
         examples = with_known_outcome(accounts(drop_copies)).where(F.col(CONVERTED) < cutoff)
         if not examples.isEmpty():
-            model = train_default_model(examples)
-            save_model(spark, model, folder, training)
+            model = save_model(spark, train_default_model(examples), folder, training)
     return score_accounts(model, accounts(once=False).where(F.col(CONVERTED) >= cutoff))
 
 

@@ -90,7 +90,7 @@ def test_sources_may_differ_in_case_and_in_kindred_types(spark, source):
 
 
 def test_a_source_may_be_a_catalog_database(spark, source):
-    spark.sql("CREATE DATABASE cards")
-    read_accounts(spark, source).write.saveAsTable("cards.accounts", format="orc")
-    from_catalog = marts.segment_summary(spark, "catalog:cards")
+    spark.sql("CREATE DATABASE portfolio")
+    read_accounts(spark, source).write.saveAsTable("portfolio.accounts", format="orc")
+    from_catalog = marts.segment_summary(spark, "catalog:portfolio")
     assert_same_rows(from_catalog, marts.segment_summary(spark, source))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.models import predictions
 from cohortlens.models.bayes import with_likeliest_class
 from cohortlens.models.segments import risk_segment_discovery
+from cohortlens.plans.marts import segment_summary
 from cohortlens.sources.readers import literal_rows, read_table
 from tests.support import (
     account,
@@ -71,6 +72,17 @@ def test_a_stored_model_scores_without_history_or_later_amounts(spark, messy, tm
     assert all(0 < chance < 1 for (chance,) in values(trained, "probability"))
 
 
+def test_a_new_model_scores_in_a_session_that_has_written_a_mart(spark, tmp_path):
+    old = [account(tpv_d7=spend, deuda_over30_mob3=spend) for spend in (0, 100) * 10]
+    young = [account(1, "2026-01-05", tpv_d7=0), account(2, "2026-01-05", tpv_d7=100)]
+    source = write_source(tmp_path / "source", accounts=[*old, *young])
+    segment_summary(spark, source, str(tmp_path / "marts"))
+    scored = predictions.early_default_score(spark, source, str(tmp_path / "models"))
+    (_, dormant), (_, maxed_out) = values(scored, "cus_cust_id", "probability")
+    assert 0 < dormant < 0.1
+    assert 0.9 < maxed_out < 1
+
+
 def test_the_forecast_beats_carrying_the_first_week_forward(spark, sample):
     rows = predictions.day30_utilization_forecast(spark, sample).toArrow().to_pandas()
     later = cohort_frame(sample).query("safra >= '2026-02'").dropna(subset="tpv_d7")
