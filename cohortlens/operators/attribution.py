@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ordering import latest_per_key
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.skew import HotKeys, lookup_join
 from cohortlens.portfolio import (
     ACCOUNT_KEY,
     CHANNEL,
@@ -45,19 +45,33 @@ def daily_touches(log: DataFrame) -> DataFrame:
     return newest_per_day(joinable_events(log))
 
 
-def match_same_day(accounts: DataFrame, touches: DataFrame) -> DataFrame:
+def match_same_day(
+    accounts: DataFrame, touches: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add the channel of the touch on the conversion day, and ``matched``: whether there is one."""
     lookup = touches.selectExpr(CUSTOMER, f"{LOG_DAY} AS {CONVERTED}", f"{CHANNEL} AS _found")
-    return lookup_join(accounts, lookup, ACCOUNT_KEY).selectExpr(
+    return lookup_join(accounts, lookup, ACCOUNT_KEY, hot_keys=hot_keys).selectExpr(
         "* EXCEPT (_found)",
         f"coalesce(_found, '{UNKNOWN}') AS {CHANNEL}",
         "_found IS NOT NULL AS matched",
     )
 
 
-def attribute_channel(accounts: DataFrame, log: DataFrame) -> DataFrame:
-    """Add the channel last logged on the conversion day. No account is added or dropped."""
-    return match_same_day(accounts, daily_touches(log)).drop("matched")
+def attribute_channel(
+    accounts: DataFrame,
+    log: DataFrame,
+    log_days: Column | None = None,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
+    """Add the channel last logged on the conversion day. No account is added or dropped.
+
+    ``log_days`` tests for the days that are worth looking up. It filters the touches, so that
+    cached ones of the whole log can serve. Without those, Spark pushes it down to the log's scan.
+    """
+    touches = daily_touches(log)
+    if log_days is not None:
+        touches = touches.where(log_days)
+    return match_same_day(accounts, touches, hot_keys).drop("matched")
 
 
 def with_recent_touches(accounts: DataFrame, touches: DataFrame, days: int) -> DataFrame:

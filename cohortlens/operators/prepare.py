@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_month
 from cohortlens.functions.measures import utilization_pct
 from cohortlens.functions.rules import Rule, classify_policy, classify_segment
 from cohortlens.operators.attribution import attribute_channel
+from cohortlens.operators.skew import HotKeys
 from cohortlens.portfolio import (
     ATTRIBUTE_DEFAULTS,
     COHORT,
@@ -34,12 +35,22 @@ def eligible(accounts: DataFrame, since: date = FIRST_DAY) -> DataFrame:
     return accounts.where(f"{CONVERTED} >= DATE '{since}' AND {LIMIT} > 0")
 
 
+def eligible_events(log: DataFrame, since: date = FIRST_DAY) -> DataFrame:
+    """The events of the days on which an eligible account can have converted."""
+    return log.where(f"{LOG_DAY} >= DATE '{since}'")
+
+
+def falls_in_cohorts(day: str, cohorts: Collection[str]) -> Column:
+    """A test for the days of some months, with a date bound that lets the scan skip older files."""
+    first_day = F.array_min(F.lit(list(cohorts)).cast("array<date>"))
+    return (F.col(day) >= first_day) & cohort_month(day).isin(list(cohorts))
+
+
 def in_cohorts(rows: DataFrame, cohorts: Collection[str], day: str = CONVERTED) -> DataFrame:
-    """The rows of some months, with a date bound that lets the scan skip older files."""
+    """The rows of some months."""
     if not cohorts:
         return rows.limit(0)
-    first_day = F.array_min(F.lit(list(cohorts)).cast("array<date>"))
-    return rows.where((F.col(day) >= first_day) & cohort_month(day).isin(list(cohorts)))
+    return rows.where(falls_in_cohorts(day, cohorts))
 
 
 def with_known_outcome(accounts: DataFrame) -> DataFrame:
@@ -86,15 +97,19 @@ def enrich(
     rules: Sequence[Rule] | None = None,
     log: DataFrame | None = None,
     since: date = FIRST_DAY,
+    *,
+    log_days: Column | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The eligible accounts with cohort, segment and filled attributes.
 
     Given ``rules`` they also get a policy, null where none matches. Given ``log`` they get a
     channel, and lose their label, which is too long to be worth shuffling once it is classified.
+    ``log_days`` and ``hot_keys`` are passed to :func:`attribute_channel`.
     """
     base = eligible(accounts, since).withColumn(SEGMENT, classify_segment(F.col(LABEL)))
     if rules is not None:
         base = with_policy(base, rules)
     if log is not None:
-        base = attribute_channel(base.drop(LABEL), log.where(f"{LOG_DAY} >= DATE '{since}'"))
+        base = attribute_channel(base.drop(LABEL), eligible_events(log, since), log_days, hot_keys)
     return fill_dimensions(base).withColumn(COHORT, cohort_month(CONVERTED))

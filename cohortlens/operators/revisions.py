@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_month
 from cohortlens.operators.ordering import chain_events, latest_per_key
-from cohortlens.operators.skew import lookup_join
+from cohortlens.operators.skew import HotKeys, lookup_join
 from cohortlens.portfolio import ACCOUNT_KEY, CONVERTED, CUSTOMER
 from cohortlens.sources.schemas import ACCOUNTS
 
@@ -47,19 +47,23 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return latest_per_key(keyed(revisions), ACCOUNT_KEY, "revised_at", F.desc("revision_id"))
 
 
-def apply_revisions(accounts: DataFrame, revisions: DataFrame) -> DataFrame:
+def apply_revisions(
+    accounts: DataFrame, revisions: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The accounts after all revisions, with the ``revision_id`` that each row came from.
 
     A key's last revision removes every account row of that key and, unless it is a deletion,
     stands in their place.
     """
-    return both_versions(accounts, revisions).where("after").drop("before", "after")
+    return both_versions(accounts, revisions, hot_keys).where("after").drop("before", "after")
 
 
-def both_versions(accounts: DataFrame, revisions: DataFrame) -> DataFrame:
+def both_versions(
+    accounts: DataFrame, revisions: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Every row that the accounts hold ``before`` or ``after`` the revisions, flagged for each."""
     revised = keyed(revisions).selectExpr(*ACCOUNT_KEY, "true AS revised").distinct()
-    originals = lookup_join(accounts, revised, ACCOUNT_KEY).selectExpr(
+    originals = lookup_join(accounts, revised, ACCOUNT_KEY, hot_keys=hot_keys).selectExpr(
         *ACCOUNTS.names, "true AS before", "revised IS NULL AS after"
     )
     standing = (

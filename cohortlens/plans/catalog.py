@@ -5,15 +5,18 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.attribution import daily_touches
+from cohortlens.operators.prepare import eligible_events
 from cohortlens.plans.marts import MARTS, mart_table, register_marts
 from cohortlens.plans.refresh import store_marts
 from cohortlens.plans.revisions import revise_marts
 from cohortlens.portfolio import COHORT
-from cohortlens.sources.readers import NamedTables, Source
-from cohortlens.sources.workspace import checkpointed, output_folder
+from cohortlens.sources.readers import NamedTables, Source, read_channel_log
+from cohortlens.sources.workspace import cached, checkpointed, output_folder
 
 
 def publish_catalog_marts(
@@ -35,14 +38,18 @@ def publish_catalog_marts(
     home = output_folder(spark) if is_new else spark.catalog.getDatabase(database).locationUri
     location = f"{home}/cohortlens-marts"
 
-    store_marts(spark, source, location, by_cohort=True)
-    if is_new:
-        spark.sql(
-            "CREATE DATABASE IDENTIFIER(:name) LOCATION :home", {"name": database, "home": home}
-        )
-    register_marts(spark, location, database)
-    initial = control_totals(spark, database, "initial")
-    revise_marts(spark, source, location)
+    # Both stages look channels up in these touches. Spark finds them in each stage's plan, so the
+    # log is read, shuffled and reduced only once.
+    touches = daily_touches(eligible_events(read_channel_log(spark, source)))
+    with cached(touches, StorageLevel.DISK_ONLY):
+        store_marts(spark, source, location, by_cohort=True)
+        if is_new:
+            spark.sql(
+                "CREATE DATABASE IDENTIFIER(:name) LOCATION :home", {"name": database, "home": home}
+            )
+        register_marts(spark, location, database)
+        initial = control_totals(spark, database, "initial")
+        revise_marts(spark, source, location)
     for mart in MARTS:
         mart_table(spark, location, mart).expire(keep=1)
     return initial.union(control_totals(spark, database, "revised"))

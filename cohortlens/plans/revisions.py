@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.cohorts import cohort_month, partial_by_calendar
 from cohortlens.operators.aggregate import totals
-from cohortlens.operators.prepare import enrich, in_cohorts
+from cohortlens.operators.prepare import enrich, falls_in_cohorts, in_cohorts
 from cohortlens.operators.revisions import (
     apply_revisions,
     both_versions,
@@ -19,6 +19,7 @@ from cohortlens.operators.revisions import (
     touched_cohorts,
     version_history,
 )
+from cohortlens.operators.skew import HotKeys, find_hot_keys
 from cohortlens.plans.late_events import applied_log
 from cohortlens.plans.marts import (
     MARTS,
@@ -78,12 +79,15 @@ def revise_marts(
     revisions = read_revisions(spark, source)
     touched = touched_cohorts(revisions)
     groups = {group for mart in marts for group in mart.groups}
-    accounts = apply_revisions(in_cohorts(read_accounts(spark, source), touched), revisions)
+    accounts = in_cohorts(read_accounts(spark, source), touched)
+    # A revised key keeps one row at most and cannot turn hot, so one probe serves both joins.
+    hot_keys = HotKeys(find_hot_keys(accounts, ACCOUNT_KEY))
+    merged = apply_revisions(accounts, revisions, hot_keys)
     rules = read_rules(spark, source) if POLICY in groups else None
-    log = None
-    if CHANNEL in groups:
-        log = in_cohorts(applied_log(spark, source, location, build), touched, LOG_DAY)
-    cells = checkpointed(sum_cells(enrich(accounts, rules, log), marts))
+    log = applied_log(spark, source, location, build) if CHANNEL in groups else None
+    log_days = falls_in_cohorts(LOG_DAY, touched)
+    base = enrich(merged, rules, log, log_days=log_days, hot_keys=hot_keys)
+    cells = checkpointed(sum_cells(base, marts))
 
     for mart in marts:
         if not mart_table(spark, location, mart).latest():

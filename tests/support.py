@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -88,6 +89,18 @@ def cohort_frame(source: str) -> pd.DataFrame:
     return run_sql(source, "{{cohort_accounts}}").to_pandas().astype(amounts)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator[int]]:
+    """The same rows, and a count of how many of them all later jobs have read."""
+    count = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), count
+
+
 def records(rows: DataFrame | pa.Table) -> list[Record]:
     """Rows as dictionaries."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

@@ -3,8 +3,18 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from cohortlens.operators import skew
 from cohortlens.plans.catalog import publish_catalog_marts
-from tests.support import account, revision, values, write_source
+from cohortlens.sources.readers import read_table
+from tests.support import (
+    account,
+    assert_same_rows,
+    counting_reads,
+    revision,
+    run_sql,
+    values,
+    write_source,
+)
 
 
 def test_names_show_each_stage_and_other_tables_stay(spark, tmp_path):
@@ -31,3 +41,16 @@ def test_a_missing_source_is_noticed_before_anything_is_written(spark, empty):
     with pytest.raises(AnalysisException, match="no_such_log"):
         publish_catalog_marts(spark, empty, "unmade", log_table="no_such_log")
     assert not spark.catalog.databaseExists("unmade")
+
+
+@pytest.mark.parametrize("has_hot_keys", [False, True])
+def test_both_stages_share_one_read_of_a_messy_log(spark, messy, monkeypatch, has_hot_keys):
+    if has_hot_keys:
+        monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+        monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+    log = read_table(spark, messy, "channel_log")
+    counted, read = counting_reads(log)
+    counted.createOrReplaceTempView("counted_log")
+    totals = publish_catalog_marts(spark, messy, log_table="counted_log")
+    assert_same_rows(totals, run_sql(messy, "{{publish_catalog_marts}}"))
+    assert read.value == log.count()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cohortlens.operators import skew
-from cohortlens.operators.prepare import with_known_outcome
+from cohortlens.operators.prepare import enrich, falls_in_cohorts, with_known_outcome
 from cohortlens.plans.base import load_base
 from cohortlens.plans.marts import (
     CHANNEL_BY_PAIR,
@@ -58,6 +58,13 @@ def test_the_log_is_reduced_before_its_shuffle_and_pairs_come_from_totals(spark,
     assert operators(text).index("HashAggregate") < operators(text).index("Generate")
 
 
+def test_a_choice_of_log_days_reaches_the_scan(spark, sample, plan):
+    accounts, log = (read_table(spark, sample, table) for table in ("accounts", "channel_log"))
+    days = falls_in_cohorts("data_aquisicao", ["2026-01", "2025-11"])
+    text = plan(enrich(accounts, log=log, log_days=days))
+    assert "GreaterThanOrEqual(data_aquisicao,2025-11-01)" in text
+
+
 def test_each_rule_is_tried_once(spark, sample, plan):
     assert plan(POLICY_SUMMARY.from_source(spark, sample)).count(r"9A(?!\w)") == 1
 

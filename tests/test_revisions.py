@@ -9,7 +9,7 @@ from cohortlens.plans import revisions
 from cohortlens.plans.marts import POLICY_BY_CHANNEL, POLICY_BY_DIMENSION, mart_table, rebuild_mart
 from cohortlens.sources.readers import read_accounts, read_revisions, read_table
 from cohortlens.sources.store import Table
-from tests.support import account, assert_same_rows, revision, values, write_source
+from tests.support import account, assert_same_rows, counting_reads, revision, values, write_source
 
 KEY_AND_LIMIT = ("cus_cust_id", "ccard_global_limit_amt_lc")
 
@@ -77,3 +77,15 @@ def test_any_stored_mart_can_be_revised(spark, messy, tmp_path):
     merged["accounts"] = revisions.merge_revisions(spark, messy)
     stored = mart_table(spark, str(tmp_path), POLICY_BY_CHANNEL).read()
     assert_same_rows(stored, POLICY_BY_CHANNEL.from_source(spark, merged))
+
+
+def test_revising_reads_the_accounts_for_one_probe_and_one_merge(spark, source, tmp_path):
+    rebuild_mart(spark, source, str(tmp_path), POLICY_BY_CHANNEL)
+    others = ("channel_log", "policy_rules", "account_revisions")
+    tables = {table: read_table(spark, source, table) for table in others}
+    accounts = read_accounts(spark, source)
+    tables["accounts"], read = counting_reads(accounts)
+    revisions.revise_marts(spark, tables, str(tmp_path), [POLICY_BY_CHANNEL])
+    assert read.value == 2 * accounts.count()
+    stored = mart_table(spark, str(tmp_path), POLICY_BY_CHANNEL).read()
+    assert values(stored, "safra", "cl") == [("2025-04", 3), ("2025-06", 1), ("2025-07", 1)]
