@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.prepare import enrich, utilization
+from cohortlens.operators.skew import HotKeys
 from cohortlens.portfolio import (
     ACCOUNT_KEY,
     ATTRIBUTES,
@@ -27,16 +28,19 @@ def load_base(
     policy: bool = False,
     channel: bool = False,
     drop_copies: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """A source's enriched accounts. The rules and the log are read only if they are asked for.
 
-    With ``drop_copies``, source rows that are equal in every column count once.
+    With ``drop_copies``, source rows that are equal in every column count once. ``hot_keys``
+    is passed to :func:`enrich`.
     """
     accounts = read_accounts(spark, source)
     return enrich(
         accounts.distinct() if drop_copies else accounts,
         read_rules(spark, source) if policy else None,
         read_channel_log(spark, source) if channel else None,
+        hot_keys=hot_keys,
     )
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.attribution import daily_touches
-from cohortlens.operators.prepare import eligible_events
+from cohortlens.operators.prepare import eligible, eligible_events
+from cohortlens.operators.skew import HotKeys, find_hot_keys
 from cohortlens.plans.marts import MARTS, mart_table, register_marts
 from cohortlens.plans.refresh import store_marts
 from cohortlens.plans.revisions import revise_marts
-from cohortlens.portfolio import COHORT
-from cohortlens.sources.readers import NamedTables, Source, read_channel_log
+from cohortlens.portfolio import ACCOUNT_KEY, COHORT
+from cohortlens.sources.readers import NamedTables, Source, read_accounts, read_channel_log
 from cohortlens.sources.workspace import cached, checkpointed, output_folder
 
 
@@ -41,15 +42,17 @@ def publish_catalog_marts(
     # Both stages look channels up in these touches. Spark finds them in each stage's plan, so the
     # log is read, shuffled and reduced only once.
     touches = daily_touches(eligible_events(read_channel_log(spark, source)))
+    # The second stage joins some of the same accounts on the same key, so one probe serves both.
+    hot_keys = HotKeys(find_hot_keys(eligible(read_accounts(spark, source)), ACCOUNT_KEY))
     with cached(touches, StorageLevel.DISK_ONLY):
-        store_marts(spark, source, location, by_cohort=True)
+        store_marts(spark, source, location, hot_keys=hot_keys, by_cohort=True)
         if is_new:
             spark.sql(
                 "CREATE DATABASE IDENTIFIER(:name) LOCATION :home", {"name": database, "home": home}
             )
         register_marts(spark, location, database)
         initial = control_totals(spark, database, "initial")
-        revise_marts(spark, source, location)
+        revise_marts(spark, source, location, hot_keys=hot_keys)
     for mart in MARTS:
         mart_table(spark, location, mart).expire(keep=1)
     return initial.union(control_totals(spark, database, "revised"))

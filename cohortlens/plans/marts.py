@@ -38,7 +38,7 @@ from cohortlens.plans.base import load_base
 from cohortlens.portfolio import ATTRIBUTES, CHANNEL, COHORT, INSTANT_SPEND, POLICY, SEGMENT, SPEND
 from cohortlens.sources.readers import Source
 from cohortlens.sources.store import Table, Version
-from cohortlens.sources.workspace import output_folder
+from cohortlens.sources.workspace import checkpointed, output_folder
 
 
 class Breakdown(NamedTuple):
@@ -109,6 +109,17 @@ def sum_cells(base: DataFrame, marts: Sequence[Mart]) -> DataFrame:
     return totals(base, grain, [measure for mart in marts for measure in mart.measures])
 
 
+def shared_cells(base: DataFrame, marts: Sequence[Mart]) -> DataFrame:
+    """The cells of some marts, computed once for all of them.
+
+    Every mart groups by cohort and segment. Scattered cells would have each task sum and shuffle
+    nearly every row of every mart, so they are brought together once; a large cohort is split over
+    tasks. A single mart would not repay that shuffle.
+    """
+    cells = sum_cells(base, marts)
+    return checkpointed(cells.hint("rebalance", COHORT, SEGMENT) if len(marts) > 1 else cells)
+
+
 _CURVE = tuple(mean_utilization(f"d{horizon}", horizon) for horizon in SPEND)
 
 STANDARD_MEASURES = (

@@ -16,14 +16,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.skew import HotKeys
 from cohortlens.plans import publish
 from cohortlens.plans.base import load_base
-from cohortlens.plans.marts import MARTS, Mart, mart_table, next_run, sum_cells, write_mart
+from cohortlens.plans.marts import MARTS, Mart, mart_table, next_run, shared_cells, write_mart
 from cohortlens.portfolio import RUN_DATE
 from cohortlens.sources.documents import json_table
 from cohortlens.sources.readers import Source, literal_rows
 from cohortlens.sources.store import Version
-from cohortlens.sources.workspace import checkpointed, output_folder
+from cohortlens.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,14 +35,21 @@ _REPORT = (
 
 
 def store_marts(
-    spark: SparkSession, source: Source, location: str, marts: Sequence[Mart] = MARTS, **notes: Any
+    spark: SparkSession,
+    source: Source,
+    location: str,
+    marts: Sequence[Mart] = MARTS,
+    hot_keys: HotKeys | None = None,
+    **notes: Any,
 ) -> None:
     """Replace several marts, reading each source table once for all of them.
 
     The source schemas are checked before anything is written. The marts are small beside their
-    sources, so they are written side by side to keep the cluster busy.
+    sources, so they are written side by side to keep the cluster busy. ``hot_keys`` are those of
+    the eligible accounts, if they are known already.
     """
-    cells = checkpointed(sum_cells(load_base(spark, source, policy=True, channel=True), marts))
+    base = load_base(spark, source, policy=True, channel=True, hot_keys=hot_keys)
+    cells = shared_cells(base, marts)
     if "run" not in notes:
         notes["run"] = next_run(spark, location)
 

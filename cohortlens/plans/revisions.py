@@ -30,7 +30,7 @@ from cohortlens.plans.marts import (
     mart_table,
     next_run,
     replace_cohorts,
-    sum_cells,
+    shared_cells,
     write_mart,
 )
 from cohortlens.portfolio import ACCOUNT_KEY, CHANNEL, COHORT, CONVERTED, LOG_DAY, POLICY
@@ -66,13 +66,18 @@ def policy_summary_as_of(
 
 
 def revise_marts(
-    spark: SparkSession, source: Source, location: str, marts: Sequence[Mart] = MARTS
+    spark: SparkSession,
+    source: Source,
+    location: str,
+    marts: Sequence[Mart] = MARTS,
+    hot_keys: HotKeys | None = None,
 ) -> list[str]:
     """Rebuild only the cohorts of stored marts that revisions touch, and return those cohorts.
 
     A mart that is missing is first built from the unrevised accounts. The marts become one new
     run, so those that are there must go back to one and the same full build. Late events
-    that were applied to them stay applied.
+    that were applied to them stay applied. ``hot_keys`` are those of the eligible accounts, if
+    they are known already.
     """
     run = next_run(spark, location)
     build = common_build(spark, location, marts) or run
@@ -81,13 +86,14 @@ def revise_marts(
     groups = {group for mart in marts for group in mart.groups}
     accounts = in_cohorts(read_accounts(spark, source), touched)
     # A revised key keeps one row at most and cannot turn hot, so one probe serves both joins.
-    hot_keys = HotKeys(find_hot_keys(accounts, ACCOUNT_KEY))
+    if hot_keys is None:
+        hot_keys = HotKeys(find_hot_keys(accounts, ACCOUNT_KEY))
     merged = apply_revisions(accounts, revisions, hot_keys)
     rules = read_rules(spark, source) if POLICY in groups else None
     log = applied_log(spark, source, location, build) if CHANNEL in groups else None
     log_days = falls_in_cohorts(LOG_DAY, touched)
     base = enrich(merged, rules, log, log_days=log_days, hot_keys=hot_keys)
-    cells = checkpointed(sum_cells(base, marts))
+    cells = shared_cells(base, marts)
 
     for mart in marts:
         if not mart_table(spark, location, mart).latest():

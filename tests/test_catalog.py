@@ -54,3 +54,12 @@ def test_both_stages_share_one_read_of_a_messy_log(spark, messy, monkeypatch, ha
     totals = publish_catalog_marts(spark, messy, log_table="counted_log")
     assert_same_rows(totals, run_sql(messy, "{{publish_catalog_marts}}"))
     assert read.value == log.count()
+
+
+def test_both_stages_share_one_probe_of_messy_accounts(spark, messy):
+    accounts = read_table(spark, messy, "accounts")
+    counted, read = counting_reads(accounts)
+    counted.createOrReplaceTempView("counted_accounts")
+    totals = publish_catalog_marts(spark, messy, accounts_table="counted_accounts")
+    assert_same_rows(totals, run_sql(messy, "{{publish_catalog_marts}}"))
+    assert read.value == 3 * accounts.count()

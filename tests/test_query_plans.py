@@ -13,6 +13,7 @@ from cohortlens.plans.marts import (
     POLICY_BY_CHANNEL,
     POLICY_SUMMARY,
     SEGMENT_SUMMARY,
+    shared_cells,
     sum_cells,
 )
 from cohortlens.sources.readers import read_table
@@ -45,6 +46,15 @@ def test_all_marts_share_one_scan_of_each_table(spark, sample, plan):
     assert operators(plan(cells)).count("Scan") == 2
 
 
+def test_shared_cells_of_a_cohort_and_segment_lie_together(spark, messy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cells = shared_cells(load_base(session, messy, policy=True, channel=True), MARTS)
+    placed = cells.selectExpr("safra", "segmento", "spark_partition_id() AS task").distinct()
+    assert placed.select("task").distinct().count() > 1
+    assert placed.count() == placed.drop("task").distinct().count()
+
+
 def test_the_headline_mart_shuffles_once_and_reads_only_its_columns(spark, sample, plan):
     text = plan(SEGMENT_SUMMARY.from_source(spark, sample))
     assert operators(text).count("Exchange") == 1
