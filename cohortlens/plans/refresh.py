refresh_resume: restart from the run's stored totals

Symptom: A restart read, joined and summed the accounts and the log again to build the marts that were missing.
Evidence: On 1M accounts, the second attempt read 5,750,000 source rows and shuffled 115 MB of them before it had summed anything.
Fix: The first attempt stores its cells in the target, and later attempts of that run build from them, so all seven marts show the same source data. An uninterrupted refresh pays for that write too (7 s of task CPU here).
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1518 -> 1346 s, shuffle 5.34 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.66 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 4744 -> 3527 s, shuffle 32.73 -> 22.33 GB, spill 0.00 -> 0.00 GB, read 22.31 -> 15.20 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1522 -> 1132 s, shuffle 5.12 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.62 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 361 -> 394 MB.

@@ -3,6 +3,7 @@
 The target folder holds ``marts/<name>``, ``snapshot`` and, if it is asked for, ``payload``. A *run*
 stores all seven marts and publishes them, in as many *attempts* as it takes. Every table version
 notes the run date, run and attempt that wrote it, so a restart needs nothing but the target.
+The table ``cells`` holds the totals behind the marts, from which a restart builds those it lacks.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from cohortlens.plans.base import load_base
 from cohortlens.plans.marts import MARTS, Mart, mart_table, next_run, shared_cells, write_mart
 from cohortlens.portfolio import RUN_DATE
 from cohortlens.sources.documents import json_table
-from cohortlens.sources.readers import Source, literal_rows
-from cohortlens.sources.store import Version
+from cohortlens.sources.readers import Source, literal_rows, read_accounts, read_channel_log
+from cohortlens.sources.store import Table, Version
 from cohortlens.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -40,16 +41,18 @@ def store_marts(
     location: str,
     marts: Sequence[Mart] = MARTS,
     hot_keys: HotKeys | None = None,
+    cells: DataFrame | None = None,
     **notes: Any,
 ) -> None:
     """Replace several marts, reading each source table once for all of them.
 
     The source schemas are checked before anything is written. The marts are small beside their
     sources, so they are written side by side to keep the cluster busy. ``hot_keys`` are those of
-    the eligible accounts, if they are known already.
+    the eligible accounts, if they are known already. Given its ``cells``, the source is not read.
     """
-    base = load_base(spark, source, policy=True, channel=True, hot_keys=hot_keys)
-    cells = shared_cells(base, marts)
+    if cells is None:
+        base = load_base(spark, source, policy=True, channel=True, hot_keys=hot_keys)
+        cells = shared_cells(base, marts)
     if "run" not in notes:
         notes["run"] = next_run(spark, location)
 
@@ -71,6 +74,7 @@ class Refresh:
         self.run_date = run_date
         self.location = f"{target}/marts"
         self.tables = {mart: mart_table(spark, self.location, mart) for mart in MARTS}
+        self.cells = Table(spark, f"{target}/cells")
         self.snapshot = json_table(spark, f"{target}/snapshot")
 
     def published(self) -> Version | None:
@@ -103,7 +107,8 @@ class Refresh:
         }
         pending = [mart for mart in marts if mart not in complete]
         if pending:
-            store_marts(self.spark, source, self.location, pending, **notes)
+            cells = self._cells_of_run(source, notes)
+            store_marts(self.spark, source, self.location, pending, cells=cells, **notes)
         return notes
 
     def report(self) -> DataFrame:
@@ -119,6 +124,18 @@ class Refresh:
             rows.append((section, mart.name, attempt, published["attempt"], *sizes))
         return literal_rows(self.spark, _REPORT, rows)
 
+    def _cells_of_run(self, source: Source, notes: dict[str, Any]) -> DataFrame:
+        """The cells of all seven marts, which a run sums once and stores for its later attempts."""
+        stored = self.cells.latest(run=notes["run"]) if notes["attempt"] > 1 else None
+        if stored:
+            # Every attempt checks both source schemas before it writes; this reads no rows.
+            read_accounts(self.spark, source)
+            read_channel_log(self.spark, source)
+            return self.cells.read(version=stored)
+        cells = shared_cells(load_base(self.spark, source, policy=True, channel=True), MARTS)
+        self.cells.replace(cells, **notes)
+        return cells
+
     def _unpublished(self) -> dict[Mart, dict[str, Any]]:
         """The marts, with their notes, of the newest run, if it is ours and has not published."""
         notes = {mart: v.notes for mart, table in self.tables.items() if (v := table.latest())}

@@ -12,7 +12,7 @@ from cohortlens.plans.refresh import Refresh, refresh_marts
 from cohortlens.plans.revisions import incremental_mart_refresh, revise_marts
 from cohortlens.sources.readers import read_table
 from cohortlens.sources.schemas import SchemaError
-from tests.support import account, values, write_source
+from tests.support import account, assert_same_rows, counting_reads, run_sql, values, write_source
 
 YESTERDAY, TODAY = date(2026, 5, 19), date(2026, 5, 20)
 
@@ -73,6 +73,32 @@ def test_a_failed_run_publishes_nothing_and_resumes(spark, one_account, two_acco
     assert listing(tmp_path) == finished
 
 
+def test_a_restart_reads_no_row_of_messy_sources(spark, messy, tmp_path):
+    Refresh(spark, str(tmp_path), TODAY).build(messy, [SEGMENT_SUMMARY])
+    tables = {"policy_rules": read_table(spark, messy, "policy_rules")}
+    tables["accounts"], accounts = counting_reads(read_table(spark, messy, "accounts"))
+    tables["channel_log"], events = counting_reads(read_table(spark, messy, "channel_log"))
+    restarted = Refresh(spark, str(tmp_path), TODAY)
+    restarted.build(tables, [CHANNEL_BY_PAIR])
+    assert (accounts.value, events.value) == (0, 0)
+    stored = restarted.tables[CHANNEL_BY_PAIR].read()
+    assert_same_rows(stored, run_sql(messy, "{{channel_by_pair}}"))
+    with pytest.raises(SchemaError, match="dt_congrats"):
+        restarted.run(tables | {"channel_log": tables["channel_log"].drop("dt_congrats")})
+
+
+def test_a_run_that_completed_no_mart_starts_afresh(spark, one_account, two_accounts, tmp_path):
+    def stop(*_arguments, **_notes):
+        raise OSError("stopped on purpose")
+
+    job = Refresh(spark, str(tmp_path), TODAY)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(refresh, "write_mart", stop)
+        job.build(one_account, [SEGMENT_SUMMARY])
+    job.build(two_accounts, [SEGMENT_SUMMARY])
+    assert values(job.tables[SEGMENT_SUMMARY].read(), "cl") == [(2,)]
+
+
 def test_a_rebuild_of_a_finished_date_resumes_too(spark, one_account, two_accounts, tmp_path):
     job = Refresh(spark, str(tmp_path), TODAY)
     job.run(one_account)
